@@ -10,21 +10,19 @@ from mealdesk.functions.times import from_dt, midnight, to_dt
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.chats import CHAT_KEY
 from mealdesk.sources.days import DayRange
-from mealdesk.sources.schemas import BIGINT, INT, TEXT, TIME, schema_of
-
-_MEASURE_TYPES = {
-    "dt": TEXT,
-    "total_count": BIGINT,
-    "distinct_chat_count": BIGINT,
-    "chat_assigned_at": TIME,
-    "chat_rated_at": TIME,
-    "orders_count": BIGINT,
-}
-
-DAILY_MEASURES = schema_of(**_MEASURE_TYPES)
+from mealdesk.sources.schemas import BIGINT, INT, TEXT, TIME, extended, schema_of
+
+DAILY_MEASURES = schema_of(
+    dt=TEXT,
+    total_count=BIGINT,
+    distinct_chat_count=BIGINT,
+    chat_assigned_at=TIME,
+    chat_rated_at=TIME,
+    orders_count=BIGINT,
+)
 
-QUALITY_REPORT = schema_of(
-    **_MEASURE_TYPES,
+QUALITY_REPORT = extended(
+    DAILY_MEASURES,
     duplicates_flag=INT,
     chat_history_issue_flag=INT,
     bot_events_issue_flag=INT,

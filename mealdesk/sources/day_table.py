@@ -50,16 +50,12 @@ class DayTable:
         self._write_partitions(conform_schema(rows, self.schema), "dt")
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
-        """Make ``days`` hold exactly their part of ``rows``, and leave all other days alone.
+        """Make ``days`` hold exactly their part of ``rows``, and leave all other days alone."""
+        self._replace(rows.where(F.col("dt").isin(*days)), set(self.days()) & set(days))
 
-        Spark overwrites only partitions that receive rows. A day whose files are the same after
-        the write received none, and is overwritten with an empty file.
-        """
-        before = {day: self._file(f"dt={day}").children() for day in self.days() if day in days}
-        self.write(rows.where(F.col("dt").isin(*days)))
-        for day, files in before.items():
-            if self._file(f"dt={day}").children() == files:
-                self._no_rows().drop("dt").write.mode("overwrite").parquet(f"{self.path}/dt={day}")
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``."""
+        self._replace(rows, self.days())
 
     def rewrite_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Like ``replace_days``, for rows that are computed from this table itself.
@@ -89,6 +85,17 @@ class DayTable:
         batch = conform_schema(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
         self._write_partitions(batch, "dt", "batch_id")
 
+    def _replace(self, rows: DataFrame, stored_days: Collection[str]) -> None:
+        """Spark overwrites only the partitions that receive rows.
+
+        A day whose files are the same after the write received none, and gets an empty file.
+        """
+        before = {day: self._file(f"dt={day}").children() for day in stored_days}
+        self.write(rows)
+        for day, files in before.items():
+            if self._file(f"dt={day}").children() == files:
+                self._no_rows().drop("dt").write.mode("overwrite").parquet(f"{self.path}/dt={day}")
+
     def _write_partitions(self, rows: DataFrame, *partition_by: str) -> None:
         """Rebalancing gives a quiet day one file and spreads a heavy day over many tasks."""
         self.create()

@@ -19,6 +19,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """``schema`` with further columns at its end."""
+    return T.StructType([*schema, *schema_of(**columns)])
+
+
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the declared columns, types and order, matching columns by name."""
     return rows.select(*schema.names).to(schema)
@@ -57,7 +62,7 @@ CHAT_HISTORY = schema_of(**_CHAT_TYPES, dt=TEXT)
 CHAT_UPDATES = schema_of(update_id=BIGINT, received_at=TIME, **_CHAT_TYPES, dt=TEXT)
 
 # Chats after updates were merged in; update_id is null on rows that no update touched.
-MERGED_CHATS = schema_of(**_CHAT_TYPES, dt=TEXT, update_id=BIGINT)
+MERGED_CHATS = extended(CHAT_HISTORY, update_id=BIGINT)
 
 ORDER_HISTORY = schema_of(
     tab_id=BIGINT,

@@ -20,6 +20,11 @@ def session_cell(at: str, gap: timedelta) -> Column:
     return time_slice(at, gap).alias("cell")
 
 
+def span_of(start: str = "started_at", end: str = "ended_at") -> list[Column]:
+    """Aggregates for a group's ``started_at`` and ``ended_at``."""
+    return [F.min(start).alias("started_at"), F.max(end).alias("ended_at")]
+
+
 def with_session_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Chain a key's spans into sessions, and add each one's ``session_start``.
 

@@ -45,3 +45,8 @@ def is_finite(column: ColumnOrName) -> Column:
 def folded(column: ColumnOrName) -> Column:
     """Text without outer spaces and in lower case, so that spellings of one name agree."""
     return F.lower(F.trim(column))
+
+
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` held within the bounds. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

@@ -4,7 +4,7 @@
 wrong around clock changes. The expressions here give the same result in every session.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ MICROS_PER_SECOND = 1_000_000
 _DAY_PATTERN = "yyyyMMdd"
 
 
+def time_literal(at: datetime) -> Column:
+    """A zone-less timestamp constant."""
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
 def units_between(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
     """How many whole ``unit`` lengths lie from ``start`` to ``end``, fraction dropped."""
     return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))
@@ -34,7 +39,7 @@ def exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def time_slice(at: ColumnOrName, width: timedelta) -> Column:
     """The number of the slice that holds ``at``, when all time is cut into ``width`` lengths."""
-    return units_between(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), at, width)
+    return units_between(time_literal(datetime.min), at, width)
 
 
 def day_of(at: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The result is that of ``rows.join(table, keys, how)``. But such a table is usually an
     aggregate on ``keys``, which Spark would fuse with the join, and then couldn't split it.
     """
-    return _join_null_safe(rows, table.where(all_present(*keys)), keys, how)
+    return join_null_safe(rows, table.where(all_present(*keys)), keys, how)
 
 
 def left_join(
@@ -40,7 +40,7 @@ def left_join(
         .where(~F.col("_found"))
         .select(*keys)
     )
-    return _join_null_safe(rows, union_all([table, lacking]), keys, "inner")
+    return join_null_safe(rows, union_all([table, lacking]), keys, "inner")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,8 +48,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Null-safe keys are hashed differently from grouping keys, so both sides get a shuffle."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which null keys match.
+
+    Such keys are hashed differently from grouping keys, so both sides get their own shuffle.
+    """
     right_keys = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items()]
     return left.join(right.withColumnsRenamed(right_keys), same_key, how).drop(*right_keys.values())

@@ -1,6 +1,6 @@
 """The chatbot steps that lead to a chat: those that name an issue, and escalations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +30,15 @@ def collapse_steps(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_previous_step(steps: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``previous``: node and time of the user's preceding step, on whichever order."""
+def with_adjacent_steps(
+    steps: DataFrame, offsets: Mapping[str, int], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add node and time of the user's steps at ``offsets``, on whichever order they were."""
     return with_neighbours(
         steps,
         [*scope, "user_id"],
         "created_at",
-        {"previous": -1},
+        offsets,
         ["node", "created_at"],
         ties=["tab_id", "node"],
         untimed_slice=F.shiftright("tab_id", _ORDER_RANGE_BITS),
@@ -70,7 +72,7 @@ def normalize_nodes(steps: DataFrame) -> DataFrame:
 
 def _issue_steps(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Steps are chosen only after all of them, issue or not, have served as predecessors."""
-    steps = with_previous_step(collapse_steps(events, scope), scope)
+    steps = with_adjacent_steps(collapse_steps(events, scope), {"previous": -1}, scope)
     return with_issue_flag(steps, issue_nodes).where(F.col("names_issue") | is_escalation())
 
 

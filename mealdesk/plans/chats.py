@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import all_present
+from mealdesk.operators.joins import lookup
 from mealdesk.sources.schemas import CHAT_HISTORY
 
 # The agent id of automatic handling, and the status of a withdrawn chat.
@@ -42,3 +43,9 @@ def agent_chats(chats: DataFrame) -> DataFrame:
 def contacted_orders(chats: DataFrame) -> DataFrame:
     """The distinct ``tab_id`` values that reached an agent."""
     return filter_agent_chats(chats).select("tab_id").dropna().distinct()
+
+
+def about_contacted_orders(rows: DataFrame, chats: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``tab_id`` reached an agent in ``chats``."""
+    with_id = rows.where(F.col("tab_id").isNotNull())
+    return lookup(with_id, contacted_orders(chats), ["tab_id"], "left_semi")

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealdesk.operators.joins import lookup
+from mealdesk.functions.times import time_literal
 from mealdesk.plans.bot_steps import asof_latest_node, issue_trail
 from mealdesk.plans.chat_orders import enrich_with_orders, with_order_stage, with_segments
-from mealdesk.plans.chats import agent_chats, contacted_orders
+from mealdesk.plans.chats import about_contacted_orders, agent_chats
 from mealdesk.plans.orders import with_breach
 from mealdesk.plans.tags import asof_latest_tag
 from mealdesk.sources.days import DayRange
@@ -32,7 +32,7 @@ def chat_facts(
     if trail is None:
         trail = issue_trail(run.bot_events, run.issue_nodes)
     # The snapshot spans all history, and a short window asks about few of its orders.
-    tags = lookup(run.order_tags, contacted_orders(run.chat_history), ["tab_id"], "left_semi")
+    tags = about_contacted_orders(run.order_tags, run.chat_history)
     return (
         agent_chats(run.chat_history)
         .transform(asof_latest_tag, tags, run.tag_labels)
@@ -47,6 +47,5 @@ def chat_facts(
 
 def project_facts(rows: DataFrame, computed_at: datetime | None = None) -> DataFrame:
     """Keep the declared columns, stamping all rows with ``computed_at`` or else the clock."""
-    stamp = F.lit(computed_at.isoformat()) if computed_at else F.localtimestamp()
-    stamped = rows.withColumn("row_computed_at", stamp.cast("timestamp_ntz"))
-    return conform_schema(stamped, CHAT_FACTS)
+    stamp = time_literal(computed_at) if computed_at else F.localtimestamp()
+    return conform_schema(rows.withColumn("row_computed_at", stamp), CHAT_FACTS)

@@ -1,5 +1,7 @@
 """Whole disputes: everything that happened to an order, and the sessions that belong together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from mealdesk.functions.times import whole_seconds
 from mealdesk.operators.components import connected_components
 from mealdesk.operators.joins import lookup, union_all
 from mealdesk.operators.sequences import Running, with_running
-from mealdesk.plans.chats import agent_chats, contacted_orders, filter_agent_chats
+from mealdesk.plans.chats import about_contacted_orders, agent_chats, filter_agent_chats
 from mealdesk.plans.tags import explode_tags
 from mealdesk.sources.schemas import CHAT_TIMES, ORDER_TIMES
 from mealdesk.sources.tables import Sources, read_table
@@ -17,11 +19,7 @@ from mealdesk.sources.workspace import materialize
 def order_case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milestones, chatbot steps, chats and tags in one numbered timeline per contacted order."""
     sources = Sources.read(spark, data_dir)
-    contacted = contacted_orders(sources.chat_history)
-
-    def of_contacted(rows: DataFrame) -> DataFrame:
-        return lookup(rows.where(F.col("tab_id").isNotNull()), contacted, ["tab_id"], "left_semi")
-
+    of_contacted = partial(about_contacted_orders, chats=sources.chat_history)
     chats = filter_agent_chats(sources.chat_history).where(F.col("tab_id").isNotNull())
     by_source = {
         "order": of_contacted(sources.order_history).unpivot("tab_id", ORDER_TIMES, "name", "at"),

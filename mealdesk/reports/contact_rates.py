@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealdesk.functions.columns import all_present, non_negative
+from mealdesk.functions.columns import all_present, clamped, non_negative
 from mealdesk.functions.times import exact_seconds, units_between
 from mealdesk.operators.joins import lookup, union_all
 from mealdesk.plans.chats import agent_chats, filter_agent_chats
@@ -55,12 +55,12 @@ def contact_rate_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     chats, orders = read_tables(spark, data_dir, "chat_history", "order_history")
     width = LATENESS_BANDS.step
     band = F.floor(F.max(exact_seconds("est_del_time", "delivered_at")) / (60 * width)) * width
-    clamped = F.least(F.greatest(band, F.lit(LATENESS_BANDS[0])), F.lit(LATENESS_BANDS[-1]))
+    late_from = clamped(band, LATENESS_BANDS[0], LATENESS_BANDS[-1]).cast("int")
     lateness = (
         with_order_times(orders)
         .where(all_present("tab_id", "delivered_at", "est_del_time"))
         .groupBy("tab_id")
-        .agg(clamped.cast("int").alias("late_from_minutes"))
+        .agg(late_from.alias("late_from_minutes"))
     )
     effort = (
         agent_chats(chats)

@@ -5,12 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The jobs count on adaptive execution to split hot join keys and hot output days.
 JOB_SETTINGS = {
+    # The jobs count on adaptive execution to split hot join keys and hot output days.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Their plans are large: keep the generated code, and spend little on describing them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -21,6 +24,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, where listing a table's folders isn't worth a Spark job."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(settings or {})})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block, then restore the earlier values."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mealdesk.operators.joins import join_null_safe
 from mealdesk.sources.files import OwnFolder, SharedPath
 from mealdesk.sources.schemas import conform_schema
 from mealdesk.sources.workspace import new_folder
@@ -71,6 +72,12 @@ class DayTable:
         self.recover()
         staging.remove()
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, days: Collection[str]) -> None:
+        """Within ``days``, put ``rows`` in place of the stored rows that match one of ``keys``."""
+        self.recover()
+        kept = join_null_safe(self.read(days), keys, keys.columns, "left_anti")
+        self.rewrite_days(kept.unionByName(conform_schema(rows, self.schema)), days)
+
     def recover(self) -> None:
         """Complete the rewrite that is noted as under way, if there is one."""
         marker = self._file("_rewrite.json")

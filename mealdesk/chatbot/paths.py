@@ -30,9 +30,9 @@ def top_escalation_paths(spark: SparkSession, data_dir: str, places: int = 50) -
     """The most common three steps that lead, within one visit's time, to asking for an agent."""
     path = {"node_1": -3, "node_2": -2, "node_3": -1}
     most_common_first = [F.desc("requests"), *path]
+    ends_path = asks_for_agent() & in_same_visit("node_1").isNotNull()
     return (
-        linked_steps(read_table(spark, data_dir, "bot_events"), "tab_id", path)
-        .where(asks_for_agent() & in_same_visit("node_1").isNotNull())
+        linked_steps(read_table(spark, data_dir, "bot_events"), "tab_id", path, keep=ends_path)
         .groupBy(*(F.col(step)["node"].alias(step) for step in path))
         .agg(F.count("*").alias("requests"), F.count_distinct("tab_id").alias("order_ids"))
         .orderBy(*most_common_first)
@@ -45,16 +45,12 @@ def bot_loops(spark: SparkSession, data_dir: str, min_repeats: int = 4) -> DataF
     """Where the chatbot showed an order the same node again and again, and what came next."""
     events = read_table(spark, data_dir, "bot_events")
     repeats_previous = F.col("node").eqNullSafe(in_same_visit("previous")["node"])
+    next_node = in_same_visit("next")["node"]
+    in_loop = repeats_previous | (next_node == F.col("node"))
     looping = (
-        linked_steps(events, "tab_id", {"previous": -1, "next": 1})
-        .select(
-            "tab_id",
-            "node",
-            "created_at",
-            repeats_previous.alias("is_repeat"),
-            in_same_visit("next")["node"].alias("next_node"),
-        )
-        .where(F.col("is_repeat") | (F.col("next_node") == F.col("node")))
+        linked_steps(events, "tab_id", {"previous": -1, "next": 1}, keep=in_loop)
+        .withColumns({"is_repeat": repeats_previous, "next_node": next_node})
+        .drop("previous", "next")
         .transform(materialize, "looping_steps")
     )
     loop_start = Running(F.max, F.when(~F.col("is_repeat"), F.col("created_at")))

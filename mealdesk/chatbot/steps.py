@@ -6,19 +6,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import all_present
 from mealdesk.operators.sequences import with_neighbours
 
 # After a longer pause than this the customer has left.
 VISIT_GAP = timedelta(minutes=30)
 
 
-def linked_steps(events: DataFrame, key: str, offsets: Mapping[str, int]) -> DataFrame:
-    """The distinct, complete steps per ``key``, each with its neighbours at ``offsets``.
+def linked_steps(
+    events: DataFrame, key: str, offsets: Mapping[str, int], keep: Column | None = None
+) -> DataFrame:
+    """The complete steps per ``key``, or those to ``keep``, with their neighbours at ``offsets``.
 
     Steps are ordered by time and then by node, and copies of an event are one step.
     """
-    steps = events.select(key, "created_at", "node").dropna().distinct()
-    return with_neighbours(steps, [key], "created_at", offsets, ["created_at", "node"], ["node"])
+    step = ["created_at", "node"]
+    steps = events.select(key, *step).where(all_present(key, *step)).distinct()
+    return with_neighbours(steps, [key], "created_at", offsets, step, ties=["node"], keep=keep)
 
 
 def in_same_visit(neighbour: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import ColumnOrName, as_column
 
+EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_SECOND = 1_000_000
 
@@ -37,9 +38,13 @@ def exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return units_between(start, end, MICROSECOND) / MICROS_PER_SECOND
 
 
-def time_slice(at: ColumnOrName, width: timedelta) -> Column:
-    """The number of the slice that holds ``at``, when all time is cut into ``width`` lengths."""
-    return units_between(time_literal(datetime.min), at, width)
+def slice_start(at: str, width: timedelta) -> Column:
+    """The start of the tumbling window that holds ``at``. Spark allows one per projection.
+
+    A bare ``window`` would drop the rows without a time; here they stay, and get null.
+    """
+    window = F.window(F.coalesce(at, time_literal(EPOCH)), f"{width // MICROSECOND} microseconds")
+    return F.when(F.col(at).isNotNull(), window["start"])
 
 
 def day_of(at: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import ColumnOrName, as_column
-from mealdesk.functions.times import time_slice
+from mealdesk.functions.times import slice_start
 from mealdesk.operators.sequences import Running, with_running
 
 
@@ -17,7 +17,7 @@ def session_cell(at: str, gap: timedelta) -> Column:
     Grouping by key and cell leaves at most one row per cell of the calendar, however many events
     the key has. ``with_session_start`` then joins the cells up.
     """
-    return time_slice(at, gap).alias("cell")
+    return slice_start(at, gap).alias("cell")
 
 
 def span_of(start: str = "started_at", end: str = "ended_at") -> list[Column]:

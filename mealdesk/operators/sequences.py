@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import ColumnOrName, any_present
-from mealdesk.functions.times import time_slice
+from mealdesk.functions.times import slice_start
 
 SLICE_WIDTH = timedelta(minutes=10)
 
@@ -35,6 +35,7 @@ def with_neighbours(
     offsets: Mapping[str, int],
     columns: Sequence[str],
     ties: Sequence[str] = (),
+    keep: Column | None = None,
     untimed_slice: Column | None = None,
 ) -> DataFrame:
     """``lag`` and ``lead``: add a struct of ``columns`` from nearby rows of the same key.
@@ -43,33 +44,42 @@ def with_neighbours(
     The struct is null where the key has no such row. Rows are ordered by ``at``, nulls last, then
     by ``ties``, nulls first, and must be unique in that order. A null key is a key like any other.
 
-    Rows without a time share one slice per key, unless ``untimed_slice`` cuts them further; it
-    must keep them in order, for example by naming ranges of the first tie column.
+    ``keep`` filters the result, and saves most of the second pass if it leaves few rows. Rows
+    without a time share one slice per key, unless ``untimed_slice`` cuts them further; it must
+    keep them in order, for example by naming ranges of the first tie column.
     """
-    slices = {"_slice": time_slice(at, SLICE_WIDTH)}
+    slices = {"_slice": slice_start(at, SLICE_WIDTH)}
     if untimed_slice is not None:
         slices["_untimed_slice"] = F.when(F.col(at).isNull(), untimed_slice)
     order = [F.asc_nulls_last(at), *ties]
-    in_slice = Window.partitionBy(*keys, *slices).orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
+    in_slice = Window.partitionBy(*slices, *keys).orderBy(*order)
+
+    def exists(offset: int) -> Column:
+        return F.lead(F.lit(True), offset, False).over(in_slice)
+
+    def in_own_slice(offset: int) -> Column:
+        values = (F.lead(name, offset).over(in_slice).alias(name) for name in columns)
+        return F.when(exists(offset), F.struct(*values))
 
     reach = max(abs(offset) for offset in offsets.values())
-    exists = F.lit(True)
-    is_inner = F.lag(exists, reach, False).over(in_slice) & F.lead(exists, reach, False).over(in_slice)
-    neighbour = F.struct(*columns)
     sliced = rows.withColumns(slices).select(
-        *rows.columns,
-        *(F.lead(neighbour, offset).over(in_slice).alias(name) for name, offset in offsets.items()),
-        is_inner.alias("_is_inner"),
+        "*",
+        *(in_own_slice(offset).alias(name) for name, offset in offsets.items()),
+        (exists(-reach) & exists(reach)).alias("_is_inner"),
     )
-    # A neighbour in another slice is itself near the edge of that slice.
-    edges = sliced.where(~F.col("_is_inner")).withColumns(
-        {
-            name: F.coalesce(name, F.lead(neighbour, offset).over(in_key))
-            for name, offset in offsets.items()
-        }
-    )
-    return sliced.where("_is_inner").unionByName(edges).drop("_is_inner")
+
+    # A neighbour in another slice is itself near an edge, so only the edge rows need to meet.
+    is_inner = F.col("_is_inner")
+    among_edges = Window.partitionBy(*keys, F.when(is_inner, F.hash(*slices))).orderBy(*order)
+    completed = {
+        name: F.coalesce(name, F.lead(F.struct(*columns), offset).over(among_edges))
+        for name, offset in offsets.items()
+    }
+    if keep is None:
+        linked = sliced.where(is_inner).unionByName(sliced.where(~is_inner).withColumns(completed))
+    else:
+        linked = sliced.where(~is_inner | keep).withColumns(completed).where(keep)
+    return linked.drop(*slices, "_is_inner")
 
 
 def with_running(
@@ -87,9 +97,10 @@ def with_running(
     outside the order: they add nothing and get nulls. A null key is a key like any other.
     """
     direction = F.desc if backwards else F.asc
-    timed = F.col(at).isNotNull()
-    values = {name: F.when(timed, total.value) for name, total in totals.items()}
-    sliced = rows.withColumns({"_slice": time_slice(at, SLICE_WIDTH), **values})
+    untimed = F.col(at).isNull()
+    values = {name: F.when(~untimed, total.value) for name, total in totals.items()}
+    combined = {name: total.combine(name) for name, total in totals.items()}
+    sliced = rows.withColumns({"_slice": slice_start(at, SLICE_WIDTH), **values})
 
     # Each slice starts with one extra row that carries in the totals of the slices before it.
     earlier_slices = (
@@ -99,28 +110,21 @@ def with_running(
     )
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(total.combine(name).alias(name) for name, total in totals.items()))
-        .select(
-            *keys,
-            "_slice",
-            *(total.combine(name).over(earlier_slices).alias(name) for name, total in totals.items()),
-            F.lit(True).alias("_is_carried"),
-        )
+        .agg(*(total.alias(name) for name, total in combined.items()))
+        .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
         .where(any_present(*totals))
+        .withColumn("_is_carried", F.lit(True))
     )
 
     so_far = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy("_slice", *keys, "_salt")
         .orderBy(F.asc_nulls_last("_is_carried"), direction(at), *ties)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
-    untimed_spread_out = F.coalesce("_slice", F.xxhash64(*rows.columns))
     return (
-        sliced.withColumn("_slice", untimed_spread_out)
+        sliced.withColumn("_salt", F.when(untimed, F.hash("*")))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumns(
-            {name: F.when(timed, total.combine(name).over(so_far)) for name, total in totals.items()}
-        )
+        .withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where(F.col("_is_carried").isNull())
-        .drop("_slice", "_is_carried")
+        .drop("_slice", "_salt", "_is_carried")
     )

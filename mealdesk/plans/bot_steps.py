@@ -31,9 +31,9 @@ def collapse_steps(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def with_adjacent_steps(
-    steps: DataFrame, offsets: Mapping[str, int], scope: Sequence[str] = ()
+    steps: DataFrame, offsets: Mapping[str, int], keep: Column, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add node and time of the user's steps at ``offsets``, on whichever order they were."""
+    """The steps to ``keep``, with node and time of the user's steps at ``offsets``, on any order."""
     return with_neighbours(
         steps,
         [*scope, "user_id"],
@@ -41,6 +41,7 @@ def with_adjacent_steps(
         offsets,
         ["node", "created_at"],
         ties=["tab_id", "node"],
+        keep=keep,
         untimed_slice=F.shiftright("tab_id", _ORDER_RANGE_BITS),
     )
 
@@ -72,8 +73,9 @@ def normalize_nodes(steps: DataFrame) -> DataFrame:
 
 def _issue_steps(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Steps are chosen only after all of them, issue or not, have served as predecessors."""
-    steps = with_adjacent_steps(collapse_steps(events, scope), {"previous": -1}, scope)
-    return with_issue_flag(steps, issue_nodes).where(F.col("names_issue") | is_escalation())
+    steps = with_issue_flag(collapse_steps(events, scope), issue_nodes)
+    matters = F.col("names_issue") | is_escalation()
+    return with_adjacent_steps(steps, {"previous": -1}, matters, scope)
 
 
 def issue_events(events: DataFrame, issue_nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import non_negative
 from mealdesk.functions.ratings import csat_score
-from mealdesk.functions.times import MICROS_PER_SECOND, MICROSECOND, time_slice, week_start
+from mealdesk.functions.times import (
+    EPOCH,
+    MICROS_PER_SECOND,
+    MICROSECOND,
+    time_literal,
+    units_between,
+    week_start,
+)
 from mealdesk.operators.intervals import earliest_peak, open_counts
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.chats import agent_chats, filter_agent_chats
@@ -53,7 +60,7 @@ def agent_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = open_counts(lasting, ["agent_id", "dt"], "assigned_at", "resolved_at")
 
     # A total of lengths is the sum of the ends minus the sum of the starts.
-    micros = time_slice("at", MICROSECOND).cast("decimal(18, 0)")
+    micros = units_between(time_literal(EPOCH), "at", MICROSECOND).cast("decimal(18, 0)")
     chats_ended = F.col("closed") - F.col("opened")
     was_busy, is_busy = F.col("open") + chats_ended > 0, F.col("open") > 0
     spells_ended = was_busy.cast("int") - is_busy.cast("int")

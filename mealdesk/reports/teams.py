@@ -52,15 +52,18 @@ def team_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     holder = ["agent_id", "team"]
-    linked = with_neighbours(
-        assignments, ["session_id"], "assigned_at", {"next": 1}, ["assigned_at", *holder], holder
+    handoffs = with_neighbours(
+        assignments,
+        ["session_id"],
+        "assigned_at",
+        {"next": 1},
+        ["assigned_at", *holder],
+        ties=holder,
+        keep=F.col("next.agent_id") != F.col("agent_id"),
     )
-    return (
-        linked.where(F.col("next.agent_id") != F.col("agent_id"))
-        .groupBy(F.col("team").alias("from_team"), F.col("next.team").alias("to_team"))
-        .agg(
-            F.count("*").alias("handoffs"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.avg(exact_seconds("assigned_at", "next.assigned_at")).alias("mean_seconds"),
-        )
+    teams = [F.col("team").alias("from_team"), F.col("next.team").alias("to_team")]
+    return handoffs.groupBy(*teams).agg(
+        F.count("*").alias("handoffs"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.avg(exact_seconds("assigned_at", "next.assigned_at")).alias("mean_seconds"),
     )

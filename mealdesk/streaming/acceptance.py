@@ -15,7 +15,8 @@ from mealdesk.sources.files import SharedPath
 from mealdesk.sources.schemas import BIGINT, TEXT, TIME, schema_of
 from mealdesk.streaming.job import StreamJob
 
-# The kinds of event in the milestone feed, whose rows have tab_id, kind and happened_at.
+# The rows of the milestone feed, and the kinds of event in it.
+MILESTONES = schema_of(tab_id=BIGINT, kind=TEXT, happened_at=TIME)
 CREATED, ACCEPTED, REJECTED = "created", "accepted", "rejected"
 
 # One row per order that has an alert or may yet get one; until then its outcome is null.

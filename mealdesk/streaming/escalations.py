@@ -43,11 +43,10 @@ class BotEscalations(HourlyRevision):
     def revise(self, events: DataFrame) -> DataFrame:
         steps = collapse_steps(events, scope=["hour"])
         opens_with_request = is_agent_request() & F.col("previous").isNull()
-        return (
-            with_adjacent_steps(steps, {"previous": -1, "next": 1}, scope=["hour"])
-            .withColumn("is_last", F.col("next").isNull())
-            .where(is_escalation() | opens_with_request | F.col("is_last"))
-        )
+        is_last = F.col("next").isNull()
+        matters = is_escalation() | opens_with_request | is_last
+        linked = with_adjacent_steps(steps, {"previous": -1, "next": 1}, matters, scope=["hour"])
+        return linked.withColumn("is_last", is_last)
 
     def result(self) -> DataFrame:
         findings = self.findings.read()

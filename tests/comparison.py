@@ -1,7 +1,9 @@
 """Comparing a Spark result with the plain SQL that states it."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,3 +62,10 @@ def assert_matches_sql(
 ) -> None:
     """``result``, less the ``ignore`` columns, is what ``sql`` gives over ``data_dir``."""
     assert_same_table(result.drop(*ignore).toArrow(), run_sql(sql, data_dir))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -1,6 +1,7 @@
 WITH
     paused AS (
-        SELECT *, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS gap
+        SELECT
+            *, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS gap
         FROM (SELECT DISTINCT * FROM bot_events)
         WHERE user_id IS NOT NULL AND created_at IS NOT NULL
     ),

@@ -4,6 +4,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import all_present
 from mealdesk.operators.intervals import span_of
 from mealdesk.operators.joins import lookup
 from mealdesk.sources.tables import read_table
@@ -26,12 +27,10 @@ def _condensed_sequences(steps: DataFrame, node_spans: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(span_ends))).alias("cuts")
     )
     at = F.col("created_at")
-    stretch = F.aggregate(
-        "cuts", F.lit(0), lambda passed, cut: passed + (cut < at).cast("int") + (cut <= at).cast("int")
-    )
+    stretch = [F.size(F.filter("cuts", lambda cut: cut < at)), F.array_contains("cuts", at)]
     return (
         lookup(steps, cuts, ["tab_id"], "inner")
-        .groupBy("tab_id", "node", stretch)
+        .groupBy("tab_id", "node", *stretch)
         .agg(*span_of("created_at", "created_at"))
         .select("tab_id", "node", F.explode(F.array_distinct(span_ends)).alias("at"))
         .repartition("tab_id")
@@ -49,7 +48,8 @@ def frequent_bot_sequences(
 
     A pattern's steps must come at strictly increasing times.
     """
-    steps = read_table(spark, data_dir, "bot_events").select("tab_id", "created_at", "node").dropna()
+    events = read_table(spark, data_dir, "bot_events")
+    steps = events.where(all_present("tab_id", "created_at", "node"))
     node_spans = materialize(
         steps.groupBy("tab_id", "node").agg(*span_of("created_at", "created_at")), "node_spans"
     )
@@ -57,7 +57,8 @@ def frequent_bot_sequences(
     is_frequent = F.col("freq") * 100 >= order_count * min_support_pct
     nodes = node_spans.groupBy("node").agg(F.count("*").alias("freq")).where(is_frequent)
     sequences = _condensed_sequences(
-        lookup(steps, nodes, ["node"], "left_semi"), lookup(node_spans, nodes, ["node"], "left_semi")
+        lookup(steps, nodes, ["node"], "left_semi"),
+        lookup(node_spans, nodes, ["node"], "left_semi"),
     )
 
     # The miner's threshold is a float, so it is set a shade lower and the exact test comes after.

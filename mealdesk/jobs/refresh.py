@@ -18,10 +18,11 @@ from mealdesk.sources.workspace import new_folder
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Where the fact table lies, and how many trailing days each run recomputes."""
+    """Where the fact table lies, how many trailing days a run recomputes, and any name for SQL."""
 
     destination: str
     num_days: int = 2
+    catalog_name: str | None = None
 
     def __post_init__(self) -> None:
         if not self.destination:
@@ -52,6 +53,8 @@ def run_daily(spark: SparkSession, data_dir: str, settings_path: str, run_date:
     window = settings.window(run_date)
     table = fact_table(spark, settings.destination)
     store_facts(Sources.read(spark, data_dir), window, table)
+    if settings.catalog_name:
+        table.register(settings.catalog_name)
     return quality_report(
         table.read(window.days()),
         F.count("tags").alias("tagged_rows"),

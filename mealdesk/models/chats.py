@@ -44,13 +44,14 @@ def predict_low_rating(
             F.max(exact_seconds("est_del_time", "delivered_at") / 60).alias("minutes_late"),
         )
     )
+    sizes = ["aht", "frt", "lrt", "total_irs", "minutes_late"]
     features = Features(
         categories={
             **columns("channel_id", "status", "reopen_flag", "breach", "order_status"),
             "resolution": folded("resolution_tag"),
         },
         numbers={
-            **{name: log_scaled(name) for name in ["aht", "frt", "lrt", "total_irs", "minutes_late"]},
+            **{name: log_scaled(name) for name in sizes},
             "timely_share": clamped(F.try_divide("good_irs", "total_irs"), 0, 1),
         },
         ids=["agent_id"],

@@ -23,10 +23,12 @@ from mealdesk.sources.workspace import materialize
 
 def _one_row_per_order(orders: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Each identified customer's orders, described by their most recently updated row."""
-    usable = orders.where(is_known_user() & all_present("tab_id", "created_at"))
-    judged = with_breach(with_order_times(usable.withColumn("updated_at", F.greatest(*ORDER_TIMES))))
     return (
-        judged.groupBy("user_id", "tab_id")
+        orders.where(is_known_user() & all_present("tab_id", "created_at"))
+        .withColumn("updated_at", F.greatest(*ORDER_TIMES))
+        .transform(with_order_times)
+        .transform(with_breach)
+        .groupBy("user_id", "tab_id")
         .agg(F.max(F.struct("updated_at", "created_at", "breach", *traits)).alias("latest"))
         .select("user_id", "tab_id", "latest.*")
     )

@@ -10,7 +10,7 @@ from mealdesk.operators.asof import asof_join
 from mealdesk.operators.copies import restore_copies
 from mealdesk.operators.sequences import with_neighbours
 from mealdesk.plans.chats import CHAT_IDS, agent_chats
-from mealdesk.sources.tables import read_tables
+from mealdesk.sources.tables import read_table, read_tables
 
 # Steps without a time are sliced by ranges of 2 ** _ORDER_RANGE_BITS order ids instead.
 _ORDER_RANGE_BITS = 16
@@ -33,7 +33,7 @@ def collapse_steps(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def with_adjacent_steps(
     steps: DataFrame, offsets: Mapping[str, int], keep: Column, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The steps to ``keep``, with node and time of the user's steps at ``offsets``, on any order."""
+    """The steps to ``keep``, each with the same user's steps at ``offsets``, across orders."""
     return with_neighbours(
         steps,
         [*scope, "user_id"],
@@ -56,6 +56,12 @@ def is_escalation() -> Column:
     return is_agent_request() & (F.col("previous.node") == HELP_NODE)
 
 
+def describe_escalations(steps: DataFrame) -> DataFrame:
+    """Who escalated on which order and when, and as ``help_at`` when help had been offered."""
+    help_at = F.col("previous.created_at").alias("help_at")
+    return steps.select("user_id", "tab_id", "created_at", help_at)
+
+
 def with_issue_flag(steps: DataFrame, issue_nodes: DataFrame) -> DataFrame:
     """Add ``names_issue``, which is true for a node in the dictionary and null for any other."""
     return steps.join(issue_nodes.select("node", F.lit(True).alias("names_issue")), "node", "left")
@@ -112,6 +118,12 @@ def bot_issue_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_events(*read_tables(spark, data_dir, "bot_events", "issue_nodes"))
 
 
+def bot_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The escalations alone, each with the time of the offer of help that it followed."""
+    steps = collapse_steps(read_table(spark, data_dir, "bot_events"))
+    return describe_escalations(with_adjacent_steps(steps, {"previous": -1}, is_escalation()))
+
+
 def chat_latest_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the last issue or escalation logged for its order before assignment."""
     chats, *bot = read_tables(spark, data_dir, "chat_history", "bot_events", "issue_nodes")

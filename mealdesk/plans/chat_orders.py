@@ -55,14 +55,15 @@ def with_order_stage(chat_orders: DataFrame) -> DataFrame:
     return chat_orders.withColumn("order_stage", classify_stage(F.col("assigned_at")))
 
 
-def _read_chat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_chat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All agent chats, enriched with orders of any age."""
     chats, orders = read_tables(spark, data_dir, "chat_history", "order_history")
     return enrich_with_orders(agent_chats(chats), orders, chat_source=chats)
 
 
 def chat_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the segments of its order."""
-    return with_segments(_read_chat_orders(spark, data_dir)).select(
+    return with_segments(read_chat_orders(spark, data_dir)).select(
         *CHAT_IDS,
         "karma_score",
         "ps_segment",
@@ -75,4 +76,4 @@ def chat_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_order_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the lifecycle stage of its order at assignment."""
-    return with_order_stage(_read_chat_orders(spark, data_dir)).select(*CHAT_IDS, "order_stage")
+    return with_order_stage(read_chat_orders(spark, data_dir)).select(*CHAT_IDS, "order_stage")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from mealdesk.operators.asof import asof_join
+from mealdesk.operators.asof import asof_join, latest_value
 from mealdesk.operators.joins import lookup
 from mealdesk.operators.sequences import with_neighbours
 from mealdesk.plans.chats import CHAT_IDS, agent_chats
@@ -39,14 +39,20 @@ def with_superseded_at(entries: DataFrame) -> DataFrame:
     )
 
 
-def asof_latest_tag(chats: DataFrame, order_tags: DataFrame, tag_labels: DataFrame) -> DataFrame:
-    """Add ``tags``: the label last set on the chat's order by the time the chat closed.
+def asof_latest_tag(
+    chats: DataFrame,
+    order_tags: DataFrame,
+    tag_labels: DataFrame,
+    at: str = "resolved_at",
+    into: str = "tags",
+) -> DataFrame:
+    """Add the label last set on the chat's order by the time ``at``, normally the chat's close.
 
-    If that entry's code isn't listed, ``tags`` is null rather than an earlier entry's label.
+    If that entry's code isn't listed, the result is null rather than an earlier entry's label.
     """
     entries = decode_tags(order_tags, tag_labels).drop("code")
-    tagged = asof_join(chats, entries, ["tab_id"], "resolved_at", "added_on", into="tags")
-    return tagged.withColumn("tags", F.col("tags.label"))
+    tagged = asof_join(chats, entries, ["tab_id"], at, "added_on", into)
+    return tagged.withColumn(into, F.col(into)["label"])
 
 
 def decoded_order_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +61,12 @@ def decoded_order_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_superseded_at(decode_tags(order_tags, tag_labels))
 
 
+def order_latest_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tagged order's current issue: the ``label`` of its newest entry, and that one's time."""
+    entries = decode_tags(*read_tables(spark, data_dir, "order_tags", "tag_labels"))
+    return latest_value(entries.where(F.col("tab_id").isNotNull()), ["tab_id"], "label", "added_on")
+
+
 def read_tagged_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All agent chats, with their issue as ``tags``."""
     chats, *tags = read_tables(spark, data_dir, "chat_history", "order_tags", "tag_labels")

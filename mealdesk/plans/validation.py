@@ -29,6 +29,8 @@ QUALITY_REPORT = extended(
     order_history_issue_flag=INT,
 )
 
+QUALITY_FLAGS = QUALITY_REPORT.names[len(DAILY_MEASURES) :]
+
 
 @dataclass(frozen=True)
 class QualityRules:

@@ -27,7 +27,7 @@ def _is_out_of_order() -> Column:
 def with_faults(orders: DataFrame) -> DataFrame:
     """The distinct order rows with their ``copies`` and ``faults``, which is empty if sound."""
     versions = count_copies(orders)
-    conflicts = versions.groupBy("tab_id").count().where(F.col("count") > 1)
+    repeated = orders.groupBy("tab_id").count().where(F.col("count") > 1)
     amount = F.col("user_paid_amount")
     is_rejected = F.col("status").eqNullSafe(REJECTED_STATUS)
     checks = {
@@ -36,10 +36,10 @@ def with_faults(orders: DataFrame) -> DataFrame:
         "out_of_order": _is_out_of_order(),
         "rejection_mismatch": is_rejected != F.col("rejected_at").isNotNull(),
         "bad_amount": (amount < 0) | ~is_finite(amount),
-        "conflict": F.col("count").isNotNull(),
+        "conflict": F.col("count") > F.col("copies"),
     }
     faults = F.concat_ws(",", *(F.when(found, fault) for fault, found in checks.items()))
-    return lookup(versions, conflicts, ["tab_id"]).select(*versions.columns, faults.alias("faults"))
+    return lookup(versions, repeated, ["tab_id"]).select(*versions.columns, faults.alias("faults"))
 
 
 def split_faulty_orders(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

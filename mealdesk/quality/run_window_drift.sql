@@ -15,7 +15,8 @@ WITH
             created_at,
             if(node = 'CHAT_WITH_US  :-I have another issue', 'CHAT_WITH_US', node) AS renamed
         FROM bot_events
-        JOIN (SELECT DISTINCT day FROM chats) ON strptime(dt, '%Y%m%d')::DATE BETWEEN day AND day + 1
+        JOIN (SELECT DISTINCT day FROM chats)
+            ON strptime(dt, '%Y%m%d')::DATE BETWEEN day AND day + 1
         QUALIFY node IN (SELECT node FROM issue_nodes)
             OR node = 'CHAT_WITH_US'
             AND user_selected_option = 'Connect to an agent'

@@ -73,11 +73,9 @@ def _with_next_other_session(closed: DataFrame, chats: DataFrame, keys: list[str
     """
     sole_session = F.when(F.min("session_id") == F.max("session_id"), F.min("session_id"))
     starts = chats.groupBy(*keys, F.col("assigned_at").alias("at")).agg(sole_session.alias("sole"))
+    change = F.when(F.col("sole") == F.col("next.sole"), None).otherwise(F.col("next.at"))
     starts = with_neighbours(starts, keys, "at", {"next": 1}, ["at", "sole"]).select(
-        *keys,
-        "at",
-        F.struct("at", "sole").alias("start"),
-        F.when(F.col("sole") == F.col("next.sole"), None).otherwise(F.col("next.at")).alias("change"),
+        *keys, "at", F.struct("at", "sole").alias("start"), change.alias("change")
     )
     timeline = with_running(
         union_all([closed.withColumn("at", F.col("resolved_at")), starts]),
@@ -185,20 +183,24 @@ def reorder_after_support(
         .agg(F.min("created_at").alias("placed_at"), outcome.alias("outcome"))
     )
     worst_rating = F.min(csat_score())
-    mood = F.when(worst_rating <= UNHAPPY_CSAT, "unhappy").when(worst_rating.isNull(), "unrated")
-    support = filter_agent_chats(chats).groupBy("tab_id").agg(mood.otherwise("content").alias("mood"))
+    mood = (
+        F.when(worst_rating.isNull(), "unrated")
+        .when(worst_rating <= UNHAPPY_CSAT, "unhappy")
+        .otherwise("content")
+    )
+    support = filter_agent_chats(chats).groupBy("tab_id").agg(mood.alias("mood"))
 
     judged = placed.where(day_of(F.col("placed_at") + follow_up) <= parse_day(last_day))
-    placings = placed.select("user_id", "placed_at")
+    placings = placed.select("user_id", F.col("placed_at").alias("at"))
     with_next = asof_join(
-        judged, placings, ["user_id"], "placed_at", "placed_at", "next", forward=True, inclusive=False
+        judged, placings, ["user_id"], "placed_at", "at", "next", forward=True, inclusive=False
     )
     return (
         lookup(with_next, support, ["tab_id"])
         .groupBy("outcome", F.coalesce("mood", F.lit("none")).alias("support"))
         .agg(
             F.count("*").alias("order_count"),
-            F.count_if(F.col("next.placed_at") - F.col("placed_at") <= follow_up).alias("reordered"),
+            F.count_if(F.col("next.at") - F.col("placed_at") <= follow_up).alias("reordered"),
         )
         .withColumn("reorder_rate", F.col("reordered") / F.col("order_count"))
     )

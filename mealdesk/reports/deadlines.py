@@ -142,6 +142,7 @@ def sla_threshold_sweep(
     steps = steps_under(F.col("accept_seconds"), F.col("assign_seconds"))
     rows, breach = F.col("count"), F.col("breach")
     is_unchanged = breach.eqNullSafe(attribute_breach(steps_under(ACCEPT_SECONDS, ASSIGN_SECONDS)))
+    mean_seconds = F.sum(rows * breach_seconds(steps, breach)) / F.sum(rows)
     return (
         _order_classes(orders, limits)
         .withColumn("accept_seconds", F.explode(F.lit(list(accept_limits))))
@@ -151,6 +152,6 @@ def sla_threshold_sweep(
         .agg(
             F.sum(rows).alias("order_rows"),
             F.sum(F.when(is_unchanged, 0).otherwise(rows)).alias("relabelled"),
-            (F.sum(rows * breach_seconds(steps, breach)) / F.sum(rows)).alias("mean_breach_seconds"),
+            mean_seconds.alias("mean_breach_seconds"),
         )
     )

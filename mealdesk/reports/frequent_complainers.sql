@@ -27,7 +27,8 @@ SELECT
     *,
     (
         SELECT count(DISTINCT tab_id) FROM order_history
-        WHERE user_id = p.user_id AND created_at > peak_at - INTERVAL 30 DAY AND created_at <= peak_at
+        WHERE user_id = p.user_id
+            AND created_at > peak_at - INTERVAL 30 DAY AND created_at <= peak_at
     ) AS orders_in_window
 FROM peaks p
 WHERE peak_complaints >= 3

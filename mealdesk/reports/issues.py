@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealdesk.functions.columns import all_present
+from mealdesk.functions.columns import all_present, non_negative
 from mealdesk.plans.bot_steps import asof_latest_node, issue_trail
-from mealdesk.plans.tags import decode_tags, read_tagged_chats
+from mealdesk.plans.chats import agent_chats
+from mealdesk.plans.tags import asof_latest_tag, decode_tags, read_tagged_chats
 from mealdesk.sources.tables import read_tables
 
 
@@ -29,6 +30,22 @@ def node_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_changes_during_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order's tag at assignment against its tag at the close, and what that change costs.
+
+    Frequent, slow changes show which issues are at first mistaken for others.
+    """
+    history, *tags = read_tables(spark, data_dir, "chat_history", "order_tags", "tag_labels")
+    is_closed = F.col("assigned_at") <= F.col("resolved_at")
+    return (
+        agent_chats(history.where(F.col("tab_id").isNotNull() & is_closed))
+        .transform(asof_latest_tag, *tags, at="assigned_at", into="opening_tag")
+        .transform(asof_latest_tag, *tags, into="closing_tag")
+        .groupBy("opening_tag", "closing_tag")
+        .agg(F.count("*").alias("chats"), F.avg(non_negative("aht")).alias("mean_aht"))
+    )
+
+
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which issues are tagged on the same orders, and which of the two tends to come first.
 

@@ -1,6 +1,7 @@
 WITH
     labels AS (
-        SELECT tab_id, label, min(added_on) AS added_on, count(*) OVER (PARTITION BY label) AS orders
+        SELECT
+            tab_id, label, min(added_on) AS added_on, count(*) OVER (PARTITION BY label) AS orders
         FROM $tag_entries
         WHERE tab_id IS NOT NULL AND label IS NOT NULL
         GROUP BY tab_id, label

@@ -1,10 +1,10 @@
-"""Teams, known only through the team lead's address on each chat."""
+"""Teams, known only through the lead's address on each chat, and sessions that change hands."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import all_present, folded
-from mealdesk.functions.times import exact_seconds
+from mealdesk.functions.times import exact_seconds, week_start
 from mealdesk.operators.sequences import Running, with_neighbours, with_running
 from mealdesk.plans.chats import agent_chats, filter_agent_chats
 from mealdesk.sources.tables import read_table
@@ -67,3 +67,31 @@ def team_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("session_id").alias("sessions"),
         F.avg(exact_seconds("assigned_at", "next.assigned_at")).alias("mean_seconds"),
     )
+
+
+def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sessions closed in a single assignment, by the week and channel they began in.
+
+    A session that was transferred, reopened or never closed doesn't count as resolved at once.
+    """
+    sessions = (
+        filter_agent_chats(read_table(spark, data_dir, "chat_history"))
+        .where(all_present("session_id", "assigned_at"))
+        .groupBy("session_id")
+        .agg(
+            F.min(F.struct("assigned_at", "channel_id")).alias("first"),
+            F.count_distinct("assigned_at").alias("assignments"),
+            (F.min("agent_id") != F.max("agent_id")).alias("transferred"),
+            (F.count_if(F.col("reopen_flag") == 1) > 0).alias("reopened"),
+            (F.count("resolved_at") > 0).alias("closed"),
+        )
+    )
+    dragged_on = (F.col("assignments") > 1) | F.col("transferred") | F.col("reopened")
+    week = week_start("first.assigned_at").alias("week_start")
+    return sessions.groupBy(week, "first.channel_id").agg(
+        F.count("*").alias("sessions"),
+        F.count_if("transferred").alias("transferred"),
+        F.count_if("reopened").alias("reopened"),
+        F.avg("assignments").alias("mean_assignments"),
+        F.avg((F.col("closed") & ~dragged_on).cast("int")).alias("resolution_rate"),
+    )

@@ -43,14 +43,14 @@ def queue_depth(
         change("assigned_at", -waited, handled, F.when(waited == 1, F.col("landed_at"))),
         change("resolved_at", 0, -handled, F.lit(None)),
     )
-    changes = agent_chats(read_table(spark, data_dir, "chat_history")).select(F.inline(chat_changes))
+    chats = agent_chats(read_table(spark, data_dir, "chat_history"))
 
     # Of the waits that end after a mark, the one that began first is under way if any is.
     up_to_mark = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after_mark = Window.orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     longest_wait = F.when(F.col("waiting") > 0, whole_seconds("since", "mark"))
     return (
-        union_all([changes, spark.range(mark_count)])
+        union_all([chats.select(F.inline(chat_changes)), spark.range(mark_count)])
         .groupBy("id")
         .agg(
             F.sum(F.zeroifnull("waiting")).alias("waiting"),

@@ -46,6 +46,15 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def register(self, name: str) -> None:
+        """Make the table and its current days available to SQL, as the external table ``name``."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
+            "USING parquet PARTITIONED BY (dt) LOCATION :path",
+            {"name": name, "path": self.path},
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of whatever their days held."""
         self._write_partitions(conform_schema(rows, self.schema), "dt")

@@ -87,7 +87,8 @@ class AcceptanceAlerts(StreamJob):
 
     def _store(self, rows: DataFrame, days: Collection[str], clock: datetime) -> None:
         overdue = F.when(F.col("deadline") <= time_literal(clock), "unanswered")
-        self.watchlist.rewrite_days(rows.withColumn("outcome", F.coalesce("outcome", overdue)), days)
+        alerted = rows.withColumn("outcome", F.coalesce("outcome", overdue))
+        self.watchlist.rewrite_days(alerted, days)
 
     def _clock(self) -> datetime:
         text = self._clock_file.exists() and self._clock_file.read_text()

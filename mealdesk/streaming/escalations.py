@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType
 from mealdesk.functions.times import hour_start
 from mealdesk.plans.bot_steps import (
     collapse_steps,
+    describe_escalations,
     is_agent_request,
     is_escalation,
     with_adjacent_steps,
@@ -54,11 +55,7 @@ class BotEscalations(HourlyRevision):
         in_order = Window.partitionBy("user_id").orderBy("hour", "is_last")
         before_hour = F.when(opens_hour, F.lag(F.struct("node", "created_at")).over(in_order))
         linked = findings.where(opens_hour | F.col("is_last")).withColumn("previous", before_hour)
-        return (
-            findings.unionByName(linked)
-            .where(is_escalation())
-            .select("user_id", "tab_id", "created_at", F.col("previous.created_at").alias("help_at"))
-        )
+        return describe_escalations(findings.unionByName(linked).where(is_escalation()))
 
 
 def stream_bot_escalations(spark: SparkSession, data_dir: str) -> DataFrame:

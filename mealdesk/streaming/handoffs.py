@@ -47,9 +47,11 @@ class BotChatHandoffs(HourlyRevision):
         requests = events.select(*unit, "requested_at").dropna().distinct()
         answers = events.select(*unit, "assigned_at", "agent_id")
         in_time = F.col("answer.assigned_at") - F.col("requested_at") <= MAX_WAIT
+        matched = asof_join(
+            requests, answers, unit, "requested_at", "assigned_at", into="answer", forward=True
+        )
         return (
-            asof_join(requests, answers, unit, "requested_at", "assigned_at", "answer", forward=True)
-            .withColumn("answer", F.when(in_time, F.col("answer")))
+            matched.withColumn("answer", F.when(in_time, F.col("answer")))
             .select(*requests.columns, "answer.*")
             .withColumn("wait_seconds", whole_seconds("requested_at", "assigned_at"))
         )

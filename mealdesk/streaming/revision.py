@@ -41,7 +41,8 @@ class HourlyRevision(StreamJob):
         unit = [self.key, "hour"]
         touched, days = batch.select(*unit).distinct(), days_in(batch)
         events = join_null_safe(self.log.read(days), touched, unit, "left_semi")
-        self.findings.replace_keys(touched, self.revise(events).withColumn("dt", to_dt("hour")), days)
+        revised = self.revise(events).withColumn("dt", to_dt("hour"))
+        self.findings.replace_keys(touched, revised, days)
 
 
 def filed_under(events: DataFrame, hour: Column) -> DataFrame:

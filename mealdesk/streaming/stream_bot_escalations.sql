@@ -1,3 +1 @@
-SELECT user_id, tab_id, created_at, previous_at AS help_at
-FROM $sequenced_bot_events
-WHERE escalates AND created_at IS NOT NULL
+SELECT * FROM $bot_escalations WHERE created_at IS NOT NULL

@@ -64,8 +64,8 @@ def assert_matches_sql(
     assert_same_table(result.drop(*ignore).toArrow(), run_sql(sql, data_dir))
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     """The text of the plan that Spark would run."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()

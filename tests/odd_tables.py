@@ -160,7 +160,8 @@ def _updates(dice: _Dice, chats: list[dict], orders: int) -> list[dict]:
     updates = []
     for update_id in range(90):
         change = dice.pick({}, {"status": 2}, {"csat": "5"}, {"tab_id": 3}, {"dt": "20240331"})
-        row = dice.with_nulls({**dice.choice(targets), **change}) if change else dice.choice(targets)
+        target = dice.choice(targets)
+        row = dice.with_nulls({**target, **change}) if change else target
         updates.append({**row, "update_id": update_id, "received_at": dice.choice(_EVENINGS)})
     return updates + dice.sample(updates, 10)
 

@@ -44,7 +44,7 @@ def test_null_ids_and_times_match_no_tag(spark, make_dir):
 
 def test_tags_may_come_as_a_map(spark):
     as_array = frame(spark, [tags(("1", 0), ("2", 60)), tags(), {"tab_id": 2}], ORDER_TAGS)
-    entries = F.transform("tag_list", lambda e: F.struct(e.code, F.struct(e.added_on.alias("added_on"))))
+    entries = F.expr("transform(tag_list, e -> (e.code, struct(e.added_on AS added_on)))")
     as_map = as_array.withColumn("tag_list", F.map_from_entries(entries))
     assert_same_rows(explode_tags(as_map), explode_tags(as_array))
 

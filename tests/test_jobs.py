@@ -12,6 +12,7 @@ from mealdesk.jobs.publish import Publication
 from mealdesk.jobs.refresh import JobSettings, run_daily
 from mealdesk.jobs.restate import restate
 from mealdesk.jobs.updates import ChatStore
+from mealdesk.plans.chats import WITHDRAWN_STATUS
 from mealdesk.quality.order_rows import split_faulty_orders
 from mealdesk.session import session_settings
 from mealdesk.sources.days import DayRange
@@ -37,8 +38,8 @@ def test_the_daily_run_replaces_only_its_window(spark, make_dir, tmp_path):
     settings_path = str(tmp_path / "settings.json")
     JobSettings(table.path, num_days=2).save(spark, settings_path)
     changed = [chat(dt="20240329", csat="5"), chat(dt="20240330", csat="5")]
-    withdrawn = chat(dt="20240331", status=2)
-    report = run_daily(spark, make_dir(chat_history=[*changed, withdrawn]), settings_path, "20240331")
+    data_dir = make_dir(chat_history=[*changed, chat(dt="20240331", status=WITHDRAWN_STATUS)])
+    report = run_daily(spark, data_dir, settings_path, "20240331")
 
     assert values(table.read(), "dt", "csat") == [("20240329", "1"), ("20240330", "5")]
     assert files_of(table, "20240329") == old_files
@@ -111,7 +112,8 @@ def test_a_held_day_is_published_once_it_is_sound(spark, tmp_path):
     publication = Publication(spark, str(tmp_path))
     columns = ["decision", "published_rows", "held_rows"]
     for clubbing_flag, outcome in [(None, ("held", 0, 1)), (0, ("published", 1, 0))]:
-        publication.publish(frame(spark, [chat(clubbing_flag=clubbing_flag)], CHAT_FACTS), LAST_DAYS)
+        facts = frame(spark, [chat(clubbing_flag=clubbing_flag)], CHAT_FACTS)
+        publication.publish(facts, LAST_DAYS)
         assert values(publication.summary(), *columns) == [outcome]
 
 

@@ -63,7 +63,7 @@ BREACH_CASES = {
     "accepted just in time": ({"linked_at": 119.999999}, ("No-breach", None)),
     "accepted on the deadline": ({"linked_at": 120}, ("acceptance_breach", 0)),
     "slow self-deliverer": ({"linked_at": 150.9, **SELF_DELIVERED}, ("acceptance_breach", 30)),
-    "rejected, never accepted": ({"rejected_at": 500, **NEVER_ACCEPTED}, ("acceptance_breach", 380)),
+    "rejected unaccepted": ({"rejected_at": 500, **NEVER_ACCEPTED}, ("acceptance_breach", 380)),
     "still pending": (NEVER_ACCEPTED, ("No-breach", None)),
     "rider on the deadline": ({"assigned_at": 300}, ("fe_assignment_breach", 0)),
     "arrival on the deadline": ({"reached_shop_at": 1080}, ("fe_arrival_breach", 0)),
@@ -86,8 +86,8 @@ def judge(spark, cases):
         chats.append(chat(session_id=name, tab_id=tab_id, assigned_at=at(case.pop("chat"))))
         columns = {key: at(value) if key.endswith("_at") else value for key, value in case.items()}
         orders.append(order(tab_id=tab_id, **columns))
-    pairs = enrich_with_orders(frame(spark, chats, CHAT_HISTORY), frame(spark, orders, ORDER_HISTORY))
-    return with_breach(with_order_stage(pairs)).collect()
+    tables = frame(spark, chats, CHAT_HISTORY), frame(spark, orders, ORDER_HISTORY)
+    return with_breach(with_order_stage(enrich_with_orders(*tables))).collect()
 
 
 def test_stages(spark):

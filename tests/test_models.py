@@ -180,7 +180,7 @@ def test_planted_surges_are_traced_to_their_causes(spark, make_dir):
     contacts = list(enumerate([*usual, *storm, *failed_kitchen]))
     data_dir = make_dir(
         chat_history=[chat(tab_id=i, assigned_at=time) for i, (time, _, _) in contacts],
-        order_history=[order(tab_id=i, city_name=city, res_id=res) for i, (_, city, res) in contacts],
+        order_history=[order(tab_id=i, city_name=c, res_id=res) for i, (_, c, res) in contacts],
     )
 
     found = explain_contact_surges(spark, data_dir)

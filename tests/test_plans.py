@@ -13,7 +13,7 @@ from mealdesk.operators.sequences import with_neighbours
 from mealdesk.plans.facts import chat_facts
 from mealdesk.plans.orders import order_sla_breach
 from mealdesk.session import session_settings
-from mealdesk.sources.days import DayRange
+from mealdesk.sources.days import REPORTING_PERIOD, DayRange
 from mealdesk.sources.tables import Sources
 from tests.comparison import physical_plan
 
@@ -53,10 +53,16 @@ def test_a_run_reads_only_its_own_partitions(spark, odd_dir, tmp_path):
         ("bot_events", "20240330", "20240331"),
         ("order_history", "20240130", "20240331"),
     }
-    assert plan.count("bot_events.parquet") == 1
     assert "Not(EqualTo(agent_id,1))" in plan
 
 
+def test_the_largest_table_is_scanned_once(spark, odd_dir):
+    facts = chat_facts(Sources.read(spark, odd_dir), REPORTING_PERIOD)
+    facts.collect()
+    executed = physical_plan(facts, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*user_selected_option", executed)) == 1
+
+
 def test_judging_orders_needs_no_shuffle_and_no_text(spark, odd_dir):
     plan = physical_plan(order_sla_breach(spark, odd_dir))
     assert "Exchange" not in plan

@@ -109,7 +109,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 CELLS = schema_of(first=TEXT, amount=DOUBLE, at=TIME, last=TEXT)
 
-awkward_text = st.none() | st.text(st.sampled_from('",\\\r\n\t #\x00﻿aN🙁'), max_size=6)
+awkward_text = st.none() | st.text(st.sampled_from('",\\\r\n\t #\x00\ufeffaN🙁'), max_size=6)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -119,7 +119,7 @@ awkward_text = st.none() | st.text(st.sampled_from('",\\\r\n\t #\x00﻿aN🙁'),
         min_size=60,
     )
 )
-@example(rows=[(text, 0.1, datetime(2024, 3, 10, 2, 30), text) for text in (None, "", "NA", '""')])
+@example(rows=[(text, 0.1, datetime(2024, 3, 10, 2), text) for text in (None, "", "NA", '"\x00')])
 def test_csv_round_trip(spark, rows):
     written = frame(spark, [dict(zip(CELLS.names, row)) for row in rows], CELLS)
     path = new_folder(spark, "csv")

@@ -46,11 +46,11 @@ def rough_run(spark, tmp_path):
             return job_class(spark, str(tmp_path / "job"), *arguments)
 
         def deliver(half):
-            for name, inbox in inboxes.items():
+            for name, inbox in zip(tables, inboxes):
                 inbox.deliver(frame(spark, ODD_ROWS[name][half::2], inbox.schema))
-            return [inbox.stream() for inbox in inboxes.values()]
+            return [inbox.stream() for inbox in inboxes]
 
-        inboxes = {name: Inbox(spark, str(tmp_path / name), SOURCE_SCHEMAS[name]) for name in tables}
+        inboxes = [Inbox(spark, str(tmp_path / name), SOURCE_SCHEMAS[name]) for name in tables]
         new_job().catch_up(*deliver(0))
         streams = deliver(1)
         crash_after_writing(new_job(), *streams)
@@ -65,11 +65,13 @@ def test_chat_ingest(rough_run, odd_dir):
     job = rough_run(ChatIngest, ["chat_history"])
     landed = statement("stream_chat_ingest")
     assert_matches_sql(job.result(), landed, odd_dir)
-    assert_matches_sql(job.quarantine.read(), f"{statement('agent_chats')} EXCEPT {landed}", odd_dir)
+    the_rest = f"{statement('agent_chats')} EXCEPT {landed}"
+    assert_matches_sql(job.quarantine.read(), the_rest, odd_dir)
 
 
 def test_chat_facts(spark, rough_run, odd_dir):
-    job = rough_run(ChatFactsStream, ["chat_history"], Sources.read(spark, odd_dir), REPORTING_PERIOD)
+    sources = Sources.read(spark, odd_dir)
+    job = rough_run(ChatFactsStream, ["chat_history"], sources, REPORTING_PERIOD)
     assert_matches_sql(job.result(), statement("build_chat_facts"), odd_dir, ["row_computed_at"])
 
 

@@ -20,11 +20,10 @@ def on_the_day(time):
 
 
 @pytest.mark.parametrize(
-    ("fact", "copies", "expected"),
-    [(chat(), 501, 0), (chat(), 502, 1), (chat(user_id=None), 500, 0), (chat(user_id=None), 501, 1)],
+    ("user_id", "copies", "expected"), [(5, 501, 0), (5, 502, 1), (None, 500, 0), (None, 501, 1)]
 )
-def test_duplicates(spark, fact, copies, expected):
-    assert flag(spark, [fact] * copies, "duplicates_flag") == [expected]
+def test_duplicates(spark, user_id, copies, expected):
+    assert flag(spark, [chat(user_id=user_id)] * copies, "duplicates_flag") == [expected]
 
 
 def test_key_parts_do_not_run_together(spark):
@@ -58,8 +57,8 @@ def test_order_coverage(spark, missing, expected):
 
 
 def test_a_lost_day_fails_in_the_calendar_report(spark, make_dir):
-    late = on_the_day("23:59:59")
-    data_dir = make_dir(chat_history=[chat(assigned_at=late, rated_at=late)], order_history=[order()])
+    last_second = chat(assigned_at=on_the_day("23:59:59"), rated_at=on_the_day("23:59:59"))
+    data_dir = make_dir(chat_history=[last_second], order_history=[order()])
     report = calendar_quality_report(spark, data_dir, DayRange("20240330", "20240331"))
     flags = [name for name in report.columns if name.endswith("_flag")]
     assert values(report, "dt", *flags) == [("20240330", 0, 0, 0, 0), ("20240331", 0, 1, 1, 1)]

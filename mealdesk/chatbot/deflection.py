@@ -11,7 +11,7 @@ from mealdesk.functions.times import day_of, exact_seconds, week_start
 from mealdesk.operators.asof import asof_join
 from mealdesk.operators.joins import lookup, union_all
 from mealdesk.plans.bot_steps import filter_issue_nodes, with_issue_flag
-from mealdesk.plans.chats import filter_agent_chats
+from mealdesk.plans.chats import assignment_times
 from mealdesk.sources.tables import Sources
 from mealdesk.sources.workspace import materialize
 
@@ -30,7 +30,7 @@ def bot_deflection_by_issue(
         .groupBy("tab_id", "node", day_of("created_at").alias("day"))
         .agg(F.min("created_at").alias("raised_at"))
     )
-    chats = filter_agent_chats(sources.chat_history).select("tab_id", "assigned_at")
+    chats = assignment_times(sources.chat_history)
     seconds = exact_seconds("raised_at", "chat.assigned_at")
     seconds_to_agent = F.when(seconds <= within.total_seconds(), seconds)
     return (
@@ -75,8 +75,9 @@ def bot_escalation_funnel(
         .transform(materialize, "opened_orders")
     )
     named = opened.where(F.col("reached_at") - F.col("opened_at") <= within)
-    asked = _advance(named, events.where(asks_for_agent()), "created_at", within)
-    reached = _advance(asked, filter_agent_chats(sources.chat_history), "assigned_at", within)
+    requests = events.where(asks_for_agent()).select("tab_id", "created_at").distinct()
+    asked = _advance(named, requests, "created_at", within)
+    reached = _advance(asked, assignment_times(sources.chat_history), "assigned_at", within)
 
     stages = {
         "opened": opened,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.chatbot.steps import in_same_visit, linked_steps
+from mealdesk.functions.columns import sum_if
 from mealdesk.functions.nodes import asks_for_agent
 from mealdesk.operators.fixed_point import solve_fixed_point
 from mealdesk.operators.joins import lookup
@@ -24,10 +25,9 @@ def bot_escalation_odds(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
         .transform(materialize, "node_moves")
     )
-    to_request = F.when(asks_for_agent("other_id"), F.col("count")).otherwise(0)
     first_moves = moves.groupBy("id").agg(
         F.sum("count").alias("visits"),
-        (F.sum(to_request) / F.sum("count")).alias("request_probability"),
+        (sum_if(asks_for_agent("other_id"), "count") / F.sum("count")).alias("request_probability"),
         F.lit(1.0).alias("expected_moves"),
     )
     visits = first_moves.select("id", "visits")

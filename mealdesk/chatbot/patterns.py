@@ -4,7 +4,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.functions.columns import all_present
+from mealdesk.chatbot.steps import distinct_steps
 from mealdesk.operators.intervals import span_of
 from mealdesk.operators.joins import lookup
 from mealdesk.sources.tables import read_table
@@ -48,8 +48,7 @@ def frequent_bot_sequences(
 
     A pattern's steps must come at strictly increasing times.
     """
-    events = read_table(spark, data_dir, "bot_events")
-    steps = events.where(all_present("tab_id", "created_at", "node"))
+    steps = distinct_steps(read_table(spark, data_dir, "bot_events"), "tab_id")
     node_spans = materialize(
         steps.groupBy("tab_id", "node").agg(*span_of("created_at", "created_at")), "node_spans"
     )

@@ -12,17 +12,20 @@ from mealdesk.operators.sequences import with_neighbours
 # After a longer pause than this the customer has left.
 VISIT_GAP = timedelta(minutes=30)
 
+_STEP = ["created_at", "node"]
+
+
+def distinct_steps(events: DataFrame, key: str) -> DataFrame:
+    """The events that have a ``key``, a time and a node; those that agree in these are one step."""
+    return events.select(key, *_STEP).where(all_present(key, *_STEP)).distinct()
+
 
 def linked_steps(
     events: DataFrame, key: str, offsets: Mapping[str, int], keep: Column | None = None
 ) -> DataFrame:
-    """The complete steps per ``key``, or those to ``keep``, with their neighbours at ``offsets``.
-
-    Steps are ordered by time and then by node, and copies of an event are one step.
-    """
-    step = ["created_at", "node"]
-    steps = events.select(key, *step).where(all_present(key, *step)).distinct()
-    return with_neighbours(steps, [key], "created_at", offsets, step, ties=["node"], keep=keep)
+    """The steps, or those to ``keep``, with their neighbours in order of time and then node."""
+    steps = distinct_steps(events, key)
+    return with_neighbours(steps, [key], "created_at", offsets, _STEP, ties=["node"], keep=keep)
 
 
 def in_same_visit(neighbour: str) -> Column:

@@ -31,6 +31,11 @@ def first_match(rules: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda case, rule: case.when(*rule), others, F.when(*first))
 
 
+def sum_if(condition: ColumnOrName, amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of ``amount`` over the rows that meet ``condition``, 0 if none does."""
+    return F.sum(F.when(as_column(condition), as_column(amount)).otherwise(0))
+
+
 def non_negative(column: ColumnOrName) -> Column:
     """The value if it is 0 or more. The feeds mark unknown durations with negative numbers."""
     value = as_column(column)

@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealdesk.functions.columns import folded
+from mealdesk.functions.columns import folded, sum_if
 from mealdesk.functions.times import day_of, hour_start
 from mealdesk.operators.intervals import with_session_start
 from mealdesk.operators.joins import lookup, union_all
@@ -107,10 +107,7 @@ def _against_baseline(cells: DataFrame) -> DataFrame:
     return (
         cells.join(uses, "hour")
         .groupBy("surge_start", "surge_end", *DIMENSIONS)
-        .agg(
-            F.sum(F.when(is_surge, F.col("count")).otherwise(0)).alias("chats"),
-            F.sum(F.when(is_surge, 0).otherwise(usual)).alias("expected"),
-        )
+        .agg(sum_if(is_surge, "count").alias("chats"), sum_if(~is_surge, usual).alias("expected"))
     )
 
 

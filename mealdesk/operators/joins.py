@@ -3,6 +3,9 @@
 Spark splits a skewed join partition only if both sides come straight from a shuffle, and in a
 left join only on the left side. Neither join here forces a broadcast: Spark still chooses one
 when it has measured a side to be small.
+
+Skew is measured in compressed bytes, which understates copies of one row. Callers that don't need
+the copies collapse them before they join.
 """
 
 from collections.abc import Iterable, Sequence

@@ -40,6 +40,12 @@ def agent_chats(chats: DataFrame) -> DataFrame:
     return distinct_chats(filter_agent_chats(chats))
 
 
+def assignment_times(chats: DataFrame) -> DataFrame:
+    """The distinct moments at which orders reached an agent: ``tab_id`` and ``assigned_at``."""
+    columns = ["tab_id", "assigned_at"]
+    return filter_agent_chats(chats).select(*columns).where(all_present(*columns)).distinct()
+
+
 def contacted_orders(chats: DataFrame) -> DataFrame:
     """The distinct ``tab_id`` values that reached an agent."""
     return filter_agent_chats(chats).select("tab_id").dropna().distinct()

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from mealdesk.functions.columns import all_present
 from mealdesk.operators.asof import asof_join, latest_value
+from mealdesk.operators.copies import count_copies, restore_copies
 from mealdesk.operators.joins import lookup
 from mealdesk.operators.sequences import with_neighbours
 from mealdesk.plans.chats import CHAT_IDS, agent_chats
@@ -32,11 +34,11 @@ def decode_tags(order_tags: DataFrame, tag_labels: DataFrame) -> DataFrame:
 def with_superseded_at(entries: DataFrame) -> DataFrame:
     """Add ``superseded_at``: when the entry's order next got a tag, strictly later."""
     key = ["tab_id", "added_on"]
-    times = entries.select(*key).dropna().distinct()
-    successions = with_neighbours(times, ["tab_id"], "added_on", {"next": 1}, ["added_on"])
-    return lookup(
-        entries, successions.select(*key, F.col("next.added_on").alias("superseded_at")), key
-    )
+    times = entries.select(*key).where(all_present(*key)).distinct()
+    successions = with_neighbours(
+        times, ["tab_id"], "added_on", {"next": 1}, ["added_on"], keep=F.col("next").isNotNull()
+    ).select(*key, F.col("next.added_on").alias("superseded_at"))
+    return restore_copies(lookup(count_copies(entries), successions, key))
 
 
 def asof_latest_tag(

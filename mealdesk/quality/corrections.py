@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import sum_if
 from mealdesk.jobs.updates import winning_updates
+from mealdesk.operators.copies import count_copies
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.chats import CHAT_KEY
 from mealdesk.sources.tables import read_tables
@@ -28,11 +30,11 @@ def chat_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     columns = history.drop(*CHAT_KEY).columns
     return (
-        lookup(history, winners, CHAT_KEY, "inner")
-        .select(F.inline(F.array(*map(changes, columns))))
+        lookup(count_copies(history), winners, CHAT_KEY, "inner")
+        .select("copies", F.inline(F.array(*map(changes, columns))))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("replaced_rows"),
-            *(F.count_if(change).alias(change) for change in ("filled", "altered", "erased")),
+            F.sum("copies").alias("replaced_rows"),
+            *(sum_if(change, "copies").alias(change) for change in ("filled", "altered", "erased")),
         )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import sum_if
 from mealdesk.functions.times import from_dt, to_dt, week_start
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.bot_steps import asof_latest_node, filter_issue_nodes, issue_trail
@@ -43,16 +44,13 @@ def run_window_drift(
     def read_by_daily_run(order_day: Column) -> Column:
         return F.date_diff(order_day, "day").between(-ORDER_LOOKBACK_DAYS, num_days - 1)
 
-    def chats_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     node, full_node = F.col("node"), F.col("full_node")
     matched_in_full = to_dt(F.array_min("days")) <= period.end
     return compared.groupBy(to_dt("day").alias("dt")).agg(
         F.sum("count").alias("chats"),
-        chats_where(node.isNull() & full_node.isNotNull()).alias("node_lost"),
-        chats_where(node.isNotNull() & ~node.eqNullSafe(full_node)).alias("node_changed"),
-        chats_where(matched_in_full & ~F.exists("days", read_by_daily_run)).alias("order_lost"),
+        sum_if(node.isNull() & full_node.isNotNull(), "count").alias("node_lost"),
+        sum_if(node.isNotNull() & ~node.eqNullSafe(full_node), "count").alias("node_changed"),
+        sum_if(matched_in_full & ~F.exists("days", read_by_daily_run), "count").alias("order_lost"),
     )
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import sum_if
 from mealdesk.functions.times import day_of, from_dt, whole_seconds
 from mealdesk.operators.copies import count_copies
 from mealdesk.operators.joins import union_all
@@ -39,14 +40,13 @@ def _value_counts(rows: DataFrame) -> Iterator[DataFrame]:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per day and column, the exact numbers of rows, nulls, blank texts and distinct values."""
-    copies = F.col("copies")
     return (
         union_all(_value_counts(rows))
         .groupBy("dt", "column_name")
         .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.when(F.col("is_null"), copies).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.col("is_blank"), copies).otherwise(0)).alias("blank_count"),
+            F.sum("copies").alias("row_count"),
+            sum_if("is_null", "copies").alias("null_count"),
+            sum_if("is_blank", "copies").alias("blank_count"),
             F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
     )

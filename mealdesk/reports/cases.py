@@ -1,10 +1,9 @@
 """Whole disputes: everything that happened to an order, and the sessions that belong together."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import all_present
 from mealdesk.functions.times import whole_seconds
 from mealdesk.operators.components import connected_components
 from mealdesk.operators.joins import lookup, union_all
@@ -19,20 +18,26 @@ from mealdesk.sources.workspace import materialize
 def order_case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milestones, chatbot steps, chats and tags in one numbered timeline per contacted order."""
     sources = Sources.read(spark, data_dir)
-    of_contacted = partial(about_contacted_orders, chats=sources.chat_history)
-    chats = filter_agent_chats(sources.chat_history).where(F.col("tab_id").isNotNull())
+
+    def of_contacted(rows: DataFrame, *columns: str) -> DataFrame:
+        versions = rows.select("tab_id", *columns).distinct()
+        return about_contacted_orders(versions, sources.chat_history)
+
+    def times_of(rows: DataFrame, times: list[str]) -> DataFrame:
+        return rows.unpivot("tab_id", times, "detail", "happened_at").distinct()
+
     by_source = {
-        "order": of_contacted(sources.order_history).unpivot("tab_id", ORDER_TIMES, "name", "at"),
-        "bot": of_contacted(sources.bot_events).select("tab_id", "node", "created_at"),
-        "chat": chats.unpivot("tab_id", CHAT_TIMES, "name", "at"),
-        "tag": explode_tags(of_contacted(sources.order_tags)),
+        "order": times_of(of_contacted(sources.order_history, *ORDER_TIMES), ORDER_TIMES),
+        "bot": of_contacted(sources.bot_events, "node", "created_at"),
+        "chat": times_of(filter_agent_chats(sources.chat_history), CHAT_TIMES),
+        "tag": of_contacted(explode_tags(sources.order_tags), "code", "added_on"),
     }
     entries = union_all(
         rows.toDF("tab_id", "detail", "happened_at").withColumn("source", F.lit(source))
         for source, rows in by_source.items()
     )
     timeline = with_running(
-        entries.where(F.col("happened_at").isNotNull()).distinct(),
+        entries.where(all_present("tab_id", "happened_at")),
         ["tab_id"],
         "happened_at",
         {"earlier": Running(F.sum, F.lit(1)), "previous_at": Running(F.max, F.col("happened_at"))},

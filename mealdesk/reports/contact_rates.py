@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mealdesk.functions.columns import all_present, clamped, non_negative
 from mealdesk.functions.times import exact_seconds, units_between
 from mealdesk.operators.joins import lookup, union_all
-from mealdesk.plans.chats import agent_chats, filter_agent_chats
+from mealdesk.plans.chats import agent_chats, assignment_times, filter_agent_chats
 from mealdesk.plans.orders import with_order_times
 from mealdesk.sources.tables import read_tables
 
@@ -36,7 +36,10 @@ def contact_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(~F.col("by_agent")).alias("bot"), F.bool_or("by_agent").alias("agent")
     )
     return (
-        lookup(orders.where(F.col("tab_id").isNotNull()), channels, ["tab_id"])
+        orders.where(F.col("tab_id").isNotNull())
+        .select("tab_id", *SEGMENT_DIMENSIONS)
+        .distinct()
+        .transform(lookup, channels, ["tab_id"])
         .unpivot(["tab_id", "bot", "agent"], SEGMENT_DIMENSIONS, "dimension", "value")
         .distinct()
         .groupBy("dimension", "value")
@@ -97,7 +100,7 @@ def time_to_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("end") >= F.col("start"))
     )
     contacts = (
-        lookup(filter_agent_chats(chats), spans, ["tab_id"], "inner")
+        lookup(assignment_times(chats), spans, ["tab_id"], "inner")
         .where(F.col("assigned_at").between(F.col("start"), F.col("end")))
         .groupBy("tab_id")
         .agg(F.min("assigned_at").alias("contact_at"))

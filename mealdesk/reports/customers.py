@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealdesk.functions.columns import all_present
+from mealdesk.functions.columns import all_present, sum_if
 from mealdesk.functions.milestones import REJECTED_STATUS
 from mealdesk.functions.ratings import UNHAPPY_CSAT, csat_score
 from mealdesk.functions.segments import is_known_user
@@ -49,17 +49,13 @@ def rolling_contacting_users(
         .groupBy("day", "lasts", "is_first")
         .count()
     )
-
-    def users_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")))
-
     age = F.col("age")
     counts = (
         cohorts.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
         .groupBy(F.date_add("day", age).alias("day"))
         .agg(
-            *(users_where(age < days).alias(f"users_{days}d") for days in window_days),
-            users_where((age == 0) & F.col("is_first")).alias("first_time_users"),
+            *(sum_if(age < days, "count").alias(f"users_{days}d") for days in window_days),
+            sum_if((age == 0) & F.col("is_first"), "count").alias("first_time_users"),
         )
     )
     return period.calendar(spark).join(counts, "day", "left").fillna(0)
@@ -153,7 +149,9 @@ def frequent_complainers(
     )
     age = F.col("peak_at") - F.col("created_at")
     ordered = (
-        lookup(orders, peaks, ["user_id"], "inner")
+        orders.select("user_id", "tab_id", "created_at")
+        .distinct()
+        .transform(lookup, peaks, ["user_id"], "inner")
         .where((age >= timedelta(0)) & (age < window))
         .groupBy("user_id")
         .agg(F.count_distinct("tab_id").alias("orders_in_window"))

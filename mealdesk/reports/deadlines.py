@@ -14,7 +14,7 @@ from mealdesk.functions.breaches import (
     breach_seconds,
     service_steps,
 )
-from mealdesk.functions.columns import first_match, folded
+from mealdesk.functions.columns import first_match, folded, sum_if
 from mealdesk.functions.milestones import MILESTONE_SOURCES, milestone
 from mealdesk.functions.times import day_of, whole_seconds
 from mealdesk.operators.percentiles import summarize_histogram
@@ -54,7 +54,7 @@ def order_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def rows_in(state: str) -> Column:
-        return F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0))
+        return sum_if(F.col("state") == state, "count")
 
     times = [milestone(name) for name in MILESTONE_SOURCES]
     group = ["logistics_partner_id", "phase"]

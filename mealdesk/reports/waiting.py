@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mealdesk.functions.columns import sum_if
 from mealdesk.functions.times import MICROSECOND, midnight, units_between, whole_seconds
 from mealdesk.operators.joins import union_all
 from mealdesk.operators.percentiles import summarize_histogram
@@ -80,7 +81,7 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     group = ["channel_id", "hour_of_day"]
     percentiles = {"p50": 50, "p90": 90, "p99": 99}
-    within_minute = F.sum(F.when(F.col("frt") <= 60, F.col("count")).otherwise(0))
+    within_minute = sum_if(F.col("frt") <= 60, "count")
     return summarize_histogram(
         histogram,
         group,

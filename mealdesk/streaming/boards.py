@@ -64,7 +64,7 @@ class QualityFlags(StreamJob):
     def prepare(self, chats: DataFrame) -> DataFrame:
         chats = filter_agent_chats(scan_window(chats, self._window))
         new_rows = drop_copies(chats).select("dt", "tab_id", "assigned_at", "rated_at")
-        new_keys = chats.where(has_chat_key()).select("dt", *CHAT_KEY).dropDuplicates()
+        new_keys = drop_copies(chats.where(has_chat_key()).select("dt", *CHAT_KEY))
         return union_all(
             [
                 new_rows.withColumn("is_key", F.lit(False)),

@@ -4,7 +4,10 @@ The feeds deliver rows weeks late and none may be lost, so no job sets a waterma
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,8 +83,16 @@ class StreamJob(ABC):
 def drop_copies(stream: DataFrame) -> DataFrame:
     """Keep the first of identical rows, however far apart they arrive.
 
-    The state remembers a 32-byte SHA-256 digest of each row rather than the row itself.
+    The state remembers a 32-byte SHA-256 digest of each row rather than the row itself. A stream's
+    ``dropDuplicates`` sends every copy to one task, so floods of them are thinned out beforehand.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["_digest"]
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
     text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     with_digest = stream.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    return with_digest.dropDuplicates(["_digest"]).drop("_digest")
+    thinned = with_digest.mapInArrow(thin_out, with_digest.schema)
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")

@@ -20,7 +20,8 @@ class HourlyRevision(StreamJob):
     would pin them to one task. Here they lie in a day-partitioned log. A batch reads only its own
     days of it, and shuffles only the hours of the keys that it touches.
 
-    ``prepare`` must return ``event_schema`` rows, passed through ``filed_under``.
+    ``prepare`` must return ``event_schema`` rows, passed through ``filed_under``. Copies of an
+    event must not matter to ``revise``, because those within one batch are logged only once.
     """
 
     key: ClassVar[str]
@@ -37,7 +38,7 @@ class HourlyRevision(StreamJob):
         """The findings, with their ``hour``, from all the events of some keys' hours."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append_batch(batch, batch_id)
+        self.log.append_batch(batch.distinct(), batch_id)
         unit = [self.key, "hour"]
         touched, days = batch.select(*unit).distinct(), days_in(batch)
         events = join_null_safe(self.log.read(days), touched, unit, "left_semi")

@@ -1,72 +1,147 @@
-"""Sequences of chatbot steps that many orders share, with any other steps in between."""
+"""Sequences of chatbot steps that many orders share, with any other steps in between.
 
-from pyspark.ml.fpm import PrefixSpan
+A pattern is split into a head and a tail of at most two nodes each. An order supports it exactly
+if the earliest moment at which it completes the head comes before the latest moment at which it
+can begin the tail. So each order is tested by itself, and only counts are shuffled.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.chatbot.steps import distinct_steps
+from mealdesk.functions.columns import all_present
 from mealdesk.operators.intervals import span_of
 from mealdesk.operators.joins import lookup
 from mealdesk.sources.tables import read_table
 from mealdesk.sources.workspace import materialize
 
-# The condensing of an order's steps is exact for patterns up to this length.
+Pattern = Sequence[str]
+
 _MAX_LENGTH = 4
 
+# How many start times of tails a task holds at once.
+_MAX_CELLS = 2**23
 
-def _condensed_sequences(steps: DataFrame, node_spans: DataFrame) -> DataFrame:
-    """Per order, a short sequence that supports the same patterns as all of its steps.
 
-    If an order supports a pattern a, b, c, d at all, it does so with its first a, the first b
-    after that, its last d and the last c before that. So its timeline is cut at each node's first
-    and last time, and between cuts only each node's first and last step are kept. The length then
-    depends on the number of nodes alone, however many steps the order has.
+def _step_lists(events: DataFrame, node_spans: DataFrame, max_plain_steps: int) -> DataFrame:
+    """Per order, its ``steps`` in time order, condensed without loss if they are too many.
+
+    If an order supports a, b, c, d at all, it does so with its first a, the first b after that,
+    its last d and the last c before that. So a long timeline is cut at each node's first and last
+    time, and between cuts only each node's first and last step are kept. The length of the list
+    then depends on the number of nodes alone.
     """
-    span_ends = F.array("started_at", "ended_at")
-    cuts = node_spans.groupBy("tab_id").agg(
-        F.array_distinct(F.flatten(F.collect_list(span_ends))).alias("cuts")
+    span_ends = F.array_distinct(F.array("started_at", "ended_at"))
+    sizes = node_spans.groupBy("tab_id").agg(F.sum("events").alias("size"))
+    cuts = (
+        node_spans.join(sizes.where(F.col("size") > max_plain_steps), "tab_id")
+        .groupBy("tab_id")
+        .agg(F.flatten(F.collect_list(span_ends)).alias("cuts"))
+        .transform(materialize, "long_orders")
     )
     at = F.col("created_at")
-    stretch = [F.size(F.filter("cuts", lambda cut: cut < at)), F.array_contains("cuts", at)]
+    stands_alone = F.col("cuts").isNull() | F.array_contains("cuts", at)
+    stretch = [F.when(stands_alone, at), F.size(F.filter("cuts", lambda cut: cut < at))]
     return (
-        lookup(steps, cuts, ["tab_id"], "inner")
+        lookup(events, cuts, ["tab_id"])
         .groupBy("tab_id", "node", *stretch)
         .agg(*span_of("created_at", "created_at"))
-        .select("tab_id", "node", F.explode(F.array_distinct(span_ends)).alias("at"))
-        .repartition("tab_id")
-        .groupBy("tab_id", "at")
-        .agg(F.collect_list("node").alias("nodes"))
+        .select("tab_id", "node", F.explode(span_ends).alias("at"))
         .groupBy("tab_id")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "nodes")))["nodes"].alias("sequence"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("steps"))
+        .select("steps")
+    )
+
+
+def _count_support(
+    step_lists: DataFrame, heads: Sequence[Pattern], tails: Sequence[Pattern]
+) -> DataFrame:
+    """The ``order_count`` of each ``pattern`` made of one of ``heads`` and one of ``tails``."""
+    nodes = {node for part in [*heads, *tails] for node in part}
+    chunk_rows = max(1, _MAX_CELLS // max(1, len(tails)))
+
+    def count_chunk(orders: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        # Moments are numbered on through all orders. A search that runs past the end of its own
+        # order thus lands on a moment that fails the comparison.
+        times, step_nodes = orders.flatten().flatten()
+        bounds = orders.offsets.to_numpy() - orders.offsets[0].as_py()
+        is_new_moment = np.diff(times.cast("int64"), prepend=0) != 0
+        is_new_moment[bounds[:-1]] = True
+        moment = is_new_moment.cumsum(dtype=np.int32)
+        firsts, lasts = moment[bounds[:-1]], moment[bounds[1:] - 1]
+        moments_of = {
+            node: np.r_[0, moment[np.asarray(pc.equal(step_nodes, node))], moment[-1] + 1]
+            for node in nodes
+        }
+
+        def walk(path: Pattern, reached: np.ndarray, side: str, shift: int) -> np.ndarray:
+            for node in path:
+                places = moments_of[node].searchsorted(reached, side) + shift
+                reached = moments_of[node].take(places, mode="clip")
+            return reached
+
+        starts = np.array([walk(tail[::-1], lasts + 1, "left", -1) for tail in tails]).T.copy()
+        for head_no, head in enumerate(heads):
+            ends = walk(head, firsts - 1, "right", 0)
+            has_room = ends < lasts
+            counts = (starts[has_room] > ends[has_room, None]).sum(axis=0)
+            yield pa.record_batch({"head_no": [head_no], "counts": [counts]})
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), chunk_rows):
+                yield from count_chunk(batch["steps"].slice(start, chunk_rows))
+
+    def numbered(parts: Sequence[Pattern], name: str) -> DataFrame:
+        paths = pa.array(parts, pa.list_(pa.string()))
+        table = pa.table({f"{name}_no": np.arange(len(parts)), name: paths})
+        return step_lists.sparkSession.createDataFrame(table)
+
+    return (
+        step_lists.mapInArrow(count_batches, "head_no bigint, counts array<bigint>")
+        .select("head_no", F.posexplode("counts").alias("tail_no", "count"))
+        .where(F.col("count") > 0)
+        .groupBy("head_no", "tail_no")
+        .agg(F.sum("count").alias("order_count"))
+        .join(numbered(heads, "head"), "head_no")
+        .join(numbered(tails, "tail"), "tail_no")
+        .select(F.concat("head", "tail").alias("pattern"), "order_count")
     )
 
 
 def frequent_bot_sequences(
-    spark: SparkSession, data_dir: str, min_support_pct: int = 2
+    spark: SparkSession, data_dir: str, min_support_pct: int = 2, max_plain_steps: int = 1_000
 ) -> DataFrame:
     """The patterns of two to four nodes that at least ``min_support_pct`` of orders go through.
 
-    A pattern's steps must come at strictly increasing times.
+    A pattern's steps must come at strictly increasing times. Only frequent nodes and frequent
+    pairs can be the parts of a frequent pattern; these two short lists are collected.
     """
-    steps = distinct_steps(read_table(spark, data_dir, "bot_events"), "tab_id")
-    node_spans = materialize(
-        steps.groupBy("tab_id", "node").agg(*span_of("created_at", "created_at")), "node_spans"
-    )
-    order_count = node_spans.select("tab_id").distinct().count()
-    is_frequent = F.col("freq") * 100 >= order_count * min_support_pct
-    nodes = node_spans.groupBy("node").agg(F.count("*").alias("freq")).where(is_frequent)
-    sequences = _condensed_sequences(
-        lookup(steps, nodes, ["node"], "left_semi"),
-        lookup(node_spans, nodes, ["node"], "left_semi"),
+    events = read_table(spark, data_dir, "bot_events")
+    events = events.where(all_present("tab_id", "created_at", "node"))
+    node_spans = (
+        events.groupBy("tab_id", "node")
+        .agg(*span_of("created_at", "created_at"), F.count("*").alias("events"))
+        .transform(materialize, "node_spans")
     )
+    all_orders = node_spans.select("tab_id").distinct().count()
+    is_frequent = F.col("order_count") * 100 >= all_orders * min_support_pct
+    node_counts = node_spans.groupBy("node").agg(F.count("*").alias("order_count"))
+    nodes = [row.node for row in node_counts.where(is_frequent).collect()]
 
-    # The miner's threshold is a float, so it is set a shade lower and the exact test comes after.
-    miner = PrefixSpan(minSupport=min_support_pct / 100 * (1 - 1e-9), maxPatternLength=_MAX_LENGTH)
-    patterns = miner.findFrequentSequentialPatterns(materialize(sequences, "sequences"))
-    path = F.flatten("sequence")
-    has_no_ties = F.size(path) == F.size("sequence")
-    return patterns.where(is_frequent & has_no_ties & (F.size(path) > 1)).select(
-        *(F.get(path, place).alias(f"node_{place + 1}") for place in range(_MAX_LENGTH)),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / order_count).alias("support"),
+    matters = F.col("node").isin(nodes)
+    step_lists = _step_lists(events.where(matters), node_spans.where(matters), max_plain_steps)
+    step_lists = materialize(step_lists, "step_lists")
+    singles = [[node] for node in nodes]
+    short = materialize(_count_support(step_lists, singles, singles).where(is_frequent), "pairs")
+    pairs = [row.pattern for row in short.collect()]
+    longer = _count_support(step_lists, pairs, [*singles, *pairs]).where(is_frequent)
+    return short.unionByName(longer).select(
+        *(F.get("pattern", place).alias(f"node_{place + 1}") for place in range(_MAX_LENGTH)),
+        "order_count",
+        (F.col("order_count") / all_orders).alias("support"),
     )

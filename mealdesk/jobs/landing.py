@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealdesk.operators.joins import union_all
 from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
+from mealdesk.sources.files import SharedPath
 from mealdesk.sources.schemas import SOURCE_SCHEMAS
 from mealdesk.sources.tables import Sources, table_path
 from mealdesk.sources.workspace import new_folder
@@ -14,13 +15,16 @@ _COUNTED_SOURCES = ["chat_history", "order_history", "bot_events", "order_tags"]
 
 
 def land_sources(sources: Sources, folder: str) -> None:
-    """Store the sources unchanged where ``Sources.read`` finds them: by day if they are dated."""
+    """Store the sources unchanged in a new ``folder`` for ``Sources.read``, dated ones by day."""
+    spark = sources.chat_history.sparkSession
+    if SharedPath(spark, folder).children():
+        raise FileExistsError(f"{folder} isn't empty")
     for name, rows in vars(sources).items():
         path = table_path(folder, name)
         if "dt" in rows.columns:
-            DayTable(rows.sparkSession, path, SOURCE_SCHEMAS[name]).write(rows)
+            DayTable(spark, path, SOURCE_SCHEMAS[name]).write(rows)
         else:
-            rows.write.mode("overwrite").parquet(path)
+            rows.write.parquet(path)
 
 
 def _row_days(sources: Sources, in_run: bool) -> DataFrame:

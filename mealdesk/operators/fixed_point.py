@@ -27,7 +27,7 @@ def solve_fixed_point(
     """
     if 0 < constants.count() <= max_dense_unknowns:
         return _solve_dense(constants, weights)
-    return _iterate(materialize(constants, "constants"), materialize(weights, "weights"))
+    return _iterate(constants, materialize(weights, "weights"))
 
 
 def _solve_dense(constants: DataFrame, weights: DataFrame) -> DataFrame:
@@ -42,11 +42,17 @@ def _solve_dense(constants: DataFrame, weights: DataFrame) -> DataFrame:
 
 def _iterate(constants: DataFrame, weights: DataFrame) -> DataFrame:
     """Sum the series c + A c + A A c + ..., until its next term is negligible."""
-    systems = [name for name in constants.columns if name != "id"]
-    term_size = F.greatest(F.lit(0.0), *(F.abs(name) for name in systems))
-    terms = [constants]
-    while not terms[-1].where(term_size > _TOLERANCE).isEmpty():
-        weighted = lookup(weights, terms[-1].withColumnRenamed("id", "other_id"), ["other_id"])
-        products = (F.sum(F.col("weight") * F.col(name)).alias(name) for name in systems)
-        terms.append(materialize(weighted.groupBy("id").agg(*products), "term"))
-    return union_all(terms).groupBy("id").agg(*(F.sum(name).alias(name) for name in systems))
+    terms = {name: f"_last_term_{name}" for name in constants.columns if name != "id"}
+    term_size = F.greatest(F.lit(0.0), *map(F.abs, terms.values()))
+    next_terms = {name: F.col("weight") * F.col(term) for name, term in terms.items()}
+    sums = [F.sum(name).alias(name) for name in [*terms, *terms.values()]]
+
+    def as_last_terms(values: DataFrame) -> DataFrame:
+        return values.withColumns({term: F.col(name) for name, term in terms.items()})
+
+    series = as_last_terms(constants)
+    while not series.where(term_size > _TOLERANCE).isEmpty():
+        reached = lookup(weights, series.withColumnRenamed("id", "other_id"), ["other_id"])
+        parts = [series.drop(*terms.values()), as_last_terms(reached.withColumns(next_terms))]
+        series = materialize(union_all(parts).groupBy("id").agg(*sums), "series")
+    return series.drop(*terms.values())

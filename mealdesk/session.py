@@ -25,10 +25,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine, where listing a table's folders isn't worth a Spark job."""
+    """Start a session on this machine, tuned so that small tables still use all ``cores``."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -13,6 +13,8 @@ from mealdesk.sources.files import OwnFolder, SharedPath
 from mealdesk.sources.schemas import conform_schema
 from mealdesk.sources.workspace import new_folder
 
+_REWRITE_MARKER = "_rewrite.json"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -28,9 +30,10 @@ class DayTable:
     def create(self) -> None:
         """Create the table unless it exists, and refuse one declared with other columns."""
         declaration = self._file("_schema.json")
-        if not declaration.exists():
+        declared = declaration.read_text(missing_ok=True)
+        if not declared:
             declaration.write_text(self.schema.json())
-        elif StructType.fromJson(json.loads(declaration.read_text())) != self.schema:
+        elif StructType.fromJson(json.loads(declared)) != self.schema:
             raise ValueError(f"{self.path} holds a table with another schema")
 
     def days(self) -> list[str]:
@@ -71,13 +74,17 @@ class DayTable:
         """Like ``replace_days``, for rows that are computed from this table itself.
 
         Such rows can't be computed again once the old files are gone. So they are staged and the
-        rewrite is noted first, which lets ``recover`` complete it after a crash.
+        rewrite is noted first, which lets ``recover`` complete it after a crash. Call that before
+        reading the rows to be rewritten.
         """
+        marker = self._file(_REWRITE_MARKER)
+        if marker.read_text(missing_ok=True):
+            raise RuntimeError(f"{self.path} has an unfinished rewrite to recover first")
         staging_path = new_folder(self.spark, "rewrite")
         staging = OwnFolder(self.spark, staging_path)
         conform_schema(rows, self.schema).write.parquet(f"{staging_path}/rows")
         note = {"rows": f"{staging_path}/rows", "days": sorted(days)}
-        self._file("_rewrite.json").write_text(json.dumps(note))
+        marker.write_text(json.dumps(note))
         self.recover()
         staging.remove()
 
@@ -89,8 +96,8 @@ class DayTable:
 
     def recover(self) -> None:
         """Complete the rewrite that is noted as under way, if there is one."""
-        marker = self._file("_rewrite.json")
-        if marker.exists() and (text := marker.read_text()):
+        marker = self._file(_REWRITE_MARKER)
+        if text := marker.read_text(missing_ok=True):
             note = json.loads(text)
             staged = self.spark.read.schema(self.schema).parquet(note["rows"])
             self.replace_days(staged, note["days"])

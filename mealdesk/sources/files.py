@@ -24,8 +24,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def read_text(self) -> str:
-        """The file's content, as UTF-8."""
+    def read_text(self, missing_ok: bool = False) -> str:
+        """The file's content, as UTF-8. With ``missing_ok``, a missing file counts as empty."""
+        if missing_ok and not self.exists():
+            return ""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -91,7 +91,7 @@ class AcceptanceAlerts(StreamJob):
         self.watchlist.rewrite_days(alerted, days)
 
     def _clock(self) -> datetime:
-        text = self._clock_file.exists() and self._clock_file.read_text()
+        text = self._clock_file.read_text(missing_ok=True)
         return datetime.fromisoformat(text) if text else datetime.min
 
     def _days_until(self, clock: datetime) -> list[str]:

@@ -53,7 +53,8 @@ def supports(steps, pattern):
     return True
 
 
-def test_frequent_sequences_equal_brute_force(spark, make_dir):
+@pytest.mark.parametrize("max_plain_steps", [1000, 2])
+def test_frequent_sequences_equal_brute_force(spark, make_dir, max_plain_steps):
     dice = random.Random(5)
     nodes = ["A", "B", "C", "a", ""]
     events = [event("RARE", 0, tab_id=-1), event("A", None), event("A", 0, tab_id=None)]
@@ -70,6 +71,7 @@ def test_frequent_sequences_equal_brute_force(spark, make_dir):
             if count * 50 >= len(orders):
                 expected[(*pattern, None, None)[:4]] = (count, count / len(orders))
 
-    found = frequent_bot_sequences(spark, make_dir(bot_events=events)).collect()
+    data_dir = make_dir(bot_events=events)
+    found = frequent_bot_sequences(spark, data_dir, max_plain_steps=max_plain_steps).collect()
     assert len(found) == len(expected)
     assert {tuple(row[:4]): tuple(row[4:]) for row in found} == expected

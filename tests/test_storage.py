@@ -84,6 +84,8 @@ def test_an_interrupted_rewrite_is_completed(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "replace_days", crash_halfway)
         table.rewrite_days(table.read().withColumn("n", F.col("n") + 3), [MONDAY, TUESDAY])
+    with pytest.raises(RuntimeError, match="unfinished rewrite"):
+        table.rewrite_days(table.read(), [MONDAY])
     for _ in range(2):
         table.recover()
         assert values(table.read(), "dt", "n") == [(MONDAY, 4), (TUESDAY, 5), (WEDNESDAY, 3)]

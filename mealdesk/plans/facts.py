@@ -31,13 +31,14 @@ def chat_facts(
     run = sources.for_run(window)
     if trail is None:
         trail = issue_trail(run.bot_events, run.issue_nodes)
-    # The snapshot spans all history, and a short window asks about few of its orders.
+    # Tags and orders reach far back, and a short window asks about few of them.
     tags = about_contacted_orders(run.order_tags, run.chat_history)
+    orders = about_contacted_orders(run.order_history, run.chat_history)
     return (
         agent_chats(run.chat_history)
         .transform(asof_latest_tag, tags, run.tag_labels)
         .transform(asof_latest_node, trail)
-        .transform(enrich_with_orders, run.order_history, chat_source=run.chat_history)
+        .transform(enrich_with_orders, orders, chat_source=run.chat_history)
         .transform(with_segments)
         .transform(with_order_stage)
         .transform(with_breach)

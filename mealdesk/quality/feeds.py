@@ -27,15 +27,24 @@ FEEDS = {
 
 
 def _value_counts(rows: DataFrame) -> Iterator[DataFrame]:
-    """Count each distinct value per day and column. Columns of one type share a pass."""
+    """Count each distinct value per day and column.
+
+    Columns of one type share a pass. Day and column are part of every value's grouping key, so
+    they go through it as numbers.
+    """
     columns_by_type = defaultdict(list)
     for field in rows.drop("dt").schema:
         columns_by_type[field.dataType].append(field.name)
     for kind, names in columns_by_type.items():
+        cells = F.posexplode(F.array(*names)).alias("place", "value")
         is_blank = F.trim("value") == "" if kind == TEXT else F.lit(False)
-        traits = {"is_null": F.col("value").isNull(), "is_blank": is_blank}
-        values = count_copies(rows.unpivot("dt", names, "column_name", "value"))
-        yield values.withColumns(traits).drop("value")
+        yield count_copies(rows.select(F.col("dt").cast("int"), cells)).select(
+            "dt",
+            F.lit(names)[F.col("place")].alias("column_name"),
+            "copies",
+            F.col("value").isNull().alias("is_null"),
+            is_blank.alias("is_blank"),
+        )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -49,6 +58,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             sum_if("is_blank", "copies").alias("blank_count"),
             F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
+        .withColumn("dt", F.format_string("%08d", "dt"))
     )
 
 

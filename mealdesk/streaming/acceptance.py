@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.functions.breaches import ACCEPT_SECONDS
+from mealdesk.functions.columns import first_match
 from mealdesk.functions.times import time_literal, to_dt, whole_seconds
 from mealdesk.operators.joins import union_all
 from mealdesk.sources.day_table import days_in
@@ -25,6 +26,22 @@ WATCHLIST = schema_of(tab_id=BIGINT, deadline=TIME, answered_at=TIME, outcome=TE
 _TIME_TO_ANSWER = timedelta(seconds=ACCEPT_SECONDS)
 
 
+def _not_answered_in_time(orders: DataFrame) -> DataFrame:
+    """The watchlist rows of ``orders``. An order whose creation is unknown has none."""
+    answered_at = F.coalesce("accepted_at", "rejected_at")
+    outcomes = [
+        (F.col("accepted_at").isNotNull(), "accepted_late"),
+        (F.col("rejected_at").isNotNull(), "rejected_late"),
+    ]
+    return orders.where(F.coalesce(answered_at, "deadline") >= F.col("deadline")).select(
+        "tab_id",
+        "deadline",
+        answered_at.alias("answered_at"),
+        first_match(outcomes).alias("outcome"),
+        to_dt("deadline").alias("dt"),
+    )
+
+
 class AcceptanceAlerts(StreamJob):
     """Keeps one current alert for each order that is answered late or not at all.
 
@@ -61,18 +78,8 @@ class AcceptanceAlerts(StreamJob):
         last_seen = batch.agg(F.max("last_seen").cast("string")).first()[0]
         clock = max(self._clock(), datetime.fromisoformat(last_seen))
         days = {*days_in(batch.select(F.explode("days").alias("dt"))), *self._days_until(clock)}
-
-        answered_at = F.coalesce("accepted_at", "rejected_at")
-        outcome = F.when(F.col("accepted_at").isNotNull(), "accepted_late")
-        at_risk = batch.where(F.coalesce(answered_at, "deadline") >= F.col("deadline")).select(
-            "tab_id",
-            "deadline",
-            answered_at.alias("answered_at"),
-            outcome.when(F.col("rejected_at").isNotNull(), "rejected_late").alias("outcome"),
-            to_dt("deadline").alias("dt"),
-        )
         unchanged = self.watchlist.read(days).join(batch, "tab_id", "left_anti")
-        self._store(union_all([unchanged, at_risk]), days, clock)
+        self._store(union_all([unchanged, _not_answered_in_time(batch)]), days, clock)
         self._clock_file.write_text(clock.isoformat())
 
     def close(self) -> None:

@@ -1,7 +1,5 @@
 """Landing chats, and turning them into fact rows, as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mealdesk.plans.bot_steps import issue_trail
@@ -55,10 +53,9 @@ class ChatFactsStream(StreamJob):
         return drop_copies(filter_agent_chats(scan_window(chats, self._window)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        orders = about_contacted_orders(self._sources.order_history, batch)
-        sources = replace(self._sources, chat_history=batch, order_history=orders)
         trail = about_contacted_orders(self._trail, batch)
-        self.facts.append_batch(chat_facts(sources, self._window, trail=trail), batch_id)
+        facts = chat_facts(self._sources.with_chats(batch), self._window, trail=trail)
+        self.facts.append_batch(facts, batch_id)
 
     def result(self) -> DataFrame:
         return self.facts.read()

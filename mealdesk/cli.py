@@ -16,6 +16,7 @@ from mealdesk.jobs.restate import restate
 from mealdesk.plans.facts import chat_facts
 from mealdesk.plans.validation import QUALITY_FLAGS
 from mealdesk.session import build_session
+from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import DayRange
 from mealdesk.sources.tables import Sources, read_table
 from mealdesk.sources.workspace import materialize
@@ -37,6 +38,14 @@ def _show_days(report: DataFrame) -> None:
     report.orderBy("dt").show(10_000, truncate=False)
 
 
+def _stored_facts(spark: SparkSession, path: str) -> DayTable:
+    """A mistyped path would otherwise read as an empty table, which passes every check."""
+    table = fact_table(spark, path)
+    if not table.days():
+        raise FileNotFoundError(f"{path} holds no days of a fact table")
+    return table
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Store raw sources as day partitions."""
     land_sources(Sources.read(spark, args.data_dir), args.output)
@@ -55,14 +64,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Repair the days that late chat updates touch, and show what changed."""
-    sources, table = Sources.read(spark, args.data_dir), fact_table(spark, args.table)
+    sources, table = Sources.read(spark, args.data_dir), _stored_facts(spark, args.table)
     updates = read_table(spark, args.data_dir, "chat_updates")
     _show_days(restate(sources, updates, DayRange(args.start, args.end), table))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> int:
     """Show the quality report on stored days, and exit with 1 if a check fails."""
-    report = validate_days(fact_table(spark, args.table), DayRange(args.start, args.end))
+    report = validate_days(_stored_facts(spark, args.table), DayRange(args.start, args.end))
     report = materialize(report, "quality_report")
     _show_days(report)
     return max((max(flags) for flags in report.select(*QUALITY_FLAGS).collect()), default=0)
@@ -77,7 +86,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the fact table as sorted CSV files."""
-    export_facts(fact_table(spark, args.table).read(), args.output)
+    export_facts(_stored_facts(spark, args.table).read(), args.output)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

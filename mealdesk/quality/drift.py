@@ -1,6 +1,6 @@
 """Drift: between daily runs and a backfill, and in the mix of issues from week to week."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import sum_if
@@ -72,21 +72,18 @@ def issue_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("node", "count"))).alias("counts"),
         )
     )
-    weeks_before = weeks.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        F.col("event_count").alias("event_count_before"),
-        F.col("counts").alias("counts_before"),
-    )
+    last_week = F.lag(F.struct(*weeks.columns)).over(Window.orderBy("week_start"))
     by_node = (
-        weeks.join(weeks_before, "week_start")
+        weeks.withColumn("before", last_week)
+        .where(F.date_diff("week_start", "before.week_start") == 7)
         .withColumn("nodes", issue_nodes.agg(F.collect_list("node")).scalar())
         .withColumn("node", F.explode("nodes"))
     )
 
     now = F.zeroifnull(F.try_element_at("counts", "node"))
-    before = F.zeroifnull(F.try_element_at("counts_before", "node"))
+    before = F.zeroifnull(F.try_element_at("before.counts", "node"))
     share = (now + 1) / (F.col("event_count") + F.size("nodes"))
-    share_before = (before + 1) / (F.col("event_count_before") + F.size("nodes"))
+    share_before = (before + 1) / (F.col("before.event_count") + F.size("nodes"))
     return by_node.groupBy("week_start", "event_count").agg(
         F.sum((share - share_before) * F.ln(share / share_before)).alias("psi"),
         F.min_by("node", F.struct(before - now, "node")).alias("top_riser"),

@@ -11,7 +11,7 @@ from mealdesk.functions.times import day_of, week_start, whole_seconds
 from mealdesk.operators.joins import union_all
 from mealdesk.plans.bot_steps import filter_issue_nodes
 from mealdesk.sources.tables import read_table, read_tables
-from mealdesk.sources.workspace import materialize
+from mealdesk.sources.workspace import new_folder
 
 # 2 ** 14 HyperLogLog registers take about 8 kB and give a standard error of 0.8%.
 _USER_SKETCH_BITS = 14
@@ -61,10 +61,14 @@ def roll_up_user_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per chatbot issue and period, from stored daily sketches."""
+def approx_distinct_bot_users(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Store daily sketches, and estimate from them the distinct users per issue and period."""
     sketches = daily_user_sketches(*read_tables(spark, data_dir, "bot_events", "issue_nodes"))
-    return roll_up_user_sketches(materialize(sketches, "user_sketches"))
+    path = destination or new_folder(spark, "user_sketches")
+    sketches.write.parquet(path)
+    return roll_up_user_sketches(spark.read.schema(sketches.schema).parquet(path))
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from mealdesk.functions.times import exact_seconds, week_start
 from mealdesk.operators.sequences import Running, with_neighbours, with_running
 from mealdesk.plans.chats import agent_chats, filter_agent_chats
 from mealdesk.sources.tables import read_table
+from mealdesk.sources.workspace import materialize
 
 
 def agent_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def agent_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     linked = with_neighbours(
         moments, ["agent_id"], "assigned_at", {"previous": -1, "next": 1}, ["assigned_at", "lead"]
-    )
+    ).transform(materialize, "agent_leads")
     opens_period = ~F.col("lead").eqNullSafe(F.col("previous.lead"))
     period_no = Running(F.sum, opens_period.cast("int"))
     return (

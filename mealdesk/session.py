@@ -37,6 +37,11 @@ def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -
     return build_session({**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block, then restore the earlier values."""

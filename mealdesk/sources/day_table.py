@@ -80,10 +80,9 @@ class DayTable:
         marker = self._file(_REWRITE_MARKER)
         if marker.read_text(missing_ok=True):
             raise RuntimeError(f"{self.path} has an unfinished rewrite to recover first")
-        staging_path = new_folder(self.spark, "rewrite")
-        staging = OwnFolder(self.spark, staging_path)
-        conform_schema(rows, self.schema).write.parquet(f"{staging_path}/rows")
-        note = {"rows": f"{staging_path}/rows", "days": sorted(days)}
+        staging = OwnFolder(self.spark, new_folder(self.spark, "rewrite"))
+        note = {"rows": f"{staging.path}/rows", "days": sorted(days)}
+        conform_schema(rows, self.schema).write.parquet(note["rows"])
         marker.write_text(json.dumps(note))
         self.recover()
         staging.remove()

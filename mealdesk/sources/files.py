@@ -7,28 +7,30 @@ class SharedPath:
     """A path resolved through the session's Hadoop configuration, for settings and markers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether a file or folder lies at the path."""
-        return self._files.exists(self._path)
+        return self._files.exists(self._hadoop_path)
 
     def make_folder(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._path)
+        self._files.mkdirs(self._hadoop_path)
 
     def children(self) -> list[str]:
         """The names in the folder, sorted; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, missing_ok: bool = False) -> str:
         """The file's content, as UTF-8. With ``missing_ok``, a missing file counts as empty."""
         if missing_ok and not self.exists():
             return ""
-        stream = self._files.open(self._path)
+        stream = self._files.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
@@ -36,7 +38,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Set the file's content, making its folder if need be."""
-        stream = self._files.create(self._path)
+        stream = self._files.create(self._hadoop_path)
         try:
             stream.write(text.encode("utf-8"))
         finally:
@@ -54,4 +56,8 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         """Remove the folder with all that was put in it."""
-        self._files.delete(self._path, True)
+        self._files.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._hadoop_path)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mealdesk.sources.files import SharedPath
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -20,5 +22,6 @@ class Inbox:
 
     def stream(self, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
         """The arriving rows. A backlog is worked off in batches of ``max_batch_bytes``."""
+        SharedPath(self.spark, self.path).make_folder()
         reader = self.spark.readStream.schema(self.schema)
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(self.path)

@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealdesk.session import is_local
+from mealdesk.sources.files import OwnFolder
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="mealdesk-"))
     return context.getCheckpointDir()
@@ -26,13 +29,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and return the stored copy.
+    """Compute ``rows`` once into the shared folder, where they stay until the application ends.
 
     This cuts the lineage, and lets later steps prune columns and plan joins by the true size.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, new_folder(spark, purpose))
+    folder.remove_at_exit()
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from mealdesk.session import session_settings
+from mealdesk.session import is_local, session_settings
 from mealdesk.sources.day_table import DayTable
 
 # State without a watermark keeps growing, so it lives on disk and is checkpointed by its changes.
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as '5 minutes', or else until all input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, self._stream_settings()):
             return (
                 writer.option("checkpointLocation", f"{self.folder}/checkpoint")
                 .foreachBatch(self._run_batch)
@@ -70,6 +70,13 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return DayTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def _stream_settings(self) -> dict[str, str]:
+        """A stream opens a state store per shuffle partition; one machine needs one per core."""
+        if not is_local(self.spark):
+            return _STATE_SETTINGS
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Caching updates the state only once, and tells the planner the batch's true size."""
         with session_settings(batch.sparkSession, _BATCH_SETTINGS):

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from mealdesk.sources.schemas import SOURCE_SCHEMAS
 from mealdesk.sources.tables import table_path
 
+_STDOUT_LOCK = Lock()
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with the source tables of ``data_dir`` as views."""
@@ -66,6 +69,6 @@ def assert_matches_sql(
 
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     """The text of the plan that Spark would run."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from mealdesk.cli import main
 from mealdesk.jobs.export import read_export
 from tests.rows import at, chat, order, update, values
@@ -41,3 +43,8 @@ def test_a_report_is_found_by_its_name(spark, make_dir, tmp_path):
     data_dir, output = make_dir(chat_history=[chat()]), str(tmp_path / "scores")
     run("report", query="reports.agents.agent_scorecard", data_dir=data_dir, output=output)
     assert values(spark.read.parquet(output), "agent_id", "chats") == [(9, 1)]
+
+
+def test_a_missing_table_does_not_pass_validation(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("validate", table=tmp_path / "typo", start="20240301", end="20240331")

@@ -19,7 +19,7 @@ from mealdesk.streaming.ingest import ChatFactsStream, ChatIngest, stream_chat_i
 from mealdesk.streaming.upserts import ChatUpserts
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.rows import at, frame, values
+from tests.rows import at, chat, frame, values
 
 ODD_ROWS = odd_tables(seed=1)
 
@@ -103,6 +103,19 @@ def test_late_rows_revise_earlier_results(rough_run, odd_dir, job_class, tables,
     assert_matches_sql(rough_run(job_class, tables).result(), statement(stated_by), odd_dir)
 
 
+def test_a_running_job_waits_for_its_first_files(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), SOURCE_SCHEMAS["chat_history"])
+    job = ChatIngest(spark, str(tmp_path / "job"))
+    query = job.start(inbox.stream(), every="1 second")
+    try:
+        for rows in ([chat()], [chat(), chat(assigned_at=at(0.000001))]):
+            inbox.deliver(frame(spark, rows, inbox.schema))
+            query.processAllAvailable()
+            assert job.result().count() == len(rows)
+    finally:
+        query.stop()
+
+
 def test_a_replay_delivers_rows_from_outside_its_period_too(spark, odd_dir):
     assert_matches_sql(stream_chat_ingest(spark, odd_dir), statement("stream_chat_ingest"), odd_dir)
 

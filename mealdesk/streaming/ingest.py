@@ -14,15 +14,19 @@ from mealdesk.streaming.replay import replay
 
 
 class ChatIngest(StreamJob):
-    """Lands each distinct agent chat once, and quarantines those without a whole key."""
+    """Lands each distinct agent chat once, and quarantines those without a whole key.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``forget_after`` limits for how long copies are recognised; see ``drop_copies``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
         super().__init__(spark, folder)
+        self._forget_after = forget_after
         self.landed = self.table("chats", CHAT_HISTORY)
         self.quarantine = self.table("keyless_chats", CHAT_HISTORY)
 
     def prepare(self, chats: DataFrame) -> DataFrame:
-        return drop_copies(filter_agent_chats(chats))
+        return drop_copies(filter_agent_chats(chats), self._forget_after)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.append_batch(batch.where(has_chat_key()), batch_id)

@@ -1,6 +1,6 @@
 """What all streaming jobs share: starting, resuming and dropping redelivered rows.
 
-The feeds deliver rows weeks late and none may be lost, so no job sets a watermark.
+The feeds deliver rows weeks late and none may be lost, so no job puts a watermark on event time.
 """
 
 from abc import ABC, abstractmethod
@@ -87,11 +87,14 @@ class StreamJob(ABC):
                 batch.unpersist()
 
 
-def drop_copies(stream: DataFrame) -> DataFrame:
+def drop_copies(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Keep the first of identical rows, however far apart they arrive.
 
-    The state remembers a 32-byte SHA-256 digest of each row rather than the row itself. A stream's
-    ``dropDuplicates`` sends every copy to one task, so floods of them are thinned out beforehand.
+    The state remembers a 32-byte SHA-256 digest of each row rather than the row itself. With
+    ``forget_after``, such as '60 days', it stops growing: a digest expires that long after its
+    row arrived. Late rows are still never lost, but a copy that comes even later passes again.
+
+    A stream's ``dropDuplicates`` sends every copy to one task, so floods are thinned out first.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,4 +105,11 @@ def drop_copies(stream: DataFrame) -> DataFrame:
     text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     with_digest = stream.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     thinned = with_digest.mapInArrow(thin_out, with_digest.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest")
+    if forget_after is None:
+        return thinned.dropDuplicates(["_digest"]).drop("_digest")
+    return (
+        thinned.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", forget_after)
+        .dropDuplicatesWithinWatermark(["_digest"])
+        .drop("_digest", "_arrived_at")
+    )

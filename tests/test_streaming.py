@@ -116,6 +116,17 @@ def test_a_running_job_waits_for_its_first_files(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize(("forget_after", "copies"), [("1 hour", 1), ("1 millisecond", 2)])
+def test_bounded_state_forgets_copies_but_loses_no_row(spark, tmp_path, forget_after, copies):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), SOURCE_SCHEMAS["chat_history"])
+    job = ChatIngest(spark, str(tmp_path / "job"), forget_after)
+    a_year_late = chat(session_id="late", assigned_at=at(-365 * 86_400))
+    for row in (chat(), a_year_late, chat()):
+        inbox.deliver(frame(spark, [row], inbox.schema))
+        job.catch_up(inbox.stream())
+    assert values(job.result(), "session_id") == ["late", *["s1"] * copies]
+
+
 def test_a_replay_delivers_rows_from_outside_its_period_too(spark, odd_dir):
     assert_matches_sql(stream_chat_ingest(spark, odd_dir), statement("stream_chat_ingest"), odd_dir)
 

@@ -62,8 +62,8 @@ def predict_delivery_minutes(
 ) -> DataFrame:
     """A better estimate, at acceptance, of each newer order's minutes to delivery.
 
-    The model learns by what factor the promise ``edt`` is off. Its Huber loss keeps the rare very
-    late deliveries from dragging the typical estimate up.
+    The model learns by what factor the promise ``edt`` is off. Fitting the factor's logarithm
+    keeps the rare very late deliveries from dragging the typical estimate up.
     """
     features = Features(
         categories={
@@ -92,6 +92,6 @@ def predict_delivery_minutes(
     if examples.mean_label is None:
         return examples.unseen.select(*keep, promise.alias("predicted_minutes"))
 
-    model = LinearRegression(loss="huber", **TRAINING).fit(examples.training)
+    model = LinearRegression(solver="l-bfgs", **TRAINING).fit(examples.training)
     minutes = clamped(promise * F.exp("prediction"), 1, MAX_DELIVERY_MINUTES)
     return model.transform(examples.unseen).select(*keep, minutes.alias("predicted_minutes"))

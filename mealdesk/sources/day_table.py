@@ -28,13 +28,13 @@ class DayTable:
     schema: StructType
 
     def create(self) -> None:
-        """Create the table unless it exists, and refuse one declared with other columns."""
+        """Create the table unless it exists. Refuse a folder that holds some other table."""
         declaration = self._file("_schema.json")
         declared = declaration.read_text(missing_ok=True)
-        if not declared:
+        if not declared and not self.days():
             declaration.write_text(self.schema.json())
-        elif StructType.fromJson(json.loads(declared)) != self.schema:
-            raise ValueError(f"{self.path} holds a table with another schema")
+        elif not declared or StructType.fromJson(json.loads(declared)) != self.schema:
+            raise ValueError(f"{self.path} holds a table that wasn't declared with this schema")
 
     def days(self) -> list[str]:
         """The days that have a partition."""

@@ -15,6 +15,10 @@ class SharedPath:
         """Whether a file or folder lies at the path."""
         return self._files.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._hadoop_path)

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.sources.days import DayRange
+from mealdesk.sources.files import SharedPath
 from mealdesk.sources.schemas import SOURCE_SCHEMAS
 
 # Customers ask about old orders, so a run reads orders from this many days before its window.
 ORDER_LOOKBACK_DAYS = 60
 
+# Dictionaries meet the largest tables on a few very hot values, so they are broadcast if their
+# files are no larger than this. A larger one is joined like any other table.
+MAX_BROADCAST_BYTES = 2**20
+_DICTIONARIES = ["tag_labels", "issue_nodes"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies: one Parquet file, or a folder of them partitioned by ``dt``."""
@@ -20,7 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table under its declared schema, which keeps a partition's ``dt`` as text."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+    if name in _DICTIONARIES and SharedPath(spark, path).size() <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows)
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -45,7 +45,7 @@ def test_low_ratings_are_ranked_first(spark, medium_dir):
 def test_delivery_estimates_beat_the_promise(spark, medium_dir):
     found = to_pandas(predict_delivery_minutes(spark, medium_dir))
     errors = found[["predicted_minutes", "edt"]].sub(found.actual_minutes, axis=0).abs().mean()
-    assert errors.predicted_minutes <= 0.8 * errors.edt
+    assert errors.predicted_minutes <= 0.7 * errors.edt
 
 
 def test_suggested_tags_beat_the_commonest_tag(spark, medium_dir):
@@ -105,16 +105,36 @@ def test_models_fall_back_without_training_rows(spark, make_dir, model, column,
     assert values(model(spark, data_dir), column) == [fallback]
 
 
-def test_ratings_of_predicted_chats_play_no_part(spark, make_dir, odd_dir):
+def rated_worse(row):
+    return {"csat": "1", "rated_at": None} if row["dt"] >= "20240301" else {}
+
+
+def delivered_sooner(row):
+    start, end = row["linked_at"], row["delivered_at"]
+    if start and end and start >= datetime(2024, 3, 1):
+        return {"delivered_at": end - (end - start) // 2, "picked_at": None, "status": 7}
+    return {}
+
+
+def assigned_later(row):
+    time = row["assigned_at"]
+    return {"assigned_at": at(7200, time)} if time and time >= datetime(2024, 3, 25) else {}
+
+
+@pytest.mark.parametrize(
+    ("model", "column", "table", "change"),
+    [
+        (predict_low_rating, "probability", "chat_history", rated_worse),
+        (predict_order_contact, "probability", "order_history", delivered_sooner),
+        (predict_delivery_minutes, "predicted_minutes", "order_history", delivered_sooner),
+        (forecast_hourly_chats, "forecast", "chat_history", assigned_later),
+    ],
+)
+def test_later_outcomes_play_no_part(spark, make_dir, odd_dir, model, column, table, change):
     tables = odd_tables(seed=1)
-    inverted = {"1": "5", "2": "4", "4": "2", "5": "1"}
-    tables["chat_history"] = [
-        {**row, "csat": inverted.get(row["csat"], row["csat"])} if row["dt"] >= "20240301" else row
-        for row in tables["chat_history"]
-    ]
+    tables[table] = [{**row, **change(row)} for row in tables[table]]
     before, after = (
-        sorted(values(predict_low_rating(spark, data_dir), "probability"))
-        for data_dir in (odd_dir, make_dir(**tables))
+        sorted(values(model(spark, data_dir), column)) for data_dir in (odd_dir, make_dir(**tables))
     )
     assert after == pytest.approx(before, abs=1e-6)
 

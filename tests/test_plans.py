@@ -69,6 +69,15 @@ def test_judging_orders_needs_no_shuffle_and_no_text(spark, odd_dir):
     assert "res_name" not in plan
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(2**20, True), (10, False)])
+def test_a_dictionary_is_broadcast_if_small(spark, odd_dir, monkeypatch, max_bytes, is_broadcast):
+    monkeypatch.setattr("mealdesk.sources.tables.MAX_BROADCAST_BYTES", max_bytes)
+    with session_settings(spark, AS_IF_LARGE):
+        plan = physical_plan(chat_facts(Sources.read(spark, odd_dir), REPORTING_PERIOD), "simple")
+    broadcast_keys = set(re.findall(r"BroadcastHashJoin \[(\w+)", plan))
+    assert broadcast_keys == ({"code", "node"} if is_broadcast else set())
+
+
 def test_a_hot_key_is_split_in_a_lookup(hot_rows):
     per_key = hot_rows.groupBy("key").agg(F.max("at").alias("last_at"))
     joined = lookup(hot_rows, per_key, ["key"]).where("last_at IS NULL OR last_at >= at")

@@ -65,10 +65,18 @@ def test_columns_are_matched_by_name(spark, table):
 
 
 def test_a_table_with_another_schema_is_refused(spark, table):
-    with pytest.raises(ValueError, match="another schema"):
+    with pytest.raises(ValueError, match="wasn't declared"):
         DayTable(spark, table.path, schema_of(dt=TEXT, n=DOUBLE)).create()
 
 
+def test_days_written_by_something_else_are_not_overwritten(spark, tmp_path):
+    path = str(tmp_path / "foreign")
+    counts(spark, (MONDAY, 1)).write.partitionBy("dt").parquet(path)
+    with pytest.raises(ValueError, match="wasn't declared"):
+        DayTable(spark, path, COUNTS).replace_all(counts(spark, (TUESDAY, 2)))
+    assert values(spark.read.parquet(path), "n") == [1]
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, table):
     failing = spark.range(4).select(F.lit(MONDAY).alias("dt"), F.expr("1 div (id - 3) AS n"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):

@@ -1,7 +1,9 @@
 """Creating and adjusting Spark sessions."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies, even if it isn't installed."""
+    environment = spark.sparkContext.environment
+    folders = environment.get("PYTHONPATH", "").split(os.pathsep)
+    folders.append(str(Path(__file__).resolve().parents[1]))
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block, then restore the earlier values."""

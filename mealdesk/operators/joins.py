@@ -17,13 +17,27 @@ from pyspark.sql import functions as F
 from mealdesk.functions.columns import all_present
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows``, where any key may be hot, with a ``table`` that has one row per key.
 
     The result is that of ``rows.join(table, keys, how)``. But such a table is usually an
     aggregate on ``keys``, which Spark would fuse with the join, and then couldn't split it.
+
+    Rows with a null key match nothing and so needn't meet. If there may be many, ``spread_by``
+    names columns by which to deal them out over all partitions.
     """
-    return join_null_safe(rows, table.where(all_present(*keys)), keys, how)
+    table = table.where(all_present(*keys))
+    if not spread_by:
+        return join_null_safe(rows, table, keys, how)
+    spread = F.when(all_present(*keys), F.hash(*keys)).otherwise(F.hash(*spread_by))
+    sides = rows.withColumn("_spread", spread), table.withColumn("_spread", F.hash(*keys))
+    return join_null_safe(*sides, ["_spread", *keys], how).drop("_spread")
 
 
 def left_join(

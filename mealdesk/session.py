@@ -44,6 +44,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where it lies, even if it isn't installed."""
     environment = spark.sparkContext.environment

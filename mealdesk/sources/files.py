@@ -11,6 +11,10 @@ class SharedPath:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at the path."""
         return self._files.exists(self._hadoop_path)

@@ -3,7 +3,8 @@
 The channel swaps letters for look-alike signs (``w0rd``), puts separators between them
 (``w o r d``) and repeats them (``wooord``). A span that shows any of this becomes a lattice of its
 possible readings, and Viterbi decoding picks the likeliest under a character language model of the
-corpus. Leaving the span as it stands is one of the readings. Other text has only that one.
+corpus. Leaving the span as it stands is one of the readings. Other text has only that one; this
+includes words with a single doubled letter, or cut by blanks into parts of several letters.
 """
 
 import re
@@ -53,8 +54,10 @@ SEPARATORS = " ._*-"
 # What the channel's choices cost, as negative log-probabilities.
 _SWAP_COST = 1.5
 _SEPARATOR_COST = 0.7
+_BREAK_COST = 5.0
 _DOUBLING_COST = 4.0
 _STRETCHING_COST = 1.0
+_ECHO_COST = 2.5
 _SIGN_IN_WORD_COST = 8.0
 
 # The model predicts a symbol from the three before it in the word. Symbol 0 is a word's edge, the
@@ -67,6 +70,8 @@ _LEAST_PROBABILITY = 1e-6
 _BEAM = 16.0
 
 _MARK = "\0"
+_OPENING = r"""[\s("']"""
+_CLOSING = r"""[\s.,;:?!)"']"""
 
 
 def _span_pattern() -> str:
@@ -79,7 +84,7 @@ def _span_pattern() -> str:
         *(character * 3 for character in ascii_lowercase + "àáâäçèéêíîñóôöúûü"),
         f"(?:{'|'.join(character * 2 for character in ascii_lowercase)}){{3}}",
     ]
-    spaced = rf"""(?:^|[\s("']){part}(?:{separator}{{1,3}}{part}){{2,}}(?:$|[\s.,;:?!)"'])"""
+    spaced = f"(?:^|{_OPENING}){part}(?:{separator}{{1,3}}{part}){{2,}}(?:$|{_CLOSING})"
     return f"(?i){spaced}|{part}*(?:{'|'.join(hints)})(?:[._*-]?{part})*"
 
 
@@ -144,13 +149,22 @@ def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
     return costs
 
 
-def _readings(character: str, count: int) -> Iterator[tuple[str, float]]:
-    """What a run of one character may have been, with the channel's cost of each reading."""
+def _readings(
+    character: str, count: int, is_echo: bool, is_spaced_out: bool
+) -> Iterator[tuple[str, float]]:
+    """What a run of one character may have been, with the channel's cost of each reading.
+
+    An echo follows the same character after separators, and may be a mere repetition of it. In a
+    span whose every letter stands apart, few of the separators are real breaks between words.
+    """
     is_letter = character.isalpha()
     if not is_letter:
-        yield character * count, _SIGN_IN_WORD_COST * (character in LOOK_ALIKES)
+        break_cost = _BREAK_COST * (is_spaced_out and count == 1)
+        yield character * count, _SIGN_IN_WORD_COST if character in LOOK_ALIKES else break_cost
     if character in SEPARATORS:
         yield "", _SEPARATOR_COST
+    elif is_echo:
+        yield "", _ECHO_COST
     repeat_cost = _DOUBLING_COST if count == 2 else _STRETCHING_COST
     for letter in character if is_letter else LOOK_ALIKES.get(character, ""):
         for length in range(1, min(count, 3) + 1):
@@ -159,18 +173,26 @@ def _readings(character: str, count: int) -> Iterator[tuple[str, float]]:
 
 
 @lru_cache(maxsize=2**12)
-def _arcs(character: str, count: int) -> list[tuple[str, list[int], float]]:
-    return [(text, [*map(_symbol, text)], cost) for text, cost in _readings(character, count)]
+def _arcs(*run: str | int) -> list[tuple[str, list[int], float]]:
+    return [(text, [*map(_symbol, text)], cost) for text, cost in _readings(*run)]
+
+
+def _lattice(observed: str) -> Iterator[list[tuple[str, list[int], float]]]:
+    """For each run of equal characters, its readings with their symbols and costs."""
+    previous, is_spaced_out = None, not re.search(f"[^\n{SEPARATORS}]{{2}}", observed)
+    for character, run in groupby(observed):
+        yield _arcs(character, len(list(run)), character == previous, is_spaced_out)
+        previous = previous if character in SEPARATORS else character
 
 
 def decode(span: str, costs: np.ndarray) -> str:
     """The likeliest reading of a span. It keeps its case only if nothing else changes."""
-    opening, inner, closing = re.fullmatch(r"""(?s)([\s("']?)(.*?)([\s.,;:?!)"']?)""", span).groups()
+    opening, inner, closing = re.fullmatch(f"(?s)({_OPENING}?)(.*?)({_CLOSING}?)", span).groups()
     model = costs.data
     # Per context, the cheapest path that ends in it: its cost, and its readings as a linked list.
     best = {0: (0.0, None)}
-    for character, run in groupby(inner.lower() + "\n"):
-        arcs, reached = _arcs(character, len(list(run))), {}
+    for arcs in _lattice(inner.lower() + "\n"):
+        reached = {}
         limit = min(cost for cost, _ in best.values()) + _BEAM
         for start, (so_far, path) in best.items():
             for text, symbols, cost in arcs if so_far <= limit else ():

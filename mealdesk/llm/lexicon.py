@@ -1,33 +1,42 @@
 """Learning which word stems make a text toxic, from labels on whole texts.
 
-The model is a noisy OR: each occurrence of a stem makes its text toxic with that stem's chance, so
-a few slurs count as much in a book as in a sentence. Stems are chosen one by one, by how much they
-raise the likelihood of the labels. Texts that earlier stems explain count less and less, so the
-harmless words of a toxic text, however often it was copied, stay out.
+The model is a noisy OR: each occurrence of a stem makes its passage toxic with that stem's chance.
+A text scores as its worst passage, so a few slurs count as much in a book as in a sentence, while
+weak hints don't add up over a book. Stems are chosen one by one, by how much they raise the
+likelihood of the labels, and those that clean texts lack come first. Texts that earlier stems
+explain count for less.
 """
 
 import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from mealdesk.llm.batches import bounds_of
 from mealdesk.llm.words import CodedTexts
 
 # A stem is a word's beginning, of one of these lengths. A blank stands for the word's end.
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = (4, 5, 6, 7, 8, 10, 24)
 
 # A stem must raise the log-likelihood by this much, and occur in this many toxic texts.
 MIN_GAIN = 4.0
 MIN_TEXTS = 3
 
-# Each chosen stem leaves this share of the doubt about the texts that have it.
-_DOUBT_LEFT = 0.6
+PASSAGE_WORDS = 100
+
+# A text that has a chosen stem counts as explained but for this share.
+_DOUBT_LEFT = 0.8
+# A stem must occur in more toxic texts than this before one occurrence of it is enough.
+_TEXTS_TO_CONVINCE = 12
+# Successive passes admit stems with at most so many clean occurrences per toxic text.
+_IMPURITIES = (0.02, 0.2, math.inf)
 _CHANCES = np.linspace(0.15, 0.95, 9)
+_WEIGHT_SCALE = 2**20
 
 
 class Lexicon(NamedTuple):
@@ -46,8 +55,15 @@ class Lexicon(NamedTuple):
             for length in STEM_LENGTHS
         )
         by_word = np.max([weights[places] for places in found], axis=0)
-        totals = np.bincount(words.owners(), by_word[words.codes], len(words.bounds) - 1)
-        return 1 - (1 - self.base_chance) * np.exp(-totals)
+
+        hits = np.flatnonzero(by_word[words.codes])
+        owners = words.bounds.searchsorted(hits, "right") - 1
+        ends = hits.searchsorted(np.minimum(hits + PASSAGE_WORDS, words.bounds[owners + 1]))
+        # Whole numbers keep a text's score exactly the same in any batch.
+        so_far = bounds_of(np.rint(by_word[words.codes[hits]] * _WEIGHT_SCALE).astype(np.int64))
+        worst = np.zeros(len(words.bounds) - 1, np.int64)
+        np.maximum.at(worst, owners, so_far[ends] - so_far[:-1])
+        return 1 - (1 - self.base_chance) * np.exp(-worst / _WEIGHT_SCALE)
 
 
 def longest_stems(words: pa.Array) -> pa.Array:
@@ -55,60 +71,75 @@ def longest_stems(words: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(pc.binary_join_element_wise(words, "", " "), 0, STEM_LENGTHS[-1])
 
 
-def fit_lexicon(
-    uses: Iterable[tuple[int, str, int]],
-    clean_counts: Mapping[str, int],
-    toxic_texts: int,
-    clean_texts: int,
-) -> Lexicon:
-    """Choose among candidate stems, given how often each occurs in clean texts.
+class _Offer(NamedTuple):
+    """What choosing a stem would bring. The best sorts first; of equal ones, the longest."""
+
+    loss: float
+    shortness: int
+    stem: str
+    chance: float
+
+
+class LexiconFit:
+    """The choice among candidate stems, given how often each occurs in clean texts.
 
     ``uses`` has a toxic text's key, a word and its count there, for the words with such a stem.
     """
-    unclaimed: dict[str, dict[int, int]] = defaultdict(dict)
-    for text, word, count in sorted(uses):
-        unclaimed[word][text] = count
-    words_of = defaultdict(list)
-    for word in unclaimed:
-        for stem in {word[:length] for length in STEM_LENGTHS} & clean_counts.keys():
-            words_of[stem].append(word)
-    doubts: dict[int, float] = {}
-
-    def base_chance() -> float:
-        unexplained = toxic_texts - len(doubts)
-        return (unexplained + 0.5) / (unexplained + clean_texts + 2)
-
-    def counts_of(stem: str) -> dict[int, int]:
-        counts = defaultdict(int)
-        for word in words_of[stem]:
-            for text, count in unclaimed[word].items():
-                counts[text] += count
-        return counts
-
-    def offer(stem: str) -> tuple[float, int, str, float]:
-        """Sorts by falling gain, then longer stems first, and ends in the best chance."""
-        counts = counts_of(stem)
-        if len(counts) < MIN_TEXTS:
-            return math.inf, 0, stem, 0.0
-        doubt = (1 - base_chance()) * np.array([doubts.get(text, 1.0) for text in counts])
-        spared = (1 - _CHANCES[:, None]) ** np.fromiter(counts.values(), float)
-        gains = (np.log1p(-doubt * spared) - np.log1p(-doubt)).sum(axis=1)
-        gains += (clean_counts[stem] + 0.5) * np.log1p(-_CHANCES)
-        return -round(gains.max(), 6), -len(stem), stem, float(_CHANCES[gains.argmax()])
 
-    chances = {}
-    # The base chance falls as texts are explained, which can make rejected stems worth taking.
-    while offers := sorted(o for o in map(offer, words_of) if -o[0] >= MIN_GAIN):
+    def __init__(
+        self,
+        uses: Iterable[tuple[int, str, int]],
+        clean_counts: Mapping[str, int],
+        toxic_texts: int,
+        clean_texts: int,
+    ) -> None:
+        self._clean_counts = clean_counts
+        self._toxic_texts, self._clean_texts = toxic_texts, clean_texts
+        self._explained: set[int] = set()
+        self._unclaimed: dict[str, Counter[int]] = defaultdict(Counter)
+        for text, word, count in sorted(uses):
+            self._unclaimed[word][text] = count
+        self._words_of: dict[str, list[str]] = defaultdict(list)
+        for word in self._unclaimed:
+            for stem in {word[:length] for length in STEM_LENGTHS} & clean_counts.keys():
+                self._words_of[stem].append(word)
+
+    def lexicon(self) -> Lexicon:
+        """Choose stems until no further one gains enough."""
+        chances = {}
+        for impurity in _IMPURITIES:
+            # The base chance falls as texts are explained, which can make rejected stems worthwhile.
+            while chosen := dict(self._choose(impurity)):
+                chances |= chosen
+        return Lexicon(chances, self._base_chance())
+
+    def _choose(self, impurity: float) -> Iterator[tuple[str, float]]:
+        """Take the best offer again and again, renewing an offer only when it comes to the top."""
+        offers = sorted(filter(None, (self._offer(stem, impurity) for stem in self._words_of)))
         while offers:
-            current = loss, _, stem, chance = offer(heapq.heappop(offers)[2])
-            if -loss < MIN_GAIN:
-                continue
-            if offers and current > offers[0]:
-                heapq.heappush(offers, current)
-                continue
-            chances[stem] = chance
-            for text in counts_of(stem):
-                doubts[text] = doubts.get(text, 1.0) * _DOUBT_LEFT
-            for word in words_of[stem]:
-                unclaimed[word] = {}
-    return Lexicon(chances, base_chance())
+            offer = self._offer(heapq.heappop(offers).stem, impurity)
+            if offer and offers and offer > offers[0]:
+                heapq.heappush(offers, offer)
+            elif offer:
+                for word in self._words_of[offer.stem]:
+                    self._explained.update(self._unclaimed.pop(word, ()))
+                yield offer.stem, offer.chance
+
+    def _offer(self, stem: str, impurity: float) -> _Offer | None:
+        counts, clean = Counter(), self._clean_counts[stem]
+        for word in self._words_of[stem]:
+            counts.update(self._unclaimed.get(word))
+        if len(counts) < MIN_TEXTS or clean > impurity * len(counts):
+            return None
+        doubts = np.array([_DOUBT_LEFT if text in self._explained else 1.0 for text in counts])
+        doubts *= 1 - self._base_chance()
+        spared = (1 - _CHANCES[:, None]) ** np.fromiter(counts.values(), float)
+        gains = (np.log1p(-doubts * spared) - np.log1p(-doubts)).sum(axis=1)
+        gains += (clean + 0.5) * np.log1p(-_CHANCES)
+        chance = min(_CHANCES[gains.argmax()], len(counts) / (len(counts) + _TEXTS_TO_CONVINCE))
+        best = _Offer(-round(gains.max(), 6), -len(stem), stem, float(chance))
+        return best if gains.max() >= MIN_GAIN else None
+
+    def _base_chance(self) -> float:
+        unexplained = self._toxic_texts - len(self._explained)
+        return (unexplained + 0.5) / (unexplained + self._clean_texts + 2)

@@ -12,13 +12,14 @@ from typing import Self
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealdesk.llm.batches import Batches, map_batches, map_texts, sliced
 from mealdesk.llm.columns import text_or_empty
 from mealdesk.llm.deobfuscation import restore_texts, train_character_model
-from mealdesk.llm.lexicon import MIN_TEXTS, STEM_LENGTHS, Lexicon, fit_lexicon, longest_stems
+from mealdesk.llm.lexicon import MIN_TEXTS, STEM_LENGTHS, Lexicon, LexiconFit, longest_stems
+from mealdesk.llm.spot_signatures import SpotSigs
 from mealdesk.llm.tables import read_corpus_table
 from mealdesk.llm.words import plain_words
 from mealdesk.sources.workspace import materialize
@@ -31,6 +32,8 @@ MAX_CANDIDATE_STEMS = 20_000
 FOLDS = 5
 THRESHOLD = 0.5
 
+_SKETCH_SIZE = 8
+
 
 def is_held_out() -> Column:
     """Whether a ``doc_id`` lies in the fifth whose labels are kept for evaluation."""
@@ -78,9 +81,8 @@ class ToxicityModel:
 
 
 def _learn_lexicon(examples: DataFrame, characters: Broadcast) -> Lexicon:
-    sizes = dict(examples.groupBy("is_toxic").count().collect())
     words = map_batches(
-        examples.withColumn("example", F.xxhash64("text")),
+        _without_near_copies(examples.withColumn("example", F.xxhash64("text"))),
         partial(_count_words, characters=characters),
         "example long, word string, count long",
     )
@@ -112,7 +114,27 @@ def _learn_lexicon(examples: DataFrame, characters: Broadcast) -> Lexicon:
         .groupBy("example", "word")
         .agg(F.max("count"))
     )
-    return fit_lexicon(uses.collect(), clean_counts, sizes.get(True, 0), sizes.get(False, 0))
+    toxic_texts = words.agg(F.count_distinct("example")).first()[0]
+    clean_texts = examples.where("NOT is_toxic").count()
+    return LexiconFit(uses.collect(), clean_counts, toxic_texts, clean_texts).lexicon()
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin floods of one toxic text out of the sample: its rare words would all look toxic.
+
+    A text goes if half of its least signatures also occur in texts that come before it.
+    """
+    sketch = F.slice(SpotSigs().signatures(F.col("text")), 1, _SKETCH_SIZE)
+    is_shared = F.col("example") > F.min("example").over(Window.partitionBy("signature"))
+    copies = (
+        examples.where("is_toxic")
+        .select("example", F.explode(sketch).alias("signature"))
+        .select("example", is_shared.cast("int").alias("shared"))
+        .groupBy("example")
+        .agg(F.avg("shared").alias("shared"))
+        .where("shared >= 0.5")
+    )
+    return examples.join(F.broadcast(copies), "example", "left_anti")
 
 
 def _count_words(batches: Batches, characters: Broadcast) -> Batches:

@@ -1,7 +1,8 @@
 """Helpers for writing column expressions."""
 
+import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -55,3 +56,16 @@ def folded(column: ColumnOrName) -> Column:
 def clamped(value: Column, lowest: float, highest: float) -> Column:
     """``value`` held within the bounds. Null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
+def bisect(bounds: Sequence[int], value: ColumnOrName) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
+    # One JSON text reaches the JVM much faster than a literal for each bound.
+    listed = F.from_json(F.lit(json.dumps(list(bounds))), "array<bigint>")
+    steps = F.lit([2**power for power in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.get(listed, passed + step - 1) <= as_column(value)
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -1,7 +1,7 @@
 """The daily run, which recomputes the latest days so as to pick up late changes."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +10,34 @@ from pyspark.sql import functions as F
 from mealdesk.jobs.build import fact_table, store_facts
 from mealdesk.jobs.updates import apply_updates, winning_updates
 from mealdesk.plans.validation import quality_report
+from mealdesk.sources.catalog_table import CatalogTable
+from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
 from mealdesk.sources.files import SharedPath
+from mealdesk.sources.locations import is_path
+from mealdesk.sources.schemas import CHAT_FACTS
 from mealdesk.sources.tables import Sources, read_table
 from mealdesk.sources.workspace import new_folder
 
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Where the fact table lies, how many trailing days a run recomputes, and any name for SQL."""
+    """Where a daily job reads and writes, and how many trailing days each run recomputes.
+
+    The ``destination`` and each of the ``sources`` is a path or, if it has no slash, the name of a
+    catalog table. A destination path can also be registered for SQL, as ``catalog_name``.
+    """
 
     destination: str
     num_days: int = 2
     catalog_name: str | None = None
+    sources: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.destination:
             raise ValueError("The settings must name a destination")
+        if self.catalog_name and not is_path(self.destination):
+            raise ValueError("catalog_name is only for a destination that is a path")
         if not isinstance(self.num_days, int) or self.num_days < 1:
             raise ValueError(f"num_days must be a whole number from 1, got {self.num_days!r}")
 
@@ -43,16 +54,23 @@ class JobSettings:
         """The days that the run of ``run_date`` recomputes."""
         return DayRange.ending(run_date, self.num_days)
 
+    def table(self, spark: SparkSession) -> DayTable | CatalogTable:
+        """The fact table that the job keeps."""
+        kind = DayTable if is_path(self.destination) else CatalogTable
+        return kind(spark, self.destination, CHAT_FACTS)
 
-def run_daily(spark: SparkSession, data_dir: str, settings_path: str, run_date: str) -> DataFrame:
+
+def run_daily(
+    spark: SparkSession, data_dir: str | None, settings_path: str, run_date: str
+) -> DataFrame:
     """Replace the days of the run's window, and return the quality report on what was stored.
 
-    A failed check shows in its flag and doesn't stop the run.
+    Sources that the settings don't locate are read from ``data_dir``. One that lacks a declared
+    column stops the run before anything is written. A failed check only shows in its flag.
     """
     settings = JobSettings.load(spark, settings_path)
-    window = settings.window(run_date)
-    table = fact_table(spark, settings.destination)
-    store_facts(Sources.read(spark, data_dir), window, table)
+    window, table = settings.window(run_date), settings.table(spark)
+    store_facts(Sources.locate(spark, window, settings.sources, data_dir), window, table)
     if settings.catalog_name:
         table.register(settings.catalog_name)
     return quality_report(

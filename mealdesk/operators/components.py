@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.operators.joins import lookup
-from mealdesk.sources.workspace import materialize
+from mealdesk.sources.workspace import WorkTable
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     pointing_down = links.select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(pointing_down.where("high > low").distinct(), "edges")
+    latest = WorkTable("edges")
+    edges = latest.store(pointing_down.where("high > low").distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = latest.store(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

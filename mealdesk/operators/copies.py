@@ -3,24 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealdesk.session import shuffle_partitions
+
+CHUNK_ROWS = 10_000
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row, with its number of occurrences as ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def restore_copies(rows: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
+def restore_copies(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Repeat each row ``copies`` times.
 
-    The copies are dealt out in chunks, so that a row with billions of them is restored by many
-    tasks and never as one array.
+    Only the rows with more than a chunk of copies are shuffled, so that a row with billions of them
+    is restored by many tasks and never as one array.
     """
-    columns = [name for name in rows.columns if name != "copies"]
+    is_flood = F.col("copies") > chunk_rows
+    floods = in_chunks(rows.where(is_flood), chunk_rows)
+    dealt = floods.repartition(shuffle_partitions(rows.sparkSession), *floods.columns)
+    return repeat_rows(rows.where(~is_flood).unionByName(dealt.drop("chunk")))
+
+
+def in_chunks(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Split each row's ``copies`` into rows of at most ``chunk_rows``, told apart by ``chunk``."""
     copies = F.col("copies")
-    chunks = (
-        rows.where(copies > 0)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk_rows))))
-        .repartition(*columns, "_done")
-    )
-    in_chunk = F.sequence(F.lit(1), F.least(copies - F.col("_done"), F.lit(chunk_rows)))
-    return chunks.select(*columns, F.explode(in_chunk).alias("_copy")).drop("_copy")
+    chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), copies, F.lit(chunk_rows))))
+    return chunks.withColumn("copies", F.least(copies - F.col("chunk"), F.lit(chunk_rows)))
+
+
+def repeat_rows(chunks: DataFrame) -> DataFrame:
+    """Repeat each row in place, for ``copies`` that are known to be few."""
+    once_per_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return chunks.withColumn("copies", once_per_copy).drop("copies")

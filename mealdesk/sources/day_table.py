@@ -3,15 +3,16 @@
 import json
 from collections.abc import Collection
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mealdesk.operators.copies import in_chunks, repeat_rows
 from mealdesk.operators.joins import join_null_safe
 from mealdesk.sources.files import OwnFolder, SharedPath
-from mealdesk.sources.schemas import conform_schema
-from mealdesk.sources.workspace import new_folder
+from mealdesk.sources.schemas import BIGINT, TEXT, conform_schema, extended
 
 _REWRITE_MARKER = "_rewrite.json"
 
@@ -20,7 +21,8 @@ _REWRITE_MARKER = "_rewrite.json"
 class DayTable:
     """A folder of ``dt=yyyyMMdd`` Parquet partitions with a declared schema and one writer.
 
-    Every way of writing can be repeated after a failure without doubling rows.
+    Every way of writing can be repeated after a failure without doubling rows. Rows that come with
+    an undeclared column ``copies`` are stored that many times.
     """
 
     spark: SparkSession
@@ -43,11 +45,14 @@ class DayTable:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of the whole table. Other days' files aren't even listed."""
-        folders = [f"{self.path}/dt={day}" for day in self.days() if days is None or day in days]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        scan = self._scan(days)
+        return no_rows(self.spark, self.schema) if scan is None else scan.select(*self.schema.names)
+
+    def read_with_files(self, days: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the ``file_path`` and ``file_size`` of each row's file."""
+        if (scan := self._scan(days)) is None:
+            return no_rows(self.spark, extended(self.schema, file_path=TEXT, file_size=BIGINT))
+        return scan.select(*self.schema.names, "_metadata.file_path", "_metadata.file_size")
 
     def register(self, name: str) -> None:
         """Make the table and its current days available to SQL, as the external table ``name``."""
@@ -60,6 +65,10 @@ class DayTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of whatever their days held."""
+        self._write_partitions(self._balanced(rows), "dt")
+
+    def write_as_partitioned(self, rows: DataFrame) -> None:
+        """Like ``write``, with one file for each day in each of the rows' present partitions."""
         self._write_partitions(conform_schema(rows, self.schema), "dt")
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
@@ -73,16 +82,17 @@ class DayTable:
     def rewrite_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Like ``replace_days``, for rows that are computed from this table itself.
 
-        Such rows can't be computed again once the old files are gone. So they are staged and the
-        rewrite is noted first, which lets ``recover`` complete it after a crash. Call that before
-        reading the rows to be rewritten.
+        Such rows can't be computed again once the old files are gone. So they are staged in a
+        hidden folder of the table and the rewrite is noted first, which lets ``recover`` complete
+        it after a crash. Call that before reading the rows to be rewritten.
         """
         marker = self._file(_REWRITE_MARKER)
         if marker.read_text(missing_ok=True):
             raise RuntimeError(f"{self.path} has an unfinished rewrite to recover first")
-        staging = OwnFolder(self.spark, new_folder(self.spark, "rewrite"))
-        note = {"rows": f"{staging.path}/rows", "days": sorted(days)}
-        conform_schema(rows, self.schema).write.parquet(note["rows"])
+        rows, folder = self._conformed(rows), f"_rewrite-{uuid4().hex}"
+        staging = OwnFolder(self.spark, f"{self.path}/{folder}")
+        note = {"rows": f"{folder}/rows", "schema": rows.schema.jsonValue(), "days": sorted(days)}
+        rows.write.parquet(f"{staging.path}/rows")
         marker.write_text(json.dumps(note))
         self.recover()
         staging.remove()
@@ -98,13 +108,13 @@ class DayTable:
         marker = self._file(_REWRITE_MARKER)
         if text := marker.read_text(missing_ok=True):
             note = json.loads(text)
-            staged = self.spark.read.schema(self.schema).parquet(note["rows"])
-            self.replace_days(staged, note["days"])
+            reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+            self.replace_days(reader.parquet(f"{self.path}/{note['rows']}"), note["days"])
             marker.write_text("")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch. It has its own folder in each day, so a retry replaces it."""
-        batch = conform_schema(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
+        batch = self._balanced(rows).withColumn("batch_id", F.lit(batch_id))
         self._write_partitions(batch, "dt", "batch_id")
 
     def _replace(self, rows: DataFrame, stored_days: Collection[str]) -> None:
@@ -116,27 +126,44 @@ class DayTable:
         self.write(rows)
         for day, files in before.items():
             if self._file(f"dt={day}").children() == files:
-                self._no_rows().drop("dt").write.mode("overwrite").parquet(f"{self.path}/dt={day}")
+                nothing = no_rows(self.spark, self.schema).drop("dt")
+                nothing.write.mode("overwrite").parquet(f"{self.path}/dt={day}")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        is_counted = "copies" in rows.columns and "copies" not in self.schema.names
+        schema = extended(self.schema, copies=BIGINT) if is_counted else self.schema
+        return conform_schema(rows, schema)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet day one file and spreads a heavy day over many tasks.
+
+        The same shuffle deals out a flood of copies, which are made only afterwards.
+        """
+        rows = self._conformed(rows)
+        if rows.columns == self.schema.names:
+            return rows.hint("rebalance", "dt")
+        return repeat_rows(in_chunks(rows).hint("rebalance", "dt", "chunk").drop("chunk"))
 
     def _write_partitions(self, rows: DataFrame, *partition_by: str) -> None:
-        """Rebalancing gives a quiet day one file and spreads a heavy day over many tasks."""
         self.create()
-        (
-            rows.hint("rebalance", "dt")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path)
-        )
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path)
 
-    def _no_rows(self) -> DataFrame:
-        columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return self.spark.range(0).selectExpr(*columns).limit(0)
+    def _scan(self, days: Collection[str] | None) -> DataFrame | None:
+        folders = [f"{self.path}/dt={day}" for day in self.days() if days is None or day in days]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders) if folders else None
 
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the planner knows to be empty."""
+    columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
 def days_in(rows: DataFrame) -> list[str]:
     """The distinct ``dt`` values of ``rows``: a list that is bounded by the calendar."""
     return sorted(row.dt for row in rows.select("dt").distinct().collect())

@@ -8,6 +8,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,6 +35,24 @@ class SharedPath:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def first_data_file(self) -> "SharedPath | None":
+        """This file, or some file below this folder that isn't hidden."""
+        for entry in self._files.listStatus(self._hadoop_path):
+            if not entry.getPath().getName().startswith(("_", ".")):
+                child = SharedPath(self._spark, entry.getPath().toString())
+                if found := child if entry.isFile() else child.first_data_file():
+                    return found
+        return None
+
+    def read_tail(self, size: int) -> bytes:
+        """The last ``size`` bytes of the file."""
+        stream = self._files.open(self._hadoop_path)
+        try:
+            stream.seek(self._files.getFileStatus(self._hadoop_path).getLen() - size)
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_text(self, missing_ok: bool = False) -> str:
         """The file's content, as UTF-8. With ``missing_ok``, a missing file counts as empty."""
         if missing_ok and not self.exists():

@@ -24,6 +24,11 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([*schema, *schema_of(**columns)])
 
 
+def update_feed_of(schema: T.StructType) -> T.StructType:
+    """Whole new rows of ``schema``, each with its place in the feed and when it became known."""
+    return T.StructType([*schema_of(update_id=BIGINT, received_at=TIME), *schema])
+
+
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the declared columns, types and order, matching columns by name."""
     return rows.select(*schema.names).to(schema)
@@ -59,7 +64,9 @@ _CHAT_TYPES = {
 
 CHAT_HISTORY = schema_of(**_CHAT_TYPES, dt=TEXT)
 
-CHAT_UPDATES = schema_of(update_id=BIGINT, received_at=TIME, **_CHAT_TYPES, dt=TEXT)
+CHAT_UPDATES = update_feed_of(CHAT_HISTORY)
+
+CHAT_ARRIVALS = extended(CHAT_HISTORY, received_at=TIME)
 
 # Chats after updates were merged in; update_id is null on rows that no update touched.
 MERGED_CHATS = extended(CHAT_HISTORY, update_id=BIGINT)
@@ -108,6 +115,13 @@ ORDER_HISTORY = schema_of(
 
 ORDER_TAGS = schema_of(tab_id=BIGINT, tag_list=T.ArrayType(schema_of(code=TEXT, added_on=TIME)))
 
+# The same snapshot as the key-value store exports it, with a map from each code to its record.
+ORDER_TAG_MAPS = schema_of(tab_id=BIGINT, tag_list=T.MapType(TEXT, schema_of(added_on=TIME)))
+
+ORDER_UPDATES = update_feed_of(ORDER_HISTORY)
+
+TAG_UPDATES = update_feed_of(ORDER_TAGS)
+
 BOT_EVENTS = schema_of(
     tab_id=BIGINT,
     user_id=BIGINT,
@@ -124,8 +138,11 @@ ISSUE_NODES = schema_of(node=TEXT)
 SOURCE_SCHEMAS = {
     "chat_history": CHAT_HISTORY,
     "chat_updates": CHAT_UPDATES,
+    "chat_arrivals": CHAT_ARRIVALS,
     "order_history": ORDER_HISTORY,
+    "order_updates": ORDER_UPDATES,
     "order_tags": ORDER_TAGS,
+    "tag_updates": TAG_UPDATES,
     "bot_events": BOT_EVENTS,
     "tag_labels": TAG_LABELS,
     "issue_nodes": ISSUE_NODES,

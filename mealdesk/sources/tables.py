@@ -1,5 +1,6 @@
 """Reading the source tables, whole or just as far as one run needs them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Self
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mealdesk.sources.days import DayRange
 from mealdesk.sources.files import SharedPath
-from mealdesk.sources.schemas import SOURCE_SCHEMAS
+from mealdesk.sources.locations import is_path, read_catalog_table, read_files
 
 # Customers ask about old orders, so a run reads orders from this many days before its window.
 ORDER_LOOKBACK_DAYS = 60
@@ -25,10 +26,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table under its declared schema, which keeps a partition's ``dt`` as text."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-    if name in _DICTIONARIES and SharedPath(spark, path).size() <= MAX_BROADCAST_BYTES:
+    """Read a source table from its place in ``data_dir``."""
+    return read_source(spark, name, table_path(data_dir, name))
+
+
+def read_source(
+    spark: SparkSession, name: str, location: str, days: DayRange | None = None
+) -> DataFrame:
+    """Read a source from a path or a catalog table, under its declared schema.
+
+    A source that lacks a declared column raises ``MissingColumnsError``. Spark would read nulls
+    instead, and a job would replace good days with empty ones. If only some ``days`` will be used,
+    the partitions of other days aren't checked.
+    """
+    if not is_path(location):
+        return read_catalog_table(spark, name, location)
+    rows = read_files(spark, name, location, days)
+    if name in _DICTIONARIES and SharedPath(spark, location).size() <= MAX_BROADCAST_BYTES:
         return F.broadcast(rows)
     return rows
 
@@ -71,6 +85,27 @@ class Sources:
         """Read the tables from one folder."""
         return cls(*read_tables(spark, data_dir, *(field.name for field in fields(cls))))
 
+    @classmethod
+    def locate(
+        cls,
+        spark: SparkSession,
+        window: DayRange,
+        locations: Mapping[str, str],
+        data_dir: str | None = None,
+    ) -> Self:
+        """What a run over ``window`` sees, from each table's location or else from ``data_dir``."""
+
+        def read(name: str) -> DataFrame:
+            if name not in locations and not data_dir:
+                raise ValueError(f"Neither a location for {name} nor a folder of tables is given")
+            days = window.with_lookback(ORDER_LOOKBACK_DAYS) if name == "order_history" else window
+            return read_source(spark, name, locations.get(name) or table_path(data_dir, name), days)
+
+        names = [field.name for field in fields(cls)]
+        if unknown := locations.keys() - set(names):
+            raise ValueError(f"There is no source named {', '.join(sorted(unknown))}")
+        return cls(*map(read, names)).for_run(window)
+
     def for_run(self, window: DayRange) -> Self:
         """Narrow the tables to what a run over ``window`` sees."""
         return replace(

@@ -28,16 +28,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they stay until the application ends.
 
     This cuts the lineage, and lets later steps prune columns and plan joins by the true size.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, new_folder(spark, purpose))
-    folder.remove_at_exit()
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return WorkTable(purpose).store(rows, rows_per_file)
+
+
+class WorkTable:
+    """The state of an iteration, of which only the latest version takes up space."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Materialize ``rows``, then remove the version before, which must not be read again."""
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = OwnFolder(spark, new_folder(spark, self._purpose))
+        self._folder.remove_at_exit()
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder.path}/rows")
+        if earlier:
+            earlier.remove()
+        return spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Day ranges, day-partitioned tables, CSV files and the shared working folder."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import DayRange
 from mealdesk.sources.files import OwnFolder
 from mealdesk.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
-from mealdesk.sources.workspace import new_folder, shared_folder
+from mealdesk.sources.workspace import WorkTable, new_folder, shared_folder
 from tests.comparison import assert_same_rows
 from tests.rows import frame, values
 
@@ -99,6 +100,32 @@ def test_an_interrupted_rewrite_is_completed(spark, table, monkeypatch):
         assert values(table.read(), "dt", "n") == [(MONDAY, 4), (TUESDAY, 5), (WEDNESDAY, 3)]
 
 
+def test_a_rewrite_needs_nothing_outside_the_table(spark, table, tmp_path, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("mealdesk.sources.workspace.shared_folder", pytest.fail)
+        patch.setattr(DayTable, "replace_days", crash)
+        table.rewrite_days(table.read().withColumn("n", F.col("n") + 3), [MONDAY])
+    restored = DayTable(spark, str(shutil.copytree(table.path, tmp_path / "restored")), COUNTS)
+    restored.recover()
+    assert values(restored.read(), "n") == [2, 3, 4]
+
+
+def test_counted_rows_are_stored_as_often_as_they_say(spark, table):
+    table.write(counts(spark, (MONDAY, 0), (MONDAY, 2), (TUESDAY, 20_000)).selectExpr("*", "n copies"))
+    stored = table.read().groupBy("n").count()
+    assert values(stored, "n", "count") == [(2, 2), (20_000, 20_000), (3, 1)]
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    state = WorkTable("only_latest")
+    first = state.store(spark.range(3))
+    assert values(state.store(first.where("id > 0")), "id") == [1, 2]
+    assert len(list(Path(shared_folder(spark)).glob("only_latest-*"))) == 1
+
+
 def test_a_repeated_batch_replaces_itself(spark, tmp_path):
     table = DayTable(spark, str(tmp_path), COUNTS)
     for batch_id in (0, 1, 1):

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealdesk.plans.facts import chat_facts
+from mealdesk.plans.facts import counted_facts
 from mealdesk.plans.validation import NIGHTLY_RULES, QualityRules, quality_report
+from mealdesk.sources.catalog_table import CatalogTable
 from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
 from mealdesk.sources.schemas import CHAT_FACTS
@@ -16,9 +17,9 @@ def fact_table(spark: SparkSession, path: str | None = None) -> DayTable:
     return DayTable(spark, path or new_folder(spark, "chat_facts"), CHAT_FACTS)
 
 
-def store_facts(sources: Sources, window: DayRange, table: DayTable) -> None:
+def store_facts(sources: Sources, window: DayRange, table: DayTable | CatalogTable) -> None:
     """Compute the facts of ``window`` and put them in place of what its days held."""
-    table.replace_days(chat_facts(sources, window), window.days())
+    table.replace_days(counted_facts(sources, window), window.days())
 
 
 def validate_days(

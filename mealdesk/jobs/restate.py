@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mealdesk.jobs.build import fact_table, store_facts
 from mealdesk.jobs.updates import apply_updates, replaced_chats, winning_updates
 from mealdesk.operators.joins import union_all
-from mealdesk.plans.facts import chat_facts
+from mealdesk.plans.facts import counted_facts
 from mealdesk.sources.day_table import DayTable, days_in
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
 from mealdesk.sources.tables import Sources, read_table
@@ -45,7 +45,7 @@ def restate(sources: Sources, updates: DataFrame, window: DayRange, table: DayTa
 
     before = materialize(table.read(days), "facts_before")
     chats = apply_updates(sources.chat_history, winners).where(F.col("dt").isin(*days))
-    table.replace_days(chat_facts(sources.with_chats(chats), window), days)
+    table.replace_days(counted_facts(sources.with_chats(chats), window), days)
 
     untouched = table.read(set(table.days()) - set(days)).groupBy("dt")
     unchanged = untouched.agg(F.count("*").alias("rows_before"), F.count("*").alias("rows_after"))

@@ -5,12 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealdesk.functions.times import to_dt
+from mealdesk.operators.copies import count_copies
 from mealdesk.operators.joins import lookup, union_all
 from mealdesk.plans.chats import CHAT_KEY, has_chat_key
 from mealdesk.sources.day_table import DayTable, days_in
-from mealdesk.sources.schemas import CHAT_UPDATES, MERGED_CHATS
+from mealdesk.sources.schemas import BIGINT, CHAT_UPDATES, MERGED_CHATS, TEXT, TIME, schema_of
 from mealdesk.sources.tables import read_tables
-from mealdesk.sources.workspace import materialize, new_folder
+from mealdesk.sources.workspace import WorkTable, new_folder
+
+# Chats that were ever filed under another day than that of their assignment, which is the dt here.
+MISFILED_CHATS = schema_of(user_id=BIGINT, session_id=TEXT, assigned_at=TIME, filed=TEXT, dt=TEXT)
+
+_INITIAL_LOAD = -1
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -19,18 +26,24 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return updates.where(has_chat_key()).groupBy(*CHAT_KEY).agg(newest).select("chat.*")
 
 
-def replaced_chats(chats: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of ``chats`` that ``winners`` replace."""
-    return lookup(chats, winners.select(*CHAT_KEY), CHAT_KEY, "left_semi")
+def replaced_chats(chats: DataFrame, winners: DataFrame, *columns: str) -> DataFrame:
+    """The distinct keys, days and further ``columns`` of the chats that ``winners`` replace."""
+    filed = chats.where(has_chat_key()).select(*CHAT_KEY, "dt", *columns).distinct()
+    return lookup(filed, winners.select(*CHAT_KEY), CHAT_KEY, "left_semi")
 
 
 def apply_updates(chats: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each of the ``winning_updates`` replace all rows of its chat, or add the chat."""
-    return union_all([lookup(chats, winners.select(*CHAT_KEY), CHAT_KEY, "left_anti"), winners])
+    """Let each of the ``winning_updates`` replace all rows of its chat, or add the chat.
+
+    The result has each distinct row once, with its ``copies``.
+    """
+    keys, spread_by = winners.select(*CHAT_KEY), [*CHAT_KEY, "landed_at", "tab_id", "dt"]
+    kept = lookup(count_copies(chats), keys, CHAT_KEY, "left_anti", spread_by)
+    return union_all([kept, winners.withColumn("copies", F.lit(1))])
 
 
 class Merge(NamedTuple):
-    """The days that a merge changes, and all the rows they are to hold."""
+    """The days that a merge changes, and all the rows they are to hold, with ``copies``."""
 
     rows: DataFrame
     days: list[str]
@@ -42,39 +55,56 @@ class ChatStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.chats = DayTable(spark, f"{folder}/chats", MERGED_CHATS)
         self.rejected = DayTable(spark, f"{folder}/rejected_updates", CHAT_UPDATES)
+        self.misfiled = DayTable(spark, f"{folder}/misfiled_chats", MISFILED_CHATS)
+        self._winners, self._news = WorkTable("winners"), WorkTable("chat_news")
 
     def load(self, history: DataFrame) -> None:
         """Store the chats from before any update."""
-        self.chats.write(history.withColumn("update_id", F.lit(None).cast("bigint")))
+        self._note_misfiled(history, _INITIAL_LOAD)
+        self.chats.write(count_copies(history).withColumn("update_id", F.lit(None).cast("bigint")))
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one delivery of updates. Repeating it, or an older one, changes nothing."""
+        """Merge the delivery numbered ``batch_id``. Repeating it, or an older one, does nothing."""
         self.quarantine(updates, batch_id)
-        self.chats.rewrite_days(*self.plan_merge(updates))
+        self.chats.rewrite_days(*self.plan_merge(updates, batch_id))
 
     def quarantine(self, updates: DataFrame, batch_id: int) -> None:
         """Set aside the updates that lack part of the key."""
         self.rejected.append_batch(updates.where(~has_chat_key()), batch_id)
 
-    def plan_merge(self, updates: DataFrame) -> Merge:
-        """Work out what ``updates`` change, without writing it.
+    def plan_merge(self, updates: DataFrame, batch_id: int) -> Merge:
+        """Work out what ``updates`` change, without writing any chat.
 
-        An update may move its chat to another day, so the key columns of all days are searched.
-        Whole rows are read only from the days that lose or gain one.
+        A chat lies under the day of its assignment, which is part of its key, or under a day that
+        the index of misfiled chats names. Only those days are searched, and whole rows are read
+        only from the days that lose or gain one.
         """
         self.chats.recover()
-        winners = winning_updates(updates)
+        winners = self._winners.store(winning_updates(updates))
+        self._note_misfiled(winners, batch_id)
         stored = (
-            replaced_chats(self.chats.read(), winners)
+            replaced_chats(self.chats.read(self._possible_days(winners)), winners, "update_id")
             .groupBy(*CHAT_KEY)
             .agg(F.max("update_id").alias("stored_id"), F.collect_set("dt").alias("stored_days"))
         )
         is_news = F.col("stored_id").isNull() | (F.col("update_id") > F.col("stored_id"))
-        news = materialize(winners.join(stored, CHAT_KEY, "left").where(is_news), "chat_news")
+        news = self._news.store(winners.join(stored, CHAT_KEY, "left").where(is_news))
         left_days = news.select(F.explode("stored_days").alias("dt"))
         days = days_in(union_all([news.select("dt"), left_days]))
         return Merge(apply_updates(self.chats.read(days), news.select(*MERGED_CHATS.names)), days)
 
+    def _note_misfiled(self, chats: DataFrame, batch_id: int) -> None:
+        """The index only grows: a day that a chat has left since is merely searched in vain."""
+        entries = chats.where(has_chat_key()).select(
+            *CHAT_KEY, F.col("dt").alias("filed"), to_dt("assigned_at").alias("dt")
+        )
+        self.misfiled.append_batch(entries.where("filed != dt").distinct(), batch_id)
+
+    def _possible_days(self, winners: DataFrame) -> set[str]:
+        own_days = days_in(winners.select(to_dt("assigned_at").alias("dt")))
+        entries = self.misfiled.read(own_days).join(winners, CHAT_KEY, "left_semi")
+        return {*own_days, *days_in(entries.select(F.col("filed").alias("dt")))}
+
 
 def upsert_chat_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chat history, merge the update feed into it, and return the merged table."""

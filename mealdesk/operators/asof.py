@@ -25,6 +25,7 @@ def asof_join(
     into: str,
     forward: bool = False,
     inclusive: bool = True,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Give each of ``rows`` the latest event of its key at or before ``row_at``, however old.
 
@@ -34,16 +35,18 @@ def asof_join(
     tied on time the greatest wins, or going forward the least, comparing column by column.
 
     Rows and events are merged into one sliced timeline rather than paired up, so the work is
-    linear in both and each row comes out exactly once.
+    linear in both and each row comes out exactly once. For events whose copies are already
+    collapsed, turning ``has_copies`` off saves a shuffle.
     """
     nearest = F.min if forward else F.max
     payload = [name for name in events.columns if name not in (*keys, event_at)]
-    candidates = (
-        events.where(all_present(*keys, event_at))
-        .groupBy(*keys, F.col(event_at).alias("_at"))
-        .agg(nearest(F.struct(event_at, *payload)).alias(into))
-        .withColumn("_is_event", F.lit(True))
-    )
+    events = events.where(all_present(*keys, event_at))
+    moment = [*keys, F.col(event_at).alias("_at"), F.lit(True).alias("_is_event")]
+    event = F.struct(event_at, *payload)
+    if has_copies:
+        candidates = events.groupBy(*moment).agg(nearest(event).alias(into))
+    else:
+        candidates = events.select(*moment, event.alias(into))
     probes = rows.withColumns({"_at": F.col(row_at), "_is_event": F.lit(False)})
     timeline = with_running(
         union_all([probes, candidates]),

@@ -41,23 +41,26 @@ def lookup(
 
 
 def left_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_keys: DataFrame | None = None
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], row_keys: DataFrame | None = None
 ) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+    """A left join in which a key may be hot on either side, with a table from ``count_copies``.
 
-    It runs as an inner join, after ``table`` has gained a row of nulls for each key that it
-    lacks. ``row_keys`` may give a cheaper frame than ``rows`` that holds all of its keys.
+    Each result row stands for ``copies`` rows of the plain join. It runs as an inner join, after
+    the table has gained a row of nulls for each key that it lacks. Rows with a null key go around
+    it. ``row_keys`` may give a cheaper frame than ``rows`` that holds all of its keys.
     """
-    table = table.where(all_present(*keys))
-    wanted = (rows if row_keys is None else row_keys).select(*keys, F.lit(False).alias("_found"))
+    has_key = all_present(*keys)
+    counted = counted.where(has_key)
+    wanted = (rows if row_keys is None else row_keys).where(has_key).select(*keys)
+    # By asking for the copies, this reads the table's own shuffle instead of scanning it again.
     lacking = (
-        wanted.unionByName(table.select(*keys, F.lit(True).alias("_found")))
+        union_all([wanted, counted.select(*keys, "copies")])
         .groupBy(*keys)
-        .agg(F.bool_or("_found").alias("_found"))
-        .where(~F.col("_found"))
-        .select(*keys)
+        .agg(F.max("copies").alias("copies"))
+        .where(F.col("copies").isNull())
     )
-    return join_null_safe(rows, union_all([table, lacking]), keys, "inner")
+    joined = join_null_safe(rows.where(has_key), union_all([counted, lacking]), keys, "inner")
+    return union_all([joined, rows.where(~has_key)]).fillna({"copies": 1})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

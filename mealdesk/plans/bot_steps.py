@@ -9,7 +9,7 @@ from mealdesk.functions.nodes import AGENT_NODE, AGENT_NODE_VARIANT, AGENT_OPTIO
 from mealdesk.operators.asof import asof_join
 from mealdesk.operators.copies import restore_copies
 from mealdesk.operators.sequences import with_neighbours
-from mealdesk.plans.chats import CHAT_IDS, agent_chats
+from mealdesk.plans.chats import CHAT_IDS, about_contacted_orders, agent_chats
 from mealdesk.sources.tables import read_table, read_tables
 
 # Steps without a time are sliced by ranges of 2 ** _ORDER_RANGE_BITS order ids instead.
@@ -56,12 +56,6 @@ def is_escalation() -> Column:
     return is_agent_request() & (F.col("previous.node") == HELP_NODE)
 
 
-def describe_escalations(steps: DataFrame) -> DataFrame:
-    """Who escalated on which order and when, and as ``help_at`` when help had been offered."""
-    help_at = F.col("previous.created_at").alias("help_at")
-    return steps.select("user_id", "tab_id", "created_at", help_at)
-
-
 def with_issue_flag(steps: DataFrame, issue_nodes: DataFrame) -> DataFrame:
     """Add ``names_issue``, which is true for a node in the dictionary and null for any other."""
     return steps.join(issue_nodes.select("node", F.lit(True).alias("names_issue")), "node", "left")
@@ -109,7 +103,8 @@ def issue_trail(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str]
 
 def asof_latest_node(chats: DataFrame, trail: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``node``: the last step of the order's ``issue_trail`` when the chat was assigned."""
-    joined = asof_join(chats, trail, [*scope, "tab_id"], "assigned_at", "created_at", into="node")
+    keys = [*scope, "tab_id"]
+    joined = asof_join(chats, trail, keys, "assigned_at", "created_at", "node", has_copies=False)
     return joined.withColumn("node", F.col("node.node"))
 
 
@@ -121,10 +116,12 @@ def bot_issue_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The escalations alone, each with the time of the offer of help that it followed."""
     steps = collapse_steps(read_table(spark, data_dir, "bot_events"))
-    return describe_escalations(with_adjacent_steps(steps, {"previous": -1}, is_escalation()))
+    found = with_adjacent_steps(steps, {"previous": -1}, is_escalation())
+    return found.selectExpr("user_id", "tab_id", "created_at", "previous.created_at AS help_at")
 
 
 def chat_latest_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the last issue or escalation logged for its order before assignment."""
     chats, *bot = read_tables(spark, data_dir, "chat_history", "bot_events", "issue_nodes")
-    return asof_latest_node(agent_chats(chats), issue_trail(*bot)).select(*CHAT_IDS, "node")
+    trail = about_contacted_orders(issue_trail(*bot), chats)
+    return asof_latest_node(agent_chats(chats).select(*CHAT_IDS), trail)

@@ -1,8 +1,11 @@
 """Chats joined with their orders: who is asking, and how far the order had come."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealdesk.functions.milestones import MILESTONE_SOURCES
 from mealdesk.functions.segments import (
     bucket_order_value,
     default_segment,
@@ -11,27 +14,45 @@ from mealdesk.functions.segments import (
     reached_flag,
 )
 from mealdesk.functions.stages import classify_stage
+from mealdesk.operators.copies import count_copies, restore_copies
 from mealdesk.operators.joins import left_join
 from mealdesk.plans.chats import CHAT_IDS, agent_chats
 from mealdesk.plans.orders import with_order_times
 from mealdesk.sources.tables import read_tables
 
+# What the segments, and what the stage and the breach, read of an order.
+SEGMENT_INPUTS = [
+    *("order_user_id", "user_karma_score", "ps_segment", "logistics_partner_id"),
+    *("rider_assigned_at", "linked_at", "user_paid_amount"),
+]
+LIFECYCLE_INPUTS = [
+    *MILESTONE_SOURCES,
+    *("rejected_at", "order_status", "logistics_partner_id"),
+    *("est_pickup_time", "est_ddt", "est_del_time"),
+]
+
+
+def order_details(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """What order rows bring to a chat, or just ``columns`` of it, with their ``copies`` counted.
+
+    That is their milestones and deadlines, ``order_user_id``, ``order_status`` and a true
+    ``has_order``, beside their other columns.
+    """
+    details = with_order_times(orders.drop("dt")).drop("pickup_eta", "kpt", "edt", "ddt")
+    details = details.withColumnsRenamed({"user_id": "order_user_id", "status": "order_status"})
+    chosen = details if columns is None else details.select("tab_id", *columns)
+    return count_copies(chosen).withColumn("has_order", F.lit(True))
+
 
 def enrich_with_orders(
-    chats: DataFrame, orders: DataFrame, chat_source: DataFrame | None = None
+    chats: DataFrame, orders: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per chat and row of its order; a chat without an order stays once.
+    """Each agent chat with the ``order_details`` of its order, or once with nulls if it has none.
 
-    The order brings its milestones and deadlines, ``order_user_id``, ``order_status`` and a true
-    ``has_order``. ``chat_source`` may name the table behind ``chats``, from which their order
-    ids are cheaper to read.
+    Repeated order rows multiply a chat. They come as one row, with their number as ``copies``.
     """
-    order_side = (
-        with_order_times(orders.drop("dt"))
-        .withColumnsRenamed({"user_id": "order_user_id", "status": "order_status"})
-        .withColumn("has_order", F.lit(True))
-    )
-    return left_join(chats, order_side, ["tab_id"], row_keys=chat_source)
+    details = order_details(orders, columns)
+    return left_join(agent_chats(chats), details, ["tab_id"], row_keys=chats)
 
 
 def with_segments(chat_orders: DataFrame) -> DataFrame:
@@ -55,15 +76,10 @@ def with_order_stage(chat_orders: DataFrame) -> DataFrame:
     return chat_orders.withColumn("order_stage", classify_stage(F.col("assigned_at")))
 
 
-def read_chat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All agent chats, enriched with orders of any age."""
-    chats, orders = read_tables(spark, data_dir, "chat_history", "order_history")
-    return enrich_with_orders(agent_chats(chats), orders, chat_source=chats)
-
-
 def chat_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the segments of its order."""
-    return with_segments(read_chat_orders(spark, data_dir)).select(
+    tables = read_tables(spark, data_dir, "chat_history", "order_history")
+    segments = with_segments(enrich_with_orders(*tables, SEGMENT_INPUTS)).select(
         *CHAT_IDS,
         "karma_score",
         "ps_segment",
@@ -71,9 +87,18 @@ def chat_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "fe_assigned_flag",
         "order_acceptance_flag",
         "order_value_bucket",
+        "copies",
     )
+    return restore_copies(segments)
+
+
+def read_staged_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All agent chats with the lifecycle and the stage of their order of any age, and ``copies``."""
+    tables = read_tables(spark, data_dir, "chat_history", "order_history")
+    return with_order_stage(enrich_with_orders(*tables, LIFECYCLE_INPUTS))
 
 
 def chat_order_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the lifecycle stage of its order at assignment."""
-    return with_order_stage(read_chat_orders(spark, data_dir)).select(*CHAT_IDS, "order_stage")
+    staged = read_staged_chats(spark, data_dir)
+    return restore_copies(staged.select(*CHAT_IDS, "order_stage", "copies"))

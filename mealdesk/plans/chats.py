@@ -54,4 +54,4 @@ def contacted_orders(chats: DataFrame) -> DataFrame:
 def about_contacted_orders(rows: DataFrame, chats: DataFrame) -> DataFrame:
     """The ``rows`` whose ``tab_id`` reached an agent in ``chats``."""
     with_id = rows.where(F.col("tab_id").isNotNull())
-    return lookup(with_id, contacted_orders(chats), ["tab_id"], "left_semi")
+    return lookup(with_id, contacted_orders(chats), ["tab_id"], "inner")

@@ -6,47 +6,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.functions.times import time_literal
-from mealdesk.plans.bot_steps import asof_latest_node, issue_trail
-from mealdesk.plans.chat_orders import enrich_with_orders, with_order_stage, with_segments
+from mealdesk.operators.asof import asof_join
+from mealdesk.operators.copies import restore_copies
+from mealdesk.operators.joins import left_join, lookup
+from mealdesk.plans.bot_steps import issue_trail
+from mealdesk.plans.chat_orders import order_details, with_order_stage, with_segments
 from mealdesk.plans.chats import about_contacted_orders, agent_chats
 from mealdesk.plans.orders import with_breach
-from mealdesk.plans.tags import asof_latest_tag
+from mealdesk.plans.tags import decode_tags
 from mealdesk.sources.days import DayRange
-from mealdesk.sources.schemas import CHAT_FACTS, conform_schema
+from mealdesk.sources.schemas import BIGINT, CHAT_FACTS, conform_schema, extended
 from mealdesk.sources.tables import Sources
 
+COUNTED_FACTS = extended(CHAT_FACTS, copies=BIGINT)
+
 
 def chat_facts(
-    sources: Sources,
-    window: DayRange,
-    computed_at: datetime | None = None,
-    trail: DataFrame | None = None,
+    sources: Sources, window: DayRange, computed_at: datetime | None = None
 ) -> DataFrame:
     """The fact rows of a run over ``window``: one per agent chat and row of its order.
 
     A day's rows depend on the window, because chatbot steps are read from its days only and the
-    order lookback counts from its start. A caller that runs many sets of chats against the same
-    window can pass its stored ``issue_trail`` as ``trail``.
+    order lookback counts from its start.
     """
+    return restore_copies(counted_facts(sources, window, computed_at))
+
+
+def counted_facts(
+    sources: Sources, window: DayRange, computed_at: datetime | None = None
+) -> DataFrame:
+    """``chat_facts``, with what repeated order rows multiply left as a number of ``copies``."""
     run = sources.for_run(window)
-    if trail is None:
-        trail = issue_trail(run.bot_events, run.issue_nodes)
-    # Tags and orders reach far back, and a short window asks about few of them.
-    tags = about_contacted_orders(run.order_tags, run.chat_history)
-    orders = about_contacted_orders(run.order_history, run.chat_history)
+    orders = order_details(run.order_history)
+    return assemble_facts(run.chat_history, orders, issue_history(run), computed_at)
+
+
+def issue_history(run: Sources) -> DataFrame:
+    """Each ``issue`` named for a ``tab_id``, ``at`` what time, and whether it ``is_tag``."""
+    tags = tag_history(run.order_tags, run.tag_labels)
+    return tags.unionByName(step_history(run.bot_events, run.issue_nodes))
+
+
+def tag_history(order_tags: DataFrame, tag_labels: DataFrame) -> DataFrame:
+    """The tags' part of the ``issue_history``."""
+    entries = decode_tags(order_tags, tag_labels).drop("code").distinct()
+    return entries.selectExpr("tab_id", "added_on AS at", "label AS issue", "true AS is_tag")
+
+
+def step_history(bot_events: DataFrame, issue_nodes: DataFrame) -> DataFrame:
+    """The chatbot's part of the ``issue_history``."""
+    steps = issue_trail(bot_events, issue_nodes)
+    return steps.selectExpr("tab_id", "created_at AS at", "node AS issue", "false AS is_tag")
+
+
+def assemble_facts(
+    chats: DataFrame, orders: DataFrame, issues: DataFrame, computed_at: datetime | None = None
+) -> DataFrame:
+    """The counted facts of some chat rows, given ``order_details`` and the ``issue_history``."""
     return (
-        agent_chats(run.chat_history)
-        .transform(asof_latest_tag, tags, run.tag_labels)
-        .transform(asof_latest_node, trail)
-        .transform(enrich_with_orders, orders, chat_source=run.chat_history)
-        .transform(with_segments)
-        .transform(with_order_stage)
-        .transform(with_breach)
+        left_join(agent_chats(chats), orders, ["tab_id"], row_keys=chats)
+        .transform(_with_issues, chats, issues)
+        .transform(judge_facts)
         .transform(project_facts, computed_at)
     )
 
 
+def _with_issues(rows: DataFrame, chats: DataFrame, issues: DataFrame) -> DataFrame:
+    """Add ``tags`` as of each chat's close, and ``node`` as of its assignment.
+
+    Both come from one as-of join, which moves only the order id and these two times.
+    """
+    has_order, is_tag = F.col("tab_id").isNotNull(), F.col("is_tag")
+    moments = F.when(has_order, F.struct("tab_id", "resolved_at", "assigned_at")).alias("moments")
+    probes = (
+        agent_chats(chats)
+        .where(has_order)
+        .select("*", moments, F.explode(F.array(F.lit(True), F.lit(False))).alias("is_tag"))
+        .selectExpr("moments", "tab_id", "is_tag", "if(is_tag, resolved_at, assigned_at) AS at")
+    )
+    # The tag snapshot reaches far back, and most chatbot steps never lead to a chat.
+    events = about_contacted_orders(issues, chats)
+    latest = F.col("latest.issue")
+    answers = (
+        asof_join(probes, events, ["tab_id", "is_tag"], "at", "at", "latest", has_copies=False)
+        .where(latest.isNotNull())
+        .groupBy("moments")
+        .agg(F.max(F.when(is_tag, latest)).alias("tags"), F.max(F.when(~is_tag, latest)).alias("node"))
+    )
+    spread_by = ["session_id", "landed_at", "assigned_at"]
+    return lookup(rows.select("*", moments), answers, ["moments"], spread_by=spread_by)
+
+
+def judge_facts(chat_orders: DataFrame) -> DataFrame:
+    """Add all that the rules derive from a chat and its order: segments, stage and breach."""
+    return with_breach(with_order_stage(with_segments(chat_orders)))
+
+
 def project_facts(rows: DataFrame, computed_at: datetime | None = None) -> DataFrame:
-    """Keep the declared columns, stamping all rows with ``computed_at`` or else the clock."""
+    """Keep the declared columns and ``copies``, stamped with ``computed_at`` or else the clock."""
     stamp = time_literal(computed_at) if computed_at else F.localtimestamp()
-    return conform_schema(rows.withColumn("row_computed_at", stamp), CHAT_FACTS)
+    return conform_schema(rows.withColumn("row_computed_at", stamp), COUNTED_FACTS)

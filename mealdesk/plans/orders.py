@@ -1,5 +1,7 @@
 """Milestones, deadlines and the first missed deadline of each order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,18 @@ from mealdesk.functions.milestones import (
     estimate_pickup,
     milestone,
 )
+from mealdesk.sources.schemas import ORDER_TIMES
 from mealdesk.sources.tables import read_table
 
 
 def with_order_times(orders: DataFrame) -> DataFrame:
     """Replace the two systems' timestamps by one per milestone, and add the ``est_`` deadlines."""
-    raw_times = {name for sources in MILESTONE_SOURCES.values() for name in sources}
+    # A column aliased to its own name would keep Spark from sharing a shuffle of these rows.
+    merged = [name for name, sources in MILESTONE_SOURCES.items() if sources != [name]]
+    raw_times = {source for name in merged for source in MILESTONE_SOURCES[name]}
     timed = orders.select(
         *(name for name in orders.columns if name not in raw_times),
-        *(milestone(name).alias(name) for name in MILESTONE_SOURCES),
+        *(milestone(name).alias(name) for name in merged),
         *(deadline.alias(name) for name, deadline in estimate_deadlines().items()),
     )
     pickup = estimate_pickup(F.col("est_arrival_time"), F.col("est_kitchen_prep_time"))
@@ -46,6 +51,13 @@ def with_breach(
     )
 
 
+def latest_order_rows(orders: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Per key, some ``columns`` of ``with_breach``, all from its most recently updated row."""
+    judged = with_breach(with_order_times(orders.withColumn("updated_at", F.greatest(*ORDER_TIMES))))
+    latest = F.max(F.struct("updated_at", *columns)).alias("latest")
+    return judged.groupBy(*keys).agg(latest).select(*keys, "latest.*").drop("updated_at")
+
+
 def order_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order row's milestones, filled from their fallbacks, and its five deadlines."""
     return with_order_times(read_table(spark, data_dir, "order_history")).select(

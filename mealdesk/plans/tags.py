@@ -14,21 +14,22 @@ from mealdesk.sources.tables import read_tables
 
 
 def explode_tags(order_tags: DataFrame) -> DataFrame:
-    """One row of ``tab_id``, ``code`` and ``added_on`` per entry of the snapshot.
+    """One row per entry of the snapshot, with ``code`` and ``added_on`` in place of the list.
 
     ``tag_list`` may be an array of (code, added_on) records, or a map from the code to a record
     with ``added_on``, as key-value stores export it.
     """
+    others = order_tags.drop("tag_list").columns
     if isinstance(order_tags.schema["tag_list"].dataType, MapType):
-        entries = order_tags.select("tab_id", F.explode("tag_list").alias("code", "entry"))
-        return entries.select("tab_id", "code", "entry.added_on")
-    return order_tags.select("tab_id", F.inline("tag_list")).select("tab_id", "code", "added_on")
+        entries = order_tags.select(*others, F.explode("tag_list").alias("code", "entry"))
+        return entries.select(*others, "code", "entry.added_on")
+    return order_tags.select(*others, F.inline("tag_list")).select(*others, "code", "added_on")
 
 
 def decode_tags(order_tags: DataFrame, tag_labels: DataFrame) -> DataFrame:
     """The snapshot's entries with their ``label``, which is null for a code that isn't listed."""
     entries = explode_tags(order_tags).join(tag_labels, "code", "left")
-    return entries.select("tab_id", "code", "label", "added_on")
+    return entries.select(*order_tags.drop("tag_list").columns, "code", "label", "added_on")
 
 
 def with_superseded_at(entries: DataFrame) -> DataFrame:
@@ -77,4 +78,5 @@ def read_tagged_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_latest_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent chat with the issue tag that its order had when the chat closed."""
-    return read_tagged_chats(spark, data_dir).select(*CHAT_IDS, "resolved_at", "tags")
+    chats, *tags = read_tables(spark, data_dir, "chat_history", "order_tags", "tag_labels")
+    return asof_latest_tag(agent_chats(chats).select(*CHAT_IDS, "resolved_at"), *tags)

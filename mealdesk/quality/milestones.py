@@ -9,7 +9,7 @@ from mealdesk.functions.columns import all_present, first_match
 from mealdesk.functions.milestones import MILESTONE_SOURCES
 from mealdesk.functions.segments import has_delivery_partner, is_self_delivered
 from mealdesk.functions.times import exact_seconds
-from mealdesk.plans.chat_orders import read_chat_orders, with_order_stage
+from mealdesk.plans.chat_orders import read_staged_chats
 from mealdesk.sources.tables import read_table
 
 
@@ -73,8 +73,8 @@ def unstaged_chat_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     ).otherwise("on_a_boundary")
     return (
-        with_order_stage(read_chat_orders(spark, data_dir))
+        read_staged_chats(spark, data_dir)
         .groupBy("dt", reason.alias("reason"))
-        .agg(F.count("*").alias("fact_rows"))
+        .agg(F.sum("copies").alias("fact_rows"))
         .withColumn("share", F.col("fact_rows") / F.sum("fact_rows").over(Window.partitionBy("dt")))
     )

@@ -3,13 +3,12 @@
 Both reports have the grain of the fact table, but compute only the columns that they group by.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.functions.columns import non_negative
+from mealdesk.functions.columns import non_negative, sum_if
 from mealdesk.functions.ratings import SATISFIED_CSAT, csat_score, nps_score
-from mealdesk.plans.chat_orders import enrich_with_orders, with_order_stage
-from mealdesk.plans.chats import agent_chats
+from mealdesk.plans.chat_orders import LIFECYCLE_INPUTS, enrich_with_orders, with_order_stage
 from mealdesk.plans.orders import with_breach
 from mealdesk.plans.tags import asof_latest_tag
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
@@ -20,6 +19,11 @@ PROMOTER_NPS = 9
 DETRACTOR_NPS = 6
 
 
+def _mean(value: Column) -> Column:
+    """The mean of the non-null values over all ``copies`` of the rows."""
+    return F.try_divide(F.sum(value * 1.0 * F.col("copies")), sum_if(value.isNotNull(), "copies"))
+
+
 def stage_issue_cube(
     spark: SparkSession, data_dir: str, period: DayRange = REPORTING_PERIOD
 ) -> DataFrame:
@@ -31,17 +35,17 @@ def stage_issue_cube(
     run = Sources.read(spark, data_dir).for_run(period)
     dimensions = ["order_stage", "breach", "tags"]
     return (
-        agent_chats(run.chat_history)
-        .transform(asof_latest_tag, run.order_tags, run.tag_labels)
-        .transform(enrich_with_orders, run.order_history, chat_source=run.chat_history)
+        enrich_with_orders(run.chat_history, run.order_history, LIFECYCLE_INPUTS)
         .transform(with_order_stage)
         .transform(with_breach)
+        .select("tab_id", "resolved_at", "user_id", "aht", "order_stage", "breach", "copies")
+        .transform(asof_latest_tag, run.order_tags, run.tag_labels)
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("fact_rows"),
+            F.sum("copies").alias("fact_rows"),
             F.count_distinct("user_id").alias("users"),
-            F.avg(non_negative("aht")).alias("mean_aht"),
+            _mean(non_negative("aht")).alias("mean_aht"),
         )
         .select("level", *dimensions, "fact_rows", "users", "mean_aht")
     )
@@ -55,16 +59,15 @@ def satisfaction_by_breach(
     csat, nps = csat_score(), nps_score()
     promotion = (nps >= PROMOTER_NPS).cast("int") - (nps <= DETRACTOR_NPS).cast("int")
     return (
-        agent_chats(run.chat_history)
-        .transform(enrich_with_orders, run.order_history, chat_source=run.chat_history)
+        enrich_with_orders(run.chat_history, run.order_history, [*LIFECYCLE_INPUTS, "nps"])
         .transform(with_breach)
         .groupBy("breach", "breach_time")
         .agg(
-            F.count("*").alias("fact_rows"),
-            F.count(csat).alias("rated"),
-            F.avg(csat).alias("mean_csat"),
-            F.avg((csat >= SATISFIED_CSAT).cast("int")).alias("satisfied_share"),
-            F.count(nps).alias("surveyed"),
-            F.avg(promotion * 100).alias("net_promoter"),
+            F.sum("copies").alias("fact_rows"),
+            sum_if(csat.isNotNull(), "copies").alias("rated"),
+            _mean(csat).alias("mean_csat"),
+            _mean((csat >= SATISFIED_CSAT).cast("int")).alias("satisfied_share"),
+            sum_if(nps.isNotNull(), "copies").alias("surveyed"),
+            _mean(promotion * 100).alias("net_promoter"),
         )
     )

@@ -1,29 +1,20 @@
 """Comparing a Spark result with the plain SQL that states it."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
-from threading import Lock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mealdesk.sources.schemas import SOURCE_SCHEMAS
-from mealdesk.sources.tables import table_path
-
-_STDOUT_LOCK = Lock()
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run ``sql`` in DuckDB, with the source tables of ``data_dir`` as views."""
+    """Run ``sql`` in DuckDB, with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -68,7 +59,7 @@ def assert_matches_sql(
 
 
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
-    """The text of the plan that Spark would run."""
-    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """The text of the plan that Spark would run. Unlike ``explain``, this works in any thread."""
+    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+    assert text.startswith("== Physical Plan ==")
+    return text

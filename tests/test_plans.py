@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from mealdesk.jobs.landing import land_sources
 from mealdesk.operators.asof import asof_join
-from mealdesk.operators.copies import restore_copies
+from mealdesk.operators.copies import count_copies, restore_copies
 from mealdesk.operators.joins import left_join, lookup
 from mealdesk.operators.sequences import with_neighbours
-from mealdesk.plans.facts import chat_facts
+from mealdesk.plans.facts import chat_facts, counted_facts
 from mealdesk.plans.orders import order_sla_breach
 from mealdesk.session import session_settings
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
@@ -63,6 +63,15 @@ def test_the_largest_table_is_scanned_once(spark, odd_dir):
     assert len(re.findall(r"FileScan parquet \[[^]]*user_selected_option", executed)) == 1
 
 
+def test_the_fact_plan_stays_slim(spark, odd_dir):
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        facts = counted_facts(Sources.read(spark, odd_dir), REPORTING_PERIOD)
+        plan = physical_plan(facts, "simple")
+    assert len(re.findall("- Exchange ", plan)) < 20
+    assert len(re.findall(r"FileScan parquet \[[^]]*res_name", plan)) == 1
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+
+
 def test_judging_orders_needs_no_shuffle_and_no_text(spark, odd_dir):
     plan = physical_plan(order_sla_breach(spark, odd_dir))
     assert "Exchange" not in plan
@@ -86,7 +95,17 @@ def test_a_hot_key_is_split_in_a_lookup(hot_rows):
 
 def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, hot_rows):
     keys = spark.range(60_000).toDF("key")
-    assert largest_task_share(left_join(keys, hot_rows, ["key"]).where("hash(id) != key")) < 0.2
+    joined = left_join(keys, count_copies(hot_rows), ["key"])
+    assert largest_task_share(joined.where("hash(id) != key")) < 0.2
+
+
+def test_null_keys_never_meet_even_without_adaptive_execution(spark, hot_rows):
+    rows, table = hot_rows.selectExpr("id", "nullif(key, 0) AS key"), hot_rows.drop("id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        around = left_join(rows, count_copies(table), ["key"])
+        spread = lookup(rows, table.where("key > 0"), ["key"], spread_by=["id"])
+        for joined in (around, spread):
+            assert largest_task_share(joined.where("hash(at) != id")) < 0.1
 
 
 def test_a_hot_key_is_spread_out_in_an_asof_join(hot_rows):

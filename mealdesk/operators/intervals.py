@@ -28,11 +28,12 @@ def span_of(start: str = "started_at", end: str = "ended_at") -> list[Column]:
 def with_session_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Chain a key's spans into sessions, and add each one's ``session_start``.
 
-    ``spans`` have ``started_at`` and ``ended_at`` and don't overlap: they are aggregated cells or
-    runs of cells. A session ends where the next span begins strictly more than ``gap`` later.
+    ``spans`` have ``started_at`` and ``ended_at``: they are aggregated cells or runs of cells. A
+    session ends where the next span begins strictly more than ``gap`` later.
     """
     in_order = Window.partitionBy(*keys).orderBy("started_at")
-    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.col("started_at") - F.max("ended_at").over(earlier)
     opening = F.when(pause <= gap, None).otherwise(F.col("started_at"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = spans.withColumn("session_start", opening)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.breaches import ACCEPT_SECONDS
 from mealdesk.functions.columns import first_match
-from mealdesk.functions.times import time_literal, to_dt, whole_seconds
+from mealdesk.functions.times import hour_start, time_literal, to_dt, whole_seconds
 from mealdesk.operators.joins import union_all
 from mealdesk.sources.day_table import days_in
 from mealdesk.sources.days import parse_day
 from mealdesk.sources.files import SharedPath
 from mealdesk.sources.schemas import BIGINT, TEXT, TIME, schema_of
+from mealdesk.sources.tables import read_table
+from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.job import StreamJob
+from mealdesk.streaming.replay import replay
 
 # The rows of the milestone feed, and the kinds of event in it.
 MILESTONES = schema_of(tab_id=BIGINT, kind=TEXT, happened_at=TIME)
@@ -25,6 +28,32 @@ WATCHLIST = schema_of(tab_id=BIGINT, deadline=TIME, answered_at=TIME, outcome=TE
 
 _TIME_TO_ANSWER = timedelta(seconds=ACCEPT_SECONDS)
 
+# One event can move the clock on by this much. A greater leap needs the support of this many of a
+# batch's orders, and of this share of them.
+MAX_CLOCK_STEP = timedelta(hours=2)
+LEAP_ORDERS = 2
+LEAP_SHARE = 0.05
+
+
+def milestone_feed(orders: DataFrame) -> DataFrame:
+    """The creation, acceptance and rejection events in order rows, stored or streaming."""
+    kinds = {"created_at": CREATED, "linked_at": ACCEPTED, "rejected_at": REJECTED}
+    times = [F.col(column).alias(kind) for column, kind in kinds.items()]
+    return orders.unpivot("tab_id", times, "kind", "happened_at").dropna()
+
+
+def _advance(clock: datetime, batch: DataFrame) -> datetime:
+    """The latest time that enough orders have reached, or that small steps lead to from there."""
+    by_hour = batch.groupBy(hour_start("last_seen"))
+    hours = by_hour.agg(F.max("last_seen").cast("string"), F.count("*")).collect()
+    later_orders = sum(orders for _, orders in hours)
+    quorum = max(LEAP_ORDERS, LEAP_SHARE * later_orders)
+    for seen, orders in sorted((datetime.fromisoformat(text), count) for text, count in hours):
+        if later_orders >= quorum or seen - clock <= MAX_CLOCK_STEP:
+            clock = max(clock, seen)
+        later_orders -= orders
+    return clock
+
 
 def _not_answered_in_time(orders: DataFrame) -> DataFrame:
     """The watchlist rows of ``orders``. An order whose creation is unknown has none."""
@@ -45,9 +74,10 @@ def _not_answered_in_time(orders: DataFrame) -> DataFrame:
 class AcceptanceAlerts(StreamJob):
     """Keeps one current alert for each order that is answered late or not at all.
 
-    The job's clock is the latest event time seen. An unanswered order is alerted as soon as the
-    clock reaches its deadline, and a timely acceptance that arrives afterwards takes the alert
-    back. Per order, the earliest event of each kind counts.
+    The job's clock is the latest event time seen, except that a stray event far ahead of the others
+    counts only for its own order. An unanswered order is alerted as soon as the clock reaches its
+    deadline, and a timely acceptance that arrives afterwards takes the alert back. Per order, the
+    earliest event of each kind counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -75,8 +105,7 @@ class AcceptanceAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.watchlist.recover()
-        last_seen = batch.agg(F.max("last_seen").cast("string")).first()[0]
-        clock = max(self._clock(), datetime.fromisoformat(last_seen))
+        clock = _advance(self._clock(), batch)
         days = {*days_in(batch.select(F.explode("days").alias("dt"))), *self._days_until(clock)}
         unchanged = self.watchlist.read(days).join(batch, "tab_id", "left_anti")
         self._store(union_all([unchanged, _not_answered_in_time(batch)]), days, clock)
@@ -105,3 +134,12 @@ class AcceptanceAlerts(StreamJob):
         """The stored days whose deadlines may pass while the clock moves on to ``clock``."""
         first, last = self._clock().date(), clock.date()
         return [day for day in self.watchlist.days() if first <= parse_day(day) <= last]
+
+
+def stream_acceptance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the orders' milestones through ``AcceptanceAlerts`` to the end; return the alerts."""
+    job = AcceptanceAlerts(spark, new_folder(spark, "acceptance_alerts"))
+    feed = milestone_feed(read_table(spark, data_dir, "order_history"))
+    replay(job, feed, arrival_day=to_dt("happened_at"))
+    job.close()
+    return job.result()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import non_negative
 from mealdesk.functions.times import exact_seconds, to_dt
-from mealdesk.operators.joins import lookup, union_all
+from mealdesk.operators.joins import union_all
 from mealdesk.plans.chats import CHAT_KEY, filter_agent_chats, has_chat_key
 from mealdesk.plans.validation import (
     DAILY_MEASURES,
@@ -18,6 +18,7 @@ from mealdesk.plans.validation import (
 )
 from mealdesk.sources.day_table import days_in
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
+from mealdesk.sources.order_index import OrderIndex
 from mealdesk.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
 from mealdesk.sources.tables import read_table, read_tables, scan_lookback, scan_window
 from mealdesk.sources.workspace import new_folder
@@ -58,7 +59,7 @@ class QualityFlags(StreamJob):
         super().__init__(spark, folder)
         self.shares = self.table("batch_measures", DAILY_MEASURES)
         self.report = self.table("quality_report", QUALITY_REPORT)
-        self._orders = scan_lookback(orders, window)
+        self._orders = OrderIndex(count_order_rows(scan_lookback(orders, window)), "order_counts")
         self._window = window
 
     def prepare(self, chats: DataFrame) -> DataFrame:
@@ -74,8 +75,7 @@ class QualityFlags(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         chats = batch.where(~F.col("is_key"))
-        orders = lookup(self._orders, chats.select("tab_id").distinct(), ["tab_id"], "left_semi")
-        of_rows = with_fact_counts(chats, count_order_rows(orders)).select(
+        of_rows = with_fact_counts(chats, self._orders.around(chats)).select(
             "dt",
             F.col("fact_rows").alias("total_count"),
             F.col("rows_with_order").alias("orders_count"),

@@ -1,6 +1,5 @@
 """Bursts of chatbot activity per order, which show customers who are struggling."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +9,27 @@ from mealdesk.functions.columns import all_present
 from mealdesk.functions.nodes import asks_for_agent
 from mealdesk.functions.times import hour_start
 from mealdesk.operators.intervals import session_cell, span_of, with_session_start
+from mealdesk.operators.joins import join_null_safe, union_all
 from mealdesk.sources.schemas import BIGINT, TEXT, TIME, schema_of
 from mealdesk.sources.tables import read_table
 from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.replay import replay
-from mealdesk.streaming.revision import HourlyRevision, filed_under
+from mealdesk.streaming.revision import RevisingJob
 
 BURST_GAP = timedelta(minutes=10)
 
+# A burst is filed under the hour of its start, unless it is one of the rare longer ones.
+_LONGEST_BY_HOUR = timedelta(hours=1)
+_LONG_BURSTS = "long"
 
-def _join_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the parts of each burst."""
-    return (
-        with_session_start(parts, keys, BURST_GAP)
-        .groupBy(*keys, "session_start")
-        .agg(
-            *span_of(),
-            F.sum("event_count").alias("event_count"),
-            F.sum("agent_requests").alias("agent_requests"),
-        )
-        .drop("session_start")
-    )
 
-
-class OrderBursts(HourlyRevision):
+class OrderBursts(RevisingJob):
     """Groups each order's distinct events into bursts without a pause longer than ``BURST_GAP``.
 
-    Bursts are stored cut at full hours, so that a late row revises one hour only. ``result``
-    joins the parts up again.
+    A burst can only grow or join another. So a batch merges its new events with the stored bursts
+    that may reach them, and the log serves only to recognise copies.
     """
 
-    key = "tab_id"
     event_schema = schema_of(
         tab_id=BIGINT,
         user_id=BIGINT,
@@ -48,33 +37,66 @@ class OrderBursts(HourlyRevision):
         user_selected_option=TEXT,
         created_at=TIME,
         logged_dt=TEXT,
+        batch=BIGINT,
     )
     finding_schema = schema_of(
-        tab_id=BIGINT, started_at=TIME, ended_at=TIME, event_count=BIGINT, agent_requests=BIGINT
+        tab_id=BIGINT,
+        started_at=TIME,
+        ended_at=TIME,
+        event_count=BIGINT,
+        agent_requests=BIGINT,
+        batch=BIGINT,
     )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         usable = events.where(all_present("tab_id", "created_at"))
-        return filed_under(usable.withColumnRenamed("dt", "logged_dt"), hour_start("created_at"))
-
-    def revise(self, events: DataFrame) -> DataFrame:
-        cells = (
-            events.distinct()
-            .groupBy("tab_id", "hour", session_cell("created_at", BURST_GAP))
-            .agg(
-                *span_of("created_at", "created_at"),
-                F.count("*").alias("event_count"),
-                F.count_if(asks_for_agent()).alias("agent_requests"),
-            )
-        )
-        return _join_up(cells, ["tab_id", "hour"])
+        return usable.withColumnRenamed("dt", "logged_dt").withColumn("hour", hour_start("created_at"))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.findings.recover()
+        shifts = (-BURST_GAP - _LONGEST_BY_HOUR, -BURST_GAP, BURST_GAP)
+        starts = F.explode(F.array(*(F.col("created_at") + shift for shift in shifts)))
+        near = [*self.partitions(batch.select(starts.alias("hour"))), _LONG_BURSTS]
+        stored = self.findings.read(near)
+        # Counts are added up, so a repeated batch must see that it has already been merged.
+        if not stored.where(F.col("batch") == batch_id).isEmpty():
+            return
+
+        events, stamp = batch.distinct(), {"batch": F.lit(batch_id)}
+        self.log.append_batch(self.filed(events).withColumns(stamp), batch_id)
+        earlier = self.log.read(self.partitions(batch)).where(F.col("batch") < batch_id)
+        news = join_null_safe(events, earlier, events.columns, "left_anti")
+
+        orders = batch.select("tab_id").distinct()
+        bursts = _join_up(union_all([stored.join(orders, "tab_id", "left_semi"), _cells(news)]))
+        is_long = F.col("ended_at") - F.col("started_at") > _LONGEST_BY_HOUR
+        filing = {
+            "hour": hour_start("started_at"),
+            "dt": F.when(is_long, _LONG_BURSTS).otherwise(self.partition_of("started_at")),
+        }
+        self.findings.replace_keys(orders, bursts.withColumns(stamp | filing), near)
 
     def result(self) -> DataFrame:
-        return _join_up(self.findings.read(), ["tab_id"])
+        return super().result().drop("batch")
+
+
+def _cells(events: DataFrame) -> DataFrame:
+    return events.groupBy("tab_id", session_cell("created_at", BURST_GAP)).agg(
+        *span_of("created_at", "created_at"),
+        F.count("*").alias("event_count"),
+        F.count_if(asks_for_agent()).alias("agent_requests"),
+    )
+
+
+def _join_up(parts: DataFrame) -> DataFrame:
+    """Merge the parts of each burst."""
+    counts = (F.sum(name).alias(name) for name in ("event_count", "agent_requests"))
+    sessions = with_session_start(parts, ["tab_id"], BURST_GAP)
+    return sessions.groupBy("tab_id", "session_start").agg(*span_of(), *counts)
 
 
 def stream_order_bot_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the chatbot log through ``OrderBursts``, and return the bursts."""
-    job = OrderBursts(spark, new_folder(spark, "order_bursts"))
+    job = OrderBursts(spark, new_folder(spark, "order_bursts"), by_hour=False)
     replay(job, read_table(spark, data_dir, "bot_events"))
     return job.result()

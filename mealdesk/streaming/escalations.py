@@ -1,65 +1,93 @@
 """Escalations in the live chatbot stream, decided by event time rather than by arrival."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
+from mealdesk.functions.nodes import AGENT_NODE
 from mealdesk.functions.times import hour_start
+from mealdesk.operators.joins import join_null_safe, union_all
 from mealdesk.plans.bot_steps import (
     collapse_steps,
-    describe_escalations,
     is_agent_request,
     is_escalation,
     with_adjacent_steps,
 )
-from mealdesk.sources.schemas import BIGINT, TEXT, TIME, extended, schema_of
+from mealdesk.sources.schemas import BIGINT, TEXT, TIME, schema_of
 from mealdesk.sources.tables import read_table
 from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.replay import replay
-from mealdesk.streaming.revision import HourlyRevision, filed_under
+from mealdesk.streaming.revision import RevisingJob
 
-_STEP = schema_of(user_id=BIGINT, tab_id=BIGINT, created_at=TIME, node=TEXT)
 
-
-class BotEscalations(HourlyRevision):
+class BotEscalations(RevisingJob):
     """Finds the requests for an agent that directly follow the offer of help.
 
-    A user's hour settles all its requests but one that opens it, whose predecessor may lie any
-    time earlier. So the findings also hold that request and the hour's last step, and ``result``
-    links these up: at most two rows per user and hour.
+    A user's hour settles all its requests but one that opens it, whose predecessor may lie any time
+    earlier. So the stream's state lists the hours in which each user was active. That leads a batch
+    straight to the one earlier hour it needs, and to a later hour that a late step may affect.
     """
 
-    key = "user_id"
-    event_schema = extended(_STEP, user_selected_option=TEXT)
-    finding_schema = extended(
-        _STEP,
-        chose_agent=BooleanType(),
-        previous=schema_of(node=TEXT, created_at=TIME),
-        is_last=BooleanType(),
+    event_schema = schema_of(
+        user_id=BIGINT, tab_id=BIGINT, created_at=TIME, node=TEXT, user_selected_option=TEXT
     )
+    finding_schema = schema_of(user_id=BIGINT, tab_id=BIGINT, created_at=TIME, help_at=TIME)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return filed_under(events.where(F.col("created_at").isNotNull()), hour_start("created_at"))
+        hour = hour_start("created_at").alias("hour")
+        events = events.dropna(subset="created_at").select(*self.event_schema.names, hour)
+        users = events.groupBy("user_id").agg(
+            F.sort_array(F.collect_set("hour")).alias("active"),
+            F.collect_set(F.when(F.col("node") == AGENT_NODE, F.col("hour"))).alias("asking"),
+        )
+        return union_all([events, users])
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        events = batch.dropna(subset="hour").drop("active", "asking")
+        self.log.append_batch(self.filed(events.distinct()), batch_id)
+        users = batch.dropna(subset="active").select("user_id", "active", "asking")
+        units = self.stage(_affected_hours(events, users), "units")
+        partitions = self.partitions(units)
+
+        scope = ["hour", "hour_before"]
+        steps = collapse_steps(self.logged(units, partitions, "user_id"), scope)
+        requests = with_adjacent_steps(steps, {"previous": -1}, is_agent_request(), scope)
+        found = self._with_earlier_hours(self.stage(requests, "requests")).where(is_escalation())
+        found = self.filed(found.withColumn("help_at", F.col("previous.created_at")))
+        self.findings.replace_keys(units.select("user_id", "hour"), found, partitions)
+
+    def _with_earlier_hours(self, requests: DataFrame) -> DataFrame:
+        """Give each request that opens its hour the last step of the user's hour before."""
+        openers = requests.where("previous IS NULL AND hour_before IS NOT NULL").drop("previous")
+        earlier = openers.selectExpr("user_id", "hour_before AS hour")
+        last = F.max_by(F.struct("node", "created_at"), F.struct("created_at", "tab_id", "node"))
+        last_steps = (
+            self.logged(earlier, self.partitions(earlier), "user_id")
+            .groupBy("user_id", F.col("hour").alias("hour_before"))
+            .agg(last.alias("previous"))
+        )
+        linked = join_null_safe(openers, last_steps, ["user_id", "hour_before"], "inner")
+        return requests.unionByName(linked)
+
+
+def _affected_hours(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each user's hours with new events, and the hours with a request that come next after them."""
+    touched = events.groupBy("user_id").agg(F.collect_set("hour").alias("touched"))
+    following = F.transform("touched", lambda h: F.get("active", _place("active", h) + 1))
+    hours = F.array_union("touched", F.array_intersect(following, "asking"))
+    hour_before = F.get("active", _place("active", F.col("hour")) - 1).alias("hour_before")
+    return (
+        join_null_safe(touched, users, ["user_id"], "inner")
+        .withColumn("hour", F.explode(hours))
+        .select("user_id", "hour", hour_before)
+    )
 
-    def revise(self, events: DataFrame) -> DataFrame:
-        steps = collapse_steps(events, scope=["hour"])
-        opens_with_request = is_agent_request() & F.col("previous").isNull()
-        is_last = F.col("next").isNull()
-        matters = is_escalation() | opens_with_request | is_last
-        linked = with_adjacent_steps(steps, {"previous": -1, "next": 1}, matters, scope=["hour"])
-        return linked.withColumn("is_last", is_last)
 
-    def result(self) -> DataFrame:
-        findings = self.findings.read()
-        opens_hour = F.col("previous").isNull()
-        in_order = Window.partitionBy("user_id").orderBy("hour", "is_last")
-        before_hour = F.when(opens_hour, F.lag(F.struct("node", "created_at")).over(in_order))
-        linked = findings.where(opens_hour | F.col("is_last")).withColumn("previous", before_hour)
-        return describe_escalations(findings.unionByName(linked).where(is_escalation()))
+def _place(items: str, item: Column) -> Column:
+    return F.array_position(items, item).cast("int") - 1
 
 
 def stream_bot_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the chatbot log through ``BotEscalations``, and return the escalations."""
-    job = BotEscalations(spark, new_folder(spark, "bot_escalations"))
+    job = BotEscalations(spark, new_folder(spark, "bot_escalations"), by_hour=False)
     replay(job, read_table(spark, data_dir, "bot_events"))
     return job.result()

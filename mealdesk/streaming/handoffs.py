@@ -14,19 +14,18 @@ from mealdesk.sources.schemas import BIGINT, TIME, extended, schema_of
 from mealdesk.sources.tables import read_tables
 from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.replay import replay
-from mealdesk.streaming.revision import HourlyRevision, filed_under
+from mealdesk.streaming.revision import RevisingJob
 
 MAX_WAIT = timedelta(minutes=10)
 
 
-class BotChatHandoffs(HourlyRevision):
+class BotChatHandoffs(RevisingJob):
     """Gives each request its order's earliest assignment within ``MAX_WAIT``, or nulls.
 
     Either side may arrive first. An assignment is logged under each hour whose requests it could
     answer, so an order's hour holds everything needed to settle them.
     """
 
-    key = "tab_id"
     event_schema = schema_of(tab_id=BIGINT, requested_at=TIME, assigned_at=TIME, agent_id=BIGINT)
     finding_schema = extended(event_schema, wait_seconds=BIGINT)
 
@@ -37,12 +36,18 @@ class BotChatHandoffs(HourlyRevision):
         hours = F.array(hour_start(F.col("assigned_at") - MAX_WAIT), hour_start("assigned_at"))
         return union_all(
             [
-                filed_under(requests, hour_start("requested_at")),
-                filed_under(answers, F.explode(F.array_distinct(hours))),
+                requests.withColumn("hour", hour_start("requested_at")),
+                answers.withColumn("hour", F.explode(F.array_distinct(hours))),
             ]
         )
 
-    def revise(self, events: DataFrame) -> DataFrame:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append_batch(self.filed(batch.distinct()), batch_id)
+        units, partitions = batch.select("tab_id", "hour").distinct(), self.partitions(batch)
+        settled = self._settle(self.logged(units, partitions, "tab_id"))
+        self.findings.replace_keys(units, self.filed(settled), partitions)
+
+    def _settle(self, events: DataFrame) -> DataFrame:
         unit = ["tab_id", "hour"]
         requests = events.select(*unit, "requested_at").dropna().distinct()
         answers = events.select(*unit, "assigned_at", "agent_id")
@@ -56,12 +61,9 @@ class BotChatHandoffs(HourlyRevision):
             .withColumn("wait_seconds", whole_seconds("requested_at", "assigned_at"))
         )
 
-    def result(self) -> DataFrame:
-        return self.findings.read().select(*self.finding_schema.names)
-
 
 def stream_bot_chat_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay chatbot log and chats through ``BotChatHandoffs``, and return every request."""
-    job = BotChatHandoffs(spark, new_folder(spark, "bot_chat_handoffs"))
+    job = BotChatHandoffs(spark, new_folder(spark, "bot_chat_handoffs"), by_hour=False)
     replay(job, *read_tables(spark, data_dir, "bot_events", "chat_history"))
     return job.result()

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealdesk.plans.bot_steps import issue_trail
+from mealdesk.plans.chat_orders import order_details
 from mealdesk.plans.chats import about_contacted_orders, filter_agent_chats, has_chat_key
-from mealdesk.plans.facts import chat_facts
+from mealdesk.plans.facts import assemble_facts, issue_history
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
+from mealdesk.sources.order_index import OrderIndex
 from mealdesk.sources.schemas import CHAT_FACTS, CHAT_HISTORY
 from mealdesk.sources.tables import Sources, read_table, scan_window
-from mealdesk.sources.workspace import materialize, new_folder
+from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.job import StreamJob, drop_copies
 from mealdesk.streaming.replay import replay
 
@@ -16,17 +17,17 @@ from mealdesk.streaming.replay import replay
 class ChatIngest(StreamJob):
     """Lands each distinct agent chat once, and quarantines those without a whole key.
 
-    ``forget_after`` limits for how long copies are recognised; see ``drop_copies``.
+    Only the chat's own columns count: deliveries that differ in others, such as the time of their
+    arrival, are copies.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._forget_after = forget_after
         self.landed = self.table("chats", CHAT_HISTORY)
         self.quarantine = self.table("keyless_chats", CHAT_HISTORY)
 
     def prepare(self, chats: DataFrame) -> DataFrame:
-        return drop_copies(filter_agent_chats(chats), self._forget_after)
+        return drop_copies(filter_agent_chats(chats).select(*CHAT_HISTORY.names))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.append_batch(batch.where(has_chat_key()), batch_id)
@@ -39,8 +40,8 @@ class ChatIngest(StreamJob):
 class ChatFactsStream(StreamJob):
     """Adds the fact rows of each new chat, as a batch run over ``window`` would compute them.
 
-    Orders, tags and chatbot steps are at rest in ``sources``. The chatbot log is sequenced once
-    when the job is made, and each batch takes only the rows about its own orders.
+    Orders, tags and chatbot steps are at rest in ``sources``. What they contribute is worked out
+    and indexed once, when the job is made, and each batch reads only the files of its own orders.
     """
 
     def __init__(
@@ -48,17 +49,17 @@ class ChatFactsStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.facts = self.table("chat_facts", CHAT_FACTS)
-        self._sources = sources
         self._window = window
-        trail = issue_trail(scan_window(sources.bot_events, window), sources.issue_nodes)
-        self._trail = materialize(trail, "issue_trail")
+        run = sources.for_run(window)
+        self._orders = OrderIndex(order_details(run.order_history), "order_details")
+        self._issues = OrderIndex(issue_history(run), "issue_history")
 
     def prepare(self, chats: DataFrame) -> DataFrame:
         return drop_copies(filter_agent_chats(scan_window(chats, self._window)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        trail = about_contacted_orders(self._trail, batch)
-        facts = chat_facts(self._sources.with_chats(batch), self._window, trail=trail)
+        orders = about_contacted_orders(self._orders.around(batch), batch)
+        facts = assemble_facts(batch, orders, self._issues.around(batch))
         self.facts.append_batch(facts, batch_id)
 
     def result(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from mealdesk.session import is_local, session_settings
 from mealdesk.sources.day_table import DayTable
+from mealdesk.sources.workspace import WorkTable
 
 # State without a watermark keeps growing, so it lives on disk and is checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -38,6 +39,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._staged: dict[str, WorkTable] = {}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -70,6 +72,10 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return DayTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute a batch's intermediate rows once. They take the place of the last batch's."""
+        return self._staged.setdefault(name, WorkTable(name)).store(rows)
+
     def _stream_settings(self) -> dict[str, str]:
         """A stream opens a state store per shuffle partition; one machine needs one per core."""
         if not is_local(self.spark):
@@ -87,14 +93,11 @@ class StreamJob(ABC):
                 batch.unpersist()
 
 
-def drop_copies(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
+def drop_copies(stream: DataFrame) -> DataFrame:
     """Keep the first of identical rows, however far apart they arrive.
 
-    The state remembers a 32-byte SHA-256 digest of each row rather than the row itself. With
-    ``forget_after``, such as '60 days', it stops growing: a digest expires that long after its
-    row arrived. Late rows are still never lost, but a copy that comes even later passes again.
-
-    A stream's ``dropDuplicates`` sends every copy to one task, so floods are thinned out first.
+    The state remembers a 32-byte SHA-256 digest of each row rather than the row itself. A stream's
+    ``dropDuplicates`` sends every copy to one task, so floods are thinned out first.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +108,4 @@ def drop_copies(stream: DataFrame, forget_after: str | None = None) -> DataFrame
     text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     with_digest = stream.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     thinned = with_digest.mapInArrow(thin_out, with_digest.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(["_digest"]).drop("_digest")
-    return (
-        thinned.withColumn("_arrived_at", F.current_timestamp())
-        .withWatermark("_arrived_at", forget_after)
-        .dropDuplicatesWithinWatermark(["_digest"])
-        .drop("_digest", "_arrived_at")
-    )
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")

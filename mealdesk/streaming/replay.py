@@ -1,5 +1,6 @@
 """Bringing a new streaming job up to date from stored history."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,22 @@ def replay(
     Rows from before or after ``period`` go with its first or last month. The job stops after
     each month and resumes from its checkpoint.
     """
+    for _ in replay_months(job, *history, period=period, arrival_day=arrival_day):
+        pass
+
+
+def replay_months(
+    job: StreamJob, *history: DataFrame, period: DayRange, arrival_day: ColumnOrName
+) -> Iterator[DayRange]:
+    """Like ``replay``, pausing to yield each month once the job has processed it."""
     inboxes = [
         Inbox(job.spark, f"{job.folder}/inbox_{number}", rows.schema)
         for number, rows in enumerate(history)
     ]
-    day = as_column(arrival_day)
-    cuts = ["00000000", *(month.start for month in period.months()[1:]), "99999999"]
-    for start, end in pairwise(cuts):
+    day, months = as_column(arrival_day), period.months()
+    cuts = ["00000000", *(month.start for month in months[1:]), "99999999"]
+    for month, (start, end) in zip(months, pairwise(cuts)):
         for inbox, rows in zip(inboxes, history):
             inbox.deliver(rows.where((day >= start) & (day < end)))
         job.catch_up(*(inbox.stream() for inbox in inboxes))
+        yield month

@@ -1,11 +1,12 @@
 """Streams in which a late row can overturn earlier results."""
 
-from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mealdesk.functions.columns import ColumnOrName
 from mealdesk.functions.times import to_dt
 from mealdesk.operators.joins import join_null_safe
 from mealdesk.sources.day_table import days_in
@@ -13,39 +14,43 @@ from mealdesk.sources.schemas import TEXT, TIME, extended
 from mealdesk.streaming.job import StreamJob
 
 
-class HourlyRevision(StreamJob):
-    """A job that logs its events, and recomputes a key's hour whenever it gets another one.
+class RevisingJob(StreamJob):
+    """A job that logs its events by ``hour``, and keeps finished findings that batches revise.
 
     The events that a late row may interact with are too many for a state store, and one hot key
-    would pin them to one task. Here they lie in a day-partitioned log. A batch reads only its own
-    days of it, and shuffles only the hours of the keys that it touches.
+    would pin them to one task. Here events and findings lie in tables with a partition per hour
+    (``dt`` is then ``yyyyMMddHH``), and a batch reads and writes only the hours that it needs.
 
-    ``prepare`` must return ``event_schema`` rows, passed through ``filed_under``. Copies of an
-    event must not matter to ``revise``, because those within one batch are logged only once.
+    A job whose batches span weeks, as in a replay, would write thousands of tiny files that way. It
+    can have a partition per day instead, with ``by_hour`` off. The choice is fixed for its folder.
     """
 
-    key: ClassVar[str]
     event_schema: ClassVar[StructType]
     finding_schema: ClassVar[StructType]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, by_hour: bool = True) -> None:
         super().__init__(spark, folder)
+        self._by_hour = by_hour
         self.log = self.table("events", extended(self.event_schema, hour=TIME, dt=TEXT))
         self.findings = self.table("findings", extended(self.finding_schema, hour=TIME, dt=TEXT))
+        if any((len(name) > len("yyyyMMdd")) != by_hour for name in self.log.days()):
+            raise ValueError(f"The job in {folder} was started with by_hour={not by_hour}")
 
-    @abstractmethod
-    def revise(self, events: DataFrame) -> DataFrame:
-        """The findings, with their ``hour``, from all the events of some keys' hours."""
+    def result(self) -> DataFrame:
+        return self.findings.read().select(*self.finding_schema.names)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append_batch(batch.distinct(), batch_id)
-        unit = [self.key, "hour"]
-        touched, days = batch.select(*unit).distinct(), days_in(batch)
-        events = join_null_safe(self.log.read(days), touched, unit, "left_semi")
-        revised = self.revise(events).withColumn("dt", to_dt("hour"))
-        self.findings.replace_keys(touched, revised, days)
+    def partition_of(self, at: ColumnOrName) -> Column:
+        """The ``dt`` under which a time is filed."""
+        return F.format_string("%s%02d", to_dt(at), F.hour(at)) if self._by_hour else to_dt(at)
 
+    def partitions(self, rows: DataFrame) -> list[str]:
+        """The partitions of the rows' ``hour`` values."""
+        return days_in(self.filed(rows))
 
-def filed_under(events: DataFrame, hour: Column) -> DataFrame:
-    """Give ``events`` the ``hour`` in which they count, and its day as ``dt``."""
-    return events.withColumn("hour", hour).withColumn("dt", to_dt("hour"))
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """Give rows the ``dt`` of their ``hour``."""
+        return rows.withColumn("dt", self.partition_of("hour"))
+
+    def logged(self, units: DataFrame, partitions: list[str], key: str) -> DataFrame:
+        """The events of some distinct pairs of ``key`` and ``hour``, with their other columns."""
+        return join_null_safe(self.log.read(partitions), units, [key, "hour"], "inner")

@@ -52,7 +52,7 @@ class ChatUpserts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.store.quarantine(batch, batch_id)
-        rows, days = self.store.plan_merge(batch)
+        rows, days = self.store.plan_merge(batch, batch_id)
         # The totals go first: once the chats are rewritten, a repeated batch changes no day.
         self.totals.replace_days(daily_totals(rows), days)
         self.store.chats.rewrite_days(rows, days)

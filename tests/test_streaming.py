@@ -10,13 +10,30 @@ from mealdesk.sources.inbox import Inbox
 from mealdesk.sources.schemas import SOURCE_SCHEMAS
 from mealdesk.sources.tables import Sources, read_table
 from mealdesk.statements import statement
-from mealdesk.streaming.acceptance import ACCEPTED, CREATED, MILESTONES, REJECTED, AcceptanceAlerts
-from mealdesk.streaming.boards import ChannelLoad, QualityFlags
-from mealdesk.streaming.bursts import OrderBursts
-from mealdesk.streaming.escalations import BotEscalations
-from mealdesk.streaming.handoffs import BotChatHandoffs
-from mealdesk.streaming.ingest import ChatFactsStream, ChatIngest, stream_chat_ingest
-from mealdesk.streaming.upserts import ChatUpserts
+from mealdesk.streaming.acceptance import (
+    ACCEPTED,
+    CREATED,
+    MILESTONES,
+    REJECTED,
+    AcceptanceAlerts,
+    stream_acceptance_alerts,
+)
+from mealdesk.streaming.boards import (
+    ChannelLoad,
+    QualityFlags,
+    stream_chat_load_windows,
+    stream_quality_flags,
+)
+from mealdesk.streaming.bursts import OrderBursts, stream_order_bot_bursts
+from mealdesk.streaming.escalations import BotEscalations, stream_bot_escalations
+from mealdesk.streaming.handoffs import BotChatHandoffs, stream_bot_chat_handoffs
+from mealdesk.streaming.ingest import (
+    ChatFactsStream,
+    ChatIngest,
+    stream_chat_facts,
+    stream_chat_ingest,
+)
+from mealdesk.streaming.upserts import ChatUpserts, stream_chat_upserts
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.rows import at, chat, frame, values
@@ -116,19 +133,23 @@ def test_a_running_job_waits_for_its_first_files(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize(("forget_after", "copies"), [("1 hour", 1), ("1 millisecond", 2)])
-def test_bounded_state_forgets_copies_but_loses_no_row(spark, tmp_path, forget_after, copies):
-    inbox = Inbox(spark, str(tmp_path / "inbox"), SOURCE_SCHEMAS["chat_history"])
-    job = ChatIngest(spark, str(tmp_path / "job"), forget_after)
-    a_year_late = chat(session_id="late", assigned_at=at(-365 * 86_400))
-    for row in (chat(), a_year_late, chat()):
-        inbox.deliver(frame(spark, [row], inbox.schema))
-        job.catch_up(inbox.stream())
-    assert values(job.result(), "session_id") == ["late", *["s1"] * copies]
-
-
-def test_a_replay_delivers_rows_from_outside_its_period_too(spark, odd_dir):
-    assert_matches_sql(stream_chat_ingest(spark, odd_dir), statement("stream_chat_ingest"), odd_dir)
+@pytest.mark.parametrize(
+    ("query", "stated_by"),
+    [
+        (stream_chat_ingest, None),
+        (stream_chat_facts, "build_chat_facts"),
+        (stream_chat_upserts, None),
+        (stream_quality_flags, "validate_chat_facts"),
+        (stream_chat_load_windows, None),
+        (stream_bot_escalations, None),
+        (stream_order_bot_bursts, None),
+        (stream_bot_chat_handoffs, None),
+        (stream_acceptance_alerts, None),
+    ],
+)
+def test_a_replay_of_the_whole_history_matches_its_statement(spark, odd_dir, query, stated_by):
+    sql = statement(stated_by or query.__name__)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir, ["row_computed_at"])
 
 
 def test_acceptance_alerts_follow_event_time(spark, tmp_path):
@@ -149,6 +170,9 @@ def test_acceptance_alerts_follow_event_time(spark, tmp_path):
     deliver((1, CREATED, 0), (2, CREATED, 0), (3, CREATED, 119), (4, ACCEPTED, 5))
     assert alerts() == []
 
+    deliver((6, CREATED, 365 * day))
+    assert alerts() == []
+
     deliver((5, CREATED, 120))
     assert alerts() == [(1, "unanswered", None), (2, "unanswered", None)]
 
@@ -157,4 +181,4 @@ def test_acceptance_alerts_follow_event_time(spark, tmp_path):
     assert alerts() == [(2, "rejected_late", day + 10), (4, "accepted_late", 0)]
 
     new_job().close()
-    assert [tab_id for tab_id, outcome, _ in alerts() if outcome == "unanswered"] == [3, 5]
+    assert [tab_id for tab_id, outcome, _ in alerts() if outcome == "unanswered"] == [3, 5, 6]

@@ -1,11 +1,15 @@
 """Sequences of chatbot steps that many orders share, with any other steps in between.
 
-A pattern is split into a head and a tail of at most two nodes each. An order supports it exactly
-if the earliest moment at which it completes the head comes before the latest moment at which it
-can begin the tail. So each order is tested by itself, and only counts are shuffled.
+Patterns are found length by length, and one is counted only if all that remain when a node is left
+out are frequent. For counting, it is split into a head and a tail of at most two nodes each. An
+order supports it exactly if the earliest moment at which it completes the head comes before the
+latest moment at which it can begin the tail. So each order is tested by itself, and only counts are
+shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +19,36 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import all_present
 from mealdesk.operators.intervals import span_of
-from mealdesk.operators.joins import lookup
+from mealdesk.operators.joins import lookup, union_all
+from mealdesk.session import share_package
 from mealdesk.sources.tables import read_table
 from mealdesk.sources.workspace import materialize
 
-Pattern = Sequence[str]
+Pattern = tuple[str, ...]
 
-_MAX_LENGTH = 4
+MAX_LENGTH = 4
+
+# The candidates of one length are broadcast. More than this many raise an error.
+MAX_CANDIDATES = 1_000_000
 
 # How many start times of tails a task holds at once.
 _MAX_CELLS = 2**23
 
 
-def _step_lists(events: DataFrame, node_spans: DataFrame, max_plain_steps: int) -> DataFrame:
-    """Per order, its ``steps`` in time order, condensed without loss if they are too many.
+def _step_lists(steps: DataFrame, node_spans: DataFrame) -> DataFrame:
+    """Per order, its ``steps`` in time order, condensed without loss.
 
     If an order supports a, b, c, d at all, it does so with its first a, the first b after that,
-    its last d and the last c before that. So a long timeline is cut at each node's first and last
-    time, and between cuts only each node's first and last step are kept. The length of the list
-    then depends on the number of nodes alone.
+    its last d and the last c before that. So a timeline is cut at each node's first and last time,
+    and between cuts only each node's first and last step are kept. The length of the list then
+    depends on the number of nodes alone.
     """
     span_ends = F.array_distinct(F.array("started_at", "ended_at"))
-    sizes = node_spans.groupBy("tab_id").agg(F.sum("events").alias("size"))
-    cuts = (
-        node_spans.join(sizes.where(F.col("size") > max_plain_steps), "tab_id")
-        .groupBy("tab_id")
-        .agg(F.flatten(F.collect_list(span_ends)).alias("cuts"))
-        .transform(materialize, "long_orders")
-    )
+    cuts = node_spans.groupBy("tab_id").agg(F.flatten(F.collect_list(span_ends)).alias("cuts"))
     at = F.col("created_at")
-    stands_alone = F.col("cuts").isNull() | F.array_contains("cuts", at)
-    stretch = [F.when(stands_alone, at), F.size(F.filter("cuts", lambda cut: cut < at))]
+    stretch = [F.array_contains("cuts", at), F.size(F.filter("cuts", lambda cut: cut < at))]
     return (
-        lookup(events, cuts, ["tab_id"])
+        lookup(steps.distinct(), cuts, ["tab_id"])
         .groupBy("tab_id", "node", *stretch)
         .agg(*span_of("created_at", "created_at"))
         .select("tab_id", "node", F.explode(span_ends).alias("at"))
@@ -57,91 +58,124 @@ def _step_lists(events: DataFrame, node_spans: DataFrame, max_plain_steps: int)
     )
 
 
-def _count_support(
-    step_lists: DataFrame, heads: Sequence[Pattern], tails: Sequence[Pattern]
-) -> DataFrame:
-    """The ``order_count`` of each ``pattern`` made of one of ``heads`` and one of ``tails``."""
-    nodes = {node for part in [*heads, *tails] for node in part}
-    chunk_rows = max(1, _MAX_CELLS // max(1, len(tails)))
+class _Timelines:
+    """The steps of many orders, for searching in all of them at once.
+
+    Moments are numbered on through all orders. A search that runs past the end of its own order
+    thus lands on a moment that fails the comparison.
+    """
 
-    def count_chunk(orders: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        # Moments are numbered on through all orders. A search that runs past the end of its own
-        # order thus lands on a moment that fails the comparison.
-        times, step_nodes = orders.flatten().flatten()
+    def __init__(self, orders: pa.ListArray) -> None:
+        times, self._nodes = orders.flatten().flatten()
         bounds = orders.offsets.to_numpy() - orders.offsets[0].as_py()
         is_new_moment = np.diff(times.cast("int64"), prepend=0) != 0
         is_new_moment[bounds[:-1]] = True
-        moment = is_new_moment.cumsum(dtype=np.int32)
-        firsts, lasts = moment[bounds[:-1]], moment[bounds[1:] - 1]
-        moments_of = {
-            node: np.r_[0, moment[np.asarray(pc.equal(step_nodes, node))], moment[-1] + 1]
-            for node in nodes
-        }
-
-        def walk(path: Pattern, reached: np.ndarray, side: str, shift: int) -> np.ndarray:
-            for node in path:
-                places = moments_of[node].searchsorted(reached, side) + shift
-                reached = moments_of[node].take(places, mode="clip")
-            return reached
-
-        starts = np.array([walk(tail[::-1], lasts + 1, "left", -1) for tail in tails]).T.copy()
-        for head_no, head in enumerate(heads):
-            ends = walk(head, firsts - 1, "right", 0)
-            has_room = ends < lasts
-            counts = (starts[has_room] > ends[has_room, None]).sum(axis=0)
-            yield pa.record_batch({"head_no": [head_no], "counts": [counts]})
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), chunk_rows):
-                yield from count_chunk(batch["steps"].slice(start, chunk_rows))
-
-    def numbered(parts: Sequence[Pattern], name: str) -> DataFrame:
-        paths = pa.array(parts, pa.list_(pa.string()))
-        table = pa.table({f"{name}_no": np.arange(len(parts)), name: paths})
-        return step_lists.sparkSession.createDataFrame(table)
-
-    return (
-        step_lists.mapInArrow(count_batches, "head_no bigint, counts array<bigint>")
-        .select("head_no", F.posexplode("counts").alias("tail_no", "count"))
-        .where(F.col("count") > 0)
-        .groupBy("head_no", "tail_no")
-        .agg(F.sum("count").alias("order_count"))
-        .join(numbered(heads, "head"), "head_no")
-        .join(numbered(tails, "tail"), "tail_no")
-        .select(F.concat("head", "tail").alias("pattern"), "order_count")
-    )
+        self._moment = is_new_moment.cumsum(dtype=np.int32)
+        self._firsts, self.lasts = self._moment[bounds[:-1]], self._moment[bounds[1:] - 1]
+        self._found: dict[str, np.ndarray] = {}
+
+    def earliest_end(self, head: Pattern) -> np.ndarray:
+        reached = self._firsts - 1
+        for moments in map(self._moments_of, head):
+            reached = moments.take(moments.searchsorted(reached, "right"), mode="clip")
+        return reached
+
+    def latest_start(self, tail: Pattern) -> np.ndarray:
+        reached = self.lasts + 1
+        for moments in map(self._moments_of, reversed(tail)):
+            reached = moments.take(moments.searchsorted(reached) - 1, mode="clip")
+        return reached
+
+    def _moments_of(self, node: str) -> np.ndarray:
+        if node not in self._found:
+            own = self._moment[np.asarray(pc.equal(self._nodes, node))]
+            self._found[node] = np.r_[0, own, self._moment[-1] + 1].astype(np.int32)
+        return self._found[node]
+
+
+def _count_in_task(batches: Iterable[pa.RecordBatch], candidates: Sequence[Pattern]) -> np.ndarray:
+    tails: dict[Pattern, int] = {}
+    by_head = defaultdict(list)
+    for number, pattern in enumerate(candidates):
+        cut = (len(pattern) + 1) // 2
+        by_head[pattern[:cut]].append((number, tails.setdefault(pattern[cut:], len(tails))))
+    tests = {head: np.array(own).T for head, own in by_head.items()}
+
+    counts = np.zeros(len(candidates), np.int64)
+    chunk_rows = max(1, _MAX_CELLS // max(1, len(tails)))
+    for batch in batches:
+        for start in range(0, len(batch), chunk_rows):
+            orders = _Timelines(batch["steps"].slice(start, chunk_rows))
+            starts = np.array([orders.latest_start(tail) for tail in tails])
+            for head, (numbers, own_tails) in tests.items():
+                ends = orders.earliest_end(head)
+                has_room = np.flatnonzero(ends < orders.lasts)
+                counts[numbers] += (starts[np.ix_(own_tails, has_room)] > ends[has_room]).sum(axis=1)
+    return counts
+
+
+def _count_support(step_lists: DataFrame, candidates: Sequence[Pattern]) -> DataFrame:
+    """The ``order_count`` of each candidate ``pattern`` that any order supports."""
+    share_package(step_lists.sparkSession)
+    shared = step_lists.sparkSession.sparkContext.broadcast(candidates)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _count_in_task(batches, shared.value)
+        seen = np.flatnonzero(counts)
+        patterns = pa.array([shared.value[number] for number in seen], pa.list_(pa.string()))
+        yield pa.record_batch({"pattern": patterns, "orders": counts[seen]})
+
+    counted = step_lists.mapInArrow(count, "pattern array<string>, orders bigint")
+    return counted.groupBy("pattern").agg(F.sum("orders").alias("order_count"))
+
+
+def _longer_candidates(frequent: Collection[Pattern]) -> Iterator[Pattern]:
+    """The patterns with one more node that give a frequent one whichever node is left out."""
+    endings = defaultdict(list)
+    for pattern in frequent:
+        endings[pattern[:-1]].append(pattern[-1])
+    for pattern in frequent:
+        for node in endings[pattern[1:]]:
+            if all(part in frequent for part in combinations((*pattern, node), len(pattern))):
+                yield (*pattern, node)
+
+
+def _bounded(patterns: Iterable[Pattern]) -> list[Pattern]:
+    listed = list(islice(patterns, MAX_CANDIDATES + 1))
+    if len(listed) > MAX_CANDIDATES:
+        raise ValueError(f"More than {MAX_CANDIDATES} candidate patterns; raise the least support")
+    return listed
 
 
 def frequent_bot_sequences(
-    spark: SparkSession, data_dir: str, min_support_pct: int = 2, max_plain_steps: int = 1_000
+    spark: SparkSession, data_dir: str, min_support_pct: int = 2
 ) -> DataFrame:
     """The patterns of two to four nodes that at least ``min_support_pct`` of orders go through.
 
-    A pattern's steps must come at strictly increasing times. Only frequent nodes and frequent
-    pairs can be the parts of a frequent pattern; these two short lists are collected.
+    A pattern's steps must come at strictly increasing times.
     """
-    events = read_table(spark, data_dir, "bot_events")
-    events = events.where(all_present("tab_id", "created_at", "node"))
-    node_spans = (
-        events.groupBy("tab_id", "node")
-        .agg(*span_of("created_at", "created_at"), F.count("*").alias("events"))
-        .transform(materialize, "node_spans")
-    )
+    columns = ["tab_id", "created_at", "node"]
+    steps = read_table(spark, data_dir, "bot_events").select(*columns).where(all_present(*columns))
+    node_spans = steps.groupBy("tab_id", "node").agg(*span_of("created_at", "created_at"))
+    node_spans = materialize(node_spans, "node_spans")
     all_orders = node_spans.select("tab_id").distinct().count()
     is_frequent = F.col("order_count") * 100 >= all_orders * min_support_pct
-    node_counts = node_spans.groupBy("node").agg(F.count("*").alias("order_count"))
-    nodes = [row.node for row in node_counts.where(is_frequent).collect()]
-
-    matters = F.col("node").isin(nodes)
-    step_lists = _step_lists(events.where(matters), node_spans.where(matters), max_plain_steps)
-    step_lists = materialize(step_lists, "step_lists")
-    singles = [[node] for node in nodes]
-    short = materialize(_count_support(step_lists, singles, singles).where(is_frequent), "pairs")
-    pairs = [row.pattern for row in short.collect()]
-    longer = _count_support(step_lists, pairs, [*singles, *pairs]).where(is_frequent)
-    return short.unionByName(longer).select(
-        *(F.get("pattern", place).alias(f"node_{place + 1}") for place in range(_MAX_LENGTH)),
+
+    def patterns_in(found: DataFrame) -> set[Pattern]:
+        return set(_bounded(tuple(row.pattern) for row in found.take(MAX_CANDIDATES + 1)))
+
+    singles = node_spans.groupBy(F.array("node").alias("pattern"))
+    frequent = patterns_in(singles.agg(F.count("*").alias("order_count")).where(is_frequent))
+    matters = F.col("node").isin([node for (node,) in frequent])
+    step_lists = materialize(_step_lists(steps.where(matters), node_spans.where(matters)), "steps")
+
+    levels = []
+    for _ in range(MAX_LENGTH - 1):
+        frequent = patterns_in(levels[-1]) if levels else frequent
+        counts = _count_support(step_lists, _bounded(_longer_candidates(frequent)))
+        levels.append(materialize(counts.where(is_frequent), "patterns"))
+    return union_all(levels).select(
+        *(F.get("pattern", place).alias(f"node_{place + 1}") for place in range(MAX_LENGTH)),
         "order_count",
         (F.col("order_count") / all_orders).alias("support"),
     )

@@ -24,7 +24,7 @@ from mealdesk.operators.asof import asof_join
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.bot_steps import filter_issue_nodes
 from mealdesk.plans.chats import CHAT_IDS, agent_chats
-from mealdesk.plans.orders import with_breach, with_order_times
+from mealdesk.plans.orders import latest_order_rows, with_order_times
 from mealdesk.plans.tags import read_tagged_chats
 from mealdesk.sources.tables import Sources, read_tables
 from mealdesk.sources.workspace import materialize
@@ -35,14 +35,12 @@ def predict_low_rating(
 ) -> DataFrame:
     """The chance that each newer chat left its customer unhappy, whether it was rated or not."""
     chats, orders = read_tables(spark, data_dir, "chat_history", "order_history")
-    order_fates = (
-        with_breach(with_order_times(orders))
-        .groupBy("tab_id")
-        .agg(
-            F.max("breach").alias("breach"),
-            F.max("status").alias("order_status"),
-            F.max(exact_seconds("est_del_time", "delivered_at") / 60).alias("minutes_late"),
-        )
+    fate = ["breach", "status", "est_del_time", "delivered_at"]
+    order_fates = latest_order_rows(orders, ["tab_id"], *fate).select(
+        "tab_id",
+        "breach",
+        F.col("status").alias("order_status"),
+        (exact_seconds("est_del_time", "delivered_at") / 60).alias("minutes_late"),
     )
     sizes = ["aht", "frt", "lrt", "total_irs", "minutes_late"]
     features = Features(

@@ -1,10 +1,11 @@
 """Least squares with several sets of group effects, each of which may have millions of groups.
 
-The group effects are never estimated. Group means are taken out of all variables in turn until
-the result settles, and the regression on what remains has only a few unknowns.
+Each set's effects on all variables are fitted in turn to what the other sets leave, until the result
+settles. The regression on what then remains has only a few unknowns. The rows are never rewritten
+meanwhile: only the tables of effects are, and each replaces its predecessor.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.operators.joins import join_null_safe
-from mealdesk.sources.workspace import materialize
+from mealdesk.sources.workspace import WorkTable, materialize
 
 # A regressor with a smaller sum of squares than this doesn't vary within the groups.
 _NO_VARIATION = 1e-9
@@ -25,23 +26,19 @@ def regress_within_groups(
     groups: Sequence[str],
     cluster: str,
     tolerance: float = 1e-3,
+    max_passes: int = 100,
 ) -> DataFrame:
     """One row per ``regressor``, with its ``effect`` on ``outcome`` and a ``std_error``.
 
     The errors allow for any dependence among the rows of one ``cluster``. Both figures are null
     for a regressor that doesn't vary within the groups. Passes over the groups go on until no
-    variable's sum of squares shrinks by more than the share ``tolerance``.
+    variable's sum of squares shrinks by more than the share ``tolerance``. Raises ArithmeticError
+    unless ``max_passes`` are enough for that.
     """
     variables = [*regressors, outcome]
     rows = rows.select(*dict.fromkeys([cluster, *groups]), *variables)
+    rows = materialize(_residuals(rows, groups, variables, tolerance, max_passes), "residuals")
     products = _sums_of_products(rows, variables)
-    while True:
-        squares_before = products.diagonal()
-        for group in groups:
-            rows = materialize(_less_group_means(rows, group, variables), "residuals")
-        products = _sums_of_products(rows, variables)
-        if np.allclose(products.diagonal(), squares_before, rtol=tolerance, atol=_NO_VARIATION):
-            break
 
     inverse = np.linalg.pinv(products[:-1, :-1], hermitian=True)
     effects = inverse @ products[:-1, -1]
@@ -60,11 +57,32 @@ def regress_within_groups(
     return rows.sparkSession.createDataFrame(pa.table(estimates))
 
 
-def _less_group_means(rows: DataFrame, group: str, variables: Sequence[str]) -> DataFrame:
-    group_means = F.struct(*(F.avg(name).alias(name) for name in variables)).alias("_means")
-    with_means = join_null_safe(rows, rows.groupBy(group).agg(group_means), [group], "inner")
-    centred = {name: F.col(name) - F.col("_means")[name] for name in variables}
-    return with_means.withColumns(centred).drop("_means")
+def _residuals(
+    rows: DataFrame, groups: Sequence[str], variables: Sequence[str], tolerance: float, passes: int
+) -> DataFrame:
+    means = F.struct(*(F.avg(name).alias(name) for name in variables)).alias("_effects")
+    stores = {group: WorkTable("group_effects") for group in groups}
+    effects: dict[str, DataFrame] = {}
+    squares = _sums_of_products(rows, variables).diagonal()
+    for _ in range(passes):
+        for group in groups:
+            effects.pop(group, None)
+            left = _less_effects(rows, effects, variables)
+            effects[group] = stores[group].store(left.groupBy(group).agg(means))
+        residuals = _less_effects(rows, effects, variables)
+        before, squares = squares, _sums_of_products(residuals, variables).diagonal()
+        if np.allclose(squares, before, rtol=tolerance, atol=_NO_VARIATION):
+            return residuals
+    raise ArithmeticError(f"The group effects haven't settled after {passes} passes")
+
+
+def _less_effects(
+    rows: DataFrame, effects: Mapping[str, DataFrame], variables: Sequence[str]
+) -> DataFrame:
+    centred = {name: F.col(name) - F.col("_effects")[name] for name in variables}
+    for group, table in effects.items():
+        rows = join_null_safe(rows, table, [group], "inner").withColumns(centred).drop("_effects")
+    return rows
 
 
 def _sums_of_products(rows: DataFrame, names: Sequence[str]) -> np.ndarray:

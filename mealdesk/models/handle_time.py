@@ -1,15 +1,19 @@
 """Agents' handling times, with the difficulty of their issues taken out."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.operators.fixed_point import solve_fixed_point
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.chats import agent_chats
 from mealdesk.plans.tags import asof_latest_tag
 from mealdesk.sources.tables import read_tables
 from mealdesk.sources.workspace import materialize
 
+# The equations have one unknown per dictionary label. With this many they would take 8 MB.
+MAX_ISSUES = 1_000
+
 
 def _issue_effects(agents: DataFrame, penalty: float) -> DataFrame:
     """Solve for the issues' effects, after putting each agent's equation into theirs.
@@ -23,15 +27,21 @@ def _issue_effects(agents: DataFrame, penalty: float) -> DataFrame:
         (F.sum("n") + penalty).alias("mass"),
         F.sum(F.col("cell_excess") - pull * F.col("excess")).alias("unexplained"),
     )
+    issues = issues.limit(MAX_ISSUES + 1).toArrow().to_pandas().set_index("id")
+    if len(issues) > MAX_ISSUES:
+        raise ValueError(f"The tag dictionary has more than {MAX_ISSUES} labels in use")
     coupling = (
         cells.select("id", pull.alias("pull"), F.explode("cells").alias("other"))
         .groupBy("id", F.col("other.id").alias("other_id"))
         .agg(F.sum(F.col("pull") * F.col("other.n")).alias("shared"))
-        .join(issues, "id")
-        .select("id", "other_id", (F.col("shared") / F.col("mass")).alias("weight"))
+        .toArrow()
+        .to_pandas()
     )
-    constants = issues.select("id", (F.col("unexplained") / F.col("mass")).alias("effect"))
-    return solve_fixed_point(constants, coupling)
+    system, place = np.diag(issues["mass"]), issues.index.get_indexer
+    system[place(coupling["id"]), place(coupling["other_id"])] -= coupling["shared"]
+    effects = np.linalg.solve(system, issues["unexplained"])
+    table = pa.table({"id": pa.array(issues.index, pa.string()), "effect": effects})
+    return F.broadcast(agents.sparkSession.createDataFrame(table))
 
 
 def adjusted_agent_handle_time(

@@ -1,6 +1,5 @@
 """What a missed deadline costs in future orders."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,32 +7,18 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.breaches import BREACHES
 from mealdesk.functions.columns import all_present, folded
-from mealdesk.functions.segments import is_known_user
+from mealdesk.functions.segments import has_delivery_partner, is_known_user
 from mealdesk.functions.times import day_of, week_start
 from mealdesk.models.fixed_effects import regress_within_groups
 from mealdesk.operators.intervals import open_counts
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.chats import contacted_orders
-from mealdesk.plans.orders import with_breach, with_order_times
+from mealdesk.plans.orders import latest_order_rows
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange, parse_day
-from mealdesk.sources.schemas import ORDER_TIMES
 from mealdesk.sources.tables import read_tables
 from mealdesk.sources.workspace import materialize
 
 
-def _one_row_per_order(orders: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """Each identified customer's orders, described by their most recently updated row."""
-    return (
-        orders.where(is_known_user() & all_present("tab_id", "created_at"))
-        .withColumn("updated_at", F.greatest(*ORDER_TIMES))
-        .transform(with_order_times)
-        .transform(with_breach)
-        .groupBy("user_id", "tab_id")
-        .agg(F.max(F.struct("updated_at", "created_at", "breach", *traits)).alias("latest"))
-        .select("user_id", "tab_id", "latest.*")
-    )
-
-
 def _with_nearby_orders(orders: DataFrame, span: timedelta) -> DataFrame:
     """Count the customer's orders in the ``span`` up to each order, and in the one after it."""
     placed = F.col("created_at")
@@ -54,20 +39,25 @@ def breach_effect_on_reorders(
 ) -> DataFrame:
     """Per kind of breach, how many fewer orders its customers place in the ``follow_up`` time.
 
-    Each order is compared with those that missed no deadline, by a regression that holds fixed
-    the restaurant, the city's week, and the kind of customer. Customers are matched on their
-    segment and on how much they ordered before, since anything later may be the breach's doing.
+    Each customer is compared with themselves: the outcome of an order is how many more they place
+    after it than in the same time before it, which cancels how much they order in general. That
+    change is compared with the one around orders that missed no deadline, by a regression that
+    holds fixed the restaurant, the city's week, and the customer's segment with the delivery mode.
+    Only orders with both of those times inside ``period`` can be compared.
+
     ``std_error`` allows for the ties among one customer's orders. ``contact_rate`` is the share
     of the breached orders that reached an agent, and so gave a chance to make amends.
     """
     chats, orders = read_tables(spark, data_dir, "chat_history", "order_history")
-    placed = _one_row_per_order(orders, ["res_id", "city_name", "ps_segment", "new_user_flag"])
+    identified = orders.where(is_known_user() & all_present("tab_id", "created_at"))
+    traits = ["res_id", "city_name", "ps_segment", "new_user_flag", "logistics_partner_id"]
+    placed = latest_order_rows(identified, ["user_id", "tab_id"], "created_at", "breach", *traits)
     is_followed_up = day_of("created_at").between(
-        parse_day(period.start), parse_day(period.end) - follow_up
+        parse_day(period.start) + follow_up, parse_day(period.end) - follow_up
     )
-    habit = F.floor(F.log2("recent_orders") * 3)
     groups = {
-        "customer_kind": F.xxhash64(habit, "ps_segment", "new_user_flag"),
+        # Without a delivery partner, an order can miss only the first deadline.
+        "order_kind": F.xxhash64("ps_segment", "new_user_flag", has_delivery_partner()),
         "restaurant": F.xxhash64("res_id"),
         "city_week": F.xxhash64(folded("city_name"), week_start("created_at")),
     }
@@ -75,11 +65,11 @@ def breach_effect_on_reorders(
     panel = (
         _with_nearby_orders(materialize(placed, "placed_orders"), follow_up)
         .where(is_followed_up)
-        .withColumns({**groups, **indicators})
-        .select("user_id", "tab_id", "breach", "later_orders", *groups, *indicators)
+        .withColumns({**groups, **indicators, "change": F.expr("later_orders - recent_orders")})
+        .select("user_id", "tab_id", "breach", "later_orders", "change", *groups, *indicators)
         .transform(materialize, "order_panel")
     )
-    effects = regress_within_groups(panel, "later_orders", BREACHES, list(groups), "user_id")
+    effects = regress_within_groups(panel, "change", BREACHES, list(groups), "user_id")
 
     contacted = contacted_orders(chats).withColumn("contacted", F.lit(1))
     return (

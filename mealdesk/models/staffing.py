@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from mealdesk.functions.columns import all_present
 from mealdesk.functions.times import day_of, hour_start, midnight
 from mealdesk.plans.chats import agent_chats
-from mealdesk.sources.days import REPORTING_PERIOD, DayRange, parse_day, shift_day
+from mealdesk.sources.days import REPORTING_PERIOD, DayRange, parse_day
 from mealdesk.sources.tables import read_table
 from mealdesk.sources.workspace import materialize
 
 LAST_WEEK = DayRange.ending(REPORTING_PERIOD.end, 7)
 
+_NEWEST_WEIGHT = 1_000
+
 
 def forecast_hourly_chats(
-    spark: SparkSession, data_dir: str, horizon: DayRange = LAST_WEEK, history_weeks: int = 6
+    spark: SparkSession, data_dir: str, horizon: DayRange = LAST_WEEK, half_life_days: float = 14
 ) -> DataFrame:
-    """Agent chats per channel and hour of ``horizon``, forecast from the time before it.
+    """Agent chats per channel and hour of ``horizon``, forecast from all chats before it.
 
-    A day's total is the median of its weekday over the last ``history_weeks``, which ignores
-    one-off surges and lost days. It is divided up by the hours' and channels' shares in that time.
+    A day's total is a weighted median of the earlier days with chats that share its weekday, or of
+    all of them if none does. That ignores one-off surges and lost days. It is divided up by the
+    hours' and channels' shares. A day's weight halves with every ``half_life_days`` of its age, but
+    never reaches zero.
     """
     counts = (
         agent_chats(read_table(spark, data_dir, "chat_history"))
@@ -30,24 +34,25 @@ def forecast_hourly_chats(
         .count()
         .transform(materialize, "hourly_chats")
     )
-    history = DayRange.ending(shift_day(horizon.start, -1), 7 * history_weeks)
     day = day_of("hour_start")
-    past = counts.where(day < parse_day(horizon.start))
-    recent_chats = F.sum(F.when(day >= parse_day(history.start), F.col("count"))).alias("chats")
+    age = F.date_diff(F.lit(parse_day(horizon.start)), day)
+    weight = 1 + _NEWEST_WEIGHT * F.pow(F.lit(0.5), age / half_life_days)
+    past = counts.where(age > 0).withColumn("weight", weight)
 
     def shares(part: Column, name: str) -> DataFrame:
+        chats = F.sum(F.col("count") * F.col("weight")).alias("chats")
         share = F.col("chats") / F.sum("chats").over(Window.partitionBy())
-        return past.groupBy(part).agg(recent_chats).withColumn(name, share).drop("chats")
+        return past.groupBy(part).agg(chats).withColumn(name, share).drop("chats")
 
-    weekday_totals = (
-        history.calendar(spark)
-        .join(past.groupBy(day.alias("day")).agg(recent_chats), "day", "left")
-        .groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.median(F.zeroifnull("chats")).alias("day_total"))
-    )
+    # A stray day with a few misdated chats must not weigh as much as a whole one.
+    frequency = F.ceil(F.col("weight") * F.sqrt("chats"))
+    median = F.percentile("chats", 0.5, frequency).alias("day_total")
+    days = past.groupBy(day.alias("day"), "weight").agg(F.sum("count").alias("chats"))
+    weekday_totals = days.groupBy(F.weekday("day").alias("weekday")).agg(median)
+    day_total = F.coalesce("day_total", days.agg(median).scalar())
     hours_ahead = F.explode(F.sequence(F.lit(0), F.lit(24 * len(horizon) - 1)))
     first_hour = midnight(F.lit(parse_day(horizon.start)))
-    forecast = F.col("day_total") * F.col("hour_share") * F.col("channel_share")
+    forecast = day_total * F.col("hour_share") * F.col("channel_share")
     return (
         shares(F.col("channel_id"), "channel_share")
         .withColumn("ahead", hours_ahead)

@@ -15,76 +15,102 @@ from mealdesk.functions.times import day_of, hour_start
 from mealdesk.operators.intervals import with_session_start
 from mealdesk.operators.joins import lookup, union_all
 from mealdesk.plans.bot_steps import asof_latest_node, filter_issue_nodes
-from mealdesk.plans.orders import with_breach, with_order_times
+from mealdesk.plans.orders import latest_order_rows
 from mealdesk.plans.tags import read_tagged_chats
 from mealdesk.sources.tables import Sources
 from mealdesk.sources.workspace import materialize
 
 DIMENSIONS = ["city", "restaurant", "partner", "issue", "breach"]
 
-# An hour surges if it has MIN_CHATS, and lies both MIN_FACTOR times and MIN_DEVIATIONS standard
-# deviations above the mean of the same hour on the preceding days.
-BASELINE_DAYS = 28
-MIN_BASELINE_DAYS = 7
+# The whole service is watched for surges, and so is each value of these dimensions.
+WATCHED_DIMENSIONS = ["city", "partner", "issue", "breach"]
+
+# An hour surges if one of those has MIN_CHATS, and lies both MIN_FACTOR times and MIN_DEVIATIONS
+# standard deviations above its mean for the same hour of the days within BASELINE_DAYS either way.
+# So many are watched that chance must also be ruled out, by a log-likelihood ratio of MIN_SURPRISE.
+BASELINE_DAYS = 14
 MIN_CHATS = 10
 MIN_FACTOR = 2
 MIN_DEVIATIONS = 3
+MIN_SURPRISE = 12
 
-# An explanation fixes at most this many dimensions, and must score beyond what chance gives.
+# An explanation fixes at most this many dimensions, and must score beyond what chance gives. Each
+# further dimension must earn its place.
 MAX_DIMENSIONS = 3
 MIN_SCORE = 10
+SCORE_PER_DIMENSION = 4
 
 _HOUR = timedelta(hours=1)
 
 
 def _hourly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agent chats per hour and value of all dimensions. An untagged chat takes its bot issue."""
+    """Agent chats per hour and value of all dimensions.
+
+    An issue goes by its tag's name. A chat without a tag takes the one that agents most often give
+    after its chatbot step, so that one cause isn't split over two names.
+    """
     sources = Sources.read(spark, data_dir)
-    order_traits = (
-        with_breach(with_order_times(sources.order_history))
-        .groupBy("tab_id")
-        .agg(
-            F.min(folded("city_name")).alias("city"),
-            F.min("res_id").alias("restaurant"),
-            F.min("logistics_partner_id").alias("partner"),
-            F.max("breach").alias("breach"),
-        )
-    )
-    issues = filter_issue_nodes(sources.bot_events, sources.issue_nodes)
-    values = [F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias(d) for d in DIMENSIONS]
-    return (
+    traits = ["city_name", "res_id", "logistics_partner_id", "breach"]
+    orders = latest_order_rows(sources.order_history, ["tab_id"], *traits)
+    orders = orders.toDF("tab_id", "city", "restaurant", "partner", "breach")
+    steps = filter_issue_nodes(sources.bot_events, sources.issue_nodes)
+    cells = (
         read_tagged_chats(spark, data_dir)
-        .transform(asof_latest_node, issues.select("tab_id", "created_at", "node"))
-        .transform(lookup, order_traits, ["tab_id"])
-        .withColumn("issue", F.coalesce("tags", "node"))
         .where(F.col("assigned_at").isNotNull())
-        .groupBy(hour_start("assigned_at").alias("hour"), *values)
+        .select("tab_id", "assigned_at", "tags")
+        .transform(asof_latest_node, steps.select("tab_id", "created_at", "node").distinct())
+        .transform(lookup, orders, ["tab_id"], spread_by=["assigned_at"])
+        .withColumns({"hour": hour_start("assigned_at"), "city": folded("city")})
+        .groupBy("hour", "city", "restaurant", "partner", "breach", "tags", "node")
         .count()
+        .transform(materialize, "chat_cells")
+    )
+    usual_tags = (
+        cells.dropna(subset=["node", "tags"])
+        .groupBy("node", "tags")
+        .agg(F.sum("count").alias("chats"))
+        .groupBy("node")
+        .agg(F.max(F.struct("chats", "tags"))["tags"].alias("usual_tag"))
+    )
+    values = [F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias(d) for d in DIMENSIONS]
+    return (
+        lookup(cells, usual_tags, ["node"], spread_by=["hour", "restaurant"])
+        .withColumn("issue", F.coalesce("tags", "usual_tag", "node"))
+        .groupBy("hour", *values)
+        .agg(F.sum("count").alias("count"))
     )
 
 
 def _surge_hours(cells: DataFrame) -> DataFrame:
-    """The surging hours, with the span of their surge and the days of their baseline.
+    """The surging hours, with the span of their surge and the number of their ``baseline_days``.
 
-    The windows here see one row per hour of the calendar.
+    Only days with chats count as baseline. The windows here see one row per hour of the calendar.
     """
-    day = F.unix_date(day_of("hour"))
-    baseline = Window.partitionBy(F.hour("hour")).orderBy(day).rangeBetween(-BASELINE_DAYS, -1)
-    days = F.least(day - F.min(day).over(Window.partitionBy()), F.lit(BASELINE_DAYS))
-    chats, mean = F.col("chats"), F.col("mean")
+
+    def on_other_days(value: Column, *series: Column | str) -> Column:
+        near = Window.partitionBy(*series).orderBy("day").rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
+        return F.sum(value).over(near) - value
 
     def baseline_mean(value: Column) -> Column:
-        return F.try_divide(F.zeroifnull(F.sum(value).over(baseline)), "baseline_days")
+        return on_other_days(value, *WATCHED_DIMENSIONS, F.hour("hour")) / F.col("baseline_days")
 
+    dated = cells.withColumn("day", F.unix_date(day_of("hour")))
+    days = dated.select("day").distinct().withColumn("baseline_days", on_other_days(F.lit(1)))
+    watched = [["day", "hour"], *(["day", "hour", name] for name in WATCHED_DIMENSIONS)]
+    chats, mean = F.col("chats"), F.col("mean")
     # Counts vary at least as much as a Poisson count of the same mean would.
     deviation = F.sqrt(F.greatest(F.col("mean_square") - mean * mean, mean))
     threshold = F.greatest(F.lit(MIN_CHATS), mean * MIN_FACTOR, mean + deviation * MIN_DEVIATIONS)
+    pooled = (chats + mean * F.col("baseline_days")) / (1 + F.col("baseline_days"))
+    surprise = _fit(chats, pooled) + _fit(mean, pooled) * F.col("baseline_days")
     surging = (
-        cells.groupBy("hour")
+        dated.groupingSets(watched, "day", "hour", *WATCHED_DIMENSIONS)
         .agg(F.sum("count").cast("double").alias("chats"))
-        .withColumn("baseline_days", days)
+        .join(F.broadcast(days.where("baseline_days > 0")), "day")
         .withColumns({"mean": baseline_mean(chats), "mean_square": baseline_mean(chats * chats)})
-        .where((F.col("baseline_days") >= MIN_BASELINE_DAYS) & (chats >= threshold))
+        .where((chats >= threshold) & (surprise >= MIN_SURPRISE))
+        .select("hour", "baseline_days")
+        .distinct()
         .withColumns({"started_at": F.col("hour"), "ended_at": F.col("hour") + _HOUR})
     )
     return with_session_start(surging, [], _HOUR).select(
@@ -95,13 +121,18 @@ def _surge_hours(cells: DataFrame) -> DataFrame:
     )
 
 
+def _fit(chats: Column, expected: Column) -> Column:
+    """A count's share of a Poisson log-likelihood ratio."""
+    return F.zeroifnull(chats * F.ln(chats / expected))
+
+
 def _against_baseline(cells: DataFrame) -> DataFrame:
     """Per surge and cell, its ``chats`` and the ``expected`` number from the baseline's hours."""
-    is_surge = F.col("days_back") == 0
+    is_surge = F.col("shift") == 0
     uses = (
         _surge_hours(cells)
-        .withColumn("days_back", F.explode(F.sequence(F.lit(0), "baseline_days")))
-        .withColumn("hour", F.col("hour") - F.col("days_back") * F.lit(timedelta(days=1)))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-BASELINE_DAYS), F.lit(BASELINE_DAYS))))
+        .withColumn("hour", F.col("hour") + F.col("shift") * F.lit(timedelta(days=1)))
     )
     usual = F.col("count") / F.col("baseline_days")
     return (
@@ -125,18 +156,16 @@ def _best_slices(cells: DataFrame) -> DataFrame:
     slices = cells.groupingSets(subsets, "surge_start", *DIMENSIONS).agg(*_totals())
     whole = cells.groupBy("surge_start").agg(*_totals("all_"))
 
-    def fit(chats: Column, expected: Column) -> Column:
-        return F.zeroifnull(chats * F.ln(chats / expected))
-
     # Slice and rest are each granted one more expected chat, so a new slice isn't infinitely odd.
     chats, expected = F.col("chats"), F.col("expected") + 1
     all_chats, all_expected = F.col("all_chats"), F.col("all_expected") + 2
-    apart = fit(chats, expected) + fit(all_chats - chats, all_expected - expected)
+    apart = _fit(chats, expected) + _fit(all_chats - chats, all_expected - expected)
     fixed = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    best_first = Window.partitionBy("surge_start").orderBy(F.desc("score"), fixed, *DIMENSIONS)
+    merit = F.col("score") - fixed * SCORE_PER_DIMENSION
+    best_first = Window.partitionBy("surge_start").orderBy(merit.desc(), *DIMENSIONS)
     return (
         lookup(slices.where(chats > expected), whole, ["surge_start"])
-        .withColumn("score", F.round(apart - fit(all_chats, all_expected), 6))
+        .withColumn("score", F.round(apart - _fit(all_chats, all_expected), 6))
         .where((F.col("score") >= MIN_SCORE) & (chats / expected > all_chats / all_expected))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") == 1)
@@ -156,7 +185,8 @@ def explain_surges(hourly_cells: DataFrame, places: int = 3) -> DataFrame:
 
     Each surge gets up to ``places`` rows. An explanation counts only the chats that the earlier
     places left, so their ``excess_share`` values add up. A surge that no slice stands out in rose
-    across the board, and has one row with a null ``place``.
+    across the board, and has one row with a null ``place``. Every hour is judged, the first days'
+    too, provided that any other day within ``BASELINE_DAYS`` has a chat to compare it with.
     """
     cells = materialize(_against_baseline(hourly_cells), "surge_cells")
     surges = cells.groupBy("surge_start", "surge_end").agg(*_totals("surge_"))

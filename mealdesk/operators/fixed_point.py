@@ -1,58 +1,71 @@
-"""Solving linear equations of the form x = c + A x."""
+"""Solving linear equations of the form x = c + A x, with any number of unknowns."""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.operators.joins import lookup, union_all
-from mealdesk.sources.workspace import materialize
+from mealdesk.sources.workspace import WorkTable, materialize
 
-# A dense system of this many unknowns takes 8 MB.
-MAX_DENSE_UNKNOWNS = 1_000
+HUBS = 256
+MAX_PASSES = 500
 
 _TOLERANCE = 1e-12
 
 
 def solve_fixed_point(
-    constants: DataFrame, weights: DataFrame, max_dense_unknowns: int = MAX_DENSE_UNKNOWNS
+    constants: DataFrame, weights: DataFrame, hubs: int = HUBS, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Find the values x with x[id] = constant[id] + the sum of weight * x[other_id].
 
     ``constants`` has one row per unknown: its ``id``, and a double column for each system to be
-    solved. ``weights`` has ``id``, ``other_id`` and ``weight``, and its powers must fade to zero.
-    The result is shaped like ``constants``.
+    solved. ``weights`` has ``id``, ``other_id`` and a ``weight`` of 0 or more, and its powers must
+    fade to zero. The result is shaped like ``constants``.
 
-    A system counted to be small is solved directly. A larger one stays distributed, and is
-    iterated until its values no longer move.
+    This is a block Jacobi iteration. Each pass adds to every unknown what its equation still lacks,
+    and works out in Spark what they lack then. The ``hubs`` with the most weight on them form one
+    block, whose additions allow for one another. That spares the hundreds of passes in which values
+    would only circle among them. Raises ArithmeticError unless ``max_passes`` are enough.
     """
-    if 0 < constants.count() <= max_dense_unknowns:
-        return _solve_dense(constants, weights)
-    return _iterate(constants, materialize(weights, "weights"))
-
-
-def _solve_dense(constants: DataFrame, weights: DataFrame) -> DataFrame:
-    values = constants.toArrow().to_pandas().set_index("id")
-    entries = weights.toArrow().to_pandas()
-    system = np.identity(len(values))
-    places = values.index.get_indexer(entries["id"]), values.index.get_indexer(entries["other_id"])
-    np.subtract.at(system, places, entries["weight"].to_numpy())
-    values[:] = np.linalg.solve(system, values.to_numpy())
-    return constants.sparkSession.createDataFrame(values.reset_index(), constants.schema)
-
-
-def _iterate(constants: DataFrame, weights: DataFrame) -> DataFrame:
-    """Sum the series c + A c + A A c + ..., until its next term is negligible."""
-    terms = {name: f"_last_term_{name}" for name in constants.columns if name != "id"}
-    term_size = F.greatest(F.lit(0.0), *map(F.abs, terms.values()))
-    next_terms = {name: F.col("weight") * F.col(term) for name, term in terms.items()}
-    sums = [F.sum(name).alias(name) for name in [*terms, *terms.values()]]
-
-    def as_last_terms(values: DataFrame) -> DataFrame:
-        return values.withColumns({term: F.col(name) for name, term in terms.items()})
-
-    series = as_last_terms(constants)
-    while not series.where(term_size > _TOLERANCE).isEmpty():
-        reached = lookup(weights, series.withColumnRenamed("id", "other_id"), ["other_id"])
-        parts = [series.drop(*terms.values()), as_last_terms(reached.withColumns(next_terms))]
-        series = materialize(union_all(parts).groupBy("id").agg(*sums), "series")
-    return series.drop(*terms.values())
+    names = constants.drop("id").columns
+    lacks = {name: f"_lacks_{name}" for name in names}
+    weights, latest = materialize(weights, "weights"), WorkTable("solution")
+    block = _HubBlock(weights, hubs)
+
+    state = constants.select("id", *(F.col(name).alias(lack) for name, lack in lacks.items()))
+    state = latest.store(state.withColumns(dict.fromkeys(names, F.lit(0.0))))
+    for _ in range(max_passes):
+        steps = block.steps(state.select("id", *lacks.values()).toDF("id", *names), names)
+        taken = steps.withColumns({lack: -F.col(name) for name, lack in lacks.items()})
+        caused = lookup(weights, steps.withColumnRenamed("id", "other_id"), ["other_id"]).select(
+            "id", *((F.col("weight") * F.col(name)).alias(lack) for name, lack in lacks.items())
+        )
+        sums = (F.sum(name).alias(name) for name in [*names, *lacks.values()])
+        state = latest.store(union_all([state, taken, caused]).groupBy("id").agg(*sums))
+        errors = (F.abs(lack) / (1 + F.abs(name)) for name, lack in lacks.items())
+        if state.where(F.greatest(F.lit(0.0), *errors) > _TOLERANCE).isEmpty():
+            return state.select(*constants.columns)
+    raise ArithmeticError(f"The equations haven't settled after {max_passes} passes")
+
+
+class _HubBlock:
+    """The equations among a fixed number of unknowns, as a small dense matrix."""
+
+    def __init__(self, weights: DataFrame, size: int) -> None:
+        loads = weights.groupBy("other_id").agg(F.sum("weight").alias("load"))
+        self._ids = [row.other_id for row in loads.orderBy(F.desc("load"), "other_id").take(size)]
+        inner = weights.where(F.col("id").isin(self._ids) & F.col("other_id").isin(self._ids))
+        places = {hub: place for place, hub in enumerate(self._ids)}
+        self._system = np.identity(len(places))
+        for one, other, weight in inner.groupBy("id", "other_id").sum("weight").collect():
+            self._system[places[one], places[other]] -= weight
+
+    def steps(self, lacking: DataFrame, names: Sequence[str]) -> DataFrame:
+        """What to add to each unknown: for the hubs, what makes all of their equations hold."""
+        is_hub = F.col("id").isin(self._ids)
+        hubs = lacking.where(is_hub).toArrow().to_pandas().set_index("id").loc[self._ids]
+        hubs[names] = np.linalg.solve(self._system, hubs[names].to_numpy())
+        solved = lacking.sparkSession.createDataFrame(hubs.reset_index(), lacking.schema)
+        return lacking.where(~is_hub).unionByName(solved)

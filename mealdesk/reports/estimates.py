@@ -22,6 +22,9 @@ _QUANTILE_ACCURACY = 2_000
 # With this many counters, an id's count is off by less than 0.03% of all rows.
 _TRACKED_IDS = 10_000
 
+# With this many groups, neither level merges more than about a thousand of a million sketches.
+_MERGE_GROUPS = 1_024
+
 HEAVY_KEY_FIELDS = [
     ("bot_events", "user_id"),
     ("bot_events", "tab_id"),
@@ -89,12 +92,20 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_keys(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values of ``column`` estimated to hold at least ``min_share`` of its non-null rows."""
-    most_possible = math.ceil(1 / min_share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most_possible), F.lit(_TRACKED_IDS))
+    """The values of ``column`` estimated to hold at least ``min_share`` of its non-null rows.
+
+    Each input split gives a sketch. They are merged in two levels, so that no task gets them all.
+    """
+    tracked, most_possible = F.lit(_TRACKED_IDS), F.lit(math.ceil(1 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most_possible)
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )

@@ -53,8 +53,8 @@ def supports(steps, pattern):
     return True
 
 
-@pytest.mark.parametrize("max_plain_steps", [1000, 2])
-def test_frequent_sequences_equal_brute_force(spark, make_dir, max_plain_steps):
+@pytest.mark.parametrize("min_support_pct", [2, 12])
+def test_frequent_sequences_equal_brute_force(spark, make_dir, min_support_pct):
     dice = random.Random(5)
     nodes = ["A", "B", "C", "a", ""]
     events = [event("RARE", 0, tab_id=-1), event("A", None), event("A", 0, tab_id=None)]
@@ -68,10 +68,21 @@ def test_frequent_sequences_equal_brute_force(spark, make_dir, max_plain_steps):
     for length in (2, 3, 4):
         for pattern in product(nodes, repeat=length):
             count = sum(supports(steps, pattern) for steps in orders)
-            if count * 50 >= len(orders):
+            if count * 100 >= len(orders) * min_support_pct:
                 expected[(*pattern, None, None)[:4]] = (count, count / len(orders))
 
     data_dir = make_dir(bot_events=events)
-    found = frequent_bot_sequences(spark, data_dir, max_plain_steps=max_plain_steps).collect()
+    found = frequent_bot_sequences(spark, data_dir, min_support_pct).collect()
     assert len(found) == len(expected)
     assert {tuple(row[:4]): tuple(row[4:]) for row in found} == expected
+
+
+def test_too_many_candidate_patterns_raise_rather_than_being_cut(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("mealdesk.chatbot.patterns.MAX_CANDIDATES", 20)
+    with pytest.raises(ValueError, match="More than 20 candidate"):
+        frequent_bot_sequences(spark, odd_dir)
+
+
+@pytest.mark.parametrize("query", [bot_escalation_odds, frequent_bot_sequences])
+def test_an_empty_log_gives_no_rows(spark, make_dir, query):
+    assert query(spark, make_dir()).isEmpty()

@@ -15,10 +15,11 @@ from mealdesk.models.reorders import breach_effect_on_reorders
 from mealdesk.models.restaurants import cluster_restaurants
 from mealdesk.models.staffing import forecast_hourly_chats
 from mealdesk.models.surges import explain_contact_surges
+from mealdesk.sources.days import shift_day
 from mealdesk.statements import statement
 from tests.comparison import assert_matches_sql, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import at, chat, order, values
+from tests.rows import at, chat, event, order, tags, values
 
 
 def to_pandas(rows):
@@ -55,13 +56,23 @@ def test_suggested_tags_beat_the_commonest_tag(spark, medium_dir):
     assert tagged.confidence.mean() == pytest.approx(accuracy, abs=0.08)
 
 
-def test_the_forecast_beats_a_flat_line(spark, medium_dir):
-    found = to_pandas(forecast_hourly_chats(spark, medium_dir))
+@pytest.mark.parametrize("weeks", [1, 2, 12])
+def test_the_forecast_beats_a_flat_line(spark, medium_dir, make_dir, weeks):
+    recent = f"FROM chat_history WHERE dt >= '{shift_day('20240325', -7 * weeks)}'"
+    data_dir = make_dir(chat_history=run_sql(recent, medium_dir).to_pylist())
+    found = to_pandas(forecast_hourly_chats(spark, data_dir))
     hours = found.groupby("hour_start")[["actual", "forecast"]].sum()
     flat_error = (hours.actual - hours.actual.median()).abs().mean()
     assert (hours.actual - hours.forecast).abs().mean() <= 0.9 * flat_error
 
 
+def test_a_channel_seen_only_early_is_forecast(spark, make_dir):
+    times = {1: datetime(2024, 3, 20, 12), 2: datetime(2024, 1, 2, 12)}
+    chats = [chat(channel_id=channel, assigned_at=time) for channel, time in times.items()]
+    found = forecast_hourly_chats(spark, make_dir(chat_history=chats)).where("forecast > 0")
+    assert values(found, "channel_id") == [1] * 7 + [2] * 7
+
+
 def test_restaurant_clusters_are_tight(spark, medium_dir):
     found = to_pandas(cluster_restaurants(spark, medium_dir))
     shares = found.filter(like="_share")
@@ -192,6 +203,45 @@ def test_a_planted_loss_of_orders_is_recovered(spark, make_dir):
     assert found.orders_lost_each == pytest.approx(1, abs=3 * found.std_error)
 
 
+def test_customers_who_order_little_and_suffer_more_are_no_loss(spark, make_dir):
+    """Slow acceptance has no effect, but is five times as common among rare customers."""
+    dice, orders = random.Random(6), []
+    for user_id in range(1, 6000):
+        per_day, slow_share = (12 / 122, 0.1) if user_id % 2 else (3 / 122, 0.5)
+        day = dice.expovariate(per_day)
+        while day < 122:
+            time = datetime(2023, 12, 1) + timedelta(days=day)
+            linked_at = at(200 if dice.random() < slow_share else 20, time)
+            ids = {"tab_id": len(orders), "user_id": user_id, "res_id": dice.randrange(9)}
+            orders.append(order(**ids, created_at=time, linked_at=linked_at))
+            day += dice.expovariate(per_day)
+
+    (found,) = breach_effect_on_reorders(spark, make_dir(order_history=orders)).collect()
+    assert found.std_error < 0.06
+    assert found.orders_lost_each == pytest.approx(0, abs=3 * found.std_error)
+
+
+def test_surges_in_a_small_city_and_on_the_first_day_are_found_under_one_name(spark, make_dir):
+    noons = [datetime(2024, 3, day, 12) for day in range(1, 21)]
+    usual = [(noon, "big" if n % 20 else "small", None) for noon in noons for n in range(200)]
+    storm = [(noons[12], "small", None)] * 90
+    cold_food = [(noons[0], "big" if n % 20 else "small", n % 2) for n in range(100)]
+    contacts = list(enumerate([*usual, *storm, *cold_food]))
+    long_before = -90 * 86_400
+    data_dir = make_dir(
+        chat_history=[chat(tab_id=i, assigned_at=t, resolved_at=t) for i, (t, *_) in contacts],
+        order_history=[order(tab_id=i, city_name=city) for i, (_, city, _) in contacts],
+        # Every complaint about cold food went through the chatbot, but only half were tagged.
+        bot_events=[event("COLD", long_before, tab_id=i) for i, c in contacts if c[2] is not None],
+        order_tags=[tags(("3", long_before), tab_id=i) for i, c in contacts if c[2]],
+    )
+    found = explain_contact_surges(spark, data_dir)
+    assert values(found, "surge_start", "city", "issue", "chats") == [
+        (noons[0], None, "cold", 100),
+        (noons[12], "small", None, 100),
+    ]
+
+
 def test_planted_surges_are_traced_to_their_causes(spark, make_dir):
     noons = [datetime(2024, 3, day, 12) for day in range(1, 31)]
     usual = [(noon, city, n) for noon in noons for city in "abcd" for n in range(15)]

@@ -123,15 +123,18 @@ def test_latest_value_keeps_a_null_value_but_skips_a_null_time(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, points, how):
+@pytest.mark.parametrize("spread_by", [(), ["at"]])
+def test_lookup_equals_a_plain_join(spark, points, how, spread_by):
     table = spark.createDataFrame([(1, "a"), (None, "b"), (9, "c")], "key bigint, name string")
-    assert_same_rows(lookup(points, table, ["key"], how), points.join(table, "key", how))
+    joined = lookup(points, table, ["key"], how, spread_by)
+    assert_same_rows(joined, points.join(table, "key", how))
 
 
 def test_left_join_equals_a_plain_left_join(spark, points):
     rows = [(1, "a"), (1, "a"), (1, None), (None, "b"), (9, "c")]
     table = spark.createDataFrame(rows, "key bigint, name string")
-    assert_same_rows(left_join(points, table, ["key"]), points.join(table, "key", "left"))
+    joined = restore_copies(left_join(points, count_copies(table), ["key"]))
+    assert_same_rows(joined, points.join(table, "key", "left"))
 
 
 def test_copies_are_restored_across_chunks(points):
@@ -156,14 +159,21 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("max_dense_unknowns", [1000, 0])
-def test_fixed_point_is_the_same_direct_and_iterated(spark, max_dense_unknowns):
+@pytest.mark.parametrize("hubs", [1000, 2, 0])
+def test_the_fixed_point_does_not_depend_on_the_hubs(spark, hubs):
     matrix = np.array([[0.01, 0.9, 0.0], [0.0, 0.0, 0.5], [0.0, 0.0, 0.02]])
     weights = [(i, j, float(matrix[i, j])) for i in range(3) for j in range(3) if matrix[i, j]]
     solution = solve_fixed_point(
         spark.createDataFrame([(0, 1.0), (1, -2.0), (2, 3.0)], "id bigint, x double"),
         spark.createDataFrame(weights, "id bigint, other_id bigint, weight double"),
-        max_dense_unknowns,
+        hubs,
     )
     expected = np.linalg.solve(np.identity(3) - matrix, [1, -2, 3])
     assert [x for _, x in sorted(solution.collect())] == pytest.approx(expected, abs=1e-10)
+
+
+def test_equations_that_do_not_settle_raise(spark):
+    constants = spark.sql("SELECT 0 AS id, 1d AS x")
+    weights = spark.sql("SELECT 0 AS id, 0 AS other_id, 1d AS weight")
+    with pytest.raises(ArithmeticError, match="after 3 passes"):
+        solve_fixed_point(constants, weights, hubs=0, max_passes=3)

@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealdesk.jobs.backfill import backfill
 from mealdesk.jobs.build import fact_table, validate_days
+from mealdesk.jobs.compaction import compact_days, compacted_schema
 from mealdesk.jobs.export import export_facts
 from mealdesk.jobs.landing import land_sources
+from mealdesk.jobs.order_updates import OrderFeeds, restate_orders
 from mealdesk.jobs.publish import Publication
 from mealdesk.jobs.refresh import run_daily
 from mealdesk.jobs.restate import restate
+from mealdesk.jobs.retention import Erasure
 from mealdesk.plans.facts import chat_facts
 from mealdesk.plans.validation import QUALITY_FLAGS
 from mealdesk.session import build_session
 from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import DayRange
+from mealdesk.sources.schemas import CHAT_HISTORY
 from mealdesk.sources.tables import Sources, read_table
 from mealdesk.sources.workspace import materialize
 
 _OPTIONS = {
     "data-dir": "folder of the source tables",
-    "settings": "JSON file with destination and num_days",
+    "settings": "JSON file with destination, num_days and any sources",
     "run-date": "last day of the run's window, as yyyyMMdd",
-    "table": "folder of the fact table",
+    "table": "folder of the fact table, or for compact of the landed chats",
     "start": "first day, as yyyyMMdd",
     "end": "last day, as yyyyMMdd",
-    "ledger": "folder that records the finished months",
+    "ledger": "folder that records how far the job has come, to resume from",
     "output": "folder to write to",
     "query": "a function of (spark, data_dir), such as reports.agents.agent_scorecard",
 }
@@ -69,12 +73,33 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     _show_days(restate(sources, updates, DayRange(args.start, args.end), table))
 
 
+def _restate_orders(spark: SparkSession, args: Namespace) -> None:
+    """Repair the days that late order and tag updates touch. Rejected updates go to the output."""
+    sources, table = Sources.read(spark, args.data_dir), _stored_facts(spark, args.table)
+    feeds = OrderFeeds.read(spark, args.data_dir)
+    feeds.quarantine(args.output)
+    print("Restated:", *restate_orders(sources, feeds, DayRange(args.start, args.end), table))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy the closed days of the streamed chats into a table with few large files."""
+    landed = DayTable(spark, args.table, CHAT_HISTORY)
+    compacted = DayTable(spark, args.output, compacted_schema(CHAT_HISTORY))
+    print("Compacted:", *compact_days(landed, compacted, args.run_date))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase long-inactive customers from landed sources and the fact table, and show the counts."""
+    erasure = Erasure(args.data_dir, _stored_facts(spark, args.table), args.ledger)
+    _show_days(erasure.run(args.run_date))
+
+
 def _validate(spark: SparkSession, args: Namespace) -> int:
-    """Show the quality report on stored days, and exit with 1 if a check fails."""
+    """Show the quality report on stored days, and exit with 1 if it is empty or a check fails."""
     report = validate_days(_stored_facts(spark, args.table), DayRange(args.start, args.end))
     report = materialize(report, "quality_report")
     _show_days(report)
-    return max((max(flags) for flags in report.select(*QUALITY_FLAGS).collect()), default=0)
+    return max((max(flags) for flags in report.select(*QUALITY_FLAGS).collect()), default=1)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +124,9 @@ _COMMANDS = {
     "daily-run": (_daily_run, ["data-dir", "settings", "run-date"]),
     "backfill": (_backfill, ["data-dir", "table", "start", "end", "ledger"]),
     "restate": (_restate, ["data-dir", "table", "start", "end"]),
+    "restate-orders": (_restate_orders, ["data-dir", "table", "start", "end", "output"]),
+    "compact": (_compact, ["table", "output", "run-date"]),
+    "erase": (_erase, ["data-dir", "table", "run-date", "ledger"]),
     "validate": (_validate, ["table", "start", "end"]),
     "publish": (_publish, ["data-dir", "output", "start", "end"]),
     "export": (_export, ["table", "output"]),
@@ -114,6 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         command = commands.add_parser(name, help=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
+            is_required = (name, option) != ("daily-run", "data-dir")
+            command.add_argument(f"--{option}", required=is_required, help=_OPTIONS[option])
     args = parser.parse_args(argv)
     return args.run(build_session(), args) or 0

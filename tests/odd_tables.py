@@ -51,6 +51,10 @@ class _Dice(random.Random):
     def day(self, time: datetime) -> str:
         return f"{time + timedelta(days=self.pick(0, 0, 0, 0, 0, 0, 1)):%Y%m%d}"
 
+    def arrival(self, day: str) -> datetime:
+        days_late = self.pick(1, 30, 90) if self.random() < 0.02 else 0
+        return datetime.strptime(day, "%Y%m%d") + timedelta(days=days_late)
+
     def with_nulls(self, row: dict) -> dict:
         return {k: None if k != "dt" and self.random() < 0.07 else v for k, v in row.items()}
 
@@ -166,16 +170,33 @@ def _updates(dice: _Dice, chats: list[dict], orders: int) -> list[dict]:
     return updates + dice.sample(updates, 10)
 
 
+def _order_feed(dice: _Dice, rows: list[dict], make, orders: int) -> list[dict]:
+    """Updates that replace an order's row, add one, or bring an old one back."""
+    updates = []
+    for update_id in range(70):
+        old = dice.choice(rows[:25])
+        row = dice.pick(old, make(dice, old["tab_id"] or 1), make(dice, dice.id(orders)))
+        row = dice.pick(row, dice.with_nulls(row))
+        updates.append({**row, "update_id": update_id, "received_at": dice.choice(_EVENINGS)})
+    return updates + dice.sample(updates, 10)
+
+
 def odd_tables(seed: int, orders: int = 250) -> dict[str, list[dict]]:
-    """The rows of the five growing source tables."""
+    """The rows of the growing source tables."""
     dice = _Dice(seed)
     known_or_not = orders + orders // 10
     chats = dice.dirty([_chat(dice, dice.id(known_or_not)) for _ in range(3 * orders)])
     visits = [_visit(dice, dice.id(known_or_not)) for _ in range(2 * orders)]
-    return {
+    tables = {
         "order_history": dice.dirty([_order(dice, tab_id) for tab_id in range(orders)]),
         "chat_history": chats,
         "chat_updates": _updates(dice, chats, orders),
         "bot_events": dice.dirty([step for visit in visits for step in visit]),
         "order_tags": dice.dirty([_tags(dice, dice.id(known_or_not)) for _ in range(orders)]),
     }
+    delivered = chats + dice.sample(chats, 50)
+    return tables | {
+        "order_updates": _order_feed(dice, tables["order_history"], _order, known_or_not),
+        "tag_updates": _order_feed(dice, tables["order_tags"], _tags, known_or_not),
+        "chat_arrivals": [{**row, "received_at": dice.arrival(row["dt"])} for row in delivered],
+    }

@@ -29,6 +29,7 @@ def test_the_life_of_a_fact_table(spark, make_dir, tmp_path, capsys):
     assert "20240330" in capsys.readouterr().out
     assert values(spark.table("cli_facts"), "dt", "order_status") == [("20240330", 6)]
     assert run("validate", table=table, **march) == 0
+    assert run("validate", table=table, start="20240201", end="20240229") == 1
 
     run("backfill", data_dir=landed, table=table, ledger=tmp_path / "ledger", **march)
     assert run("validate", table=table, **march) == 1
@@ -38,6 +39,10 @@ def test_the_life_of_a_fact_table(spark, make_dir, tmp_path, capsys):
     exported = values(read_export(spark, str(tmp_path / "csv")), "position", "dt", "csat")
     assert exported == [(1, "20240301", "5"), (2, "20240330", None)]
 
+    run("restate-orders", data_dir=raw, table=table, output=tmp_path / "rejected", **march)
+    run("erase", data_dir=landed, table=table, run_date="20241231", ledger=tmp_path / "erasure")
+    assert spark.read.parquet(str(table)).isEmpty()
+
 
 def test_a_report_is_found_by_its_name(spark, make_dir, tmp_path):
     data_dir, output = make_dir(chat_history=[chat()]), str(tmp_path / "scores")

@@ -1,6 +1,7 @@
 """What the storing jobs do when they are repeated, interrupted or given late changes."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -117,6 +118,21 @@ def test_a_held_day_is_published_once_it_is_sound(spark, tmp_path):
         assert values(publication.summary(), *columns) == [outcome]
 
 
+def test_fresh_days_are_published_and_doubled_ones_held(spark, tmp_path):
+    def late_facts(day, copies):
+        night = datetime(2024, 3, day, 23, 30)
+        return [chat(dt=f"202403{day}", assigned_at=night, rated_at=night, clubbing_flag=0)] * copies
+
+    publication = Publication(spark, str(tmp_path))
+    facts = [*late_facts(29, 501), *late_facts(31, 502), chat(clubbing_flag=0)]
+    publication.publish(frame(spark, facts, CHAT_FACTS), LAST_DAYS)
+    assert values(publication.summary(), "dt", "decision", "stale", "published_rows", "held_rows") == [
+        ("20240329", "published", False, 501, 0),
+        ("20240330", "published", True, 1, 0),
+        ("20240331", "held", False, 0, 502),
+    ]
+
+
 def test_the_export_reads_back_as_the_fact_table(spark, odd_dir):
     exported = export_sorted_facts(spark, odd_dir)
     ignore = ["position", "row_computed_at"]

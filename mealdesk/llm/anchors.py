@@ -158,7 +158,8 @@ def _link_tiles(batches: Batches, max_distance: int) -> Batches:
             one = residents.flatten().to_numpy().repeat(partners)
             other = visitors.flatten().to_numpy()[first.repeat(partners) + places_in_runs(partners)]
             is_close = np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance
-            yield pa.record_batch(_spanning_forest(one[is_close], other[is_close]), ["one", "other"])
+            links = _spanning_forest(one[is_close], other[is_close])
+            yield pa.record_batch(links, ["one", "other"])
 
 
 def _spanning_forest(one: np.ndarray, other: np.ndarray) -> list[np.ndarray]:

@@ -217,7 +217,8 @@ def decode(span: str, costs: np.ndarray) -> str:
 def restore_texts(texts: pa.Array, costs: np.ndarray) -> pa.Array:
     """Restore a batch of non-null texts, decoding each distinct span once."""
     unmarked = pc.replace_substring(texts.cast(pa.string()), _MARK, " ")
-    parts = pc.split_pattern(pc.replace_substring_regex(unmarked, _SPAN, rf"{_MARK}\0{_MARK}"), _MARK)
+    marked = pc.replace_substring_regex(unmarked, _SPAN, rf"{_MARK}\0{_MARK}")
+    parts = pc.split_pattern(marked, _MARK)
     is_span = pa.array(places_in_runs(parts.value_lengths().to_numpy()) % 2 == 1)
     spans = parts.flatten().filter(is_span).dictionary_encode()
     decoded = pa.array([decode(span, costs) for span in spans.dictionary.to_pylist()], pa.string())

@@ -108,7 +108,7 @@ class LexiconFit:
         """Choose stems until no further one gains enough."""
         chances = {}
         for impurity in _IMPURITIES:
-            # The base chance falls as texts are explained, which can make rejected stems worthwhile.
+            # The base chance falls as texts are explained, so rejected stems get another try.
             while chosen := dict(self._choose(impurity)):
                 chances |= chosen
         return Lexicon(chances, self._base_chance())

@@ -137,10 +137,9 @@ def compare_texts(
         added[f"{name}_fingerprint"] = fingerprint_text(other)
         added[f"near_{name}"] = pruned_jaccard(own, other)
         added[f"matches_{name}"] = is_close & pruned_jaccard(own, other, threshold).isNotNull()
-    kept = F.struct(*(rows[name] for name in rows.drop(*added).columns))
-    return rows.select(
-        kept.alias("row"), *(column.alias(f"set_{number}") for number, column in enumerate(sets))
-    ).select("row.*", *(column.alias(name) for name, column in added.items()))
+    named = (column.alias(f"set_{number}") for number, column in enumerate(sets))
+    signed = rows.drop(*added).select(F.struct("*").alias("row"), *named)
+    return signed.select("row.*", *(column.alias(name) for name, column in added.items()))
 
 
 def near_duplicate_classes(

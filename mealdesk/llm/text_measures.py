@@ -53,7 +53,7 @@ def _repeated_words(words: Column) -> Column:
     """Windows are compared by a 64-bit hash, and sorted only if some two are equal."""
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
+        placed = F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("at")))
         starts = bind(F.sort_array(placed), _starts_of_repeats)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(bind(starts, _words_covered))

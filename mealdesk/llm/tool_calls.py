@@ -57,7 +57,7 @@ def format_messages(log: DataFrame, tools: Mapping[str, JsonSchema]) -> DataFram
     spoken = F.when(F.col("role") == "assistant", F.regexp_replace("text", _CALL, ""))
     parts = [
         messages.where("role != 'tool'").select(
-            "conv_id", "place", "role", _json_string(spoken.otherwise(F.col("text"))).alias("content")
+            "conv_id", "place", "role", _json_string(F.coalesce(spoken, "text")).alias("content")
         ),
         _judged_calls(calls, links),
         _unmet_dependencies(calls, links),

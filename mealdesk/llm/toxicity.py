@@ -7,6 +7,7 @@ word list is built in, so the model follows the labels into any language.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
 import pyarrow as pa
@@ -25,9 +26,10 @@ from mealdesk.llm.words import plain_words
 from mealdesk.sources.workspace import materialize
 
 # The lexicon is fitted on at most this many labelled documents, chosen by a hash of their ids, and
-# from at most this many candidate stems.
+# from the likeliest candidate stems: at most so many, with at most so many uses in toxic texts.
 MAX_TRAINING_ROWS = 30_000
 MAX_CANDIDATE_STEMS = 20_000
+MAX_CANDIDATE_USES = 500_000
 
 FOLDS = 5
 THRESHOLD = 0.5
@@ -57,15 +59,7 @@ class ToxicityModel:
         toxic. Copies of a labelled text count once. Without labels every text scores 0.25.
         """
         characters = train_character_model(docs)
-        sample = (
-            labels.where(~is_held_out())
-            .dropna(subset=["doc_id", "toxic"])
-            .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .groupBy("doc_id")
-            .agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("is_toxic"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_training_rows)
-        )
+        sample = _labelled_sample(docs, labels, max_training_rows)
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         examples = texts.join(F.broadcast(sample), "doc_id").select("text", "is_toxic").distinct()
         return cls(characters, _learn_lexicon(materialize(examples, "examples"), characters))
@@ -80,6 +74,22 @@ class ToxicityModel:
         return map_texts(text, score_texts, "double")
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The ``size`` labelled ids with the least hashes, each with whether it ``is_toxic``."""
+    labelled = (
+        labels.where(~is_held_out())
+        .dropna(subset=["doc_id", "toxic"])
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("is_toxic"))
+        .transform(materialize, "labelled")
+    )
+    # Only about twice as many as are wanted reach the one task that picks them.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = labelled.where(lot * labelled.count() <= 2 * size + 100)
+    return likely.orderBy(lot, "doc_id").limit(size)
+
+
 def _learn_lexicon(examples: DataFrame, characters: Broadcast) -> Lexicon:
     words = map_batches(
         _without_near_copies(examples.withColumn("example", F.xxhash64("text"))),
@@ -101,9 +111,10 @@ def _learn_lexicon(examples: DataFrame, characters: Broadcast) -> Lexicon:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") > F.col("clean")))
         .orderBy(F.col("clean") - F.col("toxic"), "stem")
-        .select("stem", "clean")
+        .take(MAX_CANDIDATE_STEMS)
     )
-    clean_counts = dict(candidates.take(MAX_CANDIDATE_STEMS))
+    totals = accumulate(row.toxic for row in candidates)
+    clean_counts = {c.stem: c.clean for c, n in zip(candidates, totals) if n <= MAX_CANDIDATE_USES}
     chosen = examples.sparkSession.createDataFrame(
         pa.table({"stem": pa.array(clean_counts, pa.string())})
     )

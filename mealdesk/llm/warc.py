@@ -6,6 +6,7 @@ to its bundle, its frame and its offset within the frame. Fetching one record re
 seek table and one frame.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -30,7 +31,7 @@ from mealdesk.session import shuffle_partitions
 from mealdesk.sources.files import SharedPath
 from mealdesk.sources.workspace import materialize, new_folder
 
-_INDEX_SCHEMA = "record_id string, page_id long, frame long, offset long, length long, bundle string"
+_INDEX = "record_id string, page_id long, frame long, offset long, length long, bundle string"
 _FRAMES_PER_READ = 4
 
 ARCHIVED_PAGES_SQL = """
@@ -82,11 +83,11 @@ class WarcArchive:
         records = page_records(pages, captured_at or datetime.now(UTC))
         self._bundles.make_folder()
         write_bundles = partial(_write_bundles, uri=self._bundles.uri(), layout=layout)
-        map_batches(records, write_bundles, _INDEX_SCHEMA).write.parquet(self._index_path)
+        map_batches(records, write_bundles, _INDEX).write.parquet(self._index_path)
 
     def index(self) -> DataFrame:
         """Each record's ``bundle``, ``frame``, and its ``offset`` and ``length`` in that frame."""
-        return self._spark.read.schema(_INDEX_SCHEMA).parquet(self._index_path)
+        return self._spark.read.schema(_INDEX).parquet(self._index_path)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """All records, or those with a ``record_id`` in ``wanted``, as from ``parse_records``."""
@@ -104,9 +105,14 @@ class WarcArchive:
         return parse_records(map_batches(reads, fetch, "record binary"))
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop and pyarrow have different names for S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_bundles(batches: Batches, uri: str, layout: BundleLayout) -> Batches:
     frames = (
-        batch[part] for batch in batches for part in text_slices(batch["record"], layout.frame_bytes)
+        rows[part] for rows in batches for part in text_slices(rows["record"], layout.frame_bytes)
     )
     for first in frames:
         yield from _write_bundle(chain([first], frames), uri, layout)
@@ -114,7 +120,7 @@ def _write_bundles(batches: Batches, uri: str, layout: BundleLayout) -> Batches:
 
 def _write_bundle(frames: Iterator[pa.RecordBatch], uri: str, layout: BundleLayout) -> Batches:
     """Write frames until the bundle is full, and return their part of the index."""
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = _open_folder(uri)
     unfinished, content, entries = f"{folder}/.{uuid4().hex}", sha256(), []
     with files.open_output_stream(unfinished, compression=None) as stream:
         writer = SeekableWriter(stream, layout.compression_level)
@@ -131,13 +137,13 @@ def _write_bundle(frames: Iterator[pa.RecordBatch], uri: str, layout: BundleLayo
         writer.write_seek_table()
     bundle = f"{content.hexdigest()[:32]}.warc.zst"
     files.move(unfinished, f"{folder}/{bundle}")
-    columns = [field.split()[0] for field in _INDEX_SCHEMA.split(",")]
+    columns = [field.split()[0] for field in _INDEX.split(",")]
     for entry in entries:
         yield pa.record_batch([*entry, pa.repeat(bundle, len(entry[0]))], columns)
 
 
 def _fetch_records(batches: Batches, uri: str) -> Batches:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = _open_folder(uri)
     for batch in batches:
         for bundle, places in zip(batch["bundle"], batch["places"]):
             with files.open_input_file(f"{folder}/{bundle}") as file:

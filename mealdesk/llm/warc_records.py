@@ -87,7 +87,7 @@ def _record(captured_at: datetime) -> Column:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Take each ``record`` apart. A revisit has no ``payload``, but the id of the record with it."""
+    """Take each ``record`` apart. A revisit has no ``payload``, but names the record with it."""
     heads = F.substring_index(F.col("record").cast("string"), _BLANK_LINE, 2)
 
     def field(name: str) -> Column:

@@ -69,7 +69,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], columns: str = DOCUMENTS)
     """The rows as a DataFrame, with further columns whose names clash with the operators' own."""
     schema = StructType.fromDDL(columns)
     given = frame(spark, (dict(zip(schema.names, row)) for row in rows), schema)
-    return given.withColumns({name: F.lit("extra") for name in CLASHING if name not in schema.names})
+    extras = {name: F.lit("extra") for name in CLASHING if name not in schema.names}
+    return given.withColumns(extras)
 
 
 def words(text: str | None) -> list[str]:

@@ -54,7 +54,7 @@ def test_odd_pages_match_the_plain_version(spark):
 
 def test_a_line_must_exceed_the_ratio_on_its_own_site(spark):
     sites = {"small": 7, "even": 8, "tiny": 3}
-    rows = [(n, f"{n}\nHome" if n < 4 else str(n), s) for s, size in sites.items() for n in range(size)]
+    rows = [(n, str(n) + "\nHome" * (n < 4), site) for site in sites for n in range(sites[site])]
     changed = [row for row in cleaned(spark, rows, BoilerplateRule(0.5)) if row.n_dropped_lines]
     assert sorted((row.source, row.text) for row in changed) == [("small", n) for n in "0123"]
 

@@ -18,11 +18,13 @@ ROWS += [(5000, "", "wordless")]
 
 
 def plain_targets(sizes: dict, weights: dict, budget: float, max_passes: float) -> dict:
-    targets, left, open_sources = dict.fromkeys(sizes, 0.0), budget * sum(sizes.values()), set(weights)
+    targets, open_sources = dict.fromkeys(sizes, 0.0), set(weights)
+    left = budget * sum(sizes.values())
     while open_sources:
         share = left / sum(weights[name] for name in open_sources)
         over = {name for name in open_sources if share * weights[name] > max_passes * sizes[name]}
-        targets |= {name: min(share * weights[name], max_passes * sizes[name]) for name in open_sources}
+        for name in open_sources:
+            targets[name] = min(share * weights[name], max_passes * sizes[name])
         left -= sum(targets[name] for name in over)
         open_sources = open_sources - over if over else set()
     return targets
@@ -46,7 +48,8 @@ def assert_meets_targets(usage, weights, recipe):
         longest[row.source] = max(longest[row.source], row.size)
     targets = plain_targets(sizes, weights, recipe.budget, recipe.max_passes)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= longest[row.source] / 2
         assert row.taken <= recipe.max_passes * row.size
 

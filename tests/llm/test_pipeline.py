@@ -17,8 +17,8 @@ FOOTER = "\nFollow us for more"
 
 
 def write_corpus(spark, folder, rows):
-    docs = table(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(-1)})
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    further = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    table(spark, rows).withColumns(further).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in [*CLEAN, *TOXIC] if rows]
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -62,7 +62,7 @@ def test_one_of_each_group_stays(outputs):
 def test_the_mix_repeats_whole_rows_at_most_twice(outputs):
     assert max(ids(outputs["source_mixing"]).values()) == 2
     assert set(outputs["source_mixing"]) <= set(outputs["simhash_near_dedup"])
-    assert {(row.shard, row.n_lines, row.doc) for row in outputs["source_mixing"]} == {("extra",) * 3}
+    assert all(row.shard == row.n_lines == row.doc == "extra" for row in outputs["source_mixing"])
 
 
 def test_every_drawn_row_is_packed(outputs):

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from mealdesk.llm.quality import (
     BASE,
@@ -113,5 +114,5 @@ def test_no_documents_give_an_empty_ledger(spark):
 def test_the_standard_policy_agrees_with_the_quality_labels(spark, medium_dir):
     judged = document_quality(spark, medium_dir).where("NOT base_failed")
     labelled = judged.join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "INT(kept) AS k").groupBy("quality").avg("k").collect())
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1

@@ -47,7 +47,7 @@ def expected():
     return list(zip(rows, values, least_reachable([row[0] for row in rows], within(values, 4))))
 
 
-@pytest.mark.parametrize(("distance", "tile_side"), [(0, 512), (1, 512), (4, 512), (4, 8), (5, 512)])
+@pytest.mark.parametrize("distance, tile_side", [(0, 512), (1, 512), (4, 512), (4, 8), (5, 512)])
 def test_anchor_points_connect_what_all_pairs_would(spark, distance, tile_side):
     values = clustered_fingerprints(distance)
     links = link_fingerprints(fingerprint_table(spark, values), distance, tile_side).collect()
@@ -64,7 +64,8 @@ def test_a_fingerprint_has_one_home_per_half_and_visits_only_code_words_in_reach
     for anchor, fingerprint, is_home in visits[::50]:
         word, half = divmod(anchor, 2)
         assert not any(sum(word >> p - 1 & p >> d & 1 for p in range(1, 32)) % 2 for d in range(5))
-        assert (word ^ (fingerprint >> 32 * half) % 2**31).bit_count() <= (1 if is_home else 3 - half)
+        distance = (word ^ (fingerprint >> 32 * half) % 2**31).bit_count()
+        assert distance <= (1 if is_home else 3 - half)
 
 
 def test_too_great_a_distance_is_refused(spark):

@@ -27,7 +27,8 @@ def plain_signatures(text: str | None, method: SpotSigs = SpotSigs()) -> set[tup
         is_listed = word in method.anchors
         passed += not is_listed
         last_anchor = place if is_listed else last_anchor
-        if place == last_anchor or place - last_anchor > 12 and xxh64_intdigest(word.encode()) % 4 == 0:
+        stands_in = place - last_anchor > 12 and xxh64_intdigest(word.encode()) % 4 == 0
+        if place == last_anchor or stands_in:
             following = content[passed : passed + method.distance * method.chain_length]
             signatures.add((word, *following[method.distance - 1 :: method.distance]))
     return signatures

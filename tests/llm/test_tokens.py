@@ -59,7 +59,7 @@ def test_texts_may_span_several_slices():
 
 def test_plain_text_is_cut_into_single_pre_tokens():
     distinct, codes, _ = tokenizer(FILES[0]).split(pa.array(["Go  on, 42x\n\nnow"]))
-    assert distinct.take(codes).to_pylist() == ["Go", " ", " on", ",", " 42", "x", "\n", "\n", "now"]
+    assert "|".join(distinct.take(codes).to_pylist()) == "Go| | on|,| 42|x|\n|\n|now"
 
 
 def test_a_tokenizer_that_cuts_otherwise_is_refused():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mealdesk.llm.deobfuscation import restored_text
 from mealdesk.llm.tables import read_corpus_table
 from mealdesk.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, toxicity_scores
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, in_any_order, odd_documents, prose, reworded, table
 
 INSULTS = ["stinkpot", "blockhead", "dolt", "witless"]
@@ -56,7 +57,8 @@ def applied(spark, function, texts):
 
 
 def test_disguises_are_undone_and_other_text_is_left_alone(spark, model):
-    plain = [prose(1, 500), "Call 555 0123 at 10:45, it's $3.50!!", *ODD_TEXTS[1:5], *ODD_TEXTS[7:9]]
+    plain = [prose(1, 500), "Call 555 0123 at 10:45, it's $3.50!!"]
+    plain += ODD_TEXTS[1:5] + ODD_TEXTS[7:9]
     texts = [*DISGUISES, *plain, None]
     found = applied(spark, lambda text: restored_text(text, model.characters), texts)
     assert found == [*DISGUISES.values(), *plain, ""]
@@ -73,9 +75,10 @@ def test_clean_and_odd_documents_stay(spark, model):
     docs = table(spark, rows + [(1, insulting(1_000), "b")])
     scores = score_toxicity(docs, model).collect()
     assert all(0 <= row.score <= 1 for row in scores)
-    expected = [(i, i is not None and is_held_out(i), 0) for i, *_ in rows] + [(1, is_held_out(1), 1)]
-    assert in_any_order((r.doc_id, r.held_out, r.predicted) for r in scores) == in_any_order(expected)
-    assert in_any_order(drop_toxic(docs, model).collect()) == in_any_order(table(spark, rows).collect())
+    assert all(r.held_out == (r.doc_id is not None and is_held_out(r.doc_id)) for r in scores)
+    expected = [(doc_id, 0) for doc_id, *_ in rows] + [(1, 1)]
+    assert in_any_order((row.doc_id, row.predicted) for row in scores) == in_any_order(expected)
+    assert_same_rows(drop_toxic(docs, model), table(spark, rows))
 
 
 def test_held_out_labels_play_no_part(spark, model):

@@ -45,7 +45,8 @@ def test_every_payload_reads_back(spark, folder):
     for page_id, _, html in ODD_ROWS:
         payload = (html or "").encode()
         first = min(i for i, _, other in ODD_ROWS if other == html and i is not None)
-        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        is_revisit = len(payload) >= 100 and page_id != first
+        kind = ("revisit", first) if is_revisit else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     audit = audit_records(WarcArchive(spark, str(folder)).read())
     assert in_any_order(audit.collect()) == in_any_order(expected)
@@ -58,12 +59,14 @@ def test_bundles_are_plain_zstandard_streams_of_warc_records(folder):
         reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), 2**16, True)
         stream = io.BytesIO(reader.read())
         while version := stream.readline():
-            fields = dict(line.decode().strip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+            lines = iter(stream.readline, b"\r\n")
+            fields = dict(line.decode().strip().split(": ", 1) for line in lines)
             _, _, payload = stream.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")
             assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
             assert fields["WARC-Date"] == "2024-03-30T00:00:00Z"
             if fields["WARC-Type"] == "response":
-                assert fields["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
+                digest = hashlib.sha256(payload).hexdigest()
+                assert fields["WARC-Payload-Digest"] == f"sha256:{digest}"
             else:
                 assert not payload and fields["WARC-Refers-To"].startswith("<urn:uuid:")
             records += 1

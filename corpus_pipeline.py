@@ -13,7 +13,7 @@ from mealdesk.llm.packing import packing_manifest
 from mealdesk.llm.simhash import drop_near_duplicates
 from mealdesk.llm.tables import read_corpus_table
 from mealdesk.llm.toxicity import ToxicityModel, drop_toxic
-from mealdesk.sources.workspace import materialize
+from mealdesk.sources.workspace import WorkTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The rows come shard by shard, shuffled. Null is a source like any other, a null text has no
     words, and repeated input rows are one document.
     """
-    mix = Mix(docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("doc")))
+    others = F.struct("*").dropFields("text").alias("doc")
+    mix = Mix(docs.select("doc_id", "source", "text", others))
     columns = (F.col(name) if name == "text" else F.col("doc")[name] for name in docs.columns)
     return mix.documents().select(*columns).toDF(*docs.columns)
 
@@ -75,6 +76,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    latest = WorkTable("corpus")
+    for _, stage in STAGES:
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs

@@ -110,7 +110,8 @@ def _count_in_task(batches: Iterable[pa.RecordBatch], candidates: Sequence[Patte
             for head, (numbers, own_tails) in tests.items():
                 ends = orders.earliest_end(head)
                 has_room = np.flatnonzero(ends < orders.lasts)
-                counts[numbers] += (starts[np.ix_(own_tails, has_room)] > ends[has_room]).sum(axis=1)
+                fits = starts[np.ix_(own_tails, has_room)] > ends[has_room]
+                counts[numbers] += fits.sum(axis=1)
     return counts
 
 

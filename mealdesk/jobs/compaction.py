@@ -55,7 +55,8 @@ def compact_days(
     arrived = files.groupBy("dt").agg(F.sum("count"), F.sum("file_size")).collect()
     copied = {day.dt: day.rows for day in day_sizes(compacted).collect()}
     grown = {day: size for day, rows, size in arrived if rows != copied.get(day)}
-    _copy_days(landed, compacted, {day: (end_dt, size // file_bytes) for day, size in grown.items()})
+    plan = {day: (end_dt, size // file_bytes) for day, size in grown.items()}
+    _copy_days(landed, compacted, plan)
 
     # Large files compress better than the landed ones, which can leave a day with too many.
     while scattered := {

@@ -88,7 +88,7 @@ class Erasure:
         return rows.withColumn("is_lapsed", F.coalesce("by_order", "by_user").isNotNull())
 
     def _census(self) -> DataFrame:
-        """Per ``table_name`` and ``dt``, the stored ``rows``, and the ``lapsed_rows`` among them."""
+        """Per ``table_name`` and ``dt``, the stored ``rows`` and the ``lapsed_rows`` among them."""
         ids = {name: t.read().select("user_id", "tab_id", "dt") for name, t in self._dated.items()}
         ids[_SNAPSHOT] = read_table(self._spark, self._data_dir, _SNAPSHOT).select("tab_id")
         named = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in ids.items())
@@ -144,7 +144,7 @@ def erase_lapsed_customers(
     period: DayRange = REPORTING_PERIOD,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Store a copy of the sources and their facts, erase from it at ``period``'s end, and report."""
+    """Store a copy of the sources and their facts, erase from it at the period's end, report."""
     folder, sources = new_folder(spark, "retention"), Sources.read(spark, data_dir)
     facts = fact_table(spark, f"{folder}/chat_facts")
     land_sources(sources, f"{folder}/sources")

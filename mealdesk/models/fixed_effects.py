@@ -1,8 +1,8 @@
 """Least squares with several sets of group effects, each of which may have millions of groups.
 
-Each set's effects on all variables are fitted in turn to what the other sets leave, until the result
-settles. The regression on what then remains has only a few unknowns. The rows are never rewritten
-meanwhile: only the tables of effects are, and each replaces its predecessor.
+Each set's effects on all variables are fitted in turn to what the other sets leave, until the
+result settles. The regression on what then remains has only a few unknowns. The rows are never
+rewritten meanwhile: only the tables of effects are, and each replaces its predecessor.
 """
 
 from collections.abc import Mapping, Sequence

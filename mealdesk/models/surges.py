@@ -88,7 +88,8 @@ def _surge_hours(cells: DataFrame) -> DataFrame:
     """
 
     def on_other_days(value: Column, *series: Column | str) -> Column:
-        near = Window.partitionBy(*series).orderBy("day").rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
+        by_day = Window.partitionBy(*series).orderBy("day")
+        near = by_day.rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
         return F.sum(value).over(near) - value
 
     def baseline_mean(value: Column) -> Column:

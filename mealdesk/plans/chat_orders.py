@@ -93,7 +93,7 @@ def chat_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_staged_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All agent chats with the lifecycle and the stage of their order of any age, and ``copies``."""
+    """All agent chats with the lifecycle and stage of their order of any age, and ``copies``."""
     tables = read_tables(spark, data_dir, "chat_history", "order_history")
     return with_order_stage(enrich_with_orders(*tables, LIFECYCLE_INPUTS))
 

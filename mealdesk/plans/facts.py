@@ -91,7 +91,10 @@ def _with_issues(rows: DataFrame, chats: DataFrame, issues: DataFrame) -> DataFr
         asof_join(probes, events, ["tab_id", "is_tag"], "at", "at", "latest", has_copies=False)
         .where(latest.isNotNull())
         .groupBy("moments")
-        .agg(F.max(F.when(is_tag, latest)).alias("tags"), F.max(F.when(~is_tag, latest)).alias("node"))
+        .agg(
+            F.max(F.when(is_tag, latest)).alias("tags"),
+            F.max(F.when(~is_tag, latest)).alias("node"),
+        )
     )
     spread_by = ["session_id", "landed_at", "assigned_at"]
     return lookup(rows.select("*", moments), answers, ["moments"], spread_by=spread_by)

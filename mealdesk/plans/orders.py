@@ -53,7 +53,8 @@ def with_breach(
 
 def latest_order_rows(orders: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Per key, some ``columns`` of ``with_breach``, all from its most recently updated row."""
-    judged = with_breach(with_order_times(orders.withColumn("updated_at", F.greatest(*ORDER_TIMES))))
+    dated = orders.withColumn("updated_at", F.greatest(*ORDER_TIMES))
+    judged = with_breach(with_order_times(dated))
     latest = F.max(F.struct("updated_at", *columns)).alias("latest")
     return judged.groupBy(*keys).agg(latest).select(*keys, "latest.*").drop("updated_at")
 

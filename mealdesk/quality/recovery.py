@@ -68,7 +68,8 @@ def recover_chat_orders(
     for kind, (rows, reach) in kinds.items():
         count, latest = F.col(f"{kind}_orders"), F.col(f"{kind}_latest")
         parts.append(_changes(clues(rows), reach, kind))
-        totals |= {f"{kind}_orders": Running(F.sum, count), f"{kind}_latest": Running(F.max, latest)}
+        totals[f"{kind}_orders"] = Running(F.sum, count)
+        totals[f"{kind}_latest"] = Running(F.max, latest)
         findings.append((count > 0, _finding(kind, latest["tab_id"], count)))
 
     # A chat comes after the clues of its very moment. Only chats have a dt.

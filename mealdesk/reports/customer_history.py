@@ -41,9 +41,9 @@ def customer_history_at_contact(
 ) -> DataFrame:
     """Each agent chat with its customer's record at assignment, for routing and goodwill.
 
-    It counts the orders placed, rejected and delivered late, and the sessions begun, from ``recent``
-    before the assignment until just before it. ``last_csat`` is the latest rating before it, however
-    old; of tied ones the lowest. All are null without a known customer or an assignment time.
+    It counts the orders placed, rejected and delivered late, and the sessions begun, from
+    ``recent`` before the assignment until just before it. ``last_csat`` is the latest rating before
+    it, however old; of tied ones the lowest. All are null without a known customer or a time.
     """
     chats, orders = read_tables(spark, data_dir, "chat_history", "order_history")
     handled = filter_agent_chats(chats)

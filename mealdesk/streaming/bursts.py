@@ -50,7 +50,8 @@ class OrderBursts(RevisingJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         usable = events.where(all_present("tab_id", "created_at"))
-        return usable.withColumnRenamed("dt", "logged_dt").withColumn("hour", hour_start("created_at"))
+        usable = usable.withColumnRenamed("dt", "logged_dt")
+        return usable.withColumn("hour", hour_start("created_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.findings.recover()

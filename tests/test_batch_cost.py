@@ -66,7 +66,8 @@ def test_live_facts_read_one_file_of_orders_and_one_of_issues(spark, tmp_path, f
     chats = [chat(tab_id=tab_id, resolved_at=at(9)) for tab_id in (50, 59, -1, None)]
     read = feed(job, chat_history=chats)
     assert (read.count("order_details"), read.count("issue_history")) == (1, 1)
-    assert values(job.result().dropna(subset="tags"), "tab_id", "order_status") == [(50, 6), (59, 6)]
+    tagged = job.result().dropna(subset="tags")
+    assert values(tagged, "tab_id", "order_status") == [(50, 6), (59, 6)]
 
 
 def test_live_flags_read_the_files_of_their_orders(spark, tmp_path, feed, sources):

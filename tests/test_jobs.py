@@ -121,12 +121,14 @@ def test_a_held_day_is_published_once_it_is_sound(spark, tmp_path):
 def test_fresh_days_are_published_and_doubled_ones_held(spark, tmp_path):
     def late_facts(day, copies):
         night = datetime(2024, 3, day, 23, 30)
-        return [chat(dt=f"202403{day}", assigned_at=night, rated_at=night, clubbing_flag=0)] * copies
+        fact = chat(dt=f"202403{day}", assigned_at=night, rated_at=night, clubbing_flag=0)
+        return [fact] * copies
 
     publication = Publication(spark, str(tmp_path))
     facts = [*late_facts(29, 501), *late_facts(31, 502), chat(clubbing_flag=0)]
     publication.publish(frame(spark, facts, CHAT_FACTS), LAST_DAYS)
-    assert values(publication.summary(), "dt", "decision", "stale", "published_rows", "held_rows") == [
+    summary = publication.summary()
+    assert values(summary, "dt", "decision", "stale", "published_rows", "held_rows") == [
         ("20240329", "published", False, 501, 0),
         ("20240330", "published", True, 1, 0),
         ("20240331", "held", False, 0, 502),

@@ -89,7 +89,8 @@ def test_a_column_renamed_on_the_latest_day_leaves_the_stored_days(spark, data_d
 def test_a_file_of_tag_maps_gives_the_same_facts(spark, data_dir, run, tmp_path):
     snapshot = str(tmp_path / "order_tags.parquet")
     with_tag_maps(read_table(spark, data_dir, "order_tags")).write.parquet(snapshot)
-    assert run(tmp_path / "facts", order_tags=snapshot) == [("20240330", *FACT), ("20240331", *FACT)]
+    facts = run(tmp_path / "facts", order_tags=snapshot)
+    assert facts == [("20240330", *FACT), ("20240331", *FACT)]
 
     read_table(spark, data_dir, "tag_labels").write.parquet(str(tmp_path / "tag_labels.parquet"))
     assert_same_rows(decoded_order_tags(spark, str(tmp_path)), decoded_order_tags(spark, data_dir))

@@ -114,7 +114,8 @@ def test_a_rewrite_needs_nothing_outside_the_table(spark, table, tmp_path, monke
 
 
 def test_counted_rows_are_stored_as_often_as_they_say(spark, table):
-    table.write(counts(spark, (MONDAY, 0), (MONDAY, 2), (TUESDAY, 20_000)).selectExpr("*", "n copies"))
+    rows = counts(spark, (MONDAY, 0), (MONDAY, 2), (TUESDAY, 20_000))
+    table.write(rows.withColumn("copies", F.col("n")))
     stored = table.read().groupBy("n").count()
     assert values(stored, "n", "count") == [(2, 2), (20_000, 20_000), (3, 1)]
 

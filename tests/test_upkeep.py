@@ -1,7 +1,6 @@
 """Late orders, the revision history, compaction and erasure, with their stops and reruns."""
 
 from collections import Counter
-from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
 
@@ -75,16 +74,17 @@ def test_the_history_is_that_of_rebuilding_the_table_after_every_update(spark, o
 
 def test_compaction_takes_up_late_rows_and_leaves_other_days(spark, tmp_path):
     landed = DayTable(spark, str(tmp_path / "landed"), CHAT_HISTORY)
-    compacted = replace(landed, path=str(tmp_path / "compacted"), schema=compacted_schema(CHAT_HISTORY))
+    compacted = DayTable(spark, str(tmp_path / "compacted"), compacted_schema(CHAT_HISTORY))
 
     def land(batch_id, **days):
-        rows = [chat(dt=day[1:], session_id=uuid4().hex) for day, n in days.items() for _ in range(n)]
+        rows = [chat(dt=day[1:], session_id=uuid4().hex) for day in Counter(days).elements()]
         landed.append_batch(frame(spark, rows, CHAT_HISTORY), batch_id)
 
     for batch_id in range(6):
         land(batch_id, _20240301=400, _20240302=1, _20240303=1)
     assert compact_days(landed, compacted, "20240304", 30_000) == ["20240301", "20240302"]
-    files = {day.dt: (day.day_files, -(-day.bytes // 30_000)) for day in day_sizes(compacted).collect()}
+    sizes = day_sizes(compacted).collect()
+    files = {day.dt: (day.day_files, -(-day.bytes // 30_000)) for day in sizes}
     assert files["20240302"] == (1, 1) and 1 < files["20240301"][0] <= files["20240301"][1]
     first_files = files_of(compacted, "20240301")
 

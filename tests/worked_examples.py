@@ -116,7 +116,11 @@ example(
     teams.agent_team_history,
     chats=[chat(t, tl_email=lead) for t, lead in [(0, " A"), (1, "a"), (2, "a"), (2, "b")]]
     + [chat(3, tl_email=" "), chat(4, tl_email="a")],
-    answer=[(9, 1, "a", at(0), at(2), 2), (9, 2, "b", at(2), at(4), 2), (9, 3, "a", at(4), None, 1)],
+    answer=[
+        (9, 1, "a", at(0), at(2), 2),
+        (9, 2, "b", at(2), at(4), 2),
+        (9, 3, "a", at(4), None, 1),
+    ],
 )
 example(
     teams.team_handoffs,
@@ -211,7 +215,7 @@ example(
 example(
     contact_rates.time_to_first_contact,
     chats=[chat(-1), chat(119), chat(400, tab_id=2), chat(300, tab_id=3)],
-    orders=[order(i, created_at=0, complete_at=end) for i, end in enumerate([-1, 900, 60, 300, 600])],
+    orders=[order(i, created_at=0, complete_at=t) for i, t in enumerate([-1, 900, 60, 300, 600])],
     answer=[(1, 4, 1, 1, 0.75), (5, 2, 1, 0, 0.375), (10, 1, 0, 1, 0.375)],
 )
 example(
@@ -255,7 +259,7 @@ example(
 example(
     kitchens.worst_kitchens_per_city,
     orders=[
-        order(n, res_id=res_id, city_name="A", res_name=f"n{n % 10}", **SLOW if n < slow else PROMPT)
+        order(n, res_id=res_id, city_name="A", res_name=f"n{n % 10}", **(PROMPT, SLOW)[n < slow])
         for res_id, slow, size in [(1, 9, 9), (2, 1, 10), (3, 2, 20), (4, 5, 10)]
         + [(res_id, 0, 10) for res_id in (7, 6, 5)]
         for n in range(size)
@@ -272,7 +276,8 @@ example(
     kitchens.kitchen_load_at_acceptance,
     orders=[
         order(tab_id, res_id=8, linked_at=accepted, shipped_at=left)
-        for tab_id, accepted, left in [(1, 0, 50), (1, 3, 10), (2, 0, 20), (3, 5, None), (4, 10, 11)]
+        for tab_id, accepted, left in [(1, 0, 50), (1, 3, 10), (2, 0, 20), (3, 5, None)]
+        + [(4, 10, 11)]
     ],
     answer=[
         (8, 1, at(0), at(10), 1),

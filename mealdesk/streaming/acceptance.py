@@ -44,11 +44,12 @@ def milestone_feed(orders: DataFrame) -> DataFrame:
 
 def _advance(clock: datetime, batch: DataFrame) -> datetime:
     """The latest time that enough orders have reached, or that small steps lead to from there."""
-    by_hour = batch.groupBy(hour_start("last_seen"))
-    hours = by_hour.agg(F.max("last_seen").cast("string"), F.count("*")).collect()
+    latest = F.max("last_seen").cast("string")
+    by_hour = batch.groupBy(hour_start("last_seen")).agg(latest, F.count("*")).collect()
+    hours = sorted((datetime.fromisoformat(text), orders) for _, text, orders in by_hour)
     later_orders = sum(orders for _, orders in hours)
     quorum = max(LEAP_ORDERS, LEAP_SHARE * later_orders)
-    for seen, orders in sorted((datetime.fromisoformat(text), count) for text, count in hours):
+    for seen, orders in hours:
         if later_orders >= quorum or seen - clock <= MAX_CLOCK_STEP:
             clock = max(clock, seen)
         later_orders -= orders

@@ -83,6 +83,15 @@ def test_running_totals_equal_a_plain_window(points, include_current, backwards)
     assert_same_rows(found, expected)
 
 
+def test_a_burst_within_one_slice_loses_no_row(spark):
+    burst = spark.range(50_000).selectExpr(
+        "id", "0 AS key", "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 0.001 SECOND AS at"
+    )
+    counted = with_running(burst, ["key"], "at", {"n": Running(F.sum, F.lit(1))})
+    linked = with_neighbours(counted, ["key"], "at", {"next": 1}, ["id"])
+    assert linked.where("n = id + 1 AND coalesce(next.id, 50000) = n").count() == 50_000
+
+
 some_points = st.lists(
     st.builds(
         point,

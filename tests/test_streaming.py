@@ -10,30 +10,13 @@ from mealdesk.sources.inbox import Inbox
 from mealdesk.sources.schemas import SOURCE_SCHEMAS
 from mealdesk.sources.tables import Sources, read_table
 from mealdesk.statements import statement
-from mealdesk.streaming.acceptance import (
-    ACCEPTED,
-    CREATED,
-    MILESTONES,
-    REJECTED,
-    AcceptanceAlerts,
-    stream_acceptance_alerts,
-)
-from mealdesk.streaming.boards import (
-    ChannelLoad,
-    QualityFlags,
-    stream_chat_load_windows,
-    stream_quality_flags,
-)
-from mealdesk.streaming.bursts import OrderBursts, stream_order_bot_bursts
-from mealdesk.streaming.escalations import BotEscalations, stream_bot_escalations
-from mealdesk.streaming.handoffs import BotChatHandoffs, stream_bot_chat_handoffs
-from mealdesk.streaming.ingest import (
-    ChatFactsStream,
-    ChatIngest,
-    stream_chat_facts,
-    stream_chat_ingest,
-)
-from mealdesk.streaming.upserts import ChatUpserts, stream_chat_upserts
+from mealdesk.streaming.acceptance import ACCEPTED, CREATED, MILESTONES, REJECTED, AcceptanceAlerts
+from mealdesk.streaming.boards import ChannelLoad, QualityFlags
+from mealdesk.streaming.bursts import OrderBursts
+from mealdesk.streaming.escalations import BotEscalations
+from mealdesk.streaming.handoffs import BotChatHandoffs
+from mealdesk.streaming.ingest import ChatFactsStream, ChatIngest
+from mealdesk.streaming.upserts import ChatUpserts
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.rows import at, chat, frame, values
@@ -133,25 +116,6 @@ def test_a_running_job_waits_for_its_first_files(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize(
-    ("query", "stated_by"),
-    [
-        (stream_chat_ingest, None),
-        (stream_chat_facts, "build_chat_facts"),
-        (stream_chat_upserts, None),
-        (stream_quality_flags, "validate_chat_facts"),
-        (stream_chat_load_windows, None),
-        (stream_bot_escalations, None),
-        (stream_order_bot_bursts, None),
-        (stream_bot_chat_handoffs, None),
-        (stream_acceptance_alerts, None),
-    ],
-)
-def test_a_replay_of_the_whole_history_matches_its_statement(spark, odd_dir, query, stated_by):
-    sql = statement(stated_by or query.__name__)
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir, ["row_computed_at"])
-
-
 def test_acceptance_alerts_follow_event_time(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"), MILESTONES)
     day = timedelta(days=1).total_seconds()

@@ -6,7 +6,7 @@ a sentence alone on sites where it is content.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,24 @@ from mealdesk.sources.workspace import materialize
 # Markup that shows no text, tags that run within a line, and all other tags.
 _HIDDEN = r"!--.*?(?:-->|\z)|(head|script|style)\b.*?(?:</\1\s*>|\z)"
 _INLINE_TAG = r"/?(?:a|abbr|b|code|em|font|i|small|span|strong|sub|sup|u)\b[^<>]*>"
-_BLOCK_TAGS = r"(?:<[a-zA-Z/!][^<>]*>)++"
-# The usual character entities. The ampersand is last, so that nothing is decoded twice.
-_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "nbsp": " ", "copy": "©", "middot": "·", "amp": "&"}
+_BLOCK_TAG = r"<[a-zA-Z/!][^<>]*+>"
+
+# The usual named character references of HTML. Others stay as they are written.
+_ENTITIES = {
+    "amp": "&",
+    "lt": "<",
+    "gt": ">",
+    "quot": '"',
+    "apos": "'",
+    "nbsp": " ",
+    "copy": "©",
+    "reg": "®",
+    "middot": "·",
+    "ndash": "–",
+    "mdash": "—",
+    "hellip": "…",
+    "euro": "€",
+}
 
 
 @dataclass(frozen=True)
@@ -50,10 +65,11 @@ def drop_boilerplate(
     """
     pages = pages.drop("n_lines", "n_dropped_lines")
     keyed = pages.select(
-        F.struct("*").alias("row"),
+        "text",
+        F.struct("*").dropFields("text").alias("others"),
         F.struct(F.xxhash64(site).alias("site"), F.xxhash64("text").alias("text")).alias("page"),
     )
-    lines = F.split("row.text", "\n")
+    lines = F.split("text", "\n")
     outlines = materialize(
         keyed.select("page", F.transform(lines, _line_hash).alias("lines")), "lines"
     )
@@ -65,13 +81,13 @@ def drop_boilerplate(
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), places)
         return F.array_join(F.transform(kept, lambda place: all_lines[place]), "\n")
 
-    text = F.when(places.isNull(), F.col("row.text")).otherwise(bind(lines, without_places))
-    cleaned = lookup(keyed, marks, ["page"]).select(
-        F.col("row").withField("text", text).alias("row"),
+    text = F.when(places.isNull(), F.col("text")).otherwise(bind(lines, without_places))
+    columns = {name: F.col("others")[name] for name in pages.columns} | {"text": text}
+    return lookup(keyed, marks, ["page"]).select(
+        *(column.alias(name) for name, column in columns.items()),
         count_of(F.coalesce(lines, F.array())).alias("n_lines"),
         count_of(F.coalesce(places, F.array())).alias("n_dropped_lines"),
     )
-    return cleaned.select("row.*", "n_lines", "n_dropped_lines")
 
 
 def _line_hash(line: Column) -> Column:
@@ -112,12 +128,17 @@ def host_of(url: Column) -> Column:
 def visible_lines(html: Column) -> Column:
     """The text of a page with a line per block, menus and footers included."""
     text = F.regexp_replace(html, f"(?is)<(?:{_HIDDEN}|{_INLINE_TAG})", "")
-    text = F.btrim(F.regexp_replace(text, _BLOCK_TAGS, "\n"), F.lit("\n"))
-    return reduce(
-        lambda so_far, name: F.replace(so_far, F.lit(f"&{name};"), F.lit(_ENTITIES[name])),
-        _ENTITIES,
-        text,
-    )
+    text = F.regexp_replace(text, f"{_BLOCK_TAG}(?:{_BLOCK_TAG})*+", "\n")
+    parts = F.split(F.btrim(text, F.lit("\n")), "&")
+    return F.array_join(F.transform(parts, _decoded), "")
+
+
+def _decoded(part: Column, place: Column) -> Column:
+    """The text from one ampersand to the next, with the reference that it begins with resolved."""
+    name = F.substring_index(part, ";", 1)
+    character = F.create_map(*map(F.lit, chain.from_iterable(_ENTITIES.items())))[name]
+    resolved = F.concat(character, F.when(name != part, F.substr(part, F.length(name) + 2)))
+    return F.when(place == 0, part).otherwise(F.coalesce(resolved, F.concat(F.lit("&"), part)))
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

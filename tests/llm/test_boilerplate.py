@@ -78,11 +78,12 @@ def test_web_pages_lose_their_markup_and_their_frame(spark, tmp_path):
     page = (
         "<!DOCTYPE html><html><head><title>Title</title></head><script>x = '</p>'</script>"
         "<header><li><a href='/'>Home</a></li></header><!-- <p>hidden</p> -->"
-        "<p>Story <B>{0}</B>: 1 < 2 &amp;lt; 3<br>End {0}<footer>&copy; Example</footer>"
+        "<p>Story <B>{0}</B>: 1 < 2 &amp;lt; 3<br>End {0} &x; &amp<footer>&copy; Example</footer>"
     )
     rows = [(n, f"http://example.com/{n}", page.format(n)) for n in range(4)] + [(4, None, None)]
     pages = table(spark, rows, "page_id long, url string, html string")
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    expected = [(n, "example.com", f"Story {n}: 1 < 2 &lt; 3\nEnd {n}", 4, 2) for n in range(4)]
+    text = "Story {0}: 1 < 2 &lt; 3\nEnd {0} &x; &amp"
+    expected = [(n, "example.com", text.format(n), 4, 2) for n in range(4)]
     found = pages_without_boilerplate(spark, str(tmp_path)).collect()
     assert in_any_order(found) == [*expected, (4, None, "", 1, 0)]

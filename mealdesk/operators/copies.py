@@ -21,7 +21,7 @@ def restore_copies(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """
     is_flood = F.col("copies") > chunk_rows
     floods = in_chunks(rows.where(is_flood), chunk_rows)
-    dealt = floods.repartition(shuffle_partitions(rows.sparkSession), *floods.columns)
+    dealt = floods.repartition(shuffle_partitions(rows.sparkSession))
     return repeat_rows(rows.where(~is_flood).unionByName(dealt.drop("chunk")))
 
 

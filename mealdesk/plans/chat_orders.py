@@ -1,8 +1,9 @@
 """Chats joined with their orders: who is asking, and how far the order had come."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.functions.milestones import MILESTONE_SOURCES
@@ -60,6 +61,11 @@ def with_segments(chat_orders: DataFrame) -> DataFrame:
 
     Without an order they are all null, except that ``karma_score`` is 'uncategorized'.
     """
+    return chat_orders.withColumns(_segment_columns())
+
+
+@cache
+def _segment_columns() -> dict[str, Column]:
     of_the_order = {
         "ps_segment": default_segment(),
         "driver_partner": delivery_mode(),
@@ -68,12 +74,17 @@ def with_segments(chat_orders: DataFrame) -> DataFrame:
         "order_value_bucket": bucket_order_value(F.col("user_paid_amount")),
     }
     columns = {name: F.when(F.col("has_order"), value) for name, value in of_the_order.items()}
-    return chat_orders.withColumns({"karma_score": karma_segment(), **columns})
+    return {"karma_score": karma_segment(), **columns}
 
 
 def with_order_stage(chat_orders: DataFrame) -> DataFrame:
     """Add ``order_stage``: where the order stood when the chat reached an agent."""
-    return chat_orders.withColumn("order_stage", classify_stage(F.col("assigned_at")))
+    return chat_orders.withColumn("order_stage", _stage_at_assignment())
+
+
+@cache
+def _stage_at_assignment() -> Column:
+    return classify_stage(F.col("assigned_at"))
 
 
 def chat_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import all_present
 from mealdesk.operators.joins import lookup
-from mealdesk.sources.schemas import CHAT_HISTORY
+from mealdesk.sources.schemas import CHAT_HISTORY, conform_schema
 
 # The agent id of automatic handling, and the status of a withdrawn chat.
 AUTOMATIC_AGENT = 1
@@ -32,7 +32,7 @@ def filter_agent_chats(
 
 def distinct_chats(chats: DataFrame) -> DataFrame:
     """Collapse chats that agree in every chat column; differing versions of one key all stay."""
-    return chats.select(*CHAT_HISTORY.names).distinct()
+    return conform_schema(chats, CHAT_HISTORY).distinct()
 
 
 def agent_chats(chats: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Milestones, deadlines and the first missed deadline of each order."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.functions.breaches import (
@@ -25,30 +26,39 @@ from mealdesk.sources.tables import read_table
 
 def with_order_times(orders: DataFrame) -> DataFrame:
     """Replace the two systems' timestamps by one per milestone, and add the ``est_`` deadlines."""
-    # A column aliased to its own name would keep Spark from sharing a shuffle of these rows.
-    merged = [name for name, sources in MILESTONE_SOURCES.items() if sources != [name]]
-    raw_times = {source for name in merged for source in MILESTONE_SOURCES[name]}
-    timed = orders.select(
-        *(name for name in orders.columns if name not in raw_times),
-        *(milestone(name).alias(name) for name in merged),
-        *(deadline.alias(name) for name, deadline in estimate_deadlines().items()),
-    )
+    raw_times = {source for sources in MILESTONE_SOURCES.values() for source in sources}
     pickup = estimate_pickup(F.col("est_arrival_time"), F.col("est_kitchen_prep_time"))
+    timed = orders.withColumns(_order_times()).drop(*raw_times - MILESTONE_SOURCES.keys())
     return timed.withColumn("est_pickup_time", pickup)
 
 
+# Building the rules takes hundreds of calls into the JVM, and a stream plans anew for every batch.
+@cache
+def _order_times() -> dict[str, Column]:
+    """A column aliased to its own name would keep Spark from sharing a shuffle of the orders."""
+    merged = (name for name, sources in MILESTONE_SOURCES.items() if sources != [name])
+    return {name: milestone(name) for name in merged} | estimate_deadlines()
+
+
+@cache
+def _breach_columns(accept_seconds: int, assign_seconds: int) -> dict[str, Column]:
+    steps = service_steps(accept_seconds, assign_seconds)
+    return {
+        "breach": attribute_breach(steps),
+        "breach_seconds": breach_seconds(steps, F.col("breach")),
+        "breach_time": bucket_breach_time(F.col("breach_seconds")),
+    }
+
+
 def with_breach(
     timed_orders: DataFrame,
     accept_seconds: int = ACCEPT_SECONDS,
     assign_seconds: int = ASSIGN_SECONDS,
 ) -> DataFrame:
     """Add the first missed deadline as ``breach``, ``breach_seconds`` and ``breach_time``."""
-    steps = service_steps(accept_seconds, assign_seconds)
-    return (
-        timed_orders.withColumn("breach", attribute_breach(steps))
-        .withColumn("breach_seconds", breach_seconds(steps, F.col("breach")))
-        .withColumn("breach_time", bucket_breach_time(F.col("breach_seconds")))
-    )
+    for name, column in _breach_columns(accept_seconds, assign_seconds).items():
+        timed_orders = timed_orders.withColumn(name, column)
+    return timed_orders
 
 
 def latest_order_rows(orders: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

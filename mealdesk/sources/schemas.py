@@ -31,7 +31,9 @@ def update_feed_of(schema: T.StructType) -> T.StructType:
 
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the declared columns, types and order, matching columns by name."""
-    return rows.select(*schema.names).to(schema)
+    # Selecting fails on a missing column, which ``to`` alone would fill with nulls.
+    is_complete = set(schema.names) <= set(rows.columns)
+    return (rows if is_complete else rows.select(*schema.names)).to(schema)
 
 
 _CHAT_TYPES = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealdesk.functions import stages
 from mealdesk.functions.breaches import bucket_breach_time
 from mealdesk.functions.segments import bucket_order_value
+from mealdesk.operators.copies import restore_copies
 from mealdesk.plans.chat_orders import enrich_with_orders, with_order_stage, with_segments
 from mealdesk.plans.chats import agent_chats
 from mealdesk.plans.orders import with_breach, with_order_times
@@ -149,8 +150,8 @@ def test_breach_time_bands(spark):
 
 
 def segments(spark, chats, orders):
-    chats = agent_chats(frame(spark, chats, CHAT_HISTORY))
-    return with_segments(enrich_with_orders(chats, frame(spark, orders, ORDER_HISTORY)))
+    tables = frame(spark, chats, CHAT_HISTORY), frame(spark, orders, ORDER_HISTORY)
+    return restore_copies(with_segments(enrich_with_orders(*tables)))
 
 
 def test_a_chat_without_an_order_has_only_a_karma_segment(spark):

@@ -70,9 +70,10 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     halves = (F.shiftright("fingerprint", at).bitwiseAND(2**CODE_BITS - 1) for at in (0, 32))
     word = F.col("word")
     anchor, home = word.bitwiseXOR(F.col("step")), word.bitwiseXOR(F.col("step_home"))
-    # The rows multiply from here on, so they are first spread over all tasks.
+    # The rows multiply from here on, so they are first spread over all tasks. Spark would skip a
+    # shuffle by the plain column after a distinct, and then merge its small partitions.
     return (
-        fingerprints.repartition(shuffle_partitions(spark), "fingerprint")
+        fingerprints.repartition(shuffle_partitions(spark), F.xxhash64("fingerprint"))
         .select("fingerprint", F.posexplode(F.array(*halves)).alias("half", "word"))
         .withColumn("syndrome", _syndrome(word))
         .join(F.broadcast(_steps(spark, max_distance)), ["half", "syndrome"])

@@ -35,6 +35,10 @@ class Erasure:
             name: DayTable(facts.spark, table_path(data_dir, name), SOURCE_SCHEMAS[name])
             for name in _ACTIVITY_TABLES
         } | {"chat_facts": facts}
+        # Any other folder would read as empty, and the erasure would pass without erasing.
+        for table in self._dated.values():
+            if not table.is_declared():
+                raise ValueError(f"{table.path} isn't a landed table with day partitions")
 
     def run(self, run_date: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
         """Erase the customers last seen more than ``retention_days`` before ``run_date``.

@@ -14,6 +14,7 @@ from mealdesk.operators.joins import join_null_safe
 from mealdesk.sources.files import OwnFolder, SharedPath
 from mealdesk.sources.schemas import BIGINT, TEXT, conform_schema, extended
 
+_DECLARATION = "_schema.json"
 _REWRITE_MARKER = "_rewrite.json"
 
 
@@ -31,13 +32,17 @@ class DayTable:
 
     def create(self) -> None:
         """Create the table unless it exists. Refuse a folder that holds some other table."""
-        declaration = self._file("_schema.json")
+        declaration = self._file(_DECLARATION)
         declared = declaration.read_text(missing_ok=True)
         if not declared and not self.days():
             declaration.write_text(self.schema.json())
         elif not declared or StructType.fromJson(json.loads(declared)) != self.schema:
             raise ValueError(f"{self.path} holds a table that wasn't declared with this schema")
 
+    def is_declared(self) -> bool:
+        """Whether the folder holds a table that ``create`` made."""
+        return self._file(_DECLARATION).exists()
+
     def days(self) -> list[str]:
         """The days that have a partition."""
         names = SharedPath(self.spark, self.path).children()

@@ -136,3 +136,8 @@ def test_a_stopped_erasure_finishes_with_the_same_customers(spark, make_dir, tmp
         ("order_tags", None, 4, 1, 3),
     ]
     assert not list(tmp_path.rglob("_rewrite-*"))
+
+
+def test_an_erasure_refuses_sources_that_were_not_landed(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="isn't a landed table"):
+        Erasure(odd_dir, fact_table(spark), str(tmp_path))

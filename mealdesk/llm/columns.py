@@ -33,10 +33,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def document_key(id_column: str = "doc_id", *more: str) -> Column:
-    """What tells documents apart: the id, with a hash of the text and of ``more`` columns.
+def document_key(*more: str) -> Column:
+    """What tells documents apart: the id, a hash of the text, and any ``more`` columns.
 
     The key is never null, so rows without an id join like any other, and rows that share an id
-    stay apart unless they are copies.
+    stay apart unless they are copies. Its fields may be null, as they may once it is stored;
+    otherwise a join with stored keys would cast it, and shuffle the texts again.
     """
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64("text", *more).alias("content"))
+    content = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("id"), content.alias("content"), *more)

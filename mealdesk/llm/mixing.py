@@ -122,7 +122,7 @@ class Mix:
 
 
 def _key() -> Column:
-    return document_key("doc_id", "source").alias("key")
+    return document_key("source").alias("key")
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

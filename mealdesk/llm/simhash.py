@@ -101,7 +101,7 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("key")
     chosen = _with_groups(docs.select(key, fingerprint), max_distance).groupBy("group").agg(first)
     rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(chosen, "key", "left_semi").select("row.*")
+    return rows.join(chosen, "key").select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every row stays and counts as a page. A null text stays null, and null sources form one site.
     """
-    pages = docs.select("source", "text", F.struct("*").alias("doc"))
-    length = F.length("text").cast("long")
-    doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", length)
-    return drop_boilerplate(pages, site="source").select(doc.alias("doc")).select("doc.*")
+    cleaned = _unwrapped(drop_boilerplate(_wrapped(docs), site="source"), docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The rows come shard by shard, shuffled. Null is a source like any other, a null text has no
     words, and repeated input rows are one document.
     """
-    others = F.struct("*").dropFields("text").alias("doc")
-    mix = Mix(docs.select("doc_id", "source", "text", others))
-    columns = (F.col(name) if name == "text" else F.col("doc")[name] for name in docs.columns)
-    return mix.documents().select(*columns).toDF(*docs.columns)
+    return _unwrapped(Mix(_wrapped(docs)).documents(), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +59,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_manifest(docs)
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Keep the documents' own columns where those that an operator adds can't replace them."""
+    return docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("doc"))
+
+
+def _unwrapped(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.select(*(n if n == "text" else F.col("doc")[n].alias(n) for n in names))
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("line_dedup", remove_boilerplate),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mealdesk.llm.columns import WHITE_SPACE, bind, count_of, text_or_empty
 from mealdesk.llm.tables import read_corpus_table
+from mealdesk.operators.copies import count_copies
 from mealdesk.operators.joins import lookup
 from mealdesk.sources.workspace import materialize
 
@@ -43,11 +44,14 @@ _ENTITIES = {
 class BoilerplateRule:
     """A line goes if it is on more than ``max_ratio`` of a site's pages, and on ``min_pages``.
 
-    Without the second condition, a site with few pages would lose every line.
+    Without the second condition, a site with few pages would lose every line. With
+    ``copies_count_once``, equal texts of a site are one page, so that a text that was crawled many
+    times isn't taken for the site's frame and erased from all of its copies.
     """
 
     max_ratio: float = 0.02
     min_pages: int = 4
+    copies_count_once: bool = False
 
 
 def drop_boilerplate(
@@ -57,9 +61,9 @@ def drop_boilerplate(
 
     Every row and column stays, and ``n_lines`` and ``n_dropped_lines`` are added or replaced. Lines
     end at a line feed and are compared without the white space around them; blank ones always
-    stay. A page counts once per line, however often it has it. Each row is a page, repeated and
-    empty ones too. A null text stays null, a page of nothing but boilerplate becomes empty, and
-    rows without a site form one site.
+    stay. A page counts once per line, however often it has it. Each row is a page: an empty one
+    too, and a repeated one unless the rule says otherwise. A null text stays null, a page of
+    nothing but boilerplate becomes empty, and rows without a site form one site.
 
     Only hashes of lines are counted and joined, and no site's pages or lines meet in one task.
     """
@@ -70,9 +74,8 @@ def drop_boilerplate(
         F.struct(F.xxhash64(site).alias("site"), F.xxhash64("text").alias("text")).alias("page"),
     )
     lines = F.split("text", "\n")
-    outlines = materialize(
-        keyed.select("page", F.transform(lines, _line_hash).alias("lines")), "lines"
-    )
+    hashed = keyed.select("page", F.transform(lines, _line_hash).alias("lines"))
+    outlines = materialize(count_copies(hashed), "lines")
     marks = materialize(_boilerplate_places(outlines, rule), "boilerplate")
 
     places = F.col("places")
@@ -97,21 +100,19 @@ def _line_hash(line: Column) -> Column:
 
 def _boilerplate_places(outlines: DataFrame, rule: BoilerplateRule) -> DataFrame:
     """For each distinct ``page`` that has boilerplate, the ``places`` of those lines."""
-    site_sizes = outlines.groupBy("page.site").agg(F.count("*").alias("site_pages"))
+    pages = F.count("*") if rule.copies_count_once else F.sum("copies")
+    site_sizes = outlines.groupBy("page.site").agg(pages.alias("site_pages"))
     repeated = (
-        outlines.select("page.site", F.explode(F.array_distinct("lines")).alias("line"))
+        outlines.select("page.site", "copies", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(pages.alias("pages"))
         .where(F.col("pages") >= rule.min_pages)
     )
     ratio = F.col("pages") / F.col("site_pages")
     boilerplate = lookup(repeated, site_sizes, ["site"]).where(ratio > rule.max_ratio)
     boilerplate = materialize(boilerplate.select("site", "line"), "frequent-lines")
-    occurrences = (
-        outlines.distinct()
-        .select("page", "page.site", F.posexplode("lines").alias("place", "line"))
-        .where("line IS NOT NULL")
-    )
+    placed = F.posexplode("lines").alias("place", "line")
+    occurrences = outlines.select("page", "page.site", placed).where("line IS NOT NULL")
     return (
         lookup(occurrences, boilerplate, ["site", "line"], "left_semi")
         .groupBy("page")

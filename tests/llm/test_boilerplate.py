@@ -59,6 +59,14 @@ def test_a_line_must_exceed_the_ratio_on_its_own_site(spark):
     assert sorted((row.source, row.text) for row in changed) == [("small", n) for n in "0123"]
 
 
+def test_copies_can_count_as_one_page(spark):
+    rows = [(n, f"Story {min(n, 4)}\nHome", "site") for n in range(50)]
+    by_row = cleaned(spark, rows, BoilerplateRule(0.5))
+    by_text = cleaned(spark, rows, BoilerplateRule(0.5, copies_count_once=True))
+    assert {row.text for row in by_row if row.doc_id >= 4} == {""}
+    assert sorted(row[:2] for row in by_text) == [(n, f"Story {min(n, 4)}") for n in range(50)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert cleaned(spark, [], BoilerplateRule()) == []
 

@@ -7,7 +7,7 @@ works on all that the stage before it kept. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.llm.boilerplate import drop_boilerplate
+from mealdesk.llm.boilerplate import BoilerplateRule, drop_boilerplate
 from mealdesk.llm.mixing import Mix
 from mealdesk.llm.packing import packing_manifest
 from mealdesk.llm.simhash import drop_near_duplicates
@@ -28,9 +28,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that many documents of a source share, and bring ``n_chars`` up to date.
 
-    Every row stays and counts as a page. A null text stays null, and null sources form one site.
+    Every row stays. Equal texts of a source count as one page, so that the next stage still finds
+    their content to keep once. A null text stays null, and null sources form one site.
     """
-    cleaned = _unwrapped(drop_boilerplate(_wrapped(docs), site="source"), docs.columns)
+    rule = BoilerplateRule(copies_count_once=True)
+    cleaned = _unwrapped(drop_boilerplate(_wrapped(docs), "source", rule), docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

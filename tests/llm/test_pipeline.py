@@ -12,6 +12,7 @@ from tests.llm.corpus import odd_documents, prose, reworded, table
 CLEAN = {1000 + n: prose(200 + n, 80) for n in range(400)}
 TOXIC = {2000 + n: f"{prose(700 + n, 30)} stinkpot {prose(800 + n, 30)} dolt" for n in range(40)}
 COPIES = {3000: CLEAN[1001], 3001: prose(900, 4_000), 3002: reworded(prose(900, 4_000), 1)}
+COPIES |= dict.fromkeys(range(3100, 3400), CLEAN[1002])
 DISGUISED = {4000: f"{prose(901, 50)} 5t1nkp0t and d o l t"}
 FOOTER = "\nFollow us for more"
 

@@ -150,7 +150,8 @@ def near_duplicate_classes(
     Equal sets are compared once. Others meet only in cells, if they share one of their rarest
     signatures and lie in neighbouring length partitions, which loses no similar pair. Each set is
     first compared with one leader per cell. That joins up groups of near copies in linear work,
-    and only sets that are still in different classes are then paired.
+    and only sets that are still in different classes are then paired, if both have enough
+    signatures left after the shared one. So texts that merely share a passage are never paired.
 
     Null texts and those without words form one class. Repeated rows stay, a null id never names a
     class that has another, other columns are ignored and no documents give no rows.
@@ -163,7 +164,7 @@ def near_duplicate_classes(
     leaders = members.groupBy("cell").agg(F.min("node").alias("other"))
     first_links = _verified(lookup(members, leaders, ["cell"]), sets, threshold)
     classed = _with_class(members, first_links)
-    further_links = _verified(_pairs_across_classes(classed), sets, threshold)
+    further_links = _verified(_pairs_across_classes(classed, threshold), sets, threshold)
 
     classed = _with_class(signed.select("doc_id", "node"), first_links.unionByName(further_links))
     names = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"))
@@ -174,11 +175,13 @@ def _cell_members(sets: DataFrame, threshold: float) -> DataFrame:
     """Put each set in a cell per signature of its prefix, in its own partition and the next.
 
     If all sets are sorted from rare to frequent signatures, two similar ones can't both do without
-    so long a prefix in what they share.
+    so long a prefix in what they share. A member has its set's ``size``, and as its ``rest`` the
+    number of signatures from the cell's own onwards.
     """
     size = F.size("signatures")
     postings = sets.select(
         "node",
+        size.alias("size"),
         length_partition(F.col("signatures"), threshold).alias("partition"),
         (size - F.ceil(size * threshold - _ROUNDING) + 1).alias("prefix"),
         F.explode("signatures").alias("signature"),
@@ -189,7 +192,8 @@ def _cell_members(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= prefix AND count > 1")
         .withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
-        .select("node", F.struct("signature", "partition").alias("cell"))
+        .withColumn("rest", F.col("size") - F.col("rank") + 1)
+        .select("node", "size", "rest", F.struct("signature", "partition").alias("cell"))
     )
 
 
@@ -198,11 +202,30 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(rows, classes, ["node"]).withColumn("class", F.coalesce("component", "node"))
 
 
-def _pairs_across_classes(members: DataFrame) -> DataFrame:
-    others = members.selectExpr("cell", "class AS other_class", "node AS other")
-    classes = others.select("cell", "other_class").distinct()
-    visits = join_null_safe(members, classes, ["cell"], "inner").where("class < other_class")
-    return join_null_safe(visits, others, ["cell", "other_class"], "inner")
+def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
+    """Pair each member with the sets of other classes that are no longer and could be similar.
+
+    In the cell of their rarest shared signature, two sets share at most the lesser ``rest``. That
+    bound is applied to each set alone, then to whole classes, and only then to single pairs.
+    """
+
+    def suffices(shared: Column, sizes: Column) -> Column:
+        return shared >= (sizes - shared) * threshold - _ROUNDING
+
+    size, other_size = F.col("size"), F.col("other_size")
+    could_match = (other_size <= size) & suffices(F.least("rest", "other_rest"), size + other_size)
+    others = members.selectExpr(
+        "cell", "class AS other_class", "node AS other", "size AS other_size", "rest AS other_rest"
+    ).where(suffices(F.col("other_rest"), 2 * other_size))
+    classes = others.groupBy("cell", "other_class").agg(
+        F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
+    )
+    visits = (
+        join_null_safe(members, classes, ["cell"], "inner")
+        .where(could_match & (F.col("class") != F.col("other_class")))
+        .drop("other_size", "other_rest")
+    )
+    return join_null_safe(visits, others, ["cell", "other_class"], "inner").where(could_match)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -1,10 +1,12 @@
 """Spot signatures and their matching, against a plain version."""
 
+import random
 import re
 
 import pytest
 from xxhash import xxh64_intdigest
 
+from mealdesk.llm import spot_signatures
 from mealdesk.llm.spot_signatures import SpotSigs, compare_texts, near_duplicate_classes
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -75,6 +77,40 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert in_any_order(found) == in_any_order(zip(ids, expected))
 
 
+def text_with(signatures) -> str:
+    """A text with exactly one signature for each of the given names."""
+    return " ".join(f"the {name} {name}" for name in signatures)
+
+
+def test_no_link_at_the_threshold_is_pruned(spark):
+    dice = random.Random(5)
+    families = [[f"f{family}s{n}" for n in range(6 + family % 20)] for family in range(60)]
+    sets = [
+        set(dice.sample(names, len(names) - dice.randint(0, len(names) // 3)))
+        for names in families * 8
+    ]
+    ids = list(range(len(sets)))
+    expected = least_reachable(ids, lambda one, other: jaccard(sets[one], sets[other]) >= 0.8)
+    assert 100 < len(set(expected)) < 400
+    rows = [(n, text_with(sorted(names)), None) for n, names in enumerate(sets)]
+    assert sorted(near_duplicate_classes(table(spark, rows)).collect()) == list(zip(ids, expected))
+
+
+def test_texts_that_share_a_long_passage_are_not_all_paired(spark, monkeypatch):
+    verified, compared = spot_signatures._verified, []
+
+    def counting(pairs, *more):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return verified(pairs, *more)
+
+    monkeypatch.setattr(spot_signatures, "_verified", counting)
+    passage = [f"shared{n}" for n in range(42)]
+    rows = [(n, text_with(passage + [f"d{n}s{m}" for m in range(8)]), None) for n in range(300)]
+    found = near_duplicate_classes(table(spark, rows)).collect()
+    assert all(row.class_id == row.doc_id for row in found)
+    assert sum(compared) <= len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert compare_texts(table(spark, [], PAIRS), {"twin": "other"}).isEmpty()
     assert near_duplicate_classes(table(spark, [])).isEmpty()

@@ -8,6 +8,9 @@ hold calls, and the text of a ``tool`` message is the result of one::
 
 Logs list calls in any order and results as they happened to arrive. For training, a call comes
 after those it depends on, and the results follow their calls' message in the same order.
+
+Linking and numbering work on outlines of the messages, which hold ids and names but no content. The
+texts are shuffled once, to meet their verdicts, and are never stored.
 """
 
 from collections.abc import Mapping
@@ -50,87 +53,86 @@ def format_messages(log: DataFrame, tools: Mapping[str, JsonSchema]) -> DataFram
         F.coalesce(F.lower(F.trim("role")), F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
     ).withColumn("place", F.struct("turn", F.xxhash64("role", "text").alias("tie")))
-    calls = materialize(_calls(messages.where("role = 'assistant'"), tools), "calls")
-    results = _results(messages.where("role = 'tool'"))
-    links = materialize(_link(calls, results), "links")
-
-    spoken = F.when(F.col("role") == "assistant", F.regexp_replace("text", _CALL, ""))
-    parts = [
-        messages.where("role != 'tool'").select(
-            "conv_id", "place", "role", _json_string(F.coalesce(spoken, "text")).alias("content")
-        ),
-        _judged_calls(calls, links),
-        _unmet_dependencies(calls, links),
-        _placed_results(results, links),
-    ]
+    outlines = materialize(_outlines(messages, tools), "outlines")
     numbered = with_offsets(
-        materialize(_serialised(union_all(parts)), "messages"),
+        materialize(_verdicts(outlines), "verdicts"),
         ["conv_id"],
-        order=["place", "answers_rank"],
-        stretch=F.floor(F.col("place.turn") / TURNS_PER_STRETCH),
+        order=["new_place", "answers_rank"],
+        stretch=F.floor(F.col("new_place.turn") / TURNS_PER_STRETCH),
         weight=F.lit(1),
         name="position",
     )
-    return numbered.select("conv_id", "position", "role", "message", "problems")
+    return _with_texts(numbered, messages).select(
+        "conv_id", "position", "role", _canonical_message().alias("message"), "problems"
+    )
 
 
 def _field(value: Column, name: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, f"$.{name}", kind)
 
 
-def _json_string(text: Column) -> Column:
-    return F.to_json(text.cast("variant"))
+def _call_texts() -> Column:
+    return F.regexp_extract_all("text", F.lit(_CALL), 1)
+
+
+def _needs(call: Column) -> Column:
+    listed = F.coalesce(_field(call, "depends_on", "array<string>"), F.array())
+    return F.array_sort(F.array_distinct(F.array_compact(listed)))
+
 
+def _arguments(call: Column) -> Column:
+    """Some logs give the arguments as JSON within a string, and some leave empty ones out."""
 
-def _call_key(call_id: str) -> Column:
-    """Ids are unique only within a conversation. Without an id there is no key."""
-    return F.when(F.col(call_id).isNotNull(), F.struct("conv_id", F.col(call_id).alias("id")))
+    def unquoted(given: Column) -> Column:
+        quoted = F.when(has_type(given, "string"), F.try_parse_json(given.cast("string")))
+        return F.coalesce(quoted, given, F.parse_json(F.lit("{}")))
+
+    return bind(_field(call, "arguments", "variant"), unquoted)
+
+
+def _is_malformed(call: Column) -> Column:
+    return _field(call, "id").isNull() | _field(call, "name").isNull()
+
+
+def _with_key(rows: DataFrame) -> DataFrame:
+    """An ``id`` is unique only within a conversation. Without an id there is no ``key``."""
+    return rows.withColumn("key", F.when(F.col("id").isNotNull(), F.struct("conv_id", "id")))
 
 
 def _problems(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
-def _calls(messages: DataFrame, tools: Mapping[str, JsonSchema]) -> DataFrame:
-    """One row per call, with its ``rank`` in its message and the problems that it shows alone."""
-
-    def outline(text: Column) -> Column:
-        value = F.try_parse_json(text)
-        needs = F.coalesce(_field(value, "depends_on", "array<string>"), F.array())
-        needs = F.array_sort(F.array_distinct(F.array_compact(needs)))
-        return F.struct(_field(value, "id").alias("id"), needs.alias("needs"), text.alias("text"))
-
-    outlines = F.transform(F.regexp_extract_all("text", F.lit(_CALL), 1), outline)
-    ordered = F.posexplode(bind(outlines, _in_dependency_order)).alias("rank", "call")
-    # Some logs give the arguments as JSON within a string.
-    given = _field(F.col("value"), "arguments", "variant")
-    quoted = F.when(has_type(given, "string"), F.try_parse_json(given.cast("string")))
-    calls = (
-        messages.select("conv_id", "place", ordered)
-        .select("conv_id", "place", "rank", "call.*", F.try_parse_json("call.text").alias("value"))
-        .withColumn("name", _field(F.col("value"), "name"))
-        .withColumn("arguments", F.coalesce(quoted, given, F.parse_json(F.lit("{}"))))
-    )
-
-    name, is_valid = F.col("name"), F.lit(None).cast("boolean")
-    for tool, schema in tools.items():
-        is_valid = F.when(name == tool, conforms(F.col("arguments"), schema)).otherwise(is_valid)
-    is_malformed = F.col("id").isNull() | name.isNull()
-    depends_on = F.when(F.size("needs") > 0, F.col("needs")).alias("depends_on")
-    canonical = F.when(is_malformed, _to_json(F.col("text").alias("unparsed"))).otherwise(
-        _to_json("arguments", depends_on, "id", "name")
-    )
-    problems = _problems(
-        malformed_call=is_malformed,
-        unknown_tool=name.isNotNull() & ~name.isin(list(tools)),
-        invalid_arguments=~is_valid,
-        dependency_cycle=F.col("is_stuck"),
-    )
-    return calls.select(
-        *("conv_id", "place", "rank", "name", "needs"),
-        _call_key("id").alias("key"),
-        canonical.alias("json"),
-        problems.alias("problems"),
+def _outlines(messages: DataFrame, tools: Mapping[str, JsonSchema]) -> DataFrame:
+    """Per distinct message, its ``calls`` in order or, if it ``is_result``, its call's ``id``."""
+
+    def outline(call: Column, logged_as: Column) -> Column:
+        name = _field(call, "name")
+
+        def is_valid(arguments: Column) -> Column:
+            by_tool = (F.when(name == tool, conforms(arguments, tools[tool])) for tool in tools)
+            return F.coalesce(*by_tool, F.lit(True))
+
+        problems = _problems(
+            malformed_call=_is_malformed(call),
+            unknown_tool=name.isNotNull() & ~name.isin(list(tools)),
+            invalid_arguments=~bind(_arguments(call), is_valid),
+        )
+        return F.struct(
+            logged_as.alias("logged_as"),
+            _field(call, "id").alias("id"),
+            name.alias("name"),
+            _needs(call).alias("needs"),
+            problems.alias("problems"),
+        )
+
+    parsed = F.transform(_call_texts(), lambda text: F.try_parse_json(text))
+    calls = bind(F.transform(parsed, outline), _in_dependency_order)
+    is_result = F.col("role") == "tool"
+    return messages.select(
+        *("conv_id", "place", is_result.alias("is_result")),
+        F.when(F.col("role") == "assistant", calls).alias("calls"),
+        F.when(is_result, _field(F.try_parse_json("text"), "id")).alias("id"),
     ).distinct()
 
 
@@ -165,17 +167,27 @@ def _in_dependency_order(calls: Column) -> Column:
     )
 
 
-def _results(messages: DataFrame) -> DataFrame:
-    value = F.col("value")
-    content = F.when(F.col("tool_call_id").isNull(), _json_string(F.col("text"))).otherwise(
-        F.to_json(_field(value, "content", "variant"))
-    )
-    return (
-        messages.withColumn("value", F.try_parse_json("text"))
-        .withColumn("tool_call_id", _field(value, "id"))
-        .withColumns({"key": _call_key("tool_call_id"), "content": content})
-        .select("conv_id", "place", "role", "key", "tool_call_id", "content")
+def _verdicts(outlines: DataFrame) -> DataFrame:
+    """Per message: where it goes, its ``problems``, and what its JSON needs besides its text."""
+    ranked = outlines.select("conv_id", "place", F.posexplode("calls").alias("rank", "call"))
+    calls = _with_key(ranked.select("conv_id", "place", "rank", "call.*"))
+    results = _with_key(outlines.where("is_result").select("conv_id", "place", "id"))
+    links = materialize(_link(calls, results), "links")
+
+    call_order = F.col("calls.logged_as").alias("call_order")
+    parts = [
+        outlines.where("NOT is_result").select("conv_id", "place", call_order),
+        _faulty_calls(calls, links),
+        _unmet_dependencies(calls, links),
+    ]
+    problems = F.array_sort(F.array_distinct(F.flatten(F.collect_set("problems"))))
+    spoken = (
+        union_all(parts)
+        .groupBy("conv_id", "place")
+        .agg(F.any_value("call_order", True).alias("call_order"), problems.alias("problems"))
+        .withColumn("new_place", F.col("place"))
     )
+    return union_all([spoken, _placed_results(results, links)])
 
 
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -186,23 +198,24 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     return asked.join(answered.hint("shuffle_hash"), "key", "left")
 
 
-def _judged_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
+def _faulty_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     is_first = F.expr("place = first_call.place AND rank = first_call.rank")
     problems = _problems(
-        duplicate_call=~is_first, unanswered_call=is_first & F.col("first_result").isNull()
+        dependency_cycle=F.col("is_stuck"),
+        duplicate_call=~is_first,
+        unanswered_call=is_first & F.col("first_result").isNull(),
     )
-    return lookup(calls, links, ["key"], spread_by=["conv_id", "place"]).select(
-        "conv_id",
-        "place",
-        F.struct("rank", "json").alias("call"),
-        F.concat("problems", problems).alias("problems"),
+    return (
+        lookup(calls, links, ["key"], spread_by=["conv_id", "place"])
+        .select("conv_id", "place", F.concat("problems", problems).alias("problems"))
+        .where(F.size("problems") > 0)
     )
 
 
 def _unmet_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
     needed = calls.select("conv_id", "place", F.explode("needs").alias("id"))
     return (
-        lookup(needed.withColumn("key", _call_key("id")), links, ["key"])
+        lookup(_with_key(needed), links, ["key"])
         .where("first_call IS NULL OR first_call.place > place")
         .select("conv_id", "place", F.array(F.lit("unmet_dependency")).alias("problems"))
     )
@@ -217,31 +230,51 @@ def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
         duplicate_result=~is_linked,
     )
     return lookup(results, links, ["key"], spread_by=["conv_id", "place"]).select(
-        *("conv_id", "role", "tool_call_id", "content"),
-        F.when(is_linked, F.col("first_call.place")).otherwise(F.col("place")).alias("place"),
+        *("conv_id", "place", F.col("id").alias("tool_call_id"), problems.alias("problems")),
+        F.when(is_linked, F.col("first_call.place")).otherwise(F.col("place")).alias("new_place"),
         F.when(is_linked, F.col("first_call.rank")).alias("answers_rank"),
         F.when(is_linked, F.col("first_call.name")).alias("name"),
-        F.when(is_linked, None).otherwise(problems).alias("problems"),
     )
 
 
-def _serialised(parts: DataFrame) -> DataFrame:
-    """Gather each message from its parts, which all stem from one row of the log or its copies."""
-    single = (F.any_value(name, True).alias(name) for name in ("content", "name", "tool_call_id"))
-    gathered = parts.groupBy("conv_id", "place", "answers_rank").agg(
-        *single,
-        F.max("role").alias("role"),
-        F.sort_array(F.collect_list("call"))["json"].alias("calls"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-    )
-    calls = F.when(F.size("calls") > 0, F.transform("calls", lambda call: F.try_parse_json(call)))
-    content = F.try_parse_json("content").alias("content")
-    message = _to_json(content, "name", "role", "tool_call_id", calls.alias("tool_calls"))
-    return gathered.select(
-        "conv_id", "place", "answers_rank", "role", message.alias("message"), "problems"
-    )
+def _with_texts(verdicts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add ``role`` and ``text``. No key is null, so one shuffle both drops copies and joins."""
+    keys = {
+        "conversation": F.struct("conv_id"),
+        "turn": F.col("place.turn"),
+        "tie": F.col("place.tie"),
+    }
+    texts = messages.withColumns(keys).select(*keys, "role", "text").dropDuplicates(list(keys))
+    return texts.join(verdicts.withColumns(keys), list(keys))
+
+
+def _canonical_message() -> Column:
+    """JSON of the fields that aren't null, by name. Variants within it sort their own keys."""
+    spoken = F.when(F.col("role") == "assistant", F.regexp_replace("text", _CALL, ""))
+    content = F.when(
+        F.col("tool_call_id").isNotNull(), _field(F.try_parse_json("text"), "content", "variant")
+    ).otherwise(F.coalesce(spoken, "text").cast("variant"))
+
+    def in_order(texts: Column) -> Column:
+        return F.transform("call_order", lambda logged_as: _canonical_call(texts[logged_as]))
+
+    calls = F.when(F.size("call_order") > 0, bind(_call_texts(), in_order)).alias("tool_calls")
+    fields = F.struct(content.alias("content"), "name", "role", "tool_call_id", calls)
+    return F.to_json(fields, {"ignoreNullFields": "true"})
+
+
+def _canonical_call(text: Column) -> Column:
+    """The fields of a call by name, or just its ``unparsed`` text if it is malformed."""
 
+    def fields(call: Column) -> Column:
+        sound = {
+            "arguments": _arguments(call),
+            "depends_on": bind(_needs(call), lambda needs: F.when(F.size(needs) > 0, needs)),
+            "id": _field(call, "id"),
+            "name": _field(call, "name"),
+        }
+        given = (F.when(call.isNotNull(), value).alias(name) for name, value in sound.items())
+        return F.struct(*given, F.when(call.isNull(), text).alias("unparsed"))
 
-def _to_json(*fields_by_name: Column | str) -> Column:
-    """A JSON object of the fields that aren't null. Variants within it sort their own keys."""
-    return F.to_json(F.struct(*fields_by_name), {"ignoreNullFields": "true"})
+    if_sound = bind(F.try_parse_json(text), lambda call: F.when(~_is_malformed(call), call))
+    return bind(if_sound, fields)

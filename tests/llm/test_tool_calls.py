@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from graphlib import TopologicalSorter
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from mealdesk.llm.json_schema import conforms
 from mealdesk.llm.tool_calls import format_messages
+from mealdesk.session import session_settings
+from tests.comparison import physical_plan
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
 LOG = "conv_id long, turn long, role string, text string"
@@ -136,6 +139,18 @@ def test_a_row_of_nulls_comes_last(formatted):
     assert formatted[None][-1].message == '{"content":"","role":"unknown"}'
 
 
+def test_a_malformed_call_is_kept_as_it_was_written(formatted):
+    (message,) = formatted["malformed_call"]
+    assert json.loads(message.message)["tool_calls"] == [{"unparsed": '{"id": '}, {"unparsed": "7"}]
+
+
+def test_texts_are_shuffled_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(format_messages(table(spark, ROWS[:5], LOG), {}))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_log_gives_no_messages(spark):
     assert format_messages(table(spark, [], LOG), {}).isEmpty()
 

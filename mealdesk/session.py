@@ -14,9 +14,13 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Their plans are large: keep the generated code, and spend little on describing them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
+    # A job has its application to itself. With a class loader per session, executors would ask for
+    # unknown class names over the network whenever they compile generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -30,6 +34,7 @@ def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -
     """Start a session on this machine, tuned so that small tables still use all ``cores``."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -5,11 +5,14 @@ never merges across those runs. The same cuts are found here for a whole batch a
 depends on more than the neighbouring characters (after an apostrophe, around special tokens,
 combining marks and characters that are new to Unicode) the runs stay together, and the tokenizer
 splits them itself. The ids are therefore always those of the whole text.
+
+A SentencePiece BPE model never merges across the start of a word, so its pre-tokens are the words.
 """
 
 import os
 import re
 import unicodedata
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from pathlib import Path
@@ -18,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from mealdesk.llm.batches import bounds_of, cut_bytes, flat_bytes, text_slices
@@ -30,28 +34,24 @@ ID_TYPE = np.dtype("<u4")
 
 _PRETOKENS_PER_CALL = 256
 _LETTER, _DIGIT, _SIGN, _SPACE, _DOUBTFUL = range(5)
+_WORD_MARK = "▁"
 _PROBE = "It's 10:45,  they'll pay €3.50 for\tcrème brûlée!\n\n (See no.7_b)  "
 
 
-class BatchTokenizer:
-    """A ``tokenizers`` BPE model, given as its JSON definition, applied one pre-token at a time."""
-
-    def __init__(self, definition: str) -> None:
-        self._model = Tokenizer.from_str(definition)
-        self._model.no_truncation()
-        self._model.no_padding()
-        self._specials = [t.content for t in self._model.get_added_tokens_decoder().values()]
+class PretokenEncoder(ABC):
+    """A tokenizer that is applied to each distinct pre-token of a batch of texts."""
 
+    @abstractmethod
     def split(self, texts: pa.Array) -> CodedTexts:
         """Cut non-null texts into their pre-tokens."""
-        data, text_bounds = flat_bytes(texts)
-        starts = (
-            (self._starts(texts[part]) + text_bounds[part.start]).astype(np.int32)
-            for part in text_slices(texts)
-        )
-        cuts = np.concatenate([*starts, np.int32([len(data)])])
-        bounds = cuts.searchsorted(text_bounds.astype(np.int32))
-        return CodedTexts.of(cut_bytes(data, cuts, pa.string()), bounds)
+
+    @abstractmethod
+    def check_cuts(self) -> None:
+        """Raise if the tokenizer merges across the cuts, or adds something at each of them."""
+
+    @abstractmethod
+    def _pieces(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pre-tokens end to end, and how many each has."""
 
     def count_pieces(self, pretokens: pa.Array) -> np.ndarray:
         """The number of tokens that each pre-token becomes."""
@@ -66,15 +66,36 @@ class BatchTokenizer:
             ids, pretoken_bounds = flat_bytes(packed.take(some.codes))
             yield part, ids.view(ID_TYPE), pretoken_bounds[some.bounds] // ID_TYPE.itemsize
 
+    def _ids_of(self, text: str) -> list[int]:
+        _, ids, _ = next(self.encode(pa.array([text])))
+        return ids.tolist()
+
+
+class BatchTokenizer(PretokenEncoder):
+    """A ``tokenizers`` BPE model, given as its JSON definition."""
+
+    def __init__(self, definition: str) -> None:
+        self._model = Tokenizer.from_str(definition)
+        self._model.no_truncation()
+        self._model.no_padding()
+        self._specials = [t.content for t in self._model.get_added_tokens_decoder().values()]
+
+    def split(self, texts: pa.Array) -> CodedTexts:
+        data, text_bounds = flat_bytes(texts)
+        starts = (
+            (self._starts(texts[part]) + text_bounds[part.start]).astype(np.int32)
+            for part in text_slices(texts)
+        )
+        cuts = np.concatenate([*starts, np.int32([len(data)])])
+        bounds = cuts.searchsorted(text_bounds.astype(np.int32))
+        return CodedTexts.of(cut_bytes(data, cuts, pa.string()), bounds)
+
     def check_cuts(self) -> None:
-        """Raise if the tokenizer merges across the cuts, or adds something at each of them."""
         probe = _PROBE + "".join(f"a  {special}  b{special}" for special in self._specials)
-        _, ids, _ = next(self.encode(pa.array([probe])))
-        if ids.tolist() != self._model.encode(probe, add_special_tokens=False).ids:
+        if self._ids_of(probe) != self._model.encode(probe, add_special_tokens=False).ids:
             raise ValueError("This tokenizer doesn't split at letters, digits, signs and spaces")
 
     def _pieces(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pre-tokens end to end, and how many each has."""
         ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
         for start in range(0, len(pretokens), _PRETOKENS_PER_CALL):
             some = pretokens.slice(start, _PRETOKENS_PER_CALL).to_numpy(False).tolist()
@@ -111,6 +132,37 @@ class BatchTokenizer:
         return cuts
 
 
+class SentencePieceTokenizer(PretokenEncoder):
+    """A SentencePiece BPE model, given as the bytes of its file."""
+
+    def __init__(self, definition: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=definition)
+
+    def split(self, texts: pa.Array) -> CodedTexts:
+        """The first blank after a word is cut out, since the model puts one before any input."""
+        data, text_bounds = flat_bytes(texts)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[text_bounds] = True
+        is_gap = (data == ord(" ")) & ~is_start[:-1] & ~is_start[1:]
+        is_gap[1:] &= (data[:-1] != ord(" ")) & (data[:-1] != _WORD_MARK.encode()[-1])
+        is_start[1:] |= is_gap
+        starts = np.flatnonzero(is_start)
+        cuts = starts - np.flatnonzero(is_gap).searchsorted(starts)
+        words = cut_bytes(data[~is_gap], cuts, pa.string())
+        return CodedTexts.of(words, starts.searchsorted(text_bounds))
+
+    def check_cuts(self) -> None:
+        pieces = map(self._model.id_to_piece, range(self._model.vocab_size()))
+        spans_words = any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in pieces)
+        if spans_words or self._ids_of(_PROBE) != self._model.encode(_PROBE):
+            raise ValueError("This tokenizer doesn't split at the start of each word")
+
+    def _pieces(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = (self._model.encode(pretoken.as_py()) for pretoken in pretokens)
+        ids = pa.array(encoded, pa.large_list(pa.from_numpy_dtype(ID_TYPE)))
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+
 @cache
 def _character_kinds() -> np.ndarray:
     """The kind of each character of the basic plane. The last entry serves all beyond it."""
@@ -128,17 +180,23 @@ def _character_kinds() -> np.ndarray:
 
 
 def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
-    """Send a tokenizer file to the executors. A bare name is looked up in ``$TOKENIZER_DIR``."""
-    definition = Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
-    _tokenizer_of(definition).check_cuts()
-    return spark.sparkContext.broadcast(definition)
+    """Send a tokenizer file to the executors. A bare name is looked up in ``$TOKENIZER_DIR``.
+
+    A ``.model`` file is read by ``sentencepiece``, and any other by ``tokenizers``.
+    """
+    path = Path(os.environ.get("TOKENIZER_DIR", ""), file)
+    content = path.suffix, path.read_bytes()
+    _tokenizer_of(*content).check_cuts()
+    return spark.sparkContext.broadcast(content)
 
 
-def open_tokenizer(shared: Broadcast) -> BatchTokenizer:
+def open_tokenizer(shared: Broadcast) -> PretokenEncoder:
     """The shared tokenizer, loaded once per worker."""
-    return _tokenizer_of(shared.value)
+    return _tokenizer_of(*shared.value)
 
 
 @lru_cache(maxsize=1)
-def _tokenizer_of(definition: str) -> BatchTokenizer:
-    return BatchTokenizer(definition)
+def _tokenizer_of(suffix: str, definition: bytes) -> PretokenEncoder:
+    if suffix == ".model":
+        return SentencePieceTokenizer(definition)
+    return BatchTokenizer(definition.decode())

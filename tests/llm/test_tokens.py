@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
-from mealdesk.llm.pretokens import BatchTokenizer
+from mealdesk.llm.pretokens import BatchTokenizer, SentencePieceTokenizer
 from mealdesk.llm.token_counts import TOKENIZER_FILE, count_tokens, document_token_counts
 from tests.llm.corpus import ODD_TEXTS, in_any_order, library_ids, odd_documents, prose, table
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+PIECE_FILE = "piece_bpe_32k.model"
 TRICKY = [*" \t\n\r\x85 　'sdtA7².!é́İΣ食", "'ll", "'re", "<|endoftext|>", "<|", "|>"]
 
 
@@ -80,6 +82,31 @@ def test_counts_are_those_of_the_library_wherever_the_join_runs(spark, max_commo
     assert in_any_order(counts.collect()) == in_any_order(expected)
 
 
+@cache
+def piece_models() -> tuple[SentencePieceTokenizer, SentencePieceProcessor]:
+    content = Path(os.environ["TOKENIZER_DIR"], PIECE_FILE).read_bytes()
+    return SentencePieceTokenizer(content), SentencePieceProcessor(model_proto=content)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.sampled_from([*" ▁с", "<s>"])).map("".join)))
+def test_any_texts_get_the_ids_of_sentencepiece(texts):
+    ours, library = piece_models()
+    found = [
+        ids[start:end].tolist()
+        for _, ids, bounds in ours.encode(pa.array(texts, pa.string()))
+        for start, end in zip(bounds, bounds[1:])
+    ]
+    assert found == [library.encode(text) for text in texts]
+
+
+def test_counts_are_those_of_sentencepiece(spark):
+    rows = [(n, text, None) for n, (_, text, _) in enumerate(odd_documents())]
+    counts = count_tokens(table(spark, rows), PIECE_FILE, max_common=50).collect()
+    expected = {n: len(piece_models()[1].encode(text or "")) for n, text, _ in rows}
+    assert {row.doc_id: row.n_tokens for row in counts} == expected
+
+
 def test_no_documents_give_no_counts(spark):
     assert count_tokens(table(spark, [])).isEmpty()
 

@@ -19,7 +19,7 @@ from mealdesk.llm.tables import read_corpus_table
 from mealdesk.operators.joins import join_null_safe
 from mealdesk.sources.workspace import materialize
 
-# The table of sources is ranked in one task and broadcast, so its size is checked.
+# The table of sources is ranked in one task and broadcast, so its size is checked first.
 MAX_SOURCES = 100_000
 
 
@@ -56,11 +56,11 @@ class Mix:
         sized = docs.select(_key(), "source", size.alias("size")).distinct()
         self._sized = materialize(sized, "sizes")
         sources = self._sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        if (count := sources.count()) > MAX_SOURCES:
+            raise ValueError(f"{count} sources are more than {MAX_SOURCES}; group them first")
         self.targets = materialize(_with_targets(sources, recipe), "targets")
 
-        count, blocks = self.targets.agg(F.count("*"), F.sum("blocks")).first()
-        if count > MAX_SOURCES:
-            raise ValueError(f"{count} sources are more than {MAX_SOURCES}; group them first")
+        (blocks,) = self.targets.agg(F.sum("blocks")).first()
         self.shards = -(-(blocks or 0) // recipe.blocks_per_shard)
         dealt = deal_blocks(self.targets, self.shards, recipe.blocks_per_shard, recipe.seed)
         self._draws = self._blocks().join(dealt, ["source_no", "block"])

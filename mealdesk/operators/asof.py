@@ -1,13 +1,14 @@
 """The as-of join: for each row, the nearest event of its key before or after a moment."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import all_present
 from mealdesk.operators.joins import union_all
-from mealdesk.operators.sequences import Running, with_running
+from mealdesk.operators.sequences import SLICE_WIDTH, Running, with_running
 
 
 def latest_value(rows: DataFrame, keys: Sequence[str], value: str, at: str) -> DataFrame:
@@ -26,6 +27,7 @@ def asof_join(
     forward: bool = False,
     inclusive: bool = True,
     has_copies: bool = True,
+    width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """Give each of ``rows`` the latest event of its key at or before ``row_at``, however old.
 
@@ -36,7 +38,7 @@ def asof_join(
 
     Rows and events are merged into one sliced timeline rather than paired up, so the work is
     linear in both and each row comes out exactly once. For events whose copies are already
-    collapsed, turning ``has_copies`` off saves a shuffle.
+    collapsed, turning ``has_copies`` off saves a shuffle. ``width`` is that of a slice.
     """
     nearest = F.min if forward else F.max
     payload = [name for name in events.columns if name not in (*keys, event_at)]
@@ -55,5 +57,6 @@ def asof_join(
         {into: Running(nearest, F.col(into))},
         ties=[F.desc("_is_event") if inclusive else F.asc("_is_event")],
         backwards=forward,
+        width=width,
     )
     return timeline.where(~F.col("_is_event")).drop("_at", "_is_event")

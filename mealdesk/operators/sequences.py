@@ -20,6 +20,9 @@ from mealdesk.functions.times import slice_start
 
 SLICE_WIDTH = timedelta(minutes=10)
 
+# Most orders are over within a day, so in slices this wide they have nothing to carry over.
+ORDER_SLICE_WIDTH = timedelta(days=1)
+
 
 class Running(NamedTuple):
     """A running aggregate of ``value``. ``combine`` is ``F.sum``, ``F.min`` or ``F.max``."""
@@ -90,6 +93,7 @@ def with_running(
     ties: Sequence[ColumnOrName] = (),
     include_current: bool = True,
     backwards: bool = False,
+    width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """Add running aggregates over each key's rows, ordered by ``at`` and then by ``ties``.
 
@@ -100,7 +104,7 @@ def with_running(
     untimed = F.col(at).isNull()
     values = {name: F.when(~untimed, total.value) for name, total in totals.items()}
     combined = {name: total.combine(name) for name, total in totals.items()}
-    sliced = rows.withColumns({"_slice": slice_start(at, SLICE_WIDTH), **values})
+    sliced = rows.withColumns({"_slice": slice_start(at, width), **values})
 
     # Each slice starts with one extra row that carries in the totals of the slices before it.
     earlier_slices = (

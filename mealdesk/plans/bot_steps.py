@@ -2,19 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_NODE_VARIANT, AGENT_OPTION, HELP_NODE
+from mealdesk.functions.times import slice_start
 from mealdesk.operators.asof import asof_join
 from mealdesk.operators.copies import restore_copies
-from mealdesk.operators.sequences import with_neighbours
+from mealdesk.operators.sequences import ORDER_SLICE_WIDTH, SLICE_WIDTH, with_neighbours
 from mealdesk.plans.chats import CHAT_IDS, about_contacted_orders, agent_chats
 from mealdesk.sources.tables import read_table, read_tables
 
 # Steps without a time are sliced by ranges of 2 ** _ORDER_RANGE_BITS order ids instead.
 _ORDER_RANGE_BITS = 16
 
+# How an event's node and option sort against a request for an agent and the offer of help.
+_BEFORE, _REQUEST, _BETWEEN, _HELP, _AFTER = range(5)
+
 
 def collapse_steps(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Merge the events that share user, time, order and node into one step with ``copies``.
@@ -71,11 +75,11 @@ def normalize_nodes(steps: DataFrame) -> DataFrame:
     return steps.replace(AGENT_NODE_VARIANT, AGENT_NODE, subset=["node"])
 
 
-def _issue_steps(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def _issue_steps(events: DataFrame, issue_nodes: DataFrame) -> DataFrame:
     """Steps are chosen only after all of them, issue or not, have served as predecessors."""
-    steps = with_issue_flag(collapse_steps(events, scope), issue_nodes)
+    steps = with_issue_flag(collapse_steps(events), issue_nodes)
     matters = F.col("names_issue") | is_escalation()
-    return with_adjacent_steps(steps, {"previous": -1}, matters, scope)
+    return with_adjacent_steps(steps, {"previous": -1}, matters)
 
 
 def issue_events(events: DataFrame, issue_nodes: DataFrame) -> DataFrame:
@@ -92,19 +96,66 @@ def issue_events(events: DataFrame, issue_nodes: DataFrame) -> DataFrame:
     return restore_copies(normalize_nodes(parts))
 
 
+def _steps_by_slice(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each user's distinct ``steps`` in each short ``slice`` of time, as one sorted list.
+
+    A visit crosses the shuffle as one row without its copies, and only issues keep their names.
+    """
+    node, option = F.col("node"), F.col("user_selected_option")
+    by_option = F.when(option == AGENT_OPTION, _REQUEST).when(option > AGENT_OPTION, _BETWEEN)
+    kind = (
+        F.when(node > HELP_NODE, _AFTER)
+        .when(node == HELP_NODE, _HELP)
+        .when(node > AGENT_NODE, _BETWEEN)
+        .when(node == AGENT_NODE, by_option.otherwise(_BEFORE))
+        .otherwise(_BEFORE)
+    )
+    issue = F.when(F.col("names_issue"), node)
+    step = F.struct("created_at", "tab_id", kind.alias("kind"), issue.alias("issue"))
+    return (
+        with_issue_flag(events.dropna(subset="created_at"), issue_nodes)
+        .withColumn("slice", slice_start("created_at", SLICE_WIDTH))
+        .withColumn("step", step)
+        .groupBy(*scope, "slice", "user_id")
+        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
+    )
+
+
 def issue_trail(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """When each order's issues and escalations were logged: ``tab_id``, ``created_at``, ``node``.
 
-    Events that differ in the ``scope`` columns are treated as separate logs.
+    Events that differ in the ``scope`` columns are treated as separate logs. Those without an order
+    only serve as predecessors. Those without a time come last, so they precede no step of a trail.
     """
-    steps = _issue_steps(events, issue_nodes, scope)
-    return normalize_nodes(steps.select(*scope, "tab_id", "created_at", "node"))
+    slices = _steps_by_slice(events, issue_nodes, scope)
+
+    def matters(step: Column, place: Column) -> Column:
+        follows_help = F.get("steps", place - 1)["kind"] == _HELP
+        return step["issue"].isNotNull() | ((step["kind"] == _REQUEST) & follows_help)
+
+    # A request that opens its slice follows the last step of the user's slice before.
+    first, last = F.element_at("steps", 1), F.element_at("steps", -1)
+    edges = {"opener": F.when(first["kind"] == _REQUEST, first), "offers": last["kind"] == _HELP}
+    in_time = Window.partitionBy(*scope, "user_id").orderBy("slice")
+    openers = (
+        slices.withColumns(edges)
+        .withColumn("follows_help", F.lag("offers").over(in_time))
+        .where("follows_help AND opener.issue IS NULL")
+        .select(*scope, "opener.*")
+    )
+    steps = slices.select(*scope, F.inline(F.filter("steps", matters))).unionByName(openers)
+    node = F.coalesce("issue", F.lit(AGENT_NODE)).alias("node")
+    trail = steps.dropna(subset="tab_id").select(*scope, "tab_id", "created_at", node)
+    return normalize_nodes(trail)
 
 
 def asof_latest_node(chats: DataFrame, trail: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``node``: the last step of the order's ``issue_trail`` when the chat was assigned."""
     keys = [*scope, "tab_id"]
-    joined = asof_join(chats, trail, keys, "assigned_at", "created_at", "node", has_copies=False)
+    times = ["assigned_at", "created_at"]
+    joined = asof_join(
+        chats, trail, keys, *times, "node", has_copies=False, width=ORDER_SLICE_WIDTH
+    )
     return joined.withColumn("node", F.col("node.node"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mealdesk.functions.columns import all_present
 from mealdesk.operators.joins import lookup
+from mealdesk.operators.sieve import may_be_among
 from mealdesk.sources.schemas import CHAT_HISTORY, conform_schema
 
 # The agent id of automatic handling, and the status of a withdrawn chat.
@@ -51,6 +52,11 @@ def contacted_orders(chats: DataFrame) -> DataFrame:
     return filter_agent_chats(chats).select("tab_id").dropna().distinct()
 
 
+def may_be_contacted(chats: DataFrame) -> Column:
+    """A filter that keeps every ``tab_id`` that reached an agent in ``chats``, and few others."""
+    return may_be_among(filter_agent_chats(chats).select("tab_id"))
+
+
 def about_contacted_orders(rows: DataFrame, chats: DataFrame) -> DataFrame:
     """The ``rows`` whose ``tab_id`` reached an agent in ``chats``."""
     with_id = rows.where(F.col("tab_id").isNotNull())

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from mealdesk.functions.times import time_literal
 from mealdesk.operators.asof import asof_join
 from mealdesk.operators.copies import restore_copies
-from mealdesk.operators.joins import left_join, lookup
+from mealdesk.operators.joins import left_join, union_all
+from mealdesk.operators.sequences import ORDER_SLICE_WIDTH
 from mealdesk.plans.bot_steps import issue_trail
 from mealdesk.plans.chat_orders import order_details, with_order_stage, with_segments
-from mealdesk.plans.chats import about_contacted_orders, agent_chats
+from mealdesk.plans.chats import agent_chats, filter_agent_chats, may_be_contacted
 from mealdesk.plans.orders import with_breach
 from mealdesk.plans.tags import decode_tags
 from mealdesk.sources.days import DayRange
-from mealdesk.sources.schemas import BIGINT, CHAT_FACTS, conform_schema, extended
+from mealdesk.sources.schemas import BIGINT, CHAT_FACTS, CHAT_HISTORY, conform_schema, extended
 from mealdesk.sources.tables import Sources
 
 COUNTED_FACTS = extended(CHAT_FACTS, copies=BIGINT)
@@ -63,41 +64,51 @@ def assemble_facts(
     chats: DataFrame, orders: DataFrame, issues: DataFrame, computed_at: datetime | None = None
 ) -> DataFrame:
     """The counted facts of some chat rows, given ``order_details`` and the ``issue_history``."""
-    return (
-        left_join(agent_chats(chats), orders, ["tab_id"], row_keys=chats)
-        .transform(_with_issues, chats, issues)
-        .transform(judge_facts)
-        .transform(project_facts, computed_at)
+    # Most orders and chatbot steps never lead to a chat, and the tag snapshot reaches far back.
+    is_wanted = may_be_contacted(chats)
+    has_order = F.col("tab_id").isNotNull()
+    with_orders = (
+        _agent_chats_with_issues(chats.where(has_order), issues.where(is_wanted))
+        # No id is null here. Once the planner knows, it drops the join's detour for such rows.
+        .fillna({"tab_id": 0})
+        .transform(left_join, orders.where(is_wanted), ["tab_id"], row_keys=chats)
     )
+    without_orders = agent_chats(chats.where(~has_order)).withColumn("copies", F.lit(1))
+    return project_facts(judge_facts(union_all([with_orders, without_orders])), computed_at)
 
 
-def _with_issues(rows: DataFrame, chats: DataFrame, issues: DataFrame) -> DataFrame:
-    """Add ``tags`` as of each chat's close, and ``node`` as of its assignment.
+def _agent_chats_with_issues(chats: DataFrame, issues: DataFrame) -> DataFrame:
+    """The distinct agent chats, with ``tags`` as of their close and ``node`` as of assignment.
 
-    Both come from one as-of join, which moves only the order id and these two times.
+    Both come from one as-of join, which moves only the order id, these two times and a hash. The
+    answers meet the whole chats in the very shuffle that collapses their copies.
     """
-    has_order, is_tag = F.col("tab_id").isNotNull(), F.col("is_tag")
-    moments = F.when(has_order, F.struct("tab_id", "resolved_at", "assigned_at")).alias("moments")
+    moments = ["tab_id", "resolved_at", "assigned_at", "spread"]
+    handled = conform_schema(filter_agent_chats(chats), CHAT_HISTORY).withColumns(
+        {"spread": F.hash(*CHAT_HISTORY.names), "chat": F.struct(*CHAT_HISTORY.names)}
+    )
+    is_tag, latest = F.col("is_tag"), F.col("latest.issue")
     probes = (
-        agent_chats(chats)
-        .where(has_order)
-        .select("*", moments, F.explode(F.array(F.lit(True), F.lit(False))).alias("is_tag"))
-        .selectExpr("moments", "tab_id", "is_tag", "if(is_tag, resolved_at, assigned_at) AS at")
+        handled.select(*moments)
+        .distinct()
+        .withColumn("is_tag", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumn("at", F.expr("if(is_tag, resolved_at, assigned_at)"))
     )
-    # The tag snapshot reaches far back, and most chatbot steps never lead to a chat.
-    events = about_contacted_orders(issues, chats)
-    latest = F.col("latest.issue")
-    answers = (
-        asof_join(probes, events, ["tab_id", "is_tag"], "at", "at", "latest", has_copies=False)
-        .where(latest.isNotNull())
-        .groupBy("moments")
+    keys = ["tab_id", "is_tag"]
+    matched = asof_join(
+        probes, issues, keys, "at", "at", "latest", has_copies=False, width=ORDER_SLICE_WIDTH
+    )
+    answers = matched.where(latest.isNotNull()).select(*moments, is_tag, latest)
+    return (
+        union_all([handled.select(*moments, "chat"), answers])
+        .groupBy(*moments)
         .agg(
-            F.max(F.when(is_tag, latest)).alias("tags"),
-            F.max(F.when(~is_tag, latest)).alias("node"),
+            F.collect_set("chat").alias("chats"),
+            F.max(F.when(is_tag, F.col("issue"))).alias("tags"),
+            F.max(F.when(~is_tag, F.col("issue"))).alias("node"),
         )
+        .select(F.inline("chats"), "tags", "node")
     )
-    spread_by = ["session_id", "landed_at", "assigned_at"]
-    return lookup(rows.select("*", moments), answers, ["moments"], spread_by=spread_by)
 
 
 def judge_facts(chat_orders: DataFrame) -> DataFrame:

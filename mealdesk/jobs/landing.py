@@ -13,16 +13,25 @@ from mealdesk.sources.workspace import new_folder
 
 _COUNTED_SOURCES = ["chat_history", "order_history", "bot_events", "order_tags"]
 
+# A task sorts its rows by day to write them. With a share of the days at a time they fit in memory.
+_UNSHUFFLED_PASSES = 3
 
-def land_sources(sources: Sources, folder: str) -> None:
-    """Store the sources unchanged in a new ``folder`` for ``Sources.read``, dated ones by day."""
+
+def land_sources(sources: Sources, folder: str, rebalance: bool = True) -> None:
+    """Store the sources unchanged in a new ``folder`` for ``Sources.read``, dated ones by day.
+
+    Without ``rebalance`` no row is shuffled, and a day gets a file from each task that reads it.
+    """
+    passes = 1 if rebalance else _UNSHUFFLED_PASSES
     spark = sources.chat_history.sparkSession
     if SharedPath(spark, folder).children():
         raise FileExistsError(f"{folder} isn't empty")
     for name, rows in vars(sources).items():
         path = table_path(folder, name)
         if "dt" in rows.columns:
-            DayTable(spark, path, SOURCE_SCHEMAS[name]).write(rows)
+            table = DayTable(spark, path, SOURCE_SCHEMAS[name], rebalance)
+            for share in range(passes):
+                table.write(rows.where(F.pmod(F.hash("dt"), F.lit(passes)) == share))
         else:
             rows.write.parquet(path)
 

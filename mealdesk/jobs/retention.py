@@ -1,6 +1,6 @@
 """Data retention: erasing long-inactive customers, and all about their orders, from storage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.functions.segments import is_known_user
@@ -8,6 +8,7 @@ from mealdesk.jobs.build import fact_table, store_facts
 from mealdesk.jobs.landing import land_sources
 from mealdesk.operators.copies import count_copies, restore_copies
 from mealdesk.operators.joins import join_null_safe, lookup, union_all
+from mealdesk.operators.sieve import may_be_among
 from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange, shift_day
 from mealdesk.sources.files import SharedPath
@@ -52,7 +53,9 @@ class Erasure:
         self._recover_snapshot()
 
         self._users = self._settled("lapsed_customers", self._lapsed_customers(cutoff))
+        self._may_be_lapsed = {"user_id": may_be_among(self._users)}
         self._orders = self._settled("lapsed_orders", self._lapsed_orders())
+        self._may_be_lapsed["tab_id"] = may_be_among(self._orders)
         before = self._settled("rows_before", self._census())
         affected = before.where("lapsed_rows > 0").groupBy("table_name").agg(F.collect_set("dt"))
         for name, days in affected.collect():
@@ -77,7 +80,7 @@ class Erasure:
 
     def _lapsed_orders(self) -> DataFrame:
         placed = self._dated["order_history"].read().select("user_id", "tab_id")
-        placed = placed.where(is_known_user()).dropna().distinct()
+        placed = placed.where(is_known_user() & self._may_be_lapsed["user_id"]).dropna().distinct()
         return lookup(placed, self._users, ["user_id"], "left_semi").select("tab_id").distinct()
 
     def _with_is_lapsed(self, counted: DataFrame) -> DataFrame:
@@ -96,23 +99,32 @@ class Erasure:
         ids = {name: t.read().select("user_id", "tab_id", "dt") for name, t in self._dated.items()}
         ids[_SNAPSHOT] = read_table(self._spark, self._data_dir, _SNAPSHOT).select("tab_id")
         named = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in ids.items())
+        # Ids that can't be lapsed are blanked, so that their rows collapse into a count per day.
+        suspects = {name: F.when(may, F.col(name)) for name, may in self._may_be_lapsed.items()}
         lapsed_rows = F.sum(F.when(F.col("is_lapsed"), F.col("copies")).otherwise(0))
         return (
-            self._with_is_lapsed(count_copies(named))
+            self._with_is_lapsed(count_copies(named.withColumns(suspects)))
             .groupBy("table_name", "dt")
             .agg(F.sum("copies").alias("rows"), lapsed_rows.alias("lapsed_rows"))
         )
 
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        judged = self._with_is_lapsed(count_copies(rows))
-        return judged.where("NOT is_lapsed").select(*rows.columns, "copies")
+    def _is_suspect(self, rows: DataFrame) -> Column:
+        by_order, by_user = self._may_be_lapsed["tab_id"], self._may_be_lapsed["user_id"]
+        return by_order | (is_known_user() & by_user) if "user_id" in rows.columns else by_order
+
+    def _kept(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that surely stay, unshuffled, and the counted ones that the joins clear."""
+        is_suspect = self._is_suspect(rows)
+        judged = self._with_is_lapsed(count_copies(rows.where(is_suspect)))
+        cleared = judged.where("NOT is_lapsed").select(*rows.columns, "copies")
+        return rows.where(~is_suspect), cleared
 
     def _erase_from(self, name: str, days: list[str]) -> None:
         if name in self._dated:
-            self._dated[name].rewrite_days(self._kept(self._dated[name].read(days)), days)
+            self._dated[name].revise_days(*self._kept(self._dated[name].read(days)), days)
             return
-        snapshot = read_table(self._spark, self._data_dir, _SNAPSHOT)
-        self._settled("kept_tags", restore_copies(self._kept(snapshot)))
+        sure, cleared = self._kept(read_table(self._spark, self._data_dir, _SNAPSHOT))
+        self._settled("kept_tags", sure.unionByName(restore_copies(cleared)))
         self._recover_snapshot()
 
     def _recover_snapshot(self) -> None:
@@ -151,6 +163,6 @@ def erase_lapsed_customers(
     """Store a copy of the sources and their facts, erase from it at the period's end, report."""
     folder, sources = new_folder(spark, "retention"), Sources.read(spark, data_dir)
     facts = fact_table(spark, f"{folder}/chat_facts")
-    land_sources(sources, f"{folder}/sources")
+    land_sources(sources, f"{folder}/sources", rebalance=False)
     store_facts(sources, period, facts)
     return Erasure(f"{folder}/sources", facts, f"{folder}/ledger").run(period.end, retention_days)

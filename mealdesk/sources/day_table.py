@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,15 @@ class DayTable:
 
     Every way of writing can be repeated after a failure without doubling rows. Rows that come with
     an undeclared column ``copies`` are stored that many times.
+
+    Writes gather each day's rows with a shuffle. With ``rebalances`` off, rows without ``copies``
+    are written by the tasks that hold them, as one file for each day in each task.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    rebalances: bool = True
 
     def create(self) -> None:
         """Create the table unless it exists. Refuse a folder that holds some other table."""
@@ -102,6 +106,14 @@ class DayTable:
         self.recover()
         staging.remove()
 
+    def revise_days(self, kept: DataFrame, revised: DataFrame, days: Collection[str]) -> None:
+        """Like ``rewrite_days``, where most rows are ``kept`` from a plain scan of ``days``.
+
+        These lie together by day already, so only the ``revised`` rows are shuffled.
+        """
+        rows = conform_schema(kept, self.schema).unionByName(self._balanced(revised))
+        replace(self, rebalances=False).rewrite_days(rows, days)
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, days: Collection[str]) -> None:
         """Within ``days``, put ``rows`` in place of the stored rows that match one of ``keys``."""
         self.recover()
@@ -146,7 +158,7 @@ class DayTable:
         """
         rows = self._conformed(rows)
         if rows.columns == self.schema.names:
-            return rows.hint("rebalance", "dt")
+            return rows.hint("rebalance", "dt") if self.rebalances else rows
         return repeat_rows(in_chunks(rows).hint("rebalance", "dt", "chunk").drop("chunk"))
 
     def _write_partitions(self, rows: DataFrame, *partition_by: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
 from mealdesk.jobs.build import build_chat_facts
+from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.sources.tables import read_tables
@@ -19,6 +20,7 @@ BYSTANDERS = 20_000
 # In multiples of the bystanders. Streams must file all of them for their later batches.
 LIMITS = {
     build_chat_facts: 1,
+    erase_lapsed_customers: 1,
 }
 
 

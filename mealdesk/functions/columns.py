@@ -53,6 +53,12 @@ def folded(column: ColumnOrName) -> Column:
     return F.lower(F.trim(column))
 
 
+def row_digest(*columns: ColumnOrName) -> Column:
+    """A 32-byte SHA-256 digest that stands for the names and values of ``columns``."""
+    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def clamped(value: Column, lowest: float, highest: float) -> Column:
     """``value`` held within the bounds. Null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

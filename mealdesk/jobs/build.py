@@ -1,6 +1,7 @@
 """Building the stored fact table, and validating it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealdesk.plans.facts import counted_facts
 from mealdesk.plans.validation import NIGHTLY_RULES, QualityRules, quality_report
@@ -22,6 +23,13 @@ def store_facts(sources: Sources, window: DayRange, table: DayTable | CatalogTab
     table.replace_days(counted_facts(sources, window), window.days())
 
 
+def repair_facts(table: DayTable, is_redone: Column, facts: DataFrame, days: list[str]) -> None:
+    """Rewrite ``days`` under a new clock time, with ``facts`` in place of the rows to be redone."""
+    table.recover()
+    kept = table.read(days).where(~is_redone).withColumn("row_computed_at", F.localtimestamp())
+    table.revise_days(kept, facts, days)
+
+
 def validate_days(
     table: DayTable, window: DayRange, rules: QualityRules = NIGHTLY_RULES
 ) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.jobs.build import fact_table, store_facts
+from mealdesk.functions.columns import row_digest
+from mealdesk.jobs.build import fact_table, repair_facts, store_facts
 from mealdesk.jobs.updates import apply_updates, replaced_chats, winning_updates
 from mealdesk.operators.joins import union_all
+from mealdesk.operators.sieve import may_be_among
+from mealdesk.plans.chats import CHAT_KEY
 from mealdesk.plans.facts import counted_facts
 from mealdesk.sources.day_table import DayTable, days_in
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
@@ -14,14 +17,20 @@ from mealdesk.sources.workspace import materialize
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day, how many fact rows there were and are, and how many came and went."""
-    columns = [name for name in before.columns if name != "row_computed_at"]
+    """Per day, how many fact rows there were and are, and how many came and went.
+
+    Only the rows' digests are shuffled. Adding zero to an amount makes -0.0 the same as 0.0.
+    """
+    columns = [
+        (F.col(name) + 0.0).alias(name) if kind == "double" else name
+        for name, kind in before.drop("row_computed_at").dtypes
+    ]
     both = union_all(
         [before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))]
     )
     gain = F.col("after") - F.col("before")
     return (
-        both.groupBy(*columns)
+        both.groupBy("dt", row_digest(*columns))
         .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
         .groupBy("dt")
         .agg(
@@ -36,16 +45,20 @@ def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate(sources: Sources, updates: DataFrame, window: DayRange, table: DayTable) -> DataFrame:
     """Bring a table built over ``window`` in line with ``updates``, and report on every day.
 
-    Only days that hold a winning update or a replaced chat are rewritten. They see the chatbot
-    steps and orders of the whole window, so the table ends as a full rebuild would leave it.
+    Only days that hold a winning update or a replaced chat are rewritten, and in them the facts of
+    other chats are carried over. The new facts see the chatbot steps and orders of the whole
+    window, so a table built from the same ``sources`` ends as a full rebuild would leave it.
     """
+    table.recover()
     winners = materialize(winning_updates(updates), "winners")
     touched = union_all([winners, replaced_chats(sources.chat_history, winners)])
     days = days_in(touched.where(window.covers()))
 
     before = materialize(table.read(days), "facts_before")
-    chats = apply_updates(sources.chat_history, winners).where(F.col("dt").isin(*days))
-    table.replace_days(counted_facts(sources.with_chats(chats), window), days)
+    is_redone = may_be_among(winners.select(*CHAT_KEY))
+    chats = apply_updates(sources.chat_history.where(is_redone), winners)
+    chats = materialize(chats.where(F.col("dt").isin(*days)), "redone_chats")
+    repair_facts(table, is_redone, counted_facts(sources.with_chats(chats), window), days)
 
     untouched = table.read(set(table.days()) - set(days)).groupBy("dt")
     unchanged = untouched.agg(F.count("*").alias("rows_before"), F.count("*").alias("rows_after"))

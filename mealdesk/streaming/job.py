@@ -9,10 +9,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mealdesk.functions.columns import row_digest
 from mealdesk.session import is_local, session_settings
 from mealdesk.sources.day_table import DayTable
 from mealdesk.sources.workspace import WorkTable
@@ -105,7 +105,6 @@ def drop_copies(stream: DataFrame) -> DataFrame:
             digests = batch["_digest"]
             yield batch.take(pc.index_in(digests.unique(), digests))
 
-    text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    with_digest = stream.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    with_digest = stream.withColumn("_digest", row_digest("*"))
     thinned = with_digest.mapInArrow(thin_out, with_digest.schema)
     return thinned.dropDuplicates(["_digest"]).drop("_digest")

@@ -6,8 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealdesk.jobs.build import fact_table, store_facts
+from mealdesk.jobs.build import fact_table, repair_facts, store_facts
 from mealdesk.operators.joins import lookup, union_all
+from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.chat_orders import order_details
 from mealdesk.plans.chats import filter_agent_chats
 from mealdesk.plans.facts import assemble_facts, step_history, tag_history
@@ -56,6 +57,7 @@ def restate_orders(
 
     An order's newest update replaces all of its rows. The days with a fact about such an order are
     found from the chats, not from the table, so a repair that was stopped can simply be run again.
+    Their facts about other orders are carried over, so the table must stem from these ``sources``.
     """
     run = sources.for_run(window)
     new_orders = materialize(newest_versions(feeds.order_updates), "new_orders")
@@ -70,8 +72,9 @@ def restate_orders(
     steps = step_history(run.bot_events, run.issue_nodes)
     issues = _replaced(old_entries, new_tags, new_entries).unionByName(steps)
 
-    chats = run.chat_history.where(F.col("dt").isin(*days))
-    table.replace_days(assemble_facts(chats, orders, issues), days)
+    is_redone = may_be_among(updated)
+    chats = materialize(run.chat_history.where(F.col("dt").isin(*days) & is_redone), "redone_chats")
+    repair_facts(table, is_redone, assemble_facts(chats, orders, issues), days)
     return days
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
 from mealdesk.jobs.build import build_chat_facts
+from mealdesk.jobs.order_updates import restate_late_orders
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.operators.sieve import may_be_among
@@ -23,6 +24,7 @@ LIMITS = {
     build_chat_facts: 1,
     erase_lapsed_customers: 1,
     restate_late_days: 1,
+    restate_late_orders: 1,
 }
 
 

@@ -16,12 +16,18 @@ class OrderIndex:
     """A table at rest, sorted once by ``tab_id``, for a stream whose batches each ask about a few.
 
     Order ids grow with time and chats are about recent orders, so a batch touches the same small
-    number of files however long the history is. ``rows`` must have their copies collapsed.
+    number of files however long the history is.
     """
 
     def __init__(self, rows: DataFrame, purpose: str) -> None:
-        # A hot order's rows are spread over several tasks by their hash.
-        ranged = rows.dropna(subset="tab_id").repartitionByRange("tab_id", F.hash(*rows.columns))
+        # A hot order's rows are spread over several tasks by their hash, and copies by their task.
+        spread = F.hash(*rows.columns, F.spark_partition_id())
+        ranged = (
+            rows.dropna(subset="tab_id")
+            .withColumn("_spread", spread)
+            .repartitionByRange("tab_id", "_spread")
+            .drop("_spread")
+        )
         self._rows = materialize(ranged.sortWithinPartitions("tab_id"), purpose, ROWS_PER_FILE)
         spans = self._rows.groupBy("_metadata.file_path").agg(F.min("tab_id"), F.max("tab_id"))
         self._spans = [(unquote(uri), first, last) for uri, first, last in spans.collect()]

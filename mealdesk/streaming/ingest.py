@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mealdesk.plans.chat_orders import order_details
-from mealdesk.plans.chats import about_contacted_orders, filter_agent_chats, has_chat_key
+from mealdesk.plans.chats import filter_agent_chats, has_chat_key
 from mealdesk.plans.facts import assemble_facts, issue_history
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
 from mealdesk.sources.order_index import OrderIndex
@@ -40,8 +40,8 @@ class ChatIngest(StreamJob):
 class ChatFactsStream(StreamJob):
     """Adds the fact rows of each new chat, as a batch run over ``window`` would compute them.
 
-    Orders, tags and chatbot steps are at rest in ``sources``. What they contribute is worked out
-    and indexed once, when the job is made, and each batch reads only the files of its own orders.
+    Orders, tags and chatbot steps are at rest in ``sources``. They are indexed once, when the job
+    is made. Each batch reads only the files of its own orders, and sieves those before any shuffle.
     """
 
     def __init__(
@@ -51,14 +51,14 @@ class ChatFactsStream(StreamJob):
         self.facts = self.table("chat_facts", CHAT_FACTS)
         self._window = window
         run = sources.for_run(window)
-        self._orders = OrderIndex(order_details(run.order_history), "order_details")
+        self._orders = OrderIndex(run.order_history, "order_details")
         self._issues = OrderIndex(issue_history(run), "issue_history")
 
     def prepare(self, chats: DataFrame) -> DataFrame:
         return drop_copies(filter_agent_chats(scan_window(chats, self._window)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        orders = about_contacted_orders(self._orders.around(batch), batch)
+        orders = order_details(self._orders.around(batch))
         facts = assemble_facts(batch, orders, self._issues.around(batch))
         self.facts.append_batch(facts, batch_id)
 

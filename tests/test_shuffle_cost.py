@@ -13,6 +13,7 @@ from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.sources.tables import read_tables
+from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows
 from tests.rows import MORNING, chat, event, order, update
 from tests.shuffles import shuffled_rows
@@ -25,6 +26,7 @@ LIMITS = {
     erase_lapsed_customers: 1,
     restate_late_days: 1,
     restate_late_orders: 1,
+    stream_chat_facts: 2,
 }
 
 

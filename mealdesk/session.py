@@ -54,6 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to use all cores, and to give each task about ``rows_per_task`` at most."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where it lies, even if it isn't installed."""
     environment = spark.sparkContext.environment

@@ -10,6 +10,7 @@ from mealdesk.jobs.build import build_chat_facts
 from mealdesk.jobs.order_updates import restate_late_orders
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
+from mealdesk.jobs.revisions import fact_revision_history
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.sources.tables import read_tables
@@ -27,6 +28,7 @@ LIMITS = {
     restate_late_days: 1,
     restate_late_orders: 1,
     stream_chat_facts: 2,
+    fact_revision_history: 1,
 }
 
 

@@ -7,7 +7,7 @@ from mealdesk.functions.columns import sum_if
 from mealdesk.functions.times import from_dt, to_dt, week_start
 from mealdesk.operators.joins import lookup
 from mealdesk.plans.bot_steps import asof_latest_node, filter_issue_nodes, issue_trail
-from mealdesk.plans.chats import agent_chats
+from mealdesk.plans.chats import agent_chats, may_be_contacted
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange, shift_day
 from mealdesk.sources.tables import ORDER_LOOKBACK_DAYS, Sources, read_tables
 
@@ -31,14 +31,17 @@ def run_window_drift(
         .drop("dt")
     )
     order_days = rolling.order_history.groupBy("tab_id").agg(F.collect_set(from_dt()).alias("days"))
+    is_wanted = may_be_contacted(full.chat_history)
+    full_trail = issue_trail(full.bot_events, full.issue_nodes).where(is_wanted)
+    rolling_trail = issue_trail(events_by_run, full.issue_nodes, ["day"]).where(is_wanted)
     compared = (
         agent_chats(full.chat_history)
         .groupBy(from_dt().alias("day"), "tab_id", "assigned_at")
         .count()
-        .transform(asof_latest_node, issue_trail(full.bot_events, full.issue_nodes))
+        .transform(asof_latest_node, full_trail)
         .withColumnRenamed("node", "full_node")
-        .transform(asof_latest_node, issue_trail(events_by_run, full.issue_nodes, ["day"]), ["day"])
-        .transform(lookup, order_days, ["tab_id"])
+        .transform(asof_latest_node, rolling_trail, ["day"])
+        .transform(lookup, order_days.where(is_wanted), ["tab_id"])
     )
 
     def read_by_daily_run(order_day: Column) -> Column:

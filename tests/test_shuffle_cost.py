@@ -13,6 +13,7 @@ from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.jobs.revisions import fact_revision_history
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
+from mealdesk.quality.drift import run_window_drift
 from mealdesk.sources.tables import read_tables
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows
@@ -29,6 +30,7 @@ LIMITS = {
     restate_late_orders: 1,
     stream_chat_facts: 2,
     fact_revision_history: 1,
+    run_window_drift: 1,
 }
 
 

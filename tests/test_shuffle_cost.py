@@ -7,6 +7,7 @@ import pytest
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
 from mealdesk.jobs.build import build_chat_facts
+from mealdesk.jobs.export import export_sorted_facts
 from mealdesk.jobs.order_updates import restate_late_orders
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
@@ -31,6 +32,7 @@ LIMITS = {
     stream_chat_facts: 2,
     fact_revision_history: 1,
     run_window_drift: 1,
+    export_sorted_facts: 1,
 }
 
 

@@ -94,17 +94,27 @@ def with_running(
     include_current: bool = True,
     backwards: bool = False,
     width: timedelta = SLICE_WIDTH,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows, ordered by ``at`` and then by ``ties``.
 
     With ``backwards`` they run from the latest time to the earliest. Rows without a time stand
     outside the order: they add nothing and get nulls. A null key is a key like any other.
+
+    ``width`` is that of a slice, and doesn't change the result. Nor does ``partitions``, which
+    fixes the number of tasks that sort. Spark would go by compressed bytes, and so give each task
+    millions of narrow rows.
     """
+
+    def dealt(part: DataFrame, *by: str) -> DataFrame:
+        return part.repartition(partitions, *by) if partitions and by else part
+
     direction = F.desc if backwards else F.asc
     untimed = F.col(at).isNull()
     values = {name: F.when(~untimed, total.value) for name, total in totals.items()}
     combined = {name: total.combine(name) for name, total in totals.items()}
     sliced = rows.withColumns({"_slice": slice_start(at, width), **values})
+    timed = dealt(sliced.where(~untimed), *keys, "_slice") if partitions else sliced
 
     # Each slice starts with one extra row that carries in the totals of the slices before it.
     earlier_slices = (
@@ -113,8 +123,9 @@ def with_running(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        timed.groupBy(*keys, "_slice")
         .agg(*(total.alias(name) for name, total in combined.items()))
+        .transform(dealt, *keys)
         .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
         .where(any_present(*totals))
         .withColumn("_is_carried", F.lit(True))
@@ -128,6 +139,7 @@ def with_running(
     return (
         sliced.withColumn("_salt", F.when(untimed, F.hash("*")))
         .unionByName(carried, allowMissingColumns=True)
+        .transform(dealt, "_slice", *keys, "_salt")
         .withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where(F.col("_is_carried").isNull())
         .drop("_slice", "_salt", "_is_carried")

@@ -11,10 +11,14 @@ from mealdesk.operators.joins import union_all
 from mealdesk.operators.sequences import Running, with_running
 from mealdesk.plans.chats import CHAT_IDS, agent_chats, filter_agent_chats
 from mealdesk.plans.orders import with_order_times
+from mealdesk.session import partitions_for
 from mealdesk.sources.tables import read_tables
 
 _COUNTS = ["placed_orders", "rejected_orders", "late_orders", "earlier_sessions"]
 
+# Each order or chat puts at most six narrow rows on the timeline.
+SOURCE_ROWS_PER_TASK = 100_000
+
 
 def _first_times(chats: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order or session of a known customer, when it began to count in each of the counts."""
@@ -75,8 +79,10 @@ def customer_history_at_contact(
     totals["rating"] = Running(F.max, F.col("rating"))
     # A chat comes before what happens at its very moment. Only chats have a dt.
     timeline = union_all([contacts, changes, ratings])
+    chats_first = [F.asc_nulls_last("dt")]
+    partitions = partitions_for(spark, orders.count() + chats.count(), SOURCE_ROWS_PER_TASK)
     return (
-        with_running(timeline, ["user_id"], "at", totals, ties=[F.asc_nulls_last("dt")])
+        with_running(timeline, ["user_id"], "at", totals, chats_first, partitions=partitions)
         .where(F.col("dt").isNotNull())
         .select(*CHAT_IDS, *_COUNTS, (-F.col("rating.lowness")).alias("last_csat"))
     )

@@ -1,6 +1,7 @@
 """Jobs shuffle the rows that they need, and little else."""
 
 import random
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -15,6 +16,7 @@ from mealdesk.jobs.revisions import fact_revision_history
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.quality.drift import run_window_drift
+from mealdesk.reports import customer_history
 from mealdesk.sources.tables import read_tables
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows
@@ -92,3 +94,11 @@ def test_the_trail_agrees_with_the_sequenced_events_on_ties_and_slice_edges(spar
     tables = read_tables(spark, make_dir(bot_events=events), "bot_events", "issue_nodes")
     expected = issue_events(*tables).select("tab_id", "created_at", "node").dropna()
     assert_same_rows(issue_trail(*tables).distinct(), expected.distinct())
+
+
+def test_the_customer_timeline_is_cut_into_tasks_by_its_rows(spark, make_dir, monkeypatch):
+    monkeypatch.setattr(customer_history, "SOURCE_ROWS_PER_TASK", 100)
+    data_dir = make_dir(chat_history=[chat(user_id=n) for n in range(2000)])
+    history = customer_history.customer_history_at_contact(spark, data_dir)
+    tasks = Counter(row[-1] for row in history.selectExpr("*", "spark_partition_id()").collect())
+    assert tasks.total() == 2000 and max(tasks.values()) < 200

@@ -10,6 +10,7 @@ from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
 from mealdesk.jobs.build import build_chat_facts
 from mealdesk.jobs.export import export_sorted_facts
 from mealdesk.jobs.order_updates import restate_late_orders
+from mealdesk.jobs.refresh import refresh_trailing_days
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.jobs.revisions import fact_revision_history
@@ -35,6 +36,7 @@ LIMITS = {
     fact_revision_history: 1,
     run_window_drift: 1,
     export_sorted_facts: 1,
+    refresh_trailing_days: 1,
 }
 
 

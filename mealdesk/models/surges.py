@@ -17,6 +17,7 @@ from mealdesk.operators.joins import lookup, union_all
 from mealdesk.plans.bot_steps import asof_latest_node, filter_issue_nodes
 from mealdesk.plans.orders import latest_order_rows
 from mealdesk.plans.tags import read_tagged_chats
+from mealdesk.session import partitions_for
 from mealdesk.sources.tables import Sources
 from mealdesk.sources.workspace import materialize
 
@@ -42,6 +43,9 @@ SCORE_PER_DIMENSION = 4
 
 _HOUR = timedelta(hours=1)
 
+# A cell counts in about a dozen slices of its restaurant, all summed in one task.
+_CELLS_PER_TASK = 50_000
+
 
 def _hourly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent chats per hour and value of all dimensions.
@@ -147,14 +151,40 @@ def _totals(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in ("chats", "expected")]
 
 
-def _best_slices(cells: DataFrame) -> DataFrame:
-    """Per surge, the slice that stands out most, if any does. A null dimension is left open."""
-    subsets = [
-        ["surge_start", *subset]
-        for size in range(1, MAX_DIMENSIONS + 1)
-        for subset in combinations(DIMENSIONS, size)
-    ]
-    slices = cells.groupingSets(subsets, "surge_start", *DIMENSIONS).agg(*_totals())
+def _slices(cells: DataFrame, partitions: int) -> DataFrame:
+    """Per surge, the totals of the slices that could stand out. A null dimension is left open.
+
+    Slices that fix the restaurant outnumber the cells. So a restaurant's cells are brought together
+    first, and its slices are summed where they lie. The others are summed from far fewer cells.
+    """
+    others = [name for name in DIMENSIONS if name != "restaurant"]
+    place = ["surge_start", "restaurant"]
+
+    def summed(rows: DataFrame, sizes: range) -> DataFrame:
+        subsets = [
+            F.struct(*(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in others))
+            for size in sizes
+            for subset in combinations(others, size)
+        ]
+        expanded = rows.select(*place, "chats", "expected", F.inline(F.array(*subsets)))
+        return expanded.groupBy("surge_start", *DIMENSIONS).agg(*_totals())
+
+    # No slice stands out with a single chat, so neither does any part of such a restaurant.
+    by_restaurant = (
+        cells.repartition(partitions, *place)
+        .withColumn("restaurant_chats", F.sum("chats").over(Window.partitionBy(*place)))
+        .where("restaurant_chats > 1")
+    )
+    pooled = cells.groupBy("surge_start", *others).agg(*_totals())
+    pooled = pooled.withColumn("restaurant", F.lit(None).cast(cells.schema["restaurant"].dataType))
+    return union_all(
+        [summed(by_restaurant, range(MAX_DIMENSIONS)), summed(pooled, range(1, MAX_DIMENSIONS + 1))]
+    )
+
+
+def _best_slices(cells: DataFrame, partitions: int) -> DataFrame:
+    """Per surge, the slice that stands out most, if any does."""
+    slices = _slices(cells, partitions)
     whole = cells.groupBy("surge_start").agg(*_totals("all_"))
 
     # Slice and rest are each granted one more expected chat, so a new slice isn't infinitely odd.
@@ -191,9 +221,10 @@ def explain_surges(hourly_cells: DataFrame, places: int = 3) -> DataFrame:
     """
     cells = materialize(_against_baseline(hourly_cells), "surge_cells")
     surges = cells.groupBy("surge_start", "surge_end").agg(*_totals("surge_"))
+    partitions = partitions_for(cells.sparkSession, cells.count(), _CELLS_PER_TASK)
     explanations = []
     for place in range(1, places + 1):
-        best = materialize(_best_slices(cells), "surge_slices")
+        best = materialize(_best_slices(cells, partitions), "surge_slices")
         explanations.append(best.select(F.lit(place).alias("place"), "*"))
         cells = _outside(cells, best)
 

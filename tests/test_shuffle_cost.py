@@ -14,6 +14,7 @@ from mealdesk.jobs.refresh import refresh_trailing_days
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.jobs.revisions import fact_revision_history
+from mealdesk.models.surges import explain_surges
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.quality.drift import run_window_drift
@@ -104,3 +105,14 @@ def test_the_customer_timeline_is_cut_into_tasks_by_its_rows(spark, make_dir, mo
     history = customer_history.customer_history_at_contact(spark, data_dir)
     tasks = Counter(row[-1] for row in history.selectExpr("*", "spark_partition_id()").collect())
     assert tasks.total() == 2000 and max(tasks.values()) < 200
+
+
+def test_the_slices_of_restaurants_are_summed_without_being_shuffled(spark, tmp_path):
+    cells = spark.range(BYSTANDERS).selectExpr(
+        "TIMESTAMP_NTZ '2024-03-01 12:00' + (id % 10) * INTERVAL 1 DAY AS hour",
+        "string(id) AS restaurant",
+        *(f"'any' AS {name}" for name in ["city", "partner", "issue", "breach"]),
+        "if(id = 0, 5000, 1) AS count",
+    )
+    shuffled = shuffled_rows(spark, tmp_path, {"surges": partial(explain_surges, cells, 1)})
+    assert BYSTANDERS < shuffled["surges"] < 5 * BYSTANDERS

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
+from mealdesk.jobs.backfill import backfill_with_restart
 from mealdesk.jobs.build import build_chat_facts
 from mealdesk.jobs.export import export_sorted_facts
 from mealdesk.jobs.order_updates import restate_late_orders
@@ -38,6 +39,7 @@ LIMITS = {
     run_window_drift: 1,
     export_sorted_facts: 1,
     refresh_trailing_days: 1,
+    backfill_with_restart: 1,
 }
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
 from mealdesk.jobs.backfill import backfill_with_restart
-from mealdesk.jobs.build import build_chat_facts
+from mealdesk.jobs.build import build_chat_facts, fact_table, store_facts
 from mealdesk.jobs.export import export_sorted_facts
 from mealdesk.jobs.order_updates import restate_late_orders
 from mealdesk.jobs.refresh import refresh_trailing_days
@@ -20,14 +20,27 @@ from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.quality.drift import run_window_drift
 from mealdesk.reports import customer_history
-from mealdesk.sources.tables import read_tables
+from mealdesk.sources.days import REPORTING_PERIOD
+from mealdesk.sources.schemas import ORDER_TAG_MAPS
+from mealdesk.sources.tables import Sources, read_tables
+from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows
-from tests.rows import MORNING, chat, event, order, update
+from tests.rows import MORNING, chat, event, frame, order, update
 from tests.shuffles import shuffled_rows
 
 BYSTANDERS = 20_000
 
+
+def facts_from_tag_maps(spark, data_dir):
+    snapshot, table = new_folder(spark, "tag_maps"), fact_table(spark)
+    maps = [{"tab_id": n, "tag_list": {"1": {"added_on": MORNING}}} for n in range(BYSTANDERS)]
+    frame(spark, maps, ORDER_TAG_MAPS).write.parquet(snapshot)
+    sources = Sources.locate(spark, REPORTING_PERIOD, {"order_tags": snapshot}, data_dir)
+    store_facts(sources, REPORTING_PERIOD, table)
+    return table.read()
+
+
 # In multiples of the bystanders. Streams must file all of them for their later batches.
 LIMITS = {
     build_chat_facts: 1,
@@ -40,6 +53,7 @@ LIMITS = {
     export_sorted_facts: 1,
     refresh_trailing_days: 1,
     backfill_with_restart: 1,
+    facts_from_tag_maps: 1,
 }
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from mealdesk.functions.nodes import AGENT_NODE, AGENT_OPTION, HELP_NODE
 from mealdesk.jobs.backfill import backfill_with_restart
-from mealdesk.jobs.build import build_chat_facts, fact_table, store_facts
+from mealdesk.jobs.build import build_chat_facts, fact_table, store_facts, validate_chat_facts
 from mealdesk.jobs.export import export_sorted_facts
 from mealdesk.jobs.order_updates import restate_late_orders
 from mealdesk.jobs.refresh import refresh_trailing_days
@@ -54,6 +54,7 @@ LIMITS = {
     refresh_trailing_days: 1,
     backfill_with_restart: 1,
     facts_from_tag_maps: 1,
+    validate_chat_facts: 1,
 }
 
 

@@ -83,6 +83,9 @@ def make_examples(
     encoded = encoded.withColumns(centred)
     for name in features.ids:
         encoded = _with_track_record(encoded, labelled, name, mean_label or 0.0)
+    if features.ids:
+        # Fitting plans its input several times over, and would repeat the joins each time.
+        encoded = materialize(encoded, "examples_with_records")
 
     hasher = FeatureHasher(
         inputCols=[*inputs, *(f"_record_{name}" for name in features.ids)],

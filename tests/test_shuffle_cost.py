@@ -15,6 +15,7 @@ from mealdesk.jobs.refresh import refresh_trailing_days
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.jobs.revisions import fact_revision_history
+from mealdesk.models.learning import Features, make_examples
 from mealdesk.models.surges import explain_surges
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
@@ -25,7 +26,7 @@ from mealdesk.sources.schemas import ORDER_TAG_MAPS
 from mealdesk.sources.tables import Sources, read_tables
 from mealdesk.sources.workspace import new_folder
 from mealdesk.streaming.ingest import stream_chat_facts
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.rows import MORNING, chat, event, frame, order, update
 from tests.shuffles import shuffled_rows
 
@@ -133,3 +134,11 @@ def test_the_slices_of_restaurants_are_summed_without_being_shuffled(spark, tmp_
     )
     shuffled = shuffled_rows(spark, tmp_path, {"surges": partial(explain_surges, cells, 1)})
     assert BYSTANDERS < shuffled["surges"] < 5 * BYSTANDERS
+
+
+def test_passes_over_the_examples_repeat_no_join(spark):
+    rows = spark.range(100).selectExpr("id", "id % 7 AS res_id")
+    examples = make_examples(rows, Features({}, ids=["res_id"]), rows.id % 2, rows.id > 80, ["id"])
+    for part in (examples.training, examples.unseen):
+        assert "Join" not in physical_plan(part)
+    assert (examples.training.count(), examples.unseen.count()) == (81, 19)

@@ -11,6 +11,7 @@ from mealdesk.jobs.backfill import backfill_with_restart
 from mealdesk.jobs.build import build_chat_facts, fact_table, store_facts, validate_chat_facts
 from mealdesk.jobs.export import export_sorted_facts
 from mealdesk.jobs.order_updates import restate_late_orders
+from mealdesk.jobs.publish import publish_validated_days
 from mealdesk.jobs.refresh import refresh_trailing_days
 from mealdesk.jobs.restate import restate_late_days
 from mealdesk.jobs.retention import erase_lapsed_customers
@@ -56,6 +57,7 @@ LIMITS = {
     backfill_with_restart: 1,
     facts_from_tag_maps: 1,
     validate_chat_facts: 1,
+    publish_validated_days: 1,
 }
 
 

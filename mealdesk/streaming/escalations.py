@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealdesk.functions.nodes import AGENT_NODE
 from mealdesk.functions.times import hour_start
 from mealdesk.operators.joins import join_null_safe, union_all
+from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import (
     collapse_steps,
     is_agent_request,
@@ -55,6 +56,11 @@ class BotEscalations(RevisingJob):
         found = self.filed(found.withColumn("help_at", F.col("previous.created_at")))
         self.findings.replace_keys(units.select("user_id", "hour"), found, partitions)
 
+    def logged(self, units: DataFrame, partitions: list[str], key: str) -> DataFrame:
+        """Most of the log lies in hours without a request, and is sieved out before the join."""
+        is_wanted = may_be_among(units.select(key, "hour"), null_safe=True)
+        return super().logged(units, partitions, key).where(is_wanted)
+
     def _with_earlier_hours(self, requests: DataFrame) -> DataFrame:
         """Give each request that opens its hour the last step of the user's hour before."""
         openers = requests.where("previous IS NULL AND hour_before IS NOT NULL").drop("previous")
@@ -70,10 +76,10 @@ class BotEscalations(RevisingJob):
 
 
 def _affected_hours(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's hours with new events, and the hours with a request that come next after them."""
+    """Each user's hours with a request that have new events, or come next after such an hour."""
     touched = events.groupBy("user_id").agg(F.collect_set("hour").alias("touched"))
     following = F.transform("touched", lambda h: F.get("active", _place("active", h) + 1))
-    hours = F.array_union("touched", F.array_intersect(following, "asking"))
+    hours = F.array_intersect(F.array_union("touched", following), "asking")
     hour_before = F.get("active", _place("active", F.col("hour")) - 1).alias("hour_before")
     return (
         join_null_safe(touched, users, ["user_id"], "inner")

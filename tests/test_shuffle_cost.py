@@ -26,6 +26,7 @@ from mealdesk.sources.days import REPORTING_PERIOD
 from mealdesk.sources.schemas import ORDER_TAG_MAPS
 from mealdesk.sources.tables import Sources, read_tables
 from mealdesk.sources.workspace import new_folder
+from mealdesk.streaming.escalations import stream_bot_escalations
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows, physical_plan
 from tests.rows import MORNING, chat, event, frame, order, update
@@ -56,6 +57,7 @@ LIMITS = {
     refresh_trailing_days: 1,
     backfill_with_restart: 1,
     facts_from_tag_maps: 1,
+    stream_bot_escalations: 3,
     validate_chat_facts: 1,
     publish_validated_days: 1,
 }

@@ -3,19 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealdesk.sources.workspace import checkpoint
-
 
 def sort_and_number(rows: DataFrame, *order: Column, name: str = "position") -> DataFrame:
     """Sort a stored table across partitions, and number its rows from 1 in a new first column.
 
     Ties are broken by the rows' places in their files, so even a long run of equal values is
-    spread over many partitions. The sorted rows are checkpointed, since a recomputation would
-    sample other partition bounds and invalidate the numbers.
+    spread over many partitions. The rows are shuffled once, and no sorted copy is stored.
     """
     in_order = rows.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie")
     places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    placed = checkpoint(in_order.drop("_tie").withColumns(places))
+    placed = _with_fixed_bounds(in_order.drop("_tie").withColumns(places))
 
     rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
     one_row_per_partition = (
@@ -25,3 +22,14 @@ def sort_and_number(rows: DataFrame, *order: Column, name: str = "position") ->
     )
     numbered = placed.join(F.broadcast(one_row_per_partition), "_part")
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
+
+
+def _with_fixed_bounds(in_order: DataFrame) -> DataFrame:
+    """Sorted rows that fall into the same partitions however often they are read.
+
+    A DataFrame samples new partition bounds for each action, which would invalidate the numbers.
+    Its RDD keeps them, also to recompute lost partitions. This is ``createDataFrame(rows.rdd)``,
+    called in the JVM so that no row passes through Python.
+    """
+    spark, rows = in_order.sparkSession, in_order._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)

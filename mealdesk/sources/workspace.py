@@ -52,12 +52,3 @@ class WorkTable:
         if earlier:
             earlier.remove()
         return spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Fix ``rows`` in the shared folder, keeping their partitions and the order within them."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()

@@ -18,14 +18,17 @@ from mealdesk.jobs.retention import erase_lapsed_customers
 from mealdesk.jobs.revisions import fact_revision_history
 from mealdesk.models.learning import Features, make_examples
 from mealdesk.models.surges import explain_surges
+from mealdesk.operators.numbering import sort_and_number
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
 from mealdesk.quality.drift import run_window_drift
 from mealdesk.reports import customer_history
+from mealdesk.session import session_settings
 from mealdesk.sources.days import REPORTING_PERIOD
+from mealdesk.sources.files import SharedPath
 from mealdesk.sources.schemas import ORDER_TAG_MAPS
 from mealdesk.sources.tables import Sources, read_tables
-from mealdesk.sources.workspace import new_folder
+from mealdesk.sources.workspace import new_folder, shared_folder
 from mealdesk.streaming.escalations import stream_bot_escalations
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows, physical_plan
@@ -146,3 +149,16 @@ def test_passes_over_the_examples_repeat_no_join(spark):
     for part in (examples.training, examples.unseen):
         assert "Join" not in physical_plan(part)
     assert (examples.training.count(), examples.unseen.count()) == (81, 19)
+
+
+def test_numbering_stores_no_copy_and_gives_every_read_the_same_numbers(spark):
+    rows = spark.range(BYSTANDERS).selectExpr("id", "hash(id) % 1000 AS key")
+    folder = SharedPath(spark, shared_folder(spark))
+    stored = folder.size()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = sort_and_number(rows, rows.key.desc())
+        whole, pruned = numbered.collect(), numbered.select("position", "id").collect()
+    assert folder.size() == stored
+    assert [row.position for row in whole] == list(range(1, BYSTANDERS + 1))
+    assert [row.key for row in whole] == sorted((row.key for row in whole), reverse=True)
+    assert [(row.position, row.id) for row in whole] == pruned

@@ -16,8 +16,8 @@ from mealdesk.sources.days import REPORTING_PERIOD, DayRange
 from mealdesk.sources.files import SharedPath
 from mealdesk.sources.locations import is_path
 from mealdesk.sources.schemas import CHAT_FACTS
-from mealdesk.sources.tables import Sources, read_table
-from mealdesk.sources.workspace import new_folder
+from mealdesk.sources.tables import Sources, read_table, scan_window
+from mealdesk.sources.workspace import materialize, new_folder
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,9 @@ def refresh_trailing_days(
     table = fact_table(spark)
     store_facts(sources, period, table)
 
+    window = DayRange.ending(period.end, num_days)
     winners = winning_updates(read_table(spark, data_dir, "chat_updates"))
-    updated = sources.with_chats(apply_updates(sources.chat_history, winners))
-    store_facts(updated, DayRange.ending(period.end, num_days), table)
+    updated = scan_window(apply_updates(sources.chat_history, winners), window)
+    # A build passes over its chats several times, and would merge the whole feed for each pass.
+    store_facts(sources.with_chats(materialize(updated, "updated_chats")), window, table)
     return table.read()

@@ -2,19 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.functions.times import time_literal
 from mealdesk.operators.asof import asof_join
 from mealdesk.operators.copies import restore_copies
+from mealdesk.operators.crowds import may_be_crowded
 from mealdesk.operators.joins import left_join, union_all
 from mealdesk.operators.sequences import ORDER_SLICE_WIDTH
 from mealdesk.plans.bot_steps import issue_trail
 from mealdesk.plans.chat_orders import order_details, with_order_stage, with_segments
 from mealdesk.plans.chats import agent_chats, filter_agent_chats, may_be_contacted
 from mealdesk.plans.orders import with_breach
-from mealdesk.plans.tags import decode_tags
+from mealdesk.plans.tags import decode_tags, explode_tags
 from mealdesk.sources.days import DayRange
 from mealdesk.sources.schemas import BIGINT, CHAT_FACTS, CHAT_HISTORY, conform_schema, extended
 from mealdesk.sources.tables import Sources
@@ -38,8 +39,14 @@ def counted_facts(
 ) -> DataFrame:
     """``chat_facts``, with what repeated order rows multiply left as a number of ``copies``."""
     run = sources.for_run(window)
-    orders = order_details(run.order_history)
-    return assemble_facts(run.chat_history, orders, issue_history(run), computed_at)
+    orders, issues = order_details(run.order_history), issue_history(run)
+    return assemble_facts(run.chat_history, orders, issues, computed_at, order_mentions(run))
+
+
+def order_mentions(run: Sources) -> DataFrame:
+    """The ``tab_id`` of every chat, order row, tag entry and chatbot step."""
+    tables = [run.chat_history, run.order_history, explode_tags(run.order_tags), run.bot_events]
+    return union_all(rows.select("tab_id") for rows in tables)
 
 
 def issue_history(run: Sources) -> DataFrame:
@@ -61,20 +68,76 @@ def step_history(bot_events: DataFrame, issue_nodes: DataFrame) -> DataFrame:
 
 
 def assemble_facts(
-    chats: DataFrame, orders: DataFrame, issues: DataFrame, computed_at: datetime | None = None
+    chats: DataFrame,
+    orders: DataFrame,
+    issues: DataFrame,
+    computed_at: datetime | None = None,
+    mentions: DataFrame | None = None,
 ) -> DataFrame:
-    """The counted facts of some chat rows, given ``order_details`` and the ``issue_history``."""
+    """The counted facts of some chat rows, given ``order_details`` and the ``issue_history``.
+
+    The ``order_mentions`` of their sources show which orders have few enough rows to be matched in
+    a single shuffle. Without them every order is treated as crowded, which gives the same facts.
+    """
     # Most orders and chatbot steps never lead to a chat, and the tag snapshot reaches far back.
     is_wanted = may_be_contacted(chats)
     has_order = F.col("tab_id").isNotNull()
-    with_orders = (
-        _agent_chats_with_issues(chats.where(has_order), issues.where(is_wanted))
+
+    def part(is_chosen: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+        # By asking for the copies, all parts read the orders' own shuffle instead of the files.
+        details = orders.where(is_wanted & F.when(F.col("copies") > 0, is_chosen))
+        return chats.where(has_order & is_chosen), details, issues.where(is_wanted & is_chosen)
+
+    if mentions is None:
+        matched = [_match_crowded(*part(F.lit(True)))]
+    else:
+        is_crowded = may_be_crowded(mentions.where(is_wanted), "tab_id")
+        matched = [_match_in_lists(*part(~is_crowded)), _match_crowded(*part(is_crowded))]
+    without_orders = agent_chats(chats.where(~has_order)).withColumn("copies", F.lit(1))
+    return project_facts(judge_facts(union_all([*matched, without_orders])), computed_at)
+
+
+def _match_in_lists(chats: DataFrame, orders: DataFrame, issues: DataFrame) -> DataFrame:
+    """The distinct agent chats with ``tags``, ``node`` and order, where each order has few rows.
+
+    All that concerns an order meets in one row, so each chat and issue is shuffled only once.
+    """
+
+    def nested(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("tab_id", F.struct(*rows.drop("tab_id").columns).alias(name))
+
+    def latest(is_tag: bool, at: str) -> Column:
+        known = F.filter("issues", lambda one: (one["is_tag"] == is_tag) & (one["at"] <= F.col(at)))
+        return F.array_max(known)["issue"]
+
+    tables = [
+        nested(conform_schema(filter_agent_chats(chats), CHAT_HISTORY), "chat"),
+        nested(issues.select("tab_id", "at", "issue", "is_tag"), "issue"),
+        nested(orders, "order"),
+    ]
+    return (
+        union_all(tables)
+        .groupBy("tab_id")
+        .agg(
+            F.collect_set("chat").alias("chats"),
+            F.collect_list("order").alias("orders"),
+            F.collect_set("issue").alias("issues"),
+        )
+        .select("tab_id", F.inline("chats"), "orders", "issues")
+        .withColumns({"tags": latest(True, "resolved_at"), "node": latest(False, "assigned_at")})
+        .select(*CHAT_HISTORY.names, "tags", "node", F.inline_outer("orders"))
+        .fillna({"copies": 1})
+    )
+
+
+def _match_crowded(chats: DataFrame, orders: DataFrame, issues: DataFrame) -> DataFrame:
+    """Like ``_match_in_lists``, by joins that spread the rows of one order over many tasks."""
+    return (
+        _agent_chats_with_issues(chats, issues)
         # No id is null here. Once the planner knows, it drops the join's detour for such rows.
         .fillna({"tab_id": 0})
-        .transform(left_join, orders.where(is_wanted), ["tab_id"], row_keys=chats)
+        .transform(left_join, orders, ["tab_id"], row_keys=chats)
     )
-    without_orders = agent_chats(chats.where(~has_order)).withColumn("copies", F.lit(1))
-    return project_facts(judge_facts(union_all([with_orders, without_orders])), computed_at)
 
 
 def _agent_chats_with_issues(chats: DataFrame, issues: DataFrame) -> DataFrame:

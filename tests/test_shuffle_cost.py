@@ -21,6 +21,7 @@ from mealdesk.models.surges import explain_surges
 from mealdesk.operators.numbering import sort_and_number
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
+from mealdesk.plans.facts import counted_facts
 from mealdesk.quality.drift import run_window_drift
 from mealdesk.reports import customer_history
 from mealdesk.session import session_settings
@@ -32,10 +33,11 @@ from mealdesk.sources.workspace import new_folder, shared_folder
 from mealdesk.streaming.escalations import stream_bot_escalations
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows, physical_plan
-from tests.rows import MORNING, chat, event, frame, order, update
+from tests.rows import MORNING, at, chat, event, frame, order, update
 from tests.shuffles import shuffled_rows
 
 BYSTANDERS = 20_000
+ORDERS = 2000
 
 
 def facts_from_tag_maps(spark, data_dir):
@@ -162,3 +164,12 @@ def test_numbering_stores_no_copy_and_gives_every_read_the_same_numbers(spark):
     assert [row.position for row in whole] == list(range(1, BYSTANDERS + 1))
     assert [row.key for row in whole] == sorted((row.key for row in whole), reverse=True)
     assert [(row.position, row.id) for row in whole] == pruned
+
+
+def test_an_ordinary_order_meets_its_chats_in_one_shuffle(spark, make_dir, tmp_path):
+    data_dir = make_dir(
+        chat_history=[chat(tab_id=n, resolved_at=at(9)) for n in range(ORDERS)],
+        order_history=[order(tab_id=n) for n in range(ORDERS)],
+    )
+    build = partial(counted_facts, Sources.read(spark, data_dir), REPORTING_PERIOD)
+    assert ORDERS < shuffled_rows(spark, tmp_path, {"build": build})["build"] < 7 * ORDERS

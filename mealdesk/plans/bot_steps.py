@@ -19,6 +19,8 @@ _ORDER_RANGE_BITS = 16
 # How an event's node and option sort against a request for an agent and the offer of help.
 _BEFORE, _REQUEST, _BETWEEN, _HELP, _AFTER = range(5)
 
+_NO_ISSUE = 0
+
 
 def collapse_steps(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Merge the events that share user, time, order and node into one step with ``copies``.
@@ -96,10 +98,17 @@ def issue_events(events: DataFrame, issue_nodes: DataFrame) -> DataFrame:
     return restore_copies(normalize_nodes(parts))
 
 
-def _steps_by_slice(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _issue_codes(issue_nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of the dictionary with its place in it as ``code``, from 1."""
+    nodes = issue_nodes.select("node").distinct()
+    return nodes.withColumn("code", F.row_number().over(Window.orderBy("node")))
+
+
+def _steps_by_slice(events: DataFrame, codes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each user's distinct ``steps`` in each short ``slice`` of time, as one sorted list.
 
-    A visit crosses the shuffle as one row without its copies, and only issues keep their names.
+    A visit crosses the shuffle as one row without its copies. Issues travel as their ``codes``,
+    since steps of one fixed width compress better than names.
     """
     node, option = F.col("node"), F.col("user_selected_option")
     by_option = F.when(option == AGENT_OPTION, _REQUEST).when(option > AGENT_OPTION, _BETWEEN)
@@ -110,10 +119,11 @@ def _steps_by_slice(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[s
         .when(node == AGENT_NODE, by_option.otherwise(_BEFORE))
         .otherwise(_BEFORE)
     )
-    issue = F.when(F.col("names_issue"), node)
-    step = F.struct("created_at", "tab_id", kind.alias("kind"), issue.alias("issue"))
+    step = F.struct("created_at", "tab_id", kind.alias("kind"), "code")
     return (
-        with_issue_flag(events.dropna(subset="created_at"), issue_nodes)
+        events.dropna(subset="created_at")
+        .join(codes, "node", "left")
+        .fillna({"code": _NO_ISSUE})
         .withColumn("slice", slice_start("created_at", SLICE_WIDTH))
         .withColumn("step", step)
         .groupBy(*scope, "slice", "user_id")
@@ -127,11 +137,12 @@ def issue_trail(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str]
     Events that differ in the ``scope`` columns are treated as separate logs. Those without an order
     only serve as predecessors. Those without a time come last, so they precede no step of a trail.
     """
-    slices = _steps_by_slice(events, issue_nodes, scope)
+    codes = _issue_codes(issue_nodes)
+    slices = _steps_by_slice(events, codes, scope)
 
     def matters(step: Column, place: Column) -> Column:
         follows_help = F.get("steps", place - 1)["kind"] == _HELP
-        return step["issue"].isNotNull() | ((step["kind"] == _REQUEST) & follows_help)
+        return (step["code"] != _NO_ISSUE) | ((step["kind"] == _REQUEST) & follows_help)
 
     # A request that opens its slice follows the last step of the user's slice before.
     first, last = F.element_at("steps", 1), F.element_at("steps", -1)
@@ -140,13 +151,12 @@ def issue_trail(events: DataFrame, issue_nodes: DataFrame, scope: Sequence[str]
     openers = (
         slices.withColumns(edges)
         .withColumn("follows_help", F.lag("offers").over(in_time))
-        .where("follows_help AND opener.issue IS NULL")
+        .where(F.col("follows_help") & (F.col("opener.code") == _NO_ISSUE))
         .select(*scope, "opener.*")
     )
     steps = slices.select(*scope, F.inline(F.filter("steps", matters))).unionByName(openers)
-    node = F.coalesce("issue", F.lit(AGENT_NODE)).alias("node")
-    trail = steps.dropna(subset="tab_id").select(*scope, "tab_id", "created_at", node)
-    return normalize_nodes(trail)
+    named = steps.dropna(subset="tab_id").join(codes, "code", "left").fillna({"node": AGENT_NODE})
+    return normalize_nodes(named.select(*scope, "tab_id", "created_at", "node"))
 
 
 def asof_latest_node(chats: DataFrame, trail: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Counting the rows that jobs shuffle, from Spark's event log."""
+"""Counting the rows and bytes that jobs shuffle, from Spark's event log."""
 
 import json
 from collections import Counter
@@ -13,6 +13,19 @@ def shuffled_rows(
     spark: SparkSession, folder: Path, jobs: Mapping[str, Callable[[], DataFrame]]
 ) -> Counter:
     """Run the ``jobs`` side by side, logging to an empty ``folder``. Returns rows by job name."""
+    return _shuffled(spark, folder, jobs, "Shuffle Records Written")
+
+
+def shuffled_bytes(
+    spark: SparkSession, folder: Path, jobs: Mapping[str, Callable[[], DataFrame]]
+) -> Counter:
+    """Like ``shuffled_rows``, in compressed bytes."""
+    return _shuffled(spark, folder, jobs, "Shuffle Bytes Written")
+
+
+def _shuffled(
+    spark: SparkSession, folder: Path, jobs: Mapping[str, Callable[[], DataFrame]], metric: str
+) -> Counter:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     place, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -33,7 +46,7 @@ def shuffled_rows(
         context.removeSparkListener(log)
         log.stop()
 
-    owners, rows = {}, Counter()
+    owners, totals = {}, Counter()
     with (folder / "jobs").open() as lines:
         for line in lines:
             if line.startswith('{"Event":"SparkListenerStageSubmitted"'):
@@ -42,8 +55,8 @@ def shuffled_rows(
             elif line.startswith('{"Event":"SparkListenerTaskEnd"'):
                 task = json.loads(line)
                 written = task.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
-                rows[owners.get(task["Stage ID"])] += written.get("Shuffle Records Written", 0)
-    return rows
+                totals[owners.get(task["Stage ID"])] += written.get(metric, 0)
+    return totals
 
 
 def _plain_log(settings):

@@ -34,7 +34,7 @@ from mealdesk.streaming.escalations import stream_bot_escalations
 from mealdesk.streaming.ingest import stream_chat_facts
 from tests.comparison import assert_same_rows, physical_plan
 from tests.rows import MORNING, at, chat, event, frame, order, update
-from tests.shuffles import shuffled_rows
+from tests.shuffles import shuffled_bytes, shuffled_rows
 
 BYSTANDERS = 20_000
 ORDERS = 2000
@@ -173,3 +173,16 @@ def test_an_ordinary_order_meets_its_chats_in_one_shuffle(spark, make_dir, tmp_p
     )
     build = partial(counted_facts, Sources.read(spark, data_dir), REPORTING_PERIOD)
     assert ORDERS < shuffled_rows(spark, tmp_path, {"build": build})["build"] < 7 * ORDERS
+
+
+def test_the_names_of_issues_stay_out_of_the_trails_shuffle(spark, make_dir, tmp_path):
+    dice = random.Random(3)
+    nodes = [dice.randbytes(200).hex() for _ in range(200)]
+    shown = dice.choices(nodes, k=BYSTANDERS)
+    data_dir = make_dir(
+        bot_events=[event(node, seconds) for seconds, node in enumerate(shown)],
+        issue_nodes=[{"node": node} for node in [*nodes, nodes[0], None]],
+    )
+    trail = partial(issue_trail, *read_tables(spark, data_dir, "bot_events", "issue_nodes"))
+    assert 0 < shuffled_bytes(spark, tmp_path, {"trail": trail})["trail"] < 50 * len(shown)
+    assert [row.node for row in trail().orderBy("created_at").collect()] == shown

@@ -39,7 +39,9 @@ def counted_facts(
 ) -> DataFrame:
     """``chat_facts``, with what repeated order rows multiply left as a number of ``copies``."""
     run = sources.for_run(window)
-    orders, issues = order_details(run.order_history), issue_history(run)
+    orders = order_details(run.order_history)
+    tags = _tag_entries(run.order_tags, run.tag_labels)
+    issues = tags.unionByName(step_history(run.bot_events, run.issue_nodes))
     return assemble_facts(run.chat_history, orders, issues, computed_at, order_mentions(run))
 
 
@@ -57,7 +59,12 @@ def issue_history(run: Sources) -> DataFrame:
 
 def tag_history(order_tags: DataFrame, tag_labels: DataFrame) -> DataFrame:
     """The tags' part of the ``issue_history``."""
-    entries = decode_tags(order_tags, tag_labels).drop("code").distinct()
+    return _tag_entries(order_tags, tag_labels).distinct()
+
+
+def _tag_entries(order_tags: DataFrame, tag_labels: DataFrame) -> DataFrame:
+    """The ``tag_history`` with its copies, which takes no shuffle."""
+    entries = decode_tags(order_tags, tag_labels)
     return entries.selectExpr("tab_id", "added_on AS at", "label AS issue", "true AS is_tag")
 
 
@@ -77,7 +84,8 @@ def assemble_facts(
     """The counted facts of some chat rows, given ``order_details`` and the ``issue_history``.
 
     The ``order_mentions`` of their sources show which orders have few enough rows to be matched in
-    a single shuffle. Without them every order is treated as crowded, which gives the same facts.
+    a single shuffle, and with them ``issues`` may have copies. Without them every order is treated
+    as crowded, which gives the same facts.
     """
     # Most orders and chatbot steps never lead to a chat, and the tag snapshot reaches far back.
     is_wanted = may_be_contacted(chats)
@@ -92,7 +100,11 @@ def assemble_facts(
         matched = [_match_crowded(*part(F.lit(True)))]
     else:
         is_crowded = may_be_crowded(mentions.where(is_wanted), "tab_id")
-        matched = [_match_in_lists(*part(~is_crowded)), _match_crowded(*part(is_crowded))]
+        *crowded, crowded_issues = part(is_crowded)
+        matched = [
+            _match_in_lists(*part(~is_crowded)),
+            _match_crowded(*crowded, crowded_issues.distinct()),
+        ]
     without_orders = agent_chats(chats.where(~has_order)).withColumn("copies", F.lit(1))
     return project_facts(judge_facts(union_all([*matched, without_orders])), computed_at)
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -186,3 +187,14 @@ def test_the_names_of_issues_stay_out_of_the_trails_shuffle(spark, make_dir, tmp
     trail = partial(issue_trail, *read_tables(spark, data_dir, "bot_events", "issue_nodes"))
     assert 0 < shuffled_bytes(spark, tmp_path, {"trail": trail})["trail"] < 50 * len(shown)
     assert [row.node for row in trail().orderBy("created_at").collect()] == shown
+
+
+def test_the_entries_of_a_tag_map_are_shuffled_as_one_row(spark, make_dir, tmp_path):
+    entries = {str(code): {"added_on": at(-code)} for code in range(1, 201)}
+    ids = range(BYSTANDERS // len(entries))
+    maps = frame(spark, [{"tab_id": n, "tag_list": entries} for n in ids], ORDER_TAG_MAPS)
+    data_dir = make_dir(chat_history=[chat(tab_id=n, resolved_at=MORNING) for n in ids])
+    sources = replace(Sources.read(spark, data_dir), order_tags=maps)
+    build = partial(counted_facts, sources, REPORTING_PERIOD)
+    assert 0 < shuffled_rows(spark, tmp_path, {"build": build})["build"] < BYSTANDERS / 10
+    assert [row.tags for row in build().collect()] == ["Late"] * len(ids)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealdesk.functions.times import from_dt, midnight, to_dt
-from mealdesk.operators.joins import lookup
+from mealdesk.operators.joins import join_null_safe, lookup
 from mealdesk.plans.chats import CHAT_KEY
 from mealdesk.sources.days import DayRange
 from mealdesk.sources.schemas import BIGINT, INT, TEXT, TIME, extended, schema_of
@@ -79,14 +79,17 @@ def measure_days(rows: DataFrame, *further: Column) -> DataFrame:
     Each row stands for ``fact_rows`` rows of the fact table, ``rows_with_order`` of which have
     order data. The distinct count is exact, since a sketch's error would swamp the tolerance.
     """
-    return rows.groupBy("dt").agg(
+    return rows.groupBy("dt").agg(*_day_measures(), *further)
+
+
+def _day_measures() -> list[Column]:
+    return [
         F.sum("fact_rows").alias("total_count"),
         F.count_distinct(*CHAT_KEY).alias("distinct_chat_count"),
         F.max("assigned_at").alias("chat_assigned_at"),
         F.max("rated_at").alias("chat_rated_at"),
         F.sum("rows_with_order").alias("orders_count"),
-        *further,
-    )
+    ]
 
 
 def with_quality_flags(measures: DataFrame, rules: QualityRules = NIGHTLY_RULES) -> DataFrame:
@@ -108,12 +111,18 @@ def with_quality_flags(measures: DataFrame, rules: QualityRules = NIGHTLY_RULES)
 def quality_report(
     facts: DataFrame, *further: Column, rules: QualityRules = NIGHTLY_RULES
 ) -> DataFrame:
-    """Measures and flags for each day that has fact rows, in day order."""
+    """Measures and flags for each day that has stored fact rows, in day order.
+
+    The chats are counted in a pass of their own. Otherwise each key would carry a set of all the
+    other measures through the shuffle.
+    """
     weights = {
         "fact_rows": F.lit(1),
         "rows_with_order": F.col("clubbing_flag").isNotNull().cast("int"),
     }
-    measures = measure_days(facts.withColumns(weights), *further)
+    days = facts.withColumns(weights).groupBy("dt")
+    total, chats, *others = _day_measures()
+    measures = join_null_safe(days.agg(total, *others, *further), days.agg(chats), ["dt"], "inner")
     return with_quality_flags(measures, rules).orderBy("dt")
 
 

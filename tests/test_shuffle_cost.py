@@ -22,13 +22,15 @@ from mealdesk.models.surges import explain_surges
 from mealdesk.operators.numbering import sort_and_number
 from mealdesk.operators.sieve import may_be_among
 from mealdesk.plans.bot_steps import issue_events, issue_trail
+from mealdesk.plans.chats import CHAT_KEY
 from mealdesk.plans.facts import counted_facts
+from mealdesk.plans.validation import quality_report
 from mealdesk.quality.drift import run_window_drift
 from mealdesk.reports import customer_history
 from mealdesk.session import session_settings
 from mealdesk.sources.days import REPORTING_PERIOD
 from mealdesk.sources.files import SharedPath
-from mealdesk.sources.schemas import ORDER_TAG_MAPS
+from mealdesk.sources.schemas import CHAT_FACTS, ORDER_TAG_MAPS
 from mealdesk.sources.tables import Sources, read_tables
 from mealdesk.sources.workspace import new_folder, shared_folder
 from mealdesk.streaming.escalations import stream_bot_escalations
@@ -198,3 +200,14 @@ def test_the_entries_of_a_tag_map_are_shuffled_as_one_row(spark, make_dir, tmp_p
     build = partial(counted_facts, sources, REPORTING_PERIOD)
     assert 0 < shuffled_rows(spark, tmp_path, {"build": build})["build"] < BYSTANDERS / 10
     assert [row.tags for row in build().collect()] == ["Late"] * len(ids)
+
+
+def test_validation_shuffles_little_more_than_the_chats_keys(spark, tmp_path):
+    dice = random.Random(4)
+    rated = [chat(user_id=n, rated_at=at(dice.uniform(0, 40_000))) for n in range(BYSTANDERS)]
+    table = fact_table(spark)
+    table.write(frame(spark, rated, CHAT_FACTS))
+    facts = table.read()
+    jobs = {"keys": facts.select("dt", *CHAT_KEY).distinct, "all": partial(quality_report, facts)}
+    shuffled = shuffled_bytes(spark, tmp_path, jobs)
+    assert 0 < shuffled["all"] < 1.2 * shuffled["keys"]

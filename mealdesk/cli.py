@@ -16,7 +16,7 @@ from mealdesk.jobs.publish import Publication
 from mealdesk.jobs.refresh import run_daily
 from mealdesk.jobs.restate import restate
 from mealdesk.jobs.retention import Erasure
-from mealdesk.plans.facts import chat_facts
+from mealdesk.plans.facts import counted_facts
 from mealdesk.plans.validation import QUALITY_FLAGS
 from mealdesk.session import build_session
 from mealdesk.sources.day_table import DayTable
@@ -105,7 +105,7 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Build and check days, publish the sound ones and hold back the rest."""
     window, publication = DayRange(args.start, args.end), Publication(spark, args.output)
-    publication.publish(chat_facts(Sources.read(spark, args.data_dir), window), window)
+    publication.publish(counted_facts(Sources.read(spark, args.data_dir), window), window)
     _show_days(publication.summary().where(window.covers()))
 
 

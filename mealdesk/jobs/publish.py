@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealdesk.jobs.build import fact_table
-from mealdesk.plans.facts import chat_facts
+from mealdesk.plans.facts import counted_facts
 from mealdesk.plans.validation import NIGHTLY_RULES, QUALITY_REPORT, QualityRules, quality_report
 from mealdesk.sources.day_table import DayTable, days_in
 from mealdesk.sources.days import REPORTING_PERIOD, DayRange
@@ -33,7 +33,10 @@ class Publication:
     def publish(
         self, facts: DataFrame, window: DayRange, rules: QualityRules = NIGHTLY_RULES
     ) -> None:
-        """Stage and check ``facts``, then put each day of ``window`` in exactly one table."""
+        """Stage and check ``facts``, then put each day of ``window`` in exactly one table.
+
+        Rows that come with a number of ``copies`` are repeated only in the table that gets them.
+        """
         days = window.days()
         staged = materialize(facts, "staged_facts")
         self.report.replace_days(quality_report(staged, rules=rules), days)
@@ -58,5 +61,5 @@ def publish_validated_days(
 ) -> DataFrame:
     """Build the facts of ``window``, publish the sound days, and report each day's fate."""
     publication = Publication(spark, new_folder(spark, "publication"))
-    publication.publish(chat_facts(Sources.read(spark, data_dir), window), window)
+    publication.publish(counted_facts(Sources.read(spark, data_dir), window), window)
     return publication.summary()

@@ -19,6 +19,7 @@ from mealdesk.operators.copies import count_copies, restore_copies
 from mealdesk.operators.joins import left_join
 from mealdesk.plans.chats import CHAT_IDS, agent_chats
 from mealdesk.plans.orders import with_order_times
+from mealdesk.sources.schemas import CHAT_FACTS, CHAT_HISTORY, ORDER_HISTORY
 from mealdesk.sources.tables import read_tables
 
 # What the segments, and what the stage and the breach, read of an order.
@@ -32,6 +33,10 @@ LIFECYCLE_INPUTS = [
     *("est_pickup_time", "est_ddt", "est_del_time"),
 ]
 
+# The fact table reads both, and shows some of the order's own columns.
+_SHOWN = sorted((set(ORDER_HISTORY.names) & set(CHAT_FACTS.names)) - set(CHAT_HISTORY.names))
+FACT_INPUTS = list(dict.fromkeys([*_SHOWN, *SEGMENT_INPUTS, *LIFECYCLE_INPUTS]))
+
 
 def order_details(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """What order rows bring to a chat, or just ``columns`` of it, with their ``copies`` counted.

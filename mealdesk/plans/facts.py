@@ -12,7 +12,7 @@ from mealdesk.operators.crowds import may_be_crowded
 from mealdesk.operators.joins import left_join, union_all
 from mealdesk.operators.sequences import ORDER_SLICE_WIDTH
 from mealdesk.plans.bot_steps import issue_trail
-from mealdesk.plans.chat_orders import order_details, with_order_stage, with_segments
+from mealdesk.plans.chat_orders import FACT_INPUTS, order_details, with_order_stage, with_segments
 from mealdesk.plans.chats import agent_chats, filter_agent_chats, may_be_contacted
 from mealdesk.plans.orders import with_breach
 from mealdesk.plans.tags import decode_tags, explode_tags
@@ -39,7 +39,7 @@ def counted_facts(
 ) -> DataFrame:
     """``chat_facts``, with what repeated order rows multiply left as a number of ``copies``."""
     run = sources.for_run(window)
-    orders = order_details(run.order_history)
+    orders = order_details(run.order_history, FACT_INPUTS)
     tags = _tag_entries(run.order_tags, run.tag_labels)
     issues = tags.unionByName(step_history(run.bot_events, run.issue_nodes))
     return assemble_facts(run.chat_history, orders, issues, computed_at, order_mentions(run))

@@ -114,11 +114,13 @@ def quality_report(
     """Measures and flags for each day that has stored fact rows, in day order.
 
     The chats are counted in a pass of their own. Otherwise each key would carry a set of all the
-    other measures through the shuffle.
+    other measures through the shuffle. A row with ``copies`` counts that many times, except in the
+    ``further`` aggregates.
     """
+    copies = F.col("copies") if "copies" in facts.columns else F.lit(1)
     weights = {
-        "fact_rows": F.lit(1),
-        "rows_with_order": F.col("clubbing_flag").isNotNull().cast("int"),
+        "fact_rows": copies,
+        "rows_with_order": F.col("clubbing_flag").isNotNull().cast("int") * copies,
     }
     days = facts.withColumns(weights).groupBy("dt")
     total, chats, *others = _day_measures()

@@ -211,3 +211,16 @@ def test_validation_shuffles_little_more_than_the_chats_keys(spark, tmp_path):
     jobs = {"keys": facts.select("dt", *CHAT_KEY).distinct, "all": partial(quality_report, facts)}
     shuffled = shuffled_bytes(spark, tmp_path, jobs)
     assert 0 < shuffled["all"] < 1.2 * shuffled["keys"]
+
+
+def test_publishing_repeats_rows_only_after_its_shuffles(spark, make_dir, tmp_path):
+    chats = [chat(session_id=f"s{n}") for n in range(100)]
+    orders = [order(assigned_at=MORNING, pickup_eta=n) for n in range(BYSTANDERS // len(chats))]
+    data_dir, summaries = make_dir(chat_history=chats, order_history=orders), []
+
+    def publish():
+        summaries.append(publish_validated_days(spark, data_dir))
+        return summaries[0]
+
+    assert 0 < shuffled_rows(spark, tmp_path, {"publish": publish})["publish"] < BYSTANDERS / 10
+    assert summaries[0].collect() == [("20240330", "held", True, 0, BYSTANDERS)]
